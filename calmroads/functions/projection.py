@@ -96,6 +96,8 @@ def convert(x: np.ndarray, y: np.ndarray, source: int, target: int) -> Coordinat
     """Convert arrays of coordinates from one EPSG code to another."""
     if not {source, target} <= {LONLAT, WEB_MERCATOR, METRIC}:
         raise ValueError(f"no conversion from EPSG:{source} to EPSG:{target}")
+    if not (np.isfinite(x).all() and np.isfinite(y).all()):
+        raise ValueError("a coordinate is null or not a finite number")
     return _from_radians(*_to_radians(x, y, source), target)
 
 
@@ -125,7 +127,8 @@ def reproject_points(rows: DataFrame, position: str, source: int, target: int, x
     def reprojected(vertices: pa.Array) -> pa.Array:
         return _convert_vertices(vertices, source, target)
 
-    return rows.select("*", F.inline(F.array(reprojected(F.expr(position)))).alias(x, y))
+    placed = compute_once(rows, "converted", reprojected(F.expr(position)))
+    return placed.selectExpr(*rows.columns, f"converted.x AS {x}", f"converted.y AS {y}")
 
 
 def mercator_position(lon: str, lat: str) -> tuple[str, str]:

@@ -38,8 +38,12 @@ def summarise(rows: DataFrame, keys: Iterable[str], **aggregates: str) -> DataFr
 
 
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Set a costly column so that later filters read it rather than being pushed down with a copy of its formula."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+    """Set a costly column so that later filters read it rather than being pushed down with a copy of its formula.
+
+    The value must not be computed inside the generator: Spark 4.1 misplaces the output columns of a generator that
+    reads several fields of a struct which it does not pass on.
+    """
+    return rows.withColumn(name, value).withColumn(name, F.expr(f"explode(array({name}))"))
 
 
 def keep_computed(rows: DataFrame, condition: str) -> DataFrame:

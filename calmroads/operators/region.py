@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from calmroads.functions.coverage import (
     RIM_SCHEMA,
     SQUARES_PER_SIDE,
+    TOLERANCE_M,
     TRACE_SCHEMA,
     largest_cell,
     rims_of_capsules,
@@ -36,8 +37,6 @@ _TILE_M = 4000.0
 # Of the rims that cross a square in the same direction, to a degree, the outermost stands for all to within a third
 # of the tolerance. That bounds the size of a cell's row whatever the data.
 _HEADINGS = 360
-# A bare line is grown by this much less than it is shrunk, so that rounding cannot leave slivers along it.
-_HAIRLINE_M = 0.001
 
 _CELL = ("cell_x", "cell_y")
 
@@ -90,9 +89,14 @@ def erode(region: Region, distance_m: float) -> Region:
 
 
 def close_gaps(capsules: DataFrame, distance_m: float) -> Region:
-    """Morphological closing: grow the capsules by ``distance_m``, unite them and shrink the union again."""
-    grown = grow(capsules, f"{double(distance_m)} - IF(radius_m = 0, {double(_HAIRLINE_M)}, 0D)")
-    return erode(dissolve(grown, distance_m), distance_m)
+    """Morphological closing: grow the capsules by ``distance_m``, unite them and shrink the union again.
+
+    A lone bare line closes to itself, which has no area. It is grown by the tolerance less than it is shrunk, so that
+    the straightened outline cannot leave slivers along it.
+    """
+    margin_m = min(TOLERANCE_M, distance_m / 2)
+    grown = grow(capsules, f"{double(distance_m)} - IF(radius_m = 0, {double(margin_m)}, 0D)")
+    return erode(dissolve(grown, distance_m - margin_m), distance_m)
 
 
 def outline(region: Region) -> DataFrame:

@@ -25,8 +25,9 @@ IS_AREA = (
 IS_LINE = f"({HAS_TAGS} AND NOT {IS_AREA})"
 IS_AREA_RELATION = one_of(tag("type"), AREA_RELATIONS)
 IS_ROUTE = f"{tag('type')} = 'route'"
+HAS_POSITION = "(lon IS NOT NULL AND lat IS NOT NULL)"
 
-_NODE_POSITION = mercator_position("lon", "lat")
+_NODE_POSITION = f"IF({HAS_POSITION}, {vertex(*mercator_position('lon', 'lat'))}, NULL)"
 
 
 def _as_layer(
@@ -45,20 +46,20 @@ def _as_layer(
 
 def build_points(nodes: DataFrame) -> DataFrame:
     """One point for each node that has a tag."""
-    return _as_layer(nodes.where(HAS_TAGS), "point", f"array(array({vertex(*_NODE_POSITION)}))")
+    return _as_layer(nodes.where(f"{HAS_TAGS} AND {HAS_POSITION}"), "point", f"array(array({_NODE_POSITION}))")
 
 
-def resolve_ways(ways: DataFrame, nodes: DataFrame, position: tuple[str, str] = _NODE_POSITION) -> DataFrame:
-    """Replace each way's node ids by ``vertices``, in order and skipping absent nodes.
+def resolve_ways(ways: DataFrame, nodes: DataFrame, position: str = _NODE_POSITION) -> DataFrame:
+    """Replace each way's node ids by ``vertices``, in order and skipping nodes that are absent or have no position.
 
     Also gives ``first_node``, ``last_node``, ``n_missing`` and ``is_area``. The way's own columns ride along on its
     first entry, which saves joining them back.
     """
-    own = f"struct(version, tags, size(refs) AS n_refs, {IS_AREA} AS is_area)"
+    own = f"struct(version, tags, greatest(size(refs), 0) AS n_refs, {IS_AREA} AS is_area)"
     entries = ways.selectExpr("id", f"{own} AS way", "posexplode_outer(refs) AS (place, ref)").selectExpr(
         "id", "place", "ref", "IF(place > 0, NULL, way) AS way"
     )
-    located = entries.join(nodes.selectExpr("id AS ref", f"{vertex(*position)} AS v"), "ref", "left")
+    located = entries.join(nodes.selectExpr("id AS ref", f"{position} AS v"), "ref", "left")
     gathered = summarise(
         located,
         ["id"],

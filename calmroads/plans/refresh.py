@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from calmroads.functions.projection import METRIC, WEB_MERCATOR, to_web_mercator
-from calmroads.model import Elements
+from calmroads.model import Elements, Layers
 from calmroads.operators.keys import FEATURE_KEY, assign_ids, require_key
 from calmroads.plans.layers import build_layers
 from calmroads.plans.roads import relevant_roads
@@ -64,9 +64,9 @@ def store_zones(zones: DataFrame, table: StoredTable) -> DataFrame:
     return table.replace(numbered)
 
 
-def analyse(workspace: Workspace, rules: Rules = STANDARD) -> DataFrame:
-    """Run the analysis on the stored layers and replace the stored zones."""
-    stored = store_zones(Analysis.of(workspace.read_layers(), rules).zones, workspace.zones)
+def analyse(workspace: Workspace, rules: Rules = STANDARD, layers: Layers | None = None) -> DataFrame:
+    """Run the analysis on the workspace's layers, or on the ones given, and replace the stored zones."""
+    stored = store_zones(Analysis.of(layers or workspace.read_layers(), rules).zones, workspace.zones)
     log.info("stored zones in %s", workspace.zones.folder.path)
     return stored
 

@@ -10,7 +10,7 @@ import math
 from pyspark.sql import DataFrame
 
 from calmroads.functions.projection import CENTRAL_MERIDIAN, EARTH_RADIUS_M, to_web_mercator
-from calmroads.functions.shapes import BOX, with_box
+from calmroads.functions.shapes import BOX, vertex, with_box
 from calmroads.functions.sql import derive, double, summarise, text
 from calmroads.functions.tags import is_eligible, sorted_tags
 from calmroads.functions.tiles import TILE, spread_over_tiles
@@ -60,7 +60,7 @@ def changed_ways(nodes: DataFrame, ways: DataFrame, changes: DataFrame) -> DataF
     touched = materialize(touched_ways(ways_after, changes))
 
     def state(name: str, state_ways: DataFrame, state_nodes: DataFrame) -> DataFrame:
-        resolved = resolve_ways(_only(state_ways, touched), state_nodes, ("lon", "lat"))
+        resolved = resolve_ways(_only(state_ways, touched), state_nodes, vertex("lon", "lat"))
         return resolved.selectExpr("id", f"struct(version, vertices, {sorted_tags()} AS tags) AS {name}")
 
     both = state("before", current(ways), current(nodes)).join(

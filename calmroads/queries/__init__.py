@@ -4,3 +4,21 @@ The folder holds the input tables of ``calmroads.sources.schemas`` as ``NAME.par
 so in a new workspace under ``spark.checkpoint.dir`` and report on what they have stored. To choose the output folder
 or the rules, call the functions of ``calmroads.plans`` that these are made of.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every job of this package under the name of its function."""
+    names = (found.name for found in pkgutil.iter_modules(__path__, f"{__name__}.") if not found.ispkg)
+    return {
+        name: job
+        for module in map(importlib.import_module, names)
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if job.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -35,7 +35,7 @@ def _clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def speed_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, justify, number and store the road stretches that qualify for a 30 km/h limit."""
-    stored = refresh.store_zones(_analysis(spark, data_dir).zones, Workspace.for_run(spark, "zones").zones)
+    stored = refresh.analyse(Workspace.for_run(spark, "zones"), layers=read_layers(spark, data_dir))
     return stored.select("id", *FEATURE_KEY, "name", "highway", "justification", "length_m")
 
 

@@ -34,7 +34,9 @@ SESSION_DEFAULTS = {
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings. The library also works on any other classic session."""
+    """The active session, or a new one with the recommended settings. The library works on any classic session."""
+    if active := SparkSession.getActiveSession():
+        return active
     builder = SparkSession.builder.appName("calmroads").config(map={**SESSION_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -15,6 +15,7 @@ from calmroads.functions.tags import promote_tags, tag
 from calmroads.operators.pieces import point_pieces, to_pieces
 from calmroads.operators.proximity import near_pieces
 from calmroads.plans.elements import as_versions
+from calmroads.plans.layers import HAS_POSITION
 from calmroads.plans.triggers import ALL_BRANCHES, by_trigger_type, match_branches, with_buffer
 from calmroads.plans.workspace import Workspace
 from calmroads.rules import STANDARD, Rules
@@ -73,7 +74,8 @@ def follow_trigger_alerts(
     """Record an alert whenever an edit puts a trigger beside one of the fixed metric ``roads``."""
     table = trigger_alerts_table(workspace)
     pieces = materialize(by_trigger_type(to_pieces(roads, ["osm_id", "highway"]), rules))
-    nodes = promote_tags(changes.where("element_type = 'node' AND change_kind != 'delete'"), TAG_COLUMNS["point"])
+    placed_nodes = changes.where(f"element_type = 'node' AND change_kind != 'delete' AND {HAS_POSITION}")
+    nodes = promote_tags(placed_nodes, TAG_COLUMNS["point"])
     matched = match_branches(nodes, [branch for branch in ALL_BRANCHES if branch.layer == "point"], rules)
     triggers = with_buffer(matched.withColumnRenamed("id", "node_id"), rules)
     edit = ["node_id", "version", "branch"]
