@@ -10,7 +10,7 @@ from calmroads.queries import by_name
 from calmroads.rules import DISTANCES, STANDARD
 from calmroads.runtime import build_session
 from calmroads.sources.tables import conform, read_layers
-from calmroads.streaming.extracts import follow_extracts
+from calmroads.streaming.extracts import catch_up
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -61,7 +61,7 @@ def _run_stage(options: argparse.Namespace) -> None:
         case "import":
             refresh.import_extracts(workspace, options.input, rules)
         case "follow":
-            follow_extracts(workspace, options.input, rules).awaitTermination()
+            catch_up(workspace, options.input, rules)
         case "analyse":
             refresh.analyse(workspace, rules, read_layers(spark, options.layers) if options.layers else None)
         case "update":

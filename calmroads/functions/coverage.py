@@ -104,9 +104,8 @@ def _rim_batch(pairs: Overlaps, level: int, gap: np.ndarray, nx: np.ndarray, ny:
     block = sum((2**width - 1) << (SQUARES_PER_SIDE * line) for line in range(width))
     corner = width * (pairs.row % 2**level * SQUARES_PER_SIDE + pairs.column % 2**level)
     squares = (np.uint64(block) << corner.astype(np.uint64)).view(np.int64)
-    return pa.record_batch(
-        {"cell_x": pairs.column >> level, "cell_y": pairs.row >> level, "squares": squares, "gap": gap, "nx": nx, "ny": ny}
-    )
+    cell = {"cell_x": pairs.column >> level, "cell_y": pairs.row >> level}
+    return pa.record_batch({**cell, "squares": squares, "gap": gap, "nx": nx, "ny": ny})
 
 
 def rims_of_capsules(batch: pa.RecordBatch, cell_m: float) -> Iterator[pa.RecordBatch]:

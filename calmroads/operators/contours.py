@@ -29,10 +29,7 @@ ship_with_tasks(__name__)
 _STEPS = 8
 # The corners of a lattice square, anticlockwise; side k runs from corner k to corner k + 1.
 _CORNERS = np.array([(0, 0), (1, 0), (1, 1), (0, 1)])
-_CHAINS = (
-    "node bigint, next bigint,"
-    " vertices array<struct<x: double, y: double, lattice_row: bigint, side: bigint>>"
-)
+_CHAINS = "node bigint, next bigint, vertices array<struct<x: double, y: double, lattice_row: bigint, side: bigint>>"
 _CELLS_PER_STEP = 256
 
 
@@ -67,7 +64,8 @@ def _chains(cells: pa.RecordBatch, cell_m: float, inset_m: float) -> pa.RecordBa
 
     share = np.clip(turned[:, :1] / (turned[:, :1] - turned[:, 1:2]), 0.02, 0.98)
     corner = origin + _CORNERS[leaving]
-    position = (corner + share * (_CORNERS[(leaving + 1) % 4] - _CORNERS[leaving])) * (cell_m / SQUARES_PER_SIDE / _STEPS)
+    heading = _CORNERS[(leaving + 1) % 4] - _CORNERS[leaving]
+    position = (corner + share * heading) * (cell_m / SQUARES_PER_SIDE / _STEPS)
     starts, ends = crossing_id(leaving), crossing_id(entering)
     found = (group["paths"][0] for group in chain_groups(starts.tolist(), ends.tolist()))
     paths = [path if path[0] > 0 else path[::-1] for path in found]
@@ -106,11 +104,8 @@ def region_polygons(region: Region) -> DataFrame:
     on_rows = chains.selectExpr("node AS a", "inline(vertices)").where("side % 2 = 0")
     facing = derive(on_rows, b="lag(a) OVER (PARTITION BY lattice_row ORDER BY x)").where("side = 0 AND a != b")
     links = chains.selectExpr("node AS a", "next AS b", "x", "y").union(facing.select("a", "b", "x", "y"))
-    areas = summarise(
-        label_components(chains, links),
-        ["component"],
-        chains=f"sort_array(collect_list(struct(node, next, transform(vertices, v -> {vertex('v.x', 'v.y')}) AS line)))",
-    )
+    chain = f"struct(node, next, transform(vertices, v -> {vertex('v.x', 'v.y')}) AS line)"
+    areas = summarise(label_components(chains, links), ["component"], chains=f"sort_array(collect_list({chain}))")
     ordered = compute_once(areas, "rings", chained("chains.node", "chains.next"))
     opened = "transform(rings, ring -> flatten(transform(ring.paths[0], k -> chains[k - 1].line)))"
     closed = f"transform({opened}, ring -> array_append(ring, ring[0]))"

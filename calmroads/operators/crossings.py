@@ -7,23 +7,20 @@ from pyspark.sql import DataFrame
 from calmroads.functions.planar import EDGES_CROSS
 from calmroads.functions.shapes import vertex_count
 from calmroads.functions.sql import keep_computed
-from calmroads.operators.boxes import OTHER, even_box_join
+from calmroads.operators.grid import join_cells, spread_along
 from calmroads.operators.pieces import ENDS, OTHER_ENDS, to_edges
 
-_CELL_M = 500.0
+_CELL_M = 250.0
 _FEW_VERTICES = 32
 
 
-def _boxed(edges: DataFrame, ends: Sequence[str], prefix: str) -> DataFrame:
-    xs, ys = ", ".join(ends[0::2]), ", ".join(ends[1::2])
-    sides = {"xmin": f"least({xs})", "ymin": f"least({ys})", "xmax": f"greatest({xs})", "ymax": f"greatest({ys})"}
-    return edges.selectExpr("*", *(f"{value} AS {prefix}{side}" for side, value in sides.items()))
-
-
 def crossing_edges(edges: DataFrame, others: DataFrame, where: str, on: Sequence[str] = ()) -> DataFrame:
-    """The crossing pairs of ``edges`` (``x1`` to ``y2``) and ``others`` (``ax`` to ``by``) that meet ``where``."""
-    pairs = even_box_join(_boxed(edges, ENDS, ""), _boxed(others, OTHER_ENDS, OTHER), _CELL_M, on)
-    return pairs.where(f"{where} AND {EDGES_CROSS}")
+    """The crossing pairs of ``edges`` (``x1`` to ``y2``) and ``others`` (``ax`` to ``by``) that meet ``where``.
+
+    The rows of each side must be distinct, so they should carry their edge numbers.
+    """
+    pairs = join_cells(spread_along(edges, ENDS, _CELL_M), spread_along(others, OTHER_ENDS, _CELL_M), on)
+    return pairs.where(f"{where} AND {EDGES_CROSS}").drop("cell_x", "cell_y").distinct()
 
 
 def self_crossings(layer: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -24,6 +24,22 @@ def spread(rows: DataFrame, box: Sequence[str], size: float | str) -> DataFrame:
     return columns.selectExpr("*", f"{cells_between(ymin, ymax, size)} AS cell_y")
 
 
+def spread_along(edges: DataFrame, ends: Sequence[str], size: float) -> DataFrame:
+    """Repeat each edge for the cells that it passes through, which for a long diagonal are far fewer than its box."""
+    x1, y1, x2, y2 = ends
+    slack = double(size / 1e6)
+    west, east = f"least({x1}, {x2})", f"greatest({x1}, {x2})"
+
+    def height(x: str, if_vertical: str) -> str:
+        share = f"try_divide(least(greatest({x}, {west}), {east}) - {x1}, {x2} - {x1})"
+        return f"coalesce({y1} + ({y2} - {y1}) * {share}, {if_vertical})"
+
+    columns = edges.selectExpr("*", f"{cells_between(f'{west} - {slack}', f'{east} + {slack}', size)} AS cell_x")
+    sides = f"{height(f'cell_x * {double(size)}', y1)}, {height(f'(cell_x + 1) * {double(size)}', y2)}"
+    rows = cells_between(f"least({sides}) - {slack}", f"greatest({sides}) + {slack}", size)
+    return columns.selectExpr("*", f"{rows} AS cell_y")
+
+
 def join_cells(left: DataFrame, right: DataFrame, on: Sequence[str] = ()) -> DataFrame:
     """Join on the cell and on any further equal columns.
 

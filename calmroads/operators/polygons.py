@@ -45,9 +45,8 @@ def points_in_polygons(
     border = to_pieces(polygons, key)
     cells = stack([spread(border, grown_piece_box(NOISE_M), _CELL_M), _inner_cells(border, key)])
     pairs = join_cells(derive(points, cell_x=cell_of("x", _CELL_M), cell_y=cell_of("y", _CELL_M)), cells)
-    exits = (
-        f"{cell_of(f'x{end}', _CELL_M)} > cell_x AND y{end} > cell_y * {double(_CELL_M)} AND y{end} <= y" for end in "12"
-    )
+    south = f"cell_y * {double(_CELL_M)}"
+    exits = (f"{cell_of(f'x{end}', _CELL_M)} > cell_x AND y{end} > {south} AND y{end} <= y" for end in "12")
     local = " + ".join(f"IF({flip}, 1, 0)" for flip in (ray_hits(*ENDS, "x", "y"), *exits))
     flips = f"CASE WHEN x1 IS NULL THEN 1 WHEN {cell_of('least(x1, x2)', _CELL_M)} > cell_x THEN 0 ELSE {local} END"
     on_border = f"x1 IS NOT NULL AND {point_distance('x - x1', 'y - y1', 'x2 - x1', 'y2 - y1')} <= {double(NOISE_M)}"
@@ -64,7 +63,9 @@ def lines_meeting_polygons(
     return touching.select(*columns, *key).union(points_in_polygons(starts, columns, polygons, key)).distinct()
 
 
-def lengths_in_polygons(lines: DataFrame, line_key: Sequence[str], polygons: DataFrame, key: Sequence[str]) -> DataFrame:
+def lengths_in_polygons(
+    lines: DataFrame, line_key: Sequence[str], polygons: DataFrame, key: Sequence[str]
+) -> DataFrame:
     """Fragments of lines with their ``length_m`` and the key of a polygon that holds them, border included.
 
     Lines are cut wherever they meet any border. Each fragment is then inside or outside as its midpoint is.

@@ -146,4 +146,5 @@ def clip_to_region(pieces: DataFrame, key: Sequence[str], region: Region) -> Dat
     short = split_pieces(pieces, 1.8 * region.inset_m)
     inside = in_union(short, region, "(x1 + x2) / 2", "(y1 + y2) / 2")
     cuts = span_within(near_pieces(short, outline(region), region.inset_m, cell_m=2 * region.cell_m), region.inset_m)
-    return trim(subtract_spans(inside, cuts, [*key, "m1", "m2"]), [name for name in pieces.columns if name not in MEASURED])
+    rest = subtract_spans(inside, cuts, [*key, "m1", "m2"])
+    return trim(rest, [name for name in pieces.columns if name not in MEASURED])

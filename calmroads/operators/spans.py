@@ -18,6 +18,17 @@ def _covered_so_far(order: str, end: str = "to_m") -> str:
     return f"max({end}) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
 
+def condense_spans(spans: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
+    """Fewer spans with the same union, from a partial aggregate. Use it where one key may have very many spans.
+
+    Every span contains a multiple of the greatest power of two that fits into it, and spans that contain the same
+    point unite into one. How many are left depends on the length of the line and not on how many there were.
+    """
+    step = "pow(2, floor(log2(to_m - from_m)))"
+    anchored = derive(spans, anchor=f"coalesce(ceil(from_m / {step}) * {step}, from_m)")
+    return summarise(anchored, [*keys, "anchor"], from_m="min(from_m)", to_m="max(to_m)", **aggregates).drop("anchor")
+
+
 def label_runs(
     spans: DataFrame, keys: Sequence[str], bridge_m: float = 0.0, start: str = "from_m", end: str = "to_m"
 ) -> DataFrame:
@@ -41,7 +52,8 @@ def newly_covered(keys: Sequence[str], only: str = "true") -> str:
 
 def covered_length(spans: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """The length of the union of each key's spans, in column ``name``."""
-    return summarise(derive(spans, added_m=newly_covered(keys)), keys, **{name: "sum(added_m)"})
+    added = derive(condense_spans(spans, keys), added_m=newly_covered(keys))
+    return summarise(added, keys, **{name: "sum(added_m)"})
 
 
 def subtract_spans(pieces: DataFrame, cuts: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from calmroads.sources.storage import StoredTable
 # A way's node ids or a relation's members as text, for tables that stack all three element types.
 REF_TEXT = (
     "array_join(CASE element_type WHEN 'way' THEN coalesce(CAST(refs AS array<string>), array()) WHEN 'relation'"
-    " THEN coalesce(transform(members, m -> concat(m.type, ':', CAST(m.ref AS string), ':', m.role)), array()) END, ',')"
+    " THEN coalesce(transform(members, m -> concat_ws(':', m.type, CAST(m.ref AS string), m.role)), array()) END, ',')"
 )
 
 # Columns of the stored tables that not every source has.

@@ -16,9 +16,9 @@ from calmroads.operators.grid import cell_of
 from calmroads.operators.keys import FEATURE_KEY, without_copies
 from calmroads.operators.pieces import to_pieces
 from calmroads.operators.proximity import distance_join
-from calmroads.operators.spans import newly_covered
+from calmroads.operators.spans import condense_spans, newly_covered
 from calmroads.plans.roads import classed_lines, relevant_roads, road_pieces
-from calmroads.plans.segments import triggered_spans
+from calmroads.plans.segments import SEGMENT_KEY, triggered_spans
 from calmroads.plans.triggers import FACILITIES, HOMES, KIND_COUNTS, SOCIAL_BRANCHES, TRIGGER_KEY, trigger_objects
 from calmroads.rules import NOISE, SOCIAL, STANDARD, Rules
 from calmroads.runtime import materialize
@@ -130,14 +130,21 @@ def facility_clusters(triggers: DataFrame, link_m: float) -> DataFrame:
     )
 
 
+def _spans_by_kind(pieces: DataFrame, triggers: DataFrame, kind: str, rules: Rules) -> DataFrame:
+    """Condensed spans for each road and value of the trigger column ``kind``, with the ``n_segments`` they start."""
+    first = f"row_number() OVER (PARTITION BY {', '.join(SEGMENT_KEY)}, {kind} ORDER BY from_m) = 1"
+    spans = derive(triggered_spans(pieces, triggers, rules), is_first=first)
+    return condense_spans(spans, [*FEATURE_KEY, "highway", "line_m", kind], n_segments="count_if(is_first)")
+
+
 def triggered_lengths(pieces: DataFrame, triggers: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """For each road, its number of segments and the length in social, noise and any buffers, overlaps once."""
     types = {"social_m": [SOCIAL], "noise_m": [NOISE], "triggered_m": [SOCIAL, NOISE]}
     added = {name: newly_covered(FEATURE_KEY, one_of("trigger_type", wanted)) for name, wanted in types.items()}
     covered = summarise(
-        derive(triggered_spans(pieces, triggers, rules), **added),
+        derive(_spans_by_kind(pieces, triggers, "trigger_type", rules), **added),
         FEATURE_KEY,
-        n_segments=f"count(DISTINCT {_TRIGGER})",
+        n_segments="sum(n_segments)",
         **{name: f"least(sum({name}), max(line_m))" for name in types},
     )
     roads = summarise(pieces, FEATURE_KEY, length_m="max(line_m)")
@@ -152,11 +159,11 @@ def extra_trigger_impact(
     triggers = derive(trigger_objects(layers, rules), is_extra="false").unionByName(
         derive(trigger_objects(layers, extra_rules, FACILITIES), is_extra="true")
     )
-    spans = triggered_spans(road_pieces(relevant_roads(layers.lines, rules)), triggers, rules)
+    spans = _spans_by_kind(road_pieces(relevant_roads(layers.lines, rules)), triggers, "is_extra", rules)
     return summarise(
         derive(spans, before_m=newly_covered(FEATURE_KEY, "NOT is_extra"), after_m=newly_covered(FEATURE_KEY)),
         [*FEATURE_KEY, "highway"],
-        n_extra=f"count(DISTINCT IF(is_extra, {_TRIGGER}, NULL))",
+        n_extra="sum(IF(is_extra, n_segments, 0))",
         before_m="least(sum(before_m), sum(after_m), max(line_m))",
         after_m="least(sum(after_m), max(line_m))",
         newly_triggered="min(is_extra)",

@@ -54,8 +54,8 @@ USUAL_LAYOUT = LayoutRules()
 def grade_separated_crossings(lines: DataFrame) -> DataFrame:
     """The pairs of lines that cross without a shared vertex, and the tag that explains it."""
     pairs = crossing_edges(
-        to_edges(lines, [*FEATURE_KEY, f"{_LEVEL} AS own"]),
-        to_edges(lines, [*_AS_OTHER, f"{_LEVEL} AS other"], ends=OTHER_ENDS),
+        to_edges(lines, [*FEATURE_KEY, "edge_no", f"{_LEVEL} AS own"]),
+        to_edges(lines, [*_AS_OTHER, "edge_no AS other_edge_no", f"{_LEVEL} AS other"], ends=OTHER_ENDS),
         _COMES_FIRST,
     )
     explanation = (

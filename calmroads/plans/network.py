@@ -12,7 +12,7 @@ from calmroads.model import Layers, stack
 from calmroads.operators.components import label_components, links_at_shared_places, node_name
 from calmroads.operators.keys import FEATURE_KEY
 from calmroads.operators.routes import nearest_sources
-from calmroads.operators.spans import MIN_STRETCH_M, covered_length, merge_spans, newly_covered
+from calmroads.operators.spans import MIN_STRETCH_M, condense_spans, covered_length, merge_spans, newly_covered
 from calmroads.plans.roads import ROAD, classed_lines, eligible_lines, road_pieces
 from calmroads.plans.segments import triggered_spans
 from calmroads.plans.triggers import trigger_objects
@@ -90,7 +90,8 @@ class RoadNetwork:
         self.rules = rules
         self.roads = network_roads(eligible_lines(layers.lines, rules))
         spans = triggered_spans(road_pieces(self.roads), trigger_objects(layers, rules), rules)
-        self.triggered, self.stops = materialize_all(merge_spans(spans, _LINE), junction_stops(self.roads))
+        triggered = merge_spans(condense_spans(spans, _LINE), _LINE)
+        self.triggered, self.stops = materialize_all(triggered, junction_stops(self.roads))
 
     @cached_property
     def reached(self) -> DataFrame:

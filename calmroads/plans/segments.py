@@ -11,7 +11,7 @@ from calmroads.operators.boxes import OTHER, box_join, even_box_join
 from calmroads.operators.keys import FEATURE_KEY
 from calmroads.operators.pieces import ENDS, MEASURED, piece_box, to_pieces, trim
 from calmroads.operators.proximity import clip_to_buffers, distance_join, near_pieces
-from calmroads.operators.spans import MIN_STRETCH_M, merge_spans
+from calmroads.operators.spans import MIN_STRETCH_M, condense_spans, merge_spans
 from calmroads.plans.triggers import TRIGGER_KEY, by_trigger_type
 from calmroads.rules import NOISE, SOCIAL, STANDARD, Rules
 
@@ -65,7 +65,8 @@ def segment_pieces(spans: DataFrame) -> DataFrame:
 def triggered_pieces(segments: DataFrame) -> DataFrame:
     """The road that is in any segment, as disjoint measured pieces, however many triggers share it."""
     spans = segments.selectExpr(*FEATURE_KEY, "piece.*", "m1 AS from_m", "m2 AS to_m")
-    return trim(merge_spans(spans, [*FEATURE_KEY, *MEASURED]), FEATURE_KEY)
+    piece = [*FEATURE_KEY, *MEASURED]
+    return trim(merge_spans(condense_spans(spans, piece), piece), FEATURE_KEY)
 
 
 def nearby_segments(

@@ -13,7 +13,7 @@ from calmroads.runtime import materialize
 from calmroads.sources.catalog import open_layer
 from calmroads.sources.extracts import check_extracts, unpack_archive
 from calmroads.sources.tables import read_table
-from calmroads.streaming.extracts import follow_extracts
+from calmroads.streaming.extracts import catch_up
 
 
 def _unpacked(spark: SparkSession, data_dir: str, label: str) -> tuple[Workspace, str]:
@@ -65,7 +65,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_extract_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the files as a stream, and list the eligible roads once it has caught up."""
     workspace, folder = _unpacked(spark, data_dir, "follow-extracts")
-    follow_extracts(workspace, folder).awaitTermination()
+    catch_up(workspace, folder)
     roads = workspace.roads.read().join(workspace.elements.read().ways.selectExpr("id AS osm_id", "version"), "osm_id")
     measures = (f"{vertex_count()} AS n_vertices", f"{length()} AS length_m")
     return roads.selectExpr("osm_id", "version", "highway", "name", *measures)

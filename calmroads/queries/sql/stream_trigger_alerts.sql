@@ -2,8 +2,8 @@ WITH $snapshot, elements AS (SELECT 0 AS state, * FROM snapshot), $resolved,
 features AS (
     FROM resolved WHERE is_line
     UNION ALL BY NAME
-    SELECT DISTINCT ON (id, version) concat_ws('@', id, version) AS fid, 'point' AS layer, id AS osm_id, version, edited_at,
-           tags, tags['amenity'] AS amenity, tags['leisure'] AS leisure, tags['highway'] AS highway,
+    SELECT DISTINCT ON (id, version) concat_ws('@', id, version) AS fid, 'point' AS layer, id AS osm_id, version,
+           edited_at, tags, tags['amenity'] AS amenity, tags['leisure'] AS leisure, tags['highway'] AS highway,
            tags['building'] AS building, [[{x: 6378137 * radians(lon), y: 6378137 * asinh(tan(radians(lat)))}]] AS parts
     FROM osm_changes WHERE element_type = 'node' AND change_kind != 'delete'
 ),

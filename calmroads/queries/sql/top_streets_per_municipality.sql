@@ -15,7 +15,8 @@ served AS (
     FROM street_roads r JOIN distances ON a = r.fid JOIN social s ON s.fid = b GROUP BY ALL
 ),
 sizes AS (
-    SELECT district_id, district_sub, name, count(*) AS n_roads, sum(length_m) AS length_m FROM street_roads GROUP BY ALL
+    SELECT district_id, district_sub, name, count(*) AS n_roads, sum(length_m) AS length_m
+    FROM street_roads GROUP BY ALL
 )
 SELECT district_id, district_sub,
        row_number() OVER (PARTITION BY district_id, district_sub ORDER BY n_triggers DESC, name)::INT AS street_rank,

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import urlparse
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -48,11 +49,16 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     named = spark.conf.get(CHECKPOINT_SETTING, None)
-    if context.getCheckpointDir() is None:
-        if not named and not context.master.startswith("local"):
+    in_use = context.getCheckpointDir()
+    if named:
+        if urlparse(named).path.rstrip("/") + "/" not in (in_use or ""):
+            context.setCheckpointDir(named)
+        return named
+    if in_use is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="calmroads-"))
-    return named or context.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="calmroads-"))
+    return context.getCheckpointDir()
 
 
 def run_folder(spark: SparkSession, label: str) -> str:

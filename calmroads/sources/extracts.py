@@ -137,10 +137,9 @@ def _decode(spark: SparkSession, folder: str, files: Mapping[str, int], keep_ele
     total = sum(files.values())
     one_per_core = min(spark.sparkContext.defaultParallelism, total // _LEAST_TASK_BYTES + 1)
     tasks = max(one_per_core, math.ceil(total / _MOST_TASK_BYTES))
-    listing = pa.table({"file_name": pa.array(list(files), pa.string()), "size_bytes": pa.array(files.values(), pa.int64())})
-    blocks = spark.createDataFrame(listing).coalesce(tasks).mapInArrow(
-        partial(_index_files, uri, to_arrow_schema(block_schema)), block_schema
-    )
+    names, sizes = pa.array(files.keys(), pa.string()), pa.array(files.values(), pa.int64())
+    listing = spark.createDataFrame(pa.table({"file_name": names, "size_bytes": sizes})).coalesce(tasks)
+    blocks = listing.mapInArrow(partial(_index_files, uri, to_arrow_schema(block_schema)), block_schema)
     return blocks.repartition(tasks, "file_name", "block_at").mapInArrow(
         partial(_decode_blocks, uri, to_arrow_schema(decoded_schema), keep_elements), decoded_schema
     )

@@ -199,8 +199,8 @@ class _Block:
         (roles, role_counts), (types, type_counts) = _lists(relations, 8), _lists(relations, 10)
         if (counts != role_counts).any() or (counts != type_counts).any():
             raise ValueError("member lists of unequal length")
-        members = struct_lists(counts, type=pa.array(_MEMBER_TYPES).take(types), ref=refs, role=self.strings.take(roles))
-        return {**self.common(relations), "members": members}
+        members = {"type": pa.array(_MEMBER_TYPES).take(types), "ref": refs, "role": self.strings.take(roles)}
+        return {**self.common(relations), "members": struct_lists(counts, **members)}
 
 
 def decode_block(data: bytes) -> Iterator[tuple[str, Columns]]:

@@ -120,8 +120,8 @@ class StoredTable:
 
     def read_area(self, xmin: float, ymin: float, xmax: float, ymax: float) -> DataFrame:
         """The rows whose box meets the given one. The filter reaches the Parquet scan."""
-        sides = f"xmax >= {double(xmin)} AND ymax >= {double(ymin)} AND xmin <= {double(xmax)} AND ymin <= {double(ymax)}"
-        return self.read().where(sides)
+        west, south, east, north = map(double, (xmin, ymin, xmax, ymax))
+        return self.read().where(f"xmax >= {west} AND ymax >= {south} AND xmin <= {east} AND ymin <= {north}")
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""

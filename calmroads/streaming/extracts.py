@@ -48,3 +48,10 @@ def follow_extracts(
     reader = workspace.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     names = reader.option("maxFilesPerTrigger", files_per_batch).load(as_glob(folder)).select("_metadata.file_name")
     return start(names, workspace, "extracts", take_in, interval)
+
+
+def catch_up(workspace: Workspace, folder: str, rules: Rules = STANDARD) -> None:
+    """Import whatever has arrived since the last run. The tables exist afterwards even if nothing ever has."""
+    follow_extracts(workspace, folder, rules).awaitTermination()
+    if not workspace.roads.exists():
+        import_files(workspace, folder, {}, rules)
