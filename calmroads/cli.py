@@ -9,7 +9,7 @@ from calmroads.plans.workspace import Workspace
 from calmroads.queries import by_name
 from calmroads.rules import DISTANCES, STANDARD
 from calmroads.runtime import build_session
-from calmroads.sources.tables import conform, read_layers
+from calmroads.sources.tables import read_as, read_layers
 from calmroads.streaming.extracts import catch_up
 
 
@@ -25,7 +25,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, purpose in (
         ("refresh", "import, analyse, publish and export"),
         ("import", "replace the layers and eligible roads from a folder of extracts"),
-        ("follow", "import the extracts that have arrived since the last run"),
+        ("follow", "merge newly arrived extracts into the elements and eligible roads"),
     ):
         command = commands.add_parser(name, parents=[stage], help=purpose)
         command.add_argument("--input", required=True, help="the folder of .osm.pbf files")
@@ -65,7 +65,7 @@ def _run_stage(options: argparse.Namespace) -> None:
         case "analyse":
             refresh.analyse(workspace, rules, read_layers(spark, options.layers) if options.layers else None)
         case "update":
-            updates.apply_changes(workspace, conform(spark.read.parquet(options.changes), "osm_changes"), rules)
+            updates.apply_changes(workspace, read_as(spark, options.changes, "osm_changes"), rules)
         case "publish":
             refresh.publish(workspace)
             refresh.export(workspace)

@@ -58,6 +58,18 @@ def near_pieces(
     return _join_near(pieces, cells, on, cell_m).drop("cell_x", "cell_y", *_NEAR)
 
 
+def _cut_across(patches: DataFrame, axis: str, reach: float | str, cell_m: float, keep_beyond: str) -> DataFrame:
+    """Repeat patches for each cell index along one axis, and drop the edges of large ones that are out of reach."""
+    half_piece, size = double(PIECE_M / 2), double(cell_m)
+    cells = cells_between(f"near_{axis}min - {half_piece}", f"near_{axis}max + {half_piece}", cell_m)
+    margin = f"({double(reach)} + {half_piece})"
+    not_before = f"array_max(edge.{axis}) >= cell_{axis} * {size} - {margin}"
+    not_beyond = f"array_min(edge.{axis}) <= (cell_{axis} + 1) * {size} + {margin}"
+    needed = f"filter(parts, edge -> {not_before} AND ({keep_beyond} OR {not_beyond}))"
+    indexed = patches.selectExpr("*", f"{cells} AS cell_{axis}")
+    return indexed.selectExpr("* EXCEPT (parts)", f"IF(is_large, {needed}, parts) AS parts")
+
+
 def _patches(features: DataFrame, reach: float | str, cell_m: float) -> DataFrame:
     """One row per feature and cell, with the ``parts`` of the feature that matter there.
 
@@ -73,17 +85,8 @@ def _patches(features: DataFrame, reach: float | str, cell_m: float) -> DataFram
         f"{vertex_count()} > {_FEW_VERTICES} AS is_large",
         f"IF(is_large, {edges}, geom.parts) AS parts",
     )
-    west, south, east, north = _midpoint_box(PIECE_M)
-    margin = f"({double(reach)} + {double(PIECE_M / 2)})"
-    for axis, low, high, needed_beyond in (("y", south, north, "false"), ("x", west, east, "is_area")):
-        matters = (
-            f"array_max(e.{axis}) >= cell_{axis} * {double(cell_m)} - {margin}"
-            f" AND ({needed_beyond} OR array_min(e.{axis}) <= (cell_{axis} + 1) * {double(cell_m)} + {margin})"
-        )
-        patches = derive(patches, **{f"cell_{axis}": cells_between(low, high, cell_m)}).selectExpr(
-            "* EXCEPT (parts)", f"IF(is_large, filter(parts, e -> {matters}), parts) AS parts"
-        )
-    return keep_computed(patches, "size(parts) > 0")
+    rows = _cut_across(patches, "y", reach, cell_m, keep_beyond="false")
+    return keep_computed(_cut_across(rows, "x", reach, cell_m, keep_beyond="is_area"), "size(parts) > 0")
 
 
 def _near_edges(

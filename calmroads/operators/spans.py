@@ -59,14 +59,15 @@ def covered_length(spans: DataFrame, keys: Sequence[str], name: str) -> DataFram
 def subtract_spans(pieces: DataFrame, cuts: DataFrame, key: Sequence[str]) -> DataFrame:
     """The spans of measured pieces that no cut covers. ``key`` identifies a piece.
 
-    A cut has the columns of its piece and a span. One of length zero splits the piece without shortening it, and one
+    A cut has the key of its piece and a span. One of length zero splits the piece without shortening it, and one
     whose piece is not among ``pieces`` is ignored.
     """
-    columns = pieces.columns
-    ends = pieces.selectExpr("*", "m2 AS from_m", "m2 AS to_m", "true AS is_end")
+    ends = pieces.selectExpr(*key, "m2 AS from_m", "m2 AS to_m", "struct(*) AS carried")
+    whole = f"{_ordered(key)} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     stops = derive(
-        ends.union(cuts.selectExpr(*columns, "from_m", "to_m", "false")),
-        free_from=f"coalesce({_covered_so_far(_ordered(key))}, m1)",
-        wanted=f"max(is_end) OVER ({_ordered(key)} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)",
+        ends.union(cuts.selectExpr(*key, "from_m", "to_m", "NULL")),
+        piece=f"first(carried, true) OVER ({whole})",
+        cut_to=_covered_so_far(_ordered(key)),
     )
-    return stops.where("wanted AND from_m > free_from").selectExpr(*columns, "free_from AS from_m", "from_m AS to_m")
+    gaps = stops.where("piece IS NOT NULL AND from_m > coalesce(cut_to, piece.m1)")
+    return gaps.selectExpr("piece.*", "coalesce(cut_to, piece.m1) AS from_m", "from_m AS to_m")

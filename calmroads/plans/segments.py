@@ -63,10 +63,9 @@ def segment_pieces(spans: DataFrame) -> DataFrame:
 
 
 def triggered_pieces(segments: DataFrame) -> DataFrame:
-    """The road that is in any segment, as disjoint measured pieces, however many triggers share it."""
+    """The road that is in any segment, as pieces whose number does not grow with the triggers that share them."""
     spans = segments.selectExpr(*FEATURE_KEY, "piece.*", "m1 AS from_m", "m2 AS to_m")
-    piece = [*FEATURE_KEY, *MEASURED]
-    return trim(merge_spans(condense_spans(spans, piece), piece), FEATURE_KEY)
+    return trim(condense_spans(spans, [*FEATURE_KEY, *MEASURED]), FEATURE_KEY)
 
 
 def nearby_segments(

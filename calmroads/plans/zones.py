@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame
 from calmroads.functions.sql import derive, double, summarise, text
 from calmroads.model import Layers, stack
 from calmroads.operators.keys import FEATURE_KEY
-from calmroads.operators.pieces import ENDS, to_multilines
+from calmroads.operators.pieces import to_multilines
 from calmroads.operators.region import Region, clip_to_region, close_gaps
 from calmroads.plans.roads import ROAD, relevant_roads, road_pieces
 from calmroads.plans.segments import (
-    SEGMENT_KEY,
     nearby_segments,
     same_name_segments,
     segment_pieces,
@@ -27,14 +26,8 @@ IS_RESIDENTIAL = f"highway = {text(RESIDENTIAL)}"
 
 def raw_zones(segments: DataFrame, pieces: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """The zone seeds as capsules: segments expanded in every direction, and bare residential roads."""
-    expanded = segments.selectExpr(
-        *SEGMENT_KEY, "trigger_type AS seed_type", f"{double(rules.expansion_m)} AS radius_m", *ENDS
-    )
-    no_trigger = ("0 AS branch", "0L AS trigger_id", "0 AS trigger_sub")
-    bare = pieces.where(IS_RESIDENTIAL).selectExpr(
-        *FEATURE_KEY, *no_trigger, "highway AS seed_type", "0D AS radius_m", *ENDS
-    )
-    return expanded.unionByName(bare)
+    expanded = derive(segments, radius_m=double(rules.expansion_m))
+    return stack([expanded, derive(pieces.where(IS_RESIDENTIAL), radius_m="0D")])
 
 
 def clip_roads(pieces: DataFrame, mask: Region) -> DataFrame:
@@ -53,18 +46,13 @@ def judge_candidates(candidates: DataFrame, segments: DataFrame, rules: Rules =
         FEATURE_KEY,
         **{flag: f"max({flag})" for flag in ("social", "noise", "touches", "named")},
     )
-    judged = derive(
-        candidates.join(evidence.hint("merge"), list(FEATURE_KEY), "left"),
-        justification=(
-            f"CASE WHEN {IS_RESIDENTIAL} THEN {text(RESIDENTIAL)} WHEN social THEN {text(SOCIAL)}"
-            f" WHEN noise THEN {text(NOISE)} ELSE {text(GAP_FILL)} END"
-        ),
-        kept_as=(
-            f"CASE WHEN {IS_RESIDENTIAL} THEN 'residential' WHEN touches THEN 'touches_segment'"
-            " WHEN named THEN 'same_name' END"
-        ),
+    judged = main_roads.join(evidence.hint("merge"), list(FEATURE_KEY), "left").selectExpr(
+        *candidates.columns,
+        f"CASE WHEN social THEN {text(SOCIAL)} WHEN noise THEN {text(NOISE)} ELSE {text(GAP_FILL)} END",
+        "CASE WHEN touches THEN 'touches_segment' WHEN named THEN 'same_name' END",
     )
-    return judged.drop("social", "noise", "touches", "named")
+    residential = derive(candidates.where(IS_RESIDENTIAL), justification=text(RESIDENTIAL), kept_as=text(RESIDENTIAL))
+    return residential.union(judged)
 
 
 class Analysis:
@@ -101,13 +89,13 @@ class Analysis:
 
     @cached_property
     def seeds(self) -> DataFrame:
-        """The raw zones, before gaps are filled."""
+        """The raw zones of each segment and residential road, before gaps are filled."""
         return raw_zones(self.segments, self.pieces, self.rules)
 
     @cached_property
     def mask(self) -> Region:
         """The raw zones with the gaps between them closed."""
-        return close_gaps(self.seeds, self.rules.closing_m)
+        return close_gaps(raw_zones(self.triggered, self.pieces, self.rules), self.rules.closing_m)
 
     @cached_property
     def candidates(self) -> DataFrame:

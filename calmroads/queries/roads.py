@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from calmroads.functions.projection import METRIC, WEB_MERCATOR, lonlat_position, reproject_points, to_lonlat
 from calmroads.functions.shapes import BOX, box_inside, grown_box, length, vertex, vertex_count, with_box
-from calmroads.functions.sql import derive, text
+from calmroads.functions.sql import derive, summarise, text
 from calmroads.functions.tags import is_eligible
 from calmroads.functions.tiles import TILE
 from calmroads.operators.boxes import OTHER, box_join
@@ -74,14 +74,15 @@ def export_roads_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_road_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the eligible roads as one GeoJSON collection per map tile, and describe each written collection."""
     lines = eligible_lines(_lines(spark, data_dir))
-    tiles = export_tiles(lines, run_folder(spark, "road-tiles"), refresh.ROAD_PROPERTIES)
+    tiles = export_tiles(lines, run_folder(spark, "road-tiles"), LINE, refresh.ROAD_PROPERTIES)
     collection = text(f"features array<{feature_schema(LINE, 'osm_id: bigint')}>")
-    return tiles.selectExpr(*TILE, f"inline(array(from_json(geojson, {collection})))").selectExpr(
-        *TILE,
-        "CAST(size(features) AS bigint) AS n_features",
-        "CAST(size(flatten(features.geometry.coordinates)) AS bigint) AS n_positions",
-        "array_min(features.properties.osm_id) AS min_osm_id",
-        "array_max(features.properties.osm_id) AS max_osm_id",
+    return summarise(
+        tiles.selectExpr(*TILE, f"inline(array(from_json(geojson, {collection})))"),
+        TILE,
+        n_features="sum(size(features))",
+        n_positions="sum(size(flatten(features.geometry.coordinates)))",
+        min_osm_id="min(array_min(features.properties.osm_id))",
+        max_osm_id="max(array_max(features.properties.osm_id))",
     )
 
 

@@ -1,11 +1,13 @@
 """The main analysis, its intermediate stages, and the jobs that use its zones."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calmroads.functions.projection import METRIC, to_metric, to_web_mercator
 from calmroads.functions.shapes import BOX, grown_box, length, ring_area, vertex_count, with_box
-from calmroads.functions.sql import summarise, text
+from calmroads.functions.sql import derive, summarise, text
 from calmroads.functions.wkb import to_wkb
 from calmroads.model import stack
 from calmroads.operators.contours import region_polygons
@@ -42,7 +44,8 @@ def speed_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box of each zone seed: a segment expanded by 150 m, or a bare residential road."""
     seed = [*SEGMENT_KEY, "seed_type", "radius_m"]
-    return summarise(_analysis(spark, data_dir).seeds, seed, **piece_box()).selectExpr(*seed, *grown_box("radius_m"))
+    capsules = derive(_analysis(spark, data_dir).seeds, seed_type="coalesce(trigger_type, highway)").fillna(0)
+    return summarise(capsules, seed, **piece_box()).selectExpr(*seed, *grown_box("radius_m"))
 
 
 def dissolve_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,7 +206,9 @@ def existing_limit_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants.existing_limit_agreement(read_layers(spark, data_dir))
 
 
-def distance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and list the zones under standard, narrow and wide distances."""
-    zones = variants.distance_sweep(read_layers(spark, data_dir), Workspace.for_run(spark, "sweep"))
+def distance_sweep(
+    spark: SparkSession, data_dir: str, distances: Mapping[str, Mapping[str, float]] = variants.DISTANCE_VARIANTS
+) -> DataFrame:
+    """Store and list the zones under each named set of distances, by default standard, narrow and wide."""
+    zones = variants.distance_sweep(read_layers(spark, data_dir), Workspace.for_run(spark, "sweep"), distances)
     return zones.select("variant_name", *FEATURE_KEY, "highway", "justification", "length_m")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from calmroads.functions.projection import to_lonlat
 from calmroads.functions.shapes import BOX, has_geometry, with_box
-from calmroads.functions.sql import summarise, text
+from calmroads.functions.sql import derive, summarise, text
 from calmroads.functions.tiles import TILE, ZOOMS, spread_over_tiles
+from calmroads.runtime import materialize
 from calmroads.sources.storage import StoredTable, VersionedFolder
 from calmroads.sources.tables import as_glob
 
@@ -17,6 +18,9 @@ POLYGON = "Polygon"
 
 FEATURE_ID = "concat(osm_id, '/', sub)"
 SUB_OF_ID = "CAST(substring_index(id, '/', -1) AS int)"
+PAGE_SIZE = 50_000
+
+_OPENING, _CLOSING = '{"type":"FeatureCollection","features":[', "]}"
 
 
 def _feature(geometry_type: str, properties: Sequence[str], feature_id: str = FEATURE_ID) -> str:
@@ -53,25 +57,32 @@ def read_geojson(spark: SparkSession, path: str, geometry_type: str, properties:
     return lines.selectExpr("value AS feature", f"inline(array({parsed}))")
 
 
-def export_tiles(lines: DataFrame, path: str, properties: Sequence[str], zooms: Sequence[int] = ZOOMS) -> DataFrame:
-    """Replace the tile table in ``path`` by one ``geojson`` collection per tile of a Web Mercator line layer.
+def export_tiles(
+    layer: DataFrame,
+    path: str,
+    geometry_type: str,
+    properties: Sequence[str],
+    zooms: Sequence[int] = ZOOMS,
+    page_size: int = PAGE_SIZE,
+) -> DataFrame:
+    """Replace the tile table in ``path`` by one ``geojson`` collection per tile of a Web Mercator layer.
 
-    Each line is encoded once and goes whole into every tile that its box meets. Tiles are rows of a table sorted by
-    their address, since a country would need millions of tiny files.
+    Each feature is encoded once and goes whole into every tile that its box meets. Tiles are rows of a table sorted by
+    their address, since a country would need millions of tiny files. A tile with more than ``page_size`` features is
+    kept as several rows, numbered by ``page``, which ``read_tile`` puts together.
     """
-    encoded = f"to_json({_feature(LINE, properties)}, map('ignoreNullFields', 'false')) AS feature"
-    features = to_lonlat(with_box(lines)).selectExpr(*BOX, encoded)
-    listed = "array_join(sort_array(collect_list(feature)), ',')"
-    tiles = summarise(
-        spread_over_tiles(features, zooms).repartitionByRange(*TILE),
-        TILE,
-        geojson=f"""concat('{{"type":"FeatureCollection","features":[', {listed}, ']}}')""",
-    )
-    return StoredTable(lines.sparkSession, path).replace(tiles.sortWithinPartitions(*TILE))
-
-
-def read_tile(spark: SparkSession, path: str, zoom: int, tile_x: int, tile_y: int) -> str | None:
-    """The FeatureCollection of one tile, or None if the tile is empty."""
+    encoded = f"to_json({_feature(geometry_type, properties)}, map('ignoreNullFields', 'false')) AS feature"
+    entries = spread_over_tiles(materialize(to_lonlat(with_box(layer)).selectExpr(*BOX, encoded)), zooms)
+    crowded = summarise(entries, TILE, n_pages=f"ceil(count(*) / {page_size:d})").where("n_pages > 1")
+    paged = derive(entries.join(crowded, list(TILE), "left"), page="pmod(xxhash64(feature), coalesce(n_pages, 1))")
+    address = [*TILE, "page"]
+    collection = f"concat({text(_OPENING)}, array_join(sort_array(collect_list(feature)), ','), {text(_CLOSING)})"
+    tiles = summarise(paged.repartitionByRange(*address), address, geojson=collection)
+    return StoredTable(layer.sparkSession, path).replace(tiles.sortWithinPartitions(*address))
+
+
+def read_tile(spark: SparkSession, path: str, zoom: int, tile_x: int, tile_y: int) -> str:
+    """The FeatureCollection of one tile, which may be empty."""
     address = f"zoom = {zoom:d} AND tile_x = {tile_x:d} AND tile_y = {tile_y:d}"
-    found = StoredTable(spark, path).read().where(address).first()
-    return found.geojson if found else None
+    pages = sorted(StoredTable(spark, path).read().where(address).select("page", "geojson").collect())
+    return _OPENING + ",".join(page.geojson.removeprefix(_OPENING).removesuffix(_CLOSING) for page in pages) + _CLOSING

@@ -14,23 +14,27 @@ class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or has it with another type."""
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
-    """The declared columns of ``table`` from ``rows``. Left to itself, Spark would read a missing column as nulls."""
-    declared = StructType.fromDDL(TABLES[table])
-    found = dict(rows.dtypes)
+def check_schema(rows: DataFrame, table: str) -> None:
+    """Raise unless ``rows`` has the declared columns of ``table``. Spark would read a missing column as nulls."""
+    found = {name: kind.removesuffix("_ntz") for name, kind in rows.dtypes}
     faults = [
         f"{field.name} should be {field.dataType.simpleString()} but is {found.get(field.name, 'missing')}"
-        for field in declared
+        for field in StructType.fromDDL(TABLES[table])
         if found.get(field.name) != field.dataType.simpleString()
     ]
     if faults:
         raise SchemaMismatch(f"{table}: {'; '.join(faults)}")
-    return rows if rows.columns == declared.names else rows.select(*declared.names)
+
+
+def read_as(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The Parquet files at ``path``, checked against the declared schema of ``table`` and read with it."""
+    check_schema(spark.read.parquet(path), table)
+    return spark.read.schema(TABLES[table]).parquet(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One input table, checked against its declared schema."""
-    return conform(spark.read.parquet(f"{data_dir}/{table}.parquet"), table)
+    """One input table of a data folder."""
+    return read_as(spark, f"{as_glob(data_dir)}/{table}.parquet", table)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
@@ -50,7 +54,7 @@ def read_elements(spark: SparkSession, data_dir: str) -> Elements:
 
 def as_glob(path: str) -> str:
     """A pattern that matches exactly ``path``."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1000) -> DataFrame:

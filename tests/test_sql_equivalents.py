@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the same rows as DuckDB on the sample tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow as pa
 import pytest
 
@@ -10,8 +12,20 @@ from tests.comparing import assert_same_rows, duckdb_over
 STATEMENTS = statements()
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The results of the selected queries. On tables this small, a few of them can run side by side."""
+
+    def run(name):
+        return by_name()[name](spark, data_dir).toArrow()
+
+    names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_sql(spark, data_dir, name):
+def test_query_equals_its_sql(results, data_dir, name):
     expected = pa.table(duckdb_over(data_dir).sql(STATEMENTS[name]))
     assert expected.num_rows > 0
-    assert_same_rows(by_name()[name](spark, data_dir).toArrow(), expected)
+    assert_same_rows(results[name].result(), expected)

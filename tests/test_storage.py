@@ -13,7 +13,7 @@ from calmroads.plans.viewer import label_points, search_windows
 from calmroads.runtime import shared_folder
 from calmroads.sources.geojson import LINE, export_tiles, read_geojson, read_tile
 from calmroads.sources.schemas import GEOM
-from calmroads.sources.tables import SchemaMismatch, conform
+from calmroads.sources.tables import SchemaMismatch, check_schema
 from tests.maps import Map, frame, geom, placed, shapes
 
 
@@ -99,17 +99,20 @@ def test_geojson_round_trip(spark, workspace):
     positions = sum(placed([(0, 0), (10, 5), (10, 5)], LONLAT), [])
     assert sum(features[0]["geometry"]["coordinates"], []) == pytest.approx(positions, abs=1e-8)
 
-    [tile] = export_tiles(lines, workspace.path("tiles"), ROAD_PROPERTIES, zooms=[12]).collect()
-    collection = json.loads(read_tile(spark, workspace.path("tiles"), *tile[:3]))
-    assert collection == {"type": "FeatureCollection", "features": features}
-    assert read_tile(spark, workspace.path("tiles"), 12, 0, 0) is None
+    for page_size in (1, 100):
+        pages = export_tiles(lines, workspace.path("tiles"), LINE, ROAD_PROPERTIES, [12], page_size).collect()
+        assert (len(pages) > 1) == (page_size == 1)
+        collection = json.loads(read_tile(spark, workspace.path("tiles"), *pages[0][:3]))
+        assert collection["type"] == "FeatureCollection"
+        assert sorted(collection["features"], key=lambda feature: feature["id"]) == features
+    assert json.loads(read_tile(spark, workspace.path("tiles"), 12, 0, 0))["features"] == []
 
 
 def test_missing_and_mistyped_columns_are_named(spark):
     views = frame(spark, [], "view_id string, west double, south double, east double")
     faults = "view_id should be bigint but is string; north should be double but is missing"
     with pytest.raises(SchemaMismatch, match=faults):
-        conform(views, "map_views")
+        check_schema(views, "map_views")
 
 
 def test_shared_folder_is_the_one_that_the_session_names(spark):
