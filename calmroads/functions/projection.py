@@ -1,7 +1,7 @@
 """Conversions between longitude and latitude, Web Mercator and UTM zone 32N.
 
 UTM uses the Krüger series as given by Karney, "Transverse Mercator with an accuracy of a few nanometers" (2011).
-Four terms are accurate to well under a micrometre. ETRS89 and WGS84 are treated as one datum.
+Five terms are accurate to well under a micrometre. ETRS89 and WGS84 are treated as one datum.
 
 Geometries are converted in Arrow batches. Spark interprets lambdas over nested arrays vertex by vertex, which takes
 about four times as long for these formulas.
@@ -40,18 +40,21 @@ _SPHERE_TO_GRID = (
     (0, 13 / 48, -3 / 5, 557 / 1440, 281 / 630),
     (0, 0, 61 / 240, -103 / 140, 15061 / 26880),
     (0, 0, 0, 49561 / 161280, -179 / 168),
+    (0, 0, 0, 0, 34729 / 80640),
 )
 _GRID_TO_SPHERE = (
     (1 / 2, -2 / 3, 37 / 96, -1 / 360, -81 / 512),
     (0, 1 / 48, 1 / 15, -437 / 1440, 46 / 105),
     (0, 0, 17 / 480, -37 / 840, -209 / 4480),
     (0, 0, 0, 4397 / 161280, -11 / 504),
+    (0, 0, 0, 0, 4583 / 161280),
 )
 _CONFORMAL_TO_GEODETIC = (
     (2, -2 / 3, -2, 116 / 45, 26 / 45),
     (0, 7 / 3, -8 / 5, -227 / 45, 2704 / 315),
     (0, 0, 56 / 15, -136 / 35, -1262 / 105),
     (0, 0, 0, 4279 / 630, -332 / 35),
+    (0, 0, 0, 0, 4174 / 315),
 )
 
 Coordinates = tuple[np.ndarray, np.ndarray]

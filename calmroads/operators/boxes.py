@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from calmroads.functions.shapes import BOX, boxes_meet
 from calmroads.functions.sql import derive, double
-from calmroads.operators.grid import cell_of, join_cells, spread
+from calmroads.operators.grid import CELL, cell_of, join_cells, spread
 
 OTHER = "other_"
 
@@ -24,7 +24,7 @@ def _first_meeting(size: float | str) -> str:
 def even_box_join(left: DataFrame, right: DataFrame, cell: float, on: Sequence[str] = ()) -> DataFrame:
     """The same pairs as ``box_join`` on a single grid, which is quicker where few boxes are much wider than a cell."""
     pairs = join_cells(spread(left, BOX, cell), spread(right, [OTHER + side for side in BOX], cell), on)
-    return pairs.where(_first_meeting(cell)).drop("cell_x", "cell_y")
+    return pairs.where(_first_meeting(cell)).drop(*CELL)
 
 
 def _own_level(prefix: str, cell: float) -> str:
@@ -70,4 +70,4 @@ def box_join(left: DataFrame, right: DataFrame, cell: float, on: Sequence[str] =
     )
     once = f"level = greatest(home, {OTHER}home) AND (salt = 0 OR home != {OTHER}home)"
     found = pairs.where(f"{_first_meeting(_cell_size(cell))} AND {once}")
-    return found.drop("cell_x", "cell_y", "level", "salt", "home", f"{OTHER}home")
+    return found.drop(*CELL, "level", "salt", "home", f"{OTHER}home")

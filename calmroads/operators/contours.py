@@ -19,7 +19,7 @@ from calmroads.functions.projection import METRIC
 from calmroads.functions.shapes import geometry, ring_area, vertex
 from calmroads.functions.sql import compute_once, derive, summarise
 from calmroads.operators.components import label_components
-from calmroads.operators.grid import spread
+from calmroads.operators.grid import CELL, spread
 from calmroads.operators.pieces import grown_piece_box
 from calmroads.operators.region import Region, in_union, outline
 from calmroads.runtime import materialize, ship_with_tasks
@@ -90,11 +90,10 @@ def region_polygons(region: Region) -> DataFrame:
     Chains belong to the same area if one continues the other or if they face each other along a lattice row, which
     assigns the holes without any containment test.
     """
-    cell = ["cell_x", "cell_y"]
     nearby = spread(outline(region), grown_piece_box(region.inset_m + 1), region.cell_m)
     edges = summarise(
-        nearby.join(region.cells.select(*cell).hint("merge"), cell, "left_semi"),
-        cell,
+        nearby.join(region.cells.select(*CELL).hint("merge"), list(CELL), "left_semi"),
+        CELL,
         edges="collect_list(struct(x1, y1, x2, y2))",
     )
     traced = edges.mapInArrow(partial(_trace, region.cell_m, region.inset_m), _CHAINS)

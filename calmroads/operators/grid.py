@@ -3,8 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from calmroads.functions.sql import double
+from calmroads.functions.sql import derive, double, summarise
+
+CELL = ("cell_x", "cell_y")
+
+ROWS_PER_SALT = 1000
+_MOST_SALTED_CELLS = 10_000
 
 
 def cell_of(coordinate: str, size: float | str) -> str:
@@ -46,7 +52,27 @@ def join_cells(left: DataFrame, right: DataFrame, on: Sequence[str] = ()) -> Dat
     Size estimates do not see that rows were spread over cells, so neither side may be broadcast on their word. A
     sort-merge join spills, and adaptive execution splits a crowded cell over many tasks.
     """
-    return left.join(right.hint("merge"), ["cell_x", "cell_y", *on])
+    return left.join(right.hint("merge"), [*CELL, *on])
+
+
+def join_salted_cells(left: DataFrame, right: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+    """The same rows as ``join_cells``, for joins in which both sides can be crowded in the same place.
+
+    The pairs of such a cell take long before its bytes are enough for adaptive execution to split it. So the left
+    side, which should be checkpointed, is counted first. A fixed number of its most crowded cells are divided into
+    shares, and the right side of those cells is repeated for each share. All other cells are joined as they are.
+    """
+    sizes = summarise(left, CELL, n_salts=f"ceil(count(*) / {ROWS_PER_SALT})").where("n_salts > 1")
+    crowded = sizes.orderBy("n_salts", ascending=False).take(_MOST_SALTED_CELLS)
+    if not crowded:
+        return join_cells(left, right, on)
+    shares = F.broadcast(left.sparkSession.createDataFrame(crowded, sizes.schema))
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        return derive(rows.join(shares, list(CELL), "left").fillna(1, ["n_salts"]), salt=salt).drop("n_salts")
+
+    divided = salted(left, f"pmod(xxhash64({', '.join(left.columns)}), n_salts)")
+    return join_cells(divided, salted(right, "explode(sequence(0, n_salts - 1))"), [*on, "salt"]).drop("salt")
 
 
 def z_order(x: str, y: str, unit: float | str) -> str:

@@ -5,6 +5,7 @@ a left piece could reach it. So each pair is met exactly once, and the left side
 
 ``near_pieces`` returns candidate pairs, with the right piece as ``ax, ay, bx, by``; finish them with
 ``within_distance`` or ``span_within``. Apart from the ends and ``on``, the two sides must not share column names.
+Pass ``salted`` where both sides can be crowded in one place, and checkpoint the left side, which is then read twice.
 """
 
 from collections.abc import Sequence
@@ -14,22 +15,24 @@ from pyspark.sql import DataFrame
 from calmroads.functions.planar import encloses, span_within, within_distance
 from calmroads.functions.shapes import BOX, grown_box, vertex, vertex_count, with_box
 from calmroads.functions.sql import derive, double, keep_computed, norm, summarise
-from calmroads.operators.grid import cell_of, cells_between, join_cells, spread
+from calmroads.operators.grid import CELL, cell_of, cells_between, join_cells, join_salted_cells, spread
 from calmroads.operators.pieces import ENDS, OTHER_ENDS, PIECE_M, grown_piece_box, to_edges
 
 CELL_M = 250.0
 
 # The box of the right side, grown by the reach.
 _NEAR = tuple(f"near_{side}" for side in BOX)
-_PIECE_IS_NEAR = " AND ".join(
-    f"({axis}1 {test} OR {axis}2 {test})" for axis in "xy" for test in (f">= near_{axis}min", f"<= near_{axis}max")
+_PIECE_IS_NEAR = (
+    "(x1 >= near_xmin OR x2 >= near_xmin) AND (x1 <= near_xmax OR x2 <= near_xmax)"
+    " AND (y1 >= near_ymin OR y2 >= near_ymin) AND (y1 <= near_ymax OR y2 <= near_ymax)"
 )
 _FEW_VERTICES = 24
 
 
-def _join_near(pieces: DataFrame, cells: DataFrame, on: Sequence[str], cell_m: float) -> DataFrame:
+def _join_near(pieces: DataFrame, cells: DataFrame, on: Sequence[str], cell_m: float, salted: bool) -> DataFrame:
     filed = derive(pieces, cell_x=cell_of("(x1 + x2) / 2", cell_m), cell_y=cell_of("(y1 + y2) / 2", cell_m))
-    return join_cells(filed, cells, on).where(_PIECE_IS_NEAR)
+    join = join_salted_cells if salted else join_cells
+    return join(filed, cells, on).where(_PIECE_IS_NEAR)
 
 
 def _midpoint_box(longest_m: float) -> list[str]:
@@ -44,6 +47,7 @@ def near_pieces(
     on: Sequence[str] = (),
     cell_m: float = CELL_M,
     longest_m: float = PIECE_M,
+    salted: bool = False,
 ) -> DataFrame:
     """Pair pieces with the ``others`` that may be within ``reach``, a number or a column of ``others``.
 
@@ -55,7 +59,7 @@ def near_pieces(
         *(f"{side} AS {name}" for side, name in zip(grown_piece_box(reach), _NEAR)),
     )
     cells = spread(targets, _midpoint_box(longest_m), cell_m)
-    return _join_near(pieces, cells, on, cell_m).drop("cell_x", "cell_y", *_NEAR)
+    return _join_near(pieces, cells, on, cell_m, salted).drop(*CELL, *_NEAR)
 
 
 def _cut_across(patches: DataFrame, axis: str, reach: float | str, cell_m: float, keep_beyond: str) -> DataFrame:
@@ -89,20 +93,17 @@ def _patches(features: DataFrame, reach: float | str, cell_m: float) -> DataFram
     return keep_computed(_cut_across(rows, "x", reach, cell_m, keep_beyond="is_area"), "size(parts) > 0")
 
 
-def _near_edges(
-    pieces: DataFrame, features: DataFrame, reach: float | str, on: Sequence[str], cell_m: float, n_samples: str
-) -> DataFrame:
-    """Pair pieces with the edges of the features that may be within ``reach``.
+def _patch_edges(pairs: DataFrame, n_samples: str) -> DataFrame:
+    """Unfold pairs of a piece and a patch into pairs of edges.
 
     The interior of a polygon is represented by those of ``n_samples`` evenly spaced points of the piece that the
     polygon encloses. They join its edges as edges of length zero.
     """
-    pairs = derive(_join_near(pieces, _patches(features, reach, cell_m), on, cell_m), n_samples=n_samples)
-    position = vertex(*(f"{axis}1 + ({axis}2 - {axis}1) * (k - 0.5D) / n_samples" for axis in "xy"))
+    position = vertex("x1 + (x2 - x1) * (k - 0.5D) / n_samples", "y1 + (y2 - y1) * (k - 0.5D) / n_samples")
     inside = f"filter(transform(sequence(1, n_samples), k -> {position}), p -> {encloses('parts', 'p.x', 'p.y')})"
     parts = f"IF(is_area AND n_samples > 0, concat(parts, transform({inside}, p -> array(p))), parts)"
-    columns = [name for name in dict.fromkeys(pieces.columns + features.columns) if name != "geom"]
-    return to_edges(pairs, columns, parts, OTHER_ENDS)
+    columns = [name for name in pairs.columns if name not in (*CELL, *_NEAR, "is_area", "is_large", "parts")]
+    return to_edges(derive(pairs, n_samples=n_samples), columns, parts, OTHER_ENDS)
 
 
 def distance_join(
@@ -112,6 +113,7 @@ def distance_join(
     keys: Sequence[str],
     on: Sequence[str] = (),
     cell_m: float = CELL_M,
+    salted: bool = False,
 ) -> DataFrame:
     """The least ``distance_m`` for each combination of ``keys`` that has a piece within ``reach`` of a feature.
 
@@ -120,11 +122,14 @@ def distance_join(
     """
     r = double(reach)
     in_box = " AND ".join(f"{axis}1 >= near_{axis}min + {r} AND {axis}1 <= near_{axis}max - {r}" for axis in "xy")
-    pairs = _near_edges(pieces, features, reach, on, cell_m, n_samples=f"IF({in_box}, 1, 0)")
-    return summarise(within_distance(pairs, reach), keys, distance_m="min(distance_m)")
+    pairs = _join_near(pieces, _patches(features, reach, cell_m), on, cell_m, salted)
+    edges = _patch_edges(pairs, n_samples=f"IF({in_box}, 1, 0)")
+    return summarise(within_distance(edges, reach), keys, distance_m="min(distance_m)")
 
 
-def clip_to_buffers(pieces: DataFrame, features: DataFrame, reach: float | str, on: Sequence[str] = ()) -> DataFrame:
+def clip_to_buffers(
+    pieces: DataFrame, features: DataFrame, reach: float | str, on: Sequence[str] = (), salted: bool = False
+) -> DataFrame:
     """The spans of measured pieces within ``reach`` of each feature. The spans of one pair may overlap.
 
     Sampling a polygon's interior is exact here. Every point of a piece has a sample within reach, so a point that is
@@ -137,4 +142,5 @@ def clip_to_buffers(pieces: DataFrame, features: DataFrame, reach: float | str,
         for axis in "xy"
     )
     n_samples = f"IF({deep_in_box}, greatest(ceil({norm('x2 - x1', 'y2 - y1')} / (1.9D * {r})), 1), 0)"
-    return span_within(_near_edges(pieces, features, reach, on, CELL_M, n_samples), reach)
+    pairs = _join_near(pieces, _patches(features, reach, CELL_M), on, CELL_M, salted)
+    return span_within(_patch_edges(pairs, n_samples), reach)

@@ -26,7 +26,7 @@ from calmroads.functions.coverage import (
 )
 from calmroads.functions.planar import span_within, within_distance
 from calmroads.functions.sql import derive, double, summarise
-from calmroads.operators.grid import cell_of
+from calmroads.operators.grid import CELL, cell_of
 from calmroads.operators.pieces import ENDS, MEASURED, point_pieces, split_pieces, trim
 from calmroads.operators.proximity import near_pieces
 from calmroads.operators.spans import subtract_spans
@@ -38,8 +38,6 @@ _TILE_M = 4000.0
 # of the tolerance. That bounds the size of a cell's row whatever the data.
 _HEADINGS = 360
 
-_CELL = ("cell_x", "cell_y")
-
 
 @dataclass(frozen=True)
 class Region:
@@ -72,10 +70,10 @@ def dissolve(capsules: DataFrame, least_radius_m: float) -> Region:
     )
     outermost = summarise(
         classed,
-        [*_CELL, "square", "heading"],
+        [*CELL, "square", "heading"],
         rim="struct(bit_or(squares) AS squares, min(gap) AS gap, min_by(nx, gap) AS nx, min_by(ny, gap) AS ny)",
     )
-    merged = summarise(outermost, _CELL, rims="collect_list(rim)")
+    merged = summarise(outermost, CELL, rims="collect_list(rim)")
     cells = merged.mapInArrow(
         lambda batches: (trace_cells(batch, cell_m) for batch in batches),
         f"{merged.schema.toDDL()}, {TRACE_SCHEMA}",
@@ -107,8 +105,8 @@ def outline(region: Region) -> DataFrame:
 def area_by_square_km(region: Region) -> DataFrame:
     """The ``area_m2`` of the union before any erosion in each square kilometre ``cell_x, cell_y`` that it enters."""
     per_km = round(1000 / region.cell_m)
-    placed = region.cells.selectExpr(*(f"CAST({cell_of(name, per_km)} AS int) AS {name}" for name in _CELL), "area_m2")
-    return summarise(placed, _CELL, area_m2="least(sum(area_m2), 1e6D)").where("area_m2 > 1e-6D")
+    placed = region.cells.selectExpr(*(f"CAST({cell_of(name, per_km)} AS int) AS {name}" for name in CELL), "area_m2")
+    return summarise(placed, CELL, area_m2="least(sum(area_m2), 1e6D)").where("area_m2 > 1e-6D")
 
 
 def in_union(rows: DataFrame, region: Region, x: str = "x", y: str = "y") -> DataFrame:

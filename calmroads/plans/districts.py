@@ -7,6 +7,7 @@ from calmroads.functions.shapes import length
 from calmroads.functions.sql import derive, summarise
 from calmroads.functions.tags import tag
 from calmroads.operators.keys import FEATURE_KEY, without_copies
+from calmroads.operators.pieces import to_pieces
 from calmroads.operators.polygons import lengths_in_polygons, lines_meeting_polygons
 from calmroads.plans.segments import road_trigger_pairs
 from calmroads.plans.triggers import TRIGGER_KEY
@@ -45,7 +46,8 @@ def top_streets(
     districts, named = materialize_all(districts, derive(roads.where("name != ''"), length_m=length()))
     members = materialize(lines_meeting_polygons(named, [*FEATURE_KEY, "name", "length_m"], districts, DISTRICT_KEY))
     street = [*DISTRICT_KEY, "name"]
-    served = members.join(road_trigger_pairs(named, triggers, rules), list(FEATURE_KEY))
+    pairs = road_trigger_pairs(to_pieces(named, [*FEATURE_KEY, "highway"]), triggers, rules)
+    served = members.join(pairs, list(FEATURE_KEY))
     streets = summarise(served, street, n_triggers=f"count(DISTINCT {', '.join(TRIGGER_KEY)})").join(
         summarise(members, street, n_roads="count(*)", length_m="sum(length_m)"), street
     )

@@ -112,7 +112,7 @@ def facility_clusters(triggers: DataFrame, link_m: float) -> DataFrame:
     own, others = (
         sites.selectExpr(f"struct(node, weight, geom.parts[0][0] AS at) AS {side}", "geom") for side in ("a", "b")
     )
-    near = distance_join(to_pieces(own, ["a"]), others, link_m, ["a", "b"]).where("a.node != b.node")
+    near = distance_join(to_pieces(own, ["a"]), others, link_m, ["a", "b"], salted=True).where("a.node != b.node")
     # A site deep inside a polygon is found only from its own side.
     pairs = materialize(near.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
     either_way = pairs.selectExpr("stack(2, a.node, b.weight, b.node, a.weight) AS (node, weight)")
@@ -159,7 +159,8 @@ def extra_trigger_impact(
     triggers = derive(trigger_objects(layers, rules), is_extra="false").unionByName(
         derive(trigger_objects(layers, extra_rules, FACILITIES), is_extra="true")
     )
-    spans = _spans_by_kind(road_pieces(relevant_roads(layers.lines, rules)), triggers, "is_extra", rules)
+    pieces = materialize(road_pieces(relevant_roads(layers.lines, rules)))
+    spans = _spans_by_kind(pieces, triggers, "is_extra", rules)
     return summarise(
         derive(spans, before_m=newly_covered(FEATURE_KEY, "NOT is_extra"), after_m=newly_covered(FEATURE_KEY)),
         [*FEATURE_KEY, "highway"],

@@ -27,15 +27,15 @@ _NAME_CELL_M = 2000.0
 _AS_OTHER = ("osm_id AS other_id", "sub AS other_sub", *TRIGGER_KEY, "trigger_type", *grown_box(NOISE_M, OTHER))
 
 
-def road_trigger_pairs(roads: DataFrame, triggers: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """Each road with each trigger whose buffer it meets, and their least ``distance_m``."""
-    pieces = by_trigger_type(to_pieces(roads, [*FEATURE_KEY, "highway"]), rules)
-    return distance_join(pieces, triggers, "radius_m", [*SEGMENT_KEY, "highway", "trigger_type"], on=["trigger_type"])
+def road_trigger_pairs(pieces: DataFrame, triggers: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """From checkpointed road pieces, each road with each trigger whose buffer it meets, and their ``distance_m``."""
+    pair = [*SEGMENT_KEY, "highway", "trigger_type"]
+    return distance_join(by_trigger_type(pieces, rules), triggers, "radius_m", pair, on=["trigger_type"], salted=True)
 
 
 def triggered_spans(pieces: DataFrame, triggers: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """The spans of road pieces in the buffer of each trigger, not yet merged."""
-    return clip_to_buffers(by_trigger_type(pieces, rules), triggers, "radius_m", on=["trigger_type"])
+    """The spans of checkpointed road pieces in the buffer of each trigger, not yet merged."""
+    return clip_to_buffers(by_trigger_type(pieces, rules), triggers, "radius_m", on=["trigger_type"], salted=True)
 
 
 def measure_segments(spans: DataFrame) -> DataFrame:
@@ -78,8 +78,9 @@ def nearby_segments(
     """
     reach = rules.reach_m
     pieces = to_pieces(with_box(lines), [*FEATURE_KEY, *columns, *BOX])
+    pairs = near_pieces(pieces, segments.selectExpr(*_AS_OTHER, *ENDS), reach, salted=True)
     return derive(
-        within_distance(near_pieces(pieces, segments.selectExpr(*_AS_OTHER, *ENDS), reach), reach),
+        within_distance(pairs, reach),
         counts=SEGMENT_COUNTS,
         social=f"trigger_type = {text(SOCIAL)} AND distance_m <= {double(rules.social_m)}",
         noise=f"trigger_type = {text(NOISE)} AND distance_m <= {double(rules.noise_m)}",

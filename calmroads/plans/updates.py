@@ -15,7 +15,7 @@ from calmroads.functions.sql import derive, double, summarise, text
 from calmroads.functions.tags import is_eligible, sorted_tags
 from calmroads.functions.tiles import TILE, spread_over_tiles
 from calmroads.model import Elements, Layers
-from calmroads.operators.grid import spread
+from calmroads.operators.grid import CELL, spread
 from calmroads.operators.keys import FEATURE_KEY, LAYER_FEATURE, assign_ids, differences, require_key
 from calmroads.plans.elements import after_changes, as_versions, current
 from calmroads.plans.layers import IS_AREA_RELATION, build_layers, build_points, member_ways, resolve_ways
@@ -30,7 +30,6 @@ from calmroads.sources.storage import StoredTable, patched
 
 OUTCOME = "CASE WHEN before IS NULL THEN 'inserted' WHEN after IS NULL THEN 'removed' ELSE 'updated' END"
 
-_CELL = ["cell_x", "cell_y"]
 _CELL_UNITS = 1000.0
 # Covers the squares in which the mask's outline is traced.
 _SLACK_M = 50.0
@@ -145,8 +144,9 @@ def _cells_around(features: DataFrame, distance_m: float) -> DataFrame:
 
 def _near(features: DataFrame, others: DataFrame, distance_m: float) -> DataFrame:
     """A superset of the features whose box is within ``distance_m`` of one of ``others``, found without pairing."""
-    marked = _cells_around(others, distance_m).select(*_CELL).distinct()
-    hits = _cells_around(features.select(*LAYER_FEATURE, *BOX), 0).join(marked.hint("merge"), _CELL, "left_semi")
+    marked = _cells_around(others, distance_m).select(*CELL).distinct()
+    own_cells = _cells_around(features.select(*LAYER_FEATURE, *BOX), 0)
+    hits = own_cells.join(marked.hint("merge"), list(CELL), "left_semi")
     return features.join(hits.hint("merge"), list(LAYER_FEATURE), "left_semi")
 
 

@@ -24,6 +24,7 @@ STYLES = {
 FALLBACK_COLOUR = "#000000"
 NO_NAME = "Unnamed road"
 NO_REASON = "unknown"
+STYLE_COLUMNS = ("display_name", "reason", "colour", "category")
 
 CLICK_REACH_M = 20.0
 # Clicks outside the area in which the metric projection is usable are not repaired.

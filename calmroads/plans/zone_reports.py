@@ -26,15 +26,16 @@ _SAME_ROAD = "(osm_id = other_id AND sub = other_sub)"
 
 def roads_near_segments(analysis: Analysis) -> DataFrame:
     """For each whole road, which of the distance rules it meets, and whether it would without the box rule."""
+    roads = materialize(analysis.roads)
     flags = summarise(
-        nearby_segments(analysis.roads, analysis.segments, analysis.rules),
+        nearby_segments(roads, analysis.segments, analysis.rules),
         FEATURE_KEY,
         near_social="max(counts AND social)",
         near_noise="max(counts AND noise)",
         touching="max(counts AND touches)",
         social_ignoring_boxes="max(social)",
     )
-    return analysis.roads.select(*FEATURE_KEY).join(flags, list(FEATURE_KEY), "left").fillna(False)
+    return roads.select(*FEATURE_KEY).join(flags, list(FEATURE_KEY), "left").fillna(False)
 
 
 def same_name_roads(analysis: Analysis) -> DataFrame:
@@ -130,7 +131,7 @@ def runs_by_area(zones: DataFrame, touch_m: float) -> DataFrame:
     """Each run with its ``length_m`` and the continuous ``area`` that it is part of, named by its smallest run."""
     runs = derive(zone_runs(zones), node=node_name(RUN_KEY))
     own, others = (to_pieces(runs.selectExpr(f"node AS {side}", "geom"), [side]) for side in ("a", "b"))
-    touching = within_distance(near_pieces(own, others, touch_m).where("a < b"), touch_m)
+    touching = within_distance(near_pieces(own, others, touch_m, salted=True).where("a < b"), touch_m)
     links = summarise(touching, ["a", "b"], x="min(x1)", y="min(y1)")
     labelled = materialize(label_components(runs.selectExpr("node", *RUN_KEY, "to_m - from_m AS length_m"), links))
     names = summarise(labelled, ["component"], area=f"min({_RUN})")

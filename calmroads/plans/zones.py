@@ -46,13 +46,14 @@ def judge_candidates(candidates: DataFrame, segments: DataFrame, rules: Rules =
         FEATURE_KEY,
         **{flag: f"max({flag})" for flag in ("social", "noise", "touches", "named")},
     )
+    justification = f"CASE WHEN social THEN {text(SOCIAL)} WHEN noise THEN {text(NOISE)} ELSE {text(GAP_FILL)} END"
     judged = main_roads.join(evidence.hint("merge"), list(FEATURE_KEY), "left").selectExpr(
         *candidates.columns,
-        f"CASE WHEN social THEN {text(SOCIAL)} WHEN noise THEN {text(NOISE)} ELSE {text(GAP_FILL)} END",
-        "CASE WHEN touches THEN 'touches_segment' WHEN named THEN 'same_name' END",
+        f"{justification} AS justification",
+        "CASE WHEN touches THEN 'touches_segment' WHEN named THEN 'same_name' END AS kept_as",
     )
     residential = derive(candidates.where(IS_RESIDENTIAL), justification=text(RESIDENTIAL), kept_as=text(RESIDENTIAL))
-    return residential.union(judged)
+    return residential.unionByName(judged)
 
 
 class Analysis:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from calmroads.functions.projection import METRIC, WEB_MERCATOR, lonlat_position, reproject_points, to_lonlat
 from calmroads.functions.shapes import BOX, box_inside, grown_box, length, vertex, vertex_count, with_box
-from calmroads.functions.sql import derive, summarise, text
+from calmroads.functions.sql import derive, summarise
 from calmroads.functions.tags import is_eligible
 from calmroads.functions.tiles import TILE
 from calmroads.operators.boxes import OTHER, box_join
@@ -15,7 +15,7 @@ from calmroads.plans.roads import ROAD, eligible_lines
 from calmroads.plans.workspace import Workspace
 from calmroads.rules import STANDARD
 from calmroads.runtime import materialize_all, run_folder
-from calmroads.sources.geojson import LINE, SUB_OF_ID, export_tiles, feature_schema, read_geojson
+from calmroads.sources.geojson import LINE, SUB_OF_ID, export_tiles, parse_tiles, read_geojson
 from calmroads.sources.tables import read_table, read_tables
 
 _BOX_CELL = 500.0
@@ -75,9 +75,8 @@ def export_road_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the eligible roads as one GeoJSON collection per map tile, and describe each written collection."""
     lines = eligible_lines(_lines(spark, data_dir))
     tiles = export_tiles(lines, run_folder(spark, "road-tiles"), LINE, refresh.ROAD_PROPERTIES)
-    collection = text(f"features array<{feature_schema(LINE, 'osm_id: bigint')}>")
     return summarise(
-        tiles.selectExpr(*TILE, f"inline(array(from_json(geojson, {collection})))"),
+        parse_tiles(tiles, LINE, "osm_id: bigint"),
         TILE,
         n_features="sum(size(features))",
         n_positions="sum(size(flatten(features.geometry.coordinates)))",

@@ -7,7 +7,7 @@ from calmroads.operators.keys import FEATURE_KEY
 from calmroads.operators.nearest import k_nearest_lines
 from calmroads.operators.pieces import to_pieces
 from calmroads.plans import districts, facilities, segments, triggers
-from calmroads.plans.roads import relevant_roads, road_pieces
+from calmroads.plans.roads import relevant_roads
 from calmroads.plans.triggers import FACILITIES, SOCIAL_BRANCHES, TRIGGER_KEY
 from calmroads.plans.zones import Analysis
 from calmroads.rules import STANDARD
@@ -25,13 +25,13 @@ def trigger_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 def road_trigger_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every eligible road with each trigger whose buffer it meets, and their distance."""
     analysis = Analysis.of(read_layers(spark, data_dir))
-    return segments.road_trigger_pairs(analysis.roads, analysis.triggers)
+    return segments.road_trigger_pairs(analysis.pieces, analysis.triggers)
 
 
 def road_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every eligible road clipped to each trigger's buffer, measured along the road."""
     analysis = Analysis.of(read_layers(spark, data_dir))
-    spans = segments.triggered_spans(road_pieces(analysis.roads), analysis.triggers)
+    spans = segments.triggered_spans(analysis.pieces, analysis.triggers)
     return segments.measure_segments(spans).withColumnRenamed("name", "road_name")
 
 

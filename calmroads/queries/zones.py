@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from calmroads.functions.projection import METRIC, to_metric, to_web_mercator
 from calmroads.functions.shapes import BOX, grown_box, length, ring_area, vertex_count, with_box
 from calmroads.functions.sql import derive, summarise, text
+from calmroads.functions.tiles import TILE
 from calmroads.functions.wkb import to_wkb
 from calmroads.model import stack
 from calmroads.operators.contours import region_polygons
@@ -23,7 +24,15 @@ from calmroads.plans.zones import Analysis
 from calmroads.rules import STANDARD
 from calmroads.runtime import materialize, run_folder
 from calmroads.sources.catalog import open_layer
-from calmroads.sources.geojson import MULTI_LINE, POLYGON, SUB_OF_ID, export_geojson, read_geojson
+from calmroads.sources.geojson import (
+    MULTI_LINE,
+    POLYGON,
+    SUB_OF_ID,
+    export_geojson,
+    export_tiles,
+    parse_tiles,
+    read_geojson,
+)
 from calmroads.sources.tables import read_layers, read_table
 
 
@@ -135,10 +144,18 @@ def export_zones_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def export_zone_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the zones with their map styles as one GeoJSON collection per tile, and count each tile's colours."""
+    styled = viewer.describe_zones(to_web_mercator(_analysis(spark, data_dir).zones))
+    tiles = export_tiles(styled, run_folder(spark, "zone-tiles"), MULTI_LINE, ["osm_id", *viewer.STYLE_COLUMNS])
+    colours = parse_tiles(tiles, MULTI_LINE, "colour: string").selectExpr(*TILE, "inline(features.properties)")
+    return summarise(colours, [*TILE, "colour"], n_features="count(*)")
+
+
 def describe_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The display name, colour and legend text with which the map shows each zone."""
     described = viewer.describe_zones(_analysis(spark, data_dir).zones)
-    return described.select(*FEATURE_KEY, "display_name", "reason", "colour", "category")
+    return described.select(*FEATURE_KEY, *viewer.STYLE_COLUMNS)
 
 
 def zone_extent(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 from urllib.parse import urlparse
@@ -72,11 +72,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_columns(rows: DataFrame, partition_by: str) -> DataFrame:
-    """Like ``materialize``, but as Parquet, for a wide table of which each reader wants only a part."""
-    path = run_folder(rows.sparkSession, "stage")
-    rows.write.partitionBy(partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def materialize_as_parquet(spark: SparkSession, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like ``materialize``, but read back by ``spark`` from Parquet, so that each reader scans only what it needs."""
+    path = run_folder(spark, "stage")
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def run_each(spark: SparkSession, job: Callable[..., Result], *arguments: Iterable) -> list[Result]:

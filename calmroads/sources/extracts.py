@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from calmroads.functions.sql import summarise
 from calmroads.model import ELEMENT_TYPES
-from calmroads.runtime import materialize_columns, ship_with_tasks
+from calmroads.runtime import materialize_as_parquet, ship_with_tasks
 from calmroads.sources.pbf import FORMAT_ERRORS, UnsupportedFeature, decode_block, find_data_blocks
 from calmroads.sources.schemas import MEMBERS, REFS, TAGS
 from calmroads.sources.storage import full_uri
@@ -167,7 +167,7 @@ def scan_extracts(spark: SparkSession, folder: str, files: Mapping[str, int] | N
     A file with any fault contributes nothing, not even its intact blocks.
     """
     chosen = list_files(spark, folder) if files is None else files
-    decoded = materialize_columns(_decode(spark, folder, chosen, keep_elements=True), partition_by="element_type")
+    decoded = materialize_as_parquet(spark, _decode(spark, folder, chosen, keep_elements=True), ["element_type"])
     findings = decoded.where("element_type IS NULL")
     rejected = findings.where("fault IS NOT NULL").select("file_name").distinct()
     elements = decoded.where("element_type IS NOT NULL").join(rejected, "file_name", "left_anti")

@@ -33,7 +33,7 @@ def _feature(geometry_type: str, properties: Sequence[str], feature_id: str = FE
     )
 
 
-def feature_schema(geometry_type: str, properties: str) -> str:
+def _feature_schema(geometry_type: str, properties: str) -> str:
     """The type that parses an exported Feature, given its properties as ``name: type`` pairs."""
     line = "array<array<double>>"
     coordinates = line if geometry_type == LINE else f"array<{line}>"
@@ -53,7 +53,7 @@ def export_geojson(
 def read_geojson(spark: SparkSession, path: str, geometry_type: str, properties: str) -> DataFrame:
     """The last complete export in ``path``: each ``feature`` as text, with ``id, properties, geometry`` parsed."""
     lines = spark.read.text(as_glob(VersionedFolder(spark, path).require()[0]))
-    parsed = f"from_json(value, {text(feature_schema(geometry_type, properties))}, map('mode', 'FAILFAST'))"
+    parsed = f"from_json(value, {text(_feature_schema(geometry_type, properties))}, map('mode', 'FAILFAST'))"
     return lines.selectExpr("value AS feature", f"inline(array({parsed}))")
 
 
@@ -81,6 +81,12 @@ def export_tiles(
     return StoredTable(layer.sparkSession, path).replace(tiles.sortWithinPartitions(*address))
 
 
+def parse_tiles(tiles: DataFrame, geometry_type: str, properties: str) -> DataFrame:
+    """The rows of a tile table with their collections parsed into an array of ``features``."""
+    collection = text(f"features array<{_feature_schema(geometry_type, properties)}>")
+    return tiles.selectExpr(*TILE, f"inline(array(from_json(geojson, {collection}, map('mode', 'FAILFAST'))))")
+
+
 def read_tile(spark: SparkSession, path: str, zoom: int, tile_x: int, tile_y: int) -> str:
     """The FeatureCollection of one tile, which may be empty."""
     address = f"zoom = {zoom:d} AND tile_x = {tile_x:d} AND tile_y = {tile_y:d}"

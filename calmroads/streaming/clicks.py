@@ -8,7 +8,7 @@ from calmroads.operators.keys import FEATURE_KEY
 from calmroads.operators.pieces import to_pieces
 from calmroads.plans.viewer import distinct_clicks, identify
 from calmroads.plans.workspace import Workspace
-from calmroads.runtime import materialize
+from calmroads.runtime import materialize, materialize_as_parquet
 from calmroads.sources.storage import StoredTable
 from calmroads.streaming.runner import start, utc_period
 
@@ -36,8 +36,10 @@ def follow_click_counts(
     pieces = materialize(to_pieces(zones, [*FEATURE_KEY, "justification"]))
 
     def count(batch: DataFrame, batch_no: int) -> None:
+        # The session of a stateful stream has no adaptive execution, which the join needs to split a much-clicked cell.
+        clicks = materialize_as_parquet(workspace.spark, batch)
         outcomes = derive(
-            identify(materialize(batch), pieces),
+            identify(clicks, pieces),
             day_start=utc_period("clicked_at", 86400),
             outcome="IF(usable, coalesce(justification, 'no_zone'), 'unusable')",
         )

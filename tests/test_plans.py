@@ -50,3 +50,13 @@ def test_a_cell_with_a_third_of_all_points_is_split_over_tasks(spark):
     pairs = near_pieces(point_pieces(points, ["id"]), roads, 20, longest_m=0).select("id")
     assert len(pairs.collect()) == 30_000 + 2
     assert "SortMergeJoin(skew=true)" in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_cell_crowded_on_both_sides_is_salted_and_loses_no_pair(spark):
+    def points(count, name):
+        placed = spark.range(count).selectExpr(f"id AS {name}", "IF(id % 3 = 0, 100D, 1000D * id) AS x", "100D AS y")
+        return point_pieces(placed, [name])
+
+    pairs = near_pieces(points(12_000, "a"), points(90, "b"), 1, longest_m=0, salted=True).select("a", "b")
+    assert pairs.count() == pairs.distinct().count() == 4000 * 30 + 60
+    assert re.search(r"SortMergeJoin \[[^\]]*salt", pairs._jdf.queryExecution().executedPlan().toString())
