@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 
 from calmroads.functions.projection import METRIC
 from calmroads.functions.shapes import geometry, vertex
-from calmroads.functions.sql import derive, double, norm, summarise
-from calmroads.operators.spans import MIN_STRETCH_M, label_runs
+from calmroads.functions.sql import derive, double, keep_computed, norm, summarise
+from calmroads.operators.spans import MIN_STRETCH_M
 
 PIECE_M = 100.0
 ENDS = ("x1", "y1", "x2", "y2")
@@ -125,20 +125,23 @@ def to_multilines(pieces: DataFrame, columns: Sequence[str]) -> DataFrame:
     ``geom`` has one part per unbroken run, in the line's direction; ``runs`` holds their ``from_m`` and ``to_m`` and
     ``length_m`` their total length. Breaks under a millimetre are bridged and runs under a millimetre dropped.
     """
-    path = "sort_array(collect_list(struct(m1, at_vertex, x1, y1, x2, y2)))"
-    runs = summarise(
-        label_runs(pieces, columns, MIN_STRETCH_M, "m1", "m2"), [*columns, "run_start"], to_m="max(m2)", path=path
+    shortest = double(MIN_STRETCH_M)
+    lines = summarise(pieces, columns, path="sort_array(collect_list(struct(m1, m2, at_vertex, x1, y1, x2, y2)))")
+    is_break = f"i = 0 OR i = size(path) OR path[i].m1 - path[i - 1].m2 >= {shortest}"
+    between_breaks = "i -> slice(path, breaks[i - 1] + 1, breaks[i] - breaks[i - 1])"
+    measured = "run -> struct(run[0].m1 AS from_m, element_at(run, -1).m2 AS to_m, run AS pieces)"
+    split = derive(
+        lines,
+        breaks=f"filter(sequence(0, size(path)), i -> {is_break})",
+        unbroken=f"transform(transform(sequence(1, size(breaks) - 1), {between_breaks}), {measured})",
+        found=f"filter(unbroken, run -> run.to_m - run.from_m >= {shortest})",
     )
-    starts = f"transform(filter(path, (p, i) -> i = 0 OR p.at_vertex), p -> {vertex('p.x1', 'p.y1')})"
-    end = vertex("element_at(path, -1).x2", "element_at(path, -1).y2")
-    lines = summarise(
-        runs.where(f"to_m - run_start >= {double(MIN_STRETCH_M)}"),
-        columns,
-        found=f"sort_array(collect_list(struct(run_start AS from_m, to_m, concat({starts}, array({end})) AS line)))",
-    )
-    return lines.selectExpr(
+    starts = f"transform(filter(run.pieces, (p, i) -> i = 0 OR p.at_vertex), p -> {vertex('p.x1', 'p.y1')})"
+    end = vertex("element_at(run.pieces, -1).x2", "element_at(run.pieces, -1).y2")
+    parts = f"transform(found, run -> concat({starts}, array({end})))"
+    return keep_computed(split, "size(found) > 0").selectExpr(
         *columns,
         "aggregate(found, 0D, (total, run) -> total + (run.to_m - run.from_m)) AS length_m",
-        "transform(found, run -> named_struct('from_m', run.from_m, 'to_m', run.to_m)) AS runs",
-        f"{geometry('line', METRIC, 'found.line')} AS geom",
+        "transform(found, run -> struct(run.from_m AS from_m, run.to_m AS to_m)) AS runs",
+        f"{geometry('line', METRIC, parts)} AS geom",
     )

@@ -10,8 +10,8 @@ from calmroads.functions.sql import derive, double, summarise
 MIN_STRETCH_M = 0.001
 
 
-def _ordered(keys: Sequence[str], start: str = "from_m", end: str = "to_m") -> str:
-    return f"PARTITION BY {', '.join(keys)} ORDER BY {start}, {end}"
+def _ordered(keys: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(keys)} ORDER BY from_m, to_m"
 
 
 def _covered_so_far(order: str, end: str = "to_m") -> str:
@@ -29,18 +29,12 @@ def condense_spans(spans: DataFrame, keys: Sequence[str], **aggregates: str) ->
     return summarise(anchored, [*keys, "anchor"], from_m="min(from_m)", to_m="max(to_m)", **aggregates).drop("anchor")
 
 
-def label_runs(
-    spans: DataFrame, keys: Sequence[str], bridge_m: float = 0.0, start: str = "from_m", end: str = "to_m"
-) -> DataFrame:
-    """Add ``run_start``, where the unbroken run that holds the span begins. Breaks up to ``bridge_m`` do not count."""
-    order = _ordered(keys, start, end)
-    opening = f"IF({start} - {_covered_so_far(order, end)} <= {double(bridge_m)}, NULL, {start})"
-    return derive(derive(spans, opening=opening), run_start=f"max(opening) OVER ({order})").drop("opening")
-
-
-def merge_spans(spans: DataFrame, keys: Sequence[str], bridge_m: float = 0.0) -> DataFrame:
-    """The union of each key's spans, as disjoint spans."""
-    runs = summarise(label_runs(spans, keys, bridge_m), [*keys, "run_start"], to_m="max(to_m)")
+def merge_spans(spans: DataFrame, keys: Sequence[str], bridge_m: float = 0.0, columns: Sequence[str] = ()) -> DataFrame:
+    """The union of each key's spans, as disjoint spans with the key's ``columns``. Breaks up to ``bridge_m`` close."""
+    order = _ordered(keys)
+    openings = derive(spans, opening=f"IF(from_m - {_covered_so_far(order)} <= {double(bridge_m)}, NULL, from_m)")
+    labelled = derive(openings, run_start=f"max(opening) OVER ({order})")
+    runs = summarise(labelled, [*keys, *columns, "run_start"], to_m="max(to_m)")
     return runs.withColumnRenamed("run_start", "from_m")
 
 

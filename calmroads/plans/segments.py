@@ -41,7 +41,7 @@ def triggered_spans(pieces: DataFrame, triggers: DataFrame, rules: Rules = STAND
 def measure_segments(spans: DataFrame) -> DataFrame:
     """One row per segment: its number of stretches, its extreme positions along the road and its length."""
     return summarise(
-        merge_spans(spans, SEGMENT, MIN_STRETCH_M),
+        merge_spans(spans, SEGMENT_KEY, MIN_STRETCH_M, ["name", "trigger_type"]),
         SEGMENT,
         n_stretches="CAST(count(*) AS int)",
         from_m="min(from_m)",
@@ -51,15 +51,18 @@ def measure_segments(spans: DataFrame) -> DataFrame:
 
 
 def segment_pieces(spans: DataFrame) -> DataFrame:
-    """The segments as disjoint measured pieces, each with the road ``piece`` that it was cut from.
+    """The segments as measured pieces, each with the road ``piece`` that it was cut from.
 
-    Every row has the box of its whole segment, and one row of each segment ``is_first``.
+    Pieces that add nothing to their segment are dropped; the others may overlap. Every row has the box of its whole
+    segment, and one row of each segment ``is_first``.
     """
-    together = spans.select(*SEGMENT, *MEASURED, "from_m", "to_m").repartition(*SEGMENT_KEY)
-    pieces = trim(merge_spans(together, [*SEGMENT, *MEASURED]), [*SEGMENT, f"struct({', '.join(MEASURED)}) AS piece"])
-    segment = f"PARTITION BY {', '.join(SEGMENT_KEY)} ORDER BY m1"
-    whole = f"OVER ({segment} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    return derive(pieces, **piece_box(whole), is_first=f"row_number() OVER ({segment}) = 1")
+    along = f"PARTITION BY {', '.join(SEGMENT_KEY)} ORDER BY m1, m2 DESC ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    pieces = derive(
+        trim(spans, [*SEGMENT, f"struct({', '.join(MEASURED)}) AS piece"]),
+        **piece_box(f"OVER ({along} UNBOUNDED FOLLOWING)"),
+        covered_m=f"max(m2) OVER ({along} 1 PRECEDING)",
+    )
+    return derive(pieces, is_first="covered_m IS NULL").where("is_first OR m2 > covered_m").drop("covered_m")
 
 
 def triggered_pieces(segments: DataFrame) -> DataFrame:
