@@ -56,9 +56,14 @@ def with_box(layer: DataFrame, geom: str = "geom") -> DataFrame:
     return layer.drop(*BOX).selectExpr("*", f"inline(array({sides})) AS ({', '.join(BOX)})")
 
 
+def grown_sides(margin: float | str) -> list[str]:
+    """The four sides of the box, moved outward by ``margin``."""
+    return [f"{side} {sign} {double(margin)}" for side, sign in zip(BOX, "--++")]
+
+
 def grown_box(margin: float | str, prefix: str = "") -> list[str]:
-    """Select expressions for the box columns moved outward by ``margin`` and named with ``prefix``."""
-    return [f"{side} {sign} {double(margin)} AS {prefix}{side}" for side, sign in zip(BOX, "--++")]
+    """Select expressions for the grown sides, named like the box columns after a ``prefix``."""
+    return [f"{value} AS {prefix}{side}" for value, side in zip(grown_sides(margin), BOX)]
 
 
 def boxes_meet(prefix: str) -> str:

@@ -8,13 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from calmroads.functions.planar import within_distance
-from calmroads.functions.shapes import has_geometry
+from calmroads.functions.shapes import grown_sides, has_geometry, with_box
 from calmroads.functions.sql import derive, double, summarise
 from calmroads.model import stack
+from calmroads.operators.grid import CELL, cell_of, spread
 from calmroads.operators.keys import FEATURE_KEY
-from calmroads.operators.pieces import ENDS, point_pieces
+from calmroads.operators.pieces import ENDS, PIECE_M, point_pieces
 from calmroads.operators.proximity import CELL_M, distance_join, near_pieces
-from calmroads.runtime import materialize
+from calmroads.runtime import key_set, materialize, materialize_all
 
 _CLOSENESS = f"floor(distance_m * 1000 + 0.5D), {', '.join(FEATURE_KEY)}"
 _FIRST_REACH_M = 150.0
@@ -35,18 +36,24 @@ def nearest_line(points: DataFrame, key: Sequence[str], pieces: DataFrame, reach
     return summarise(per_line, key, best=best, n_within="count(*)").select(*key, "best.*", "n_within")
 
 
+def _pieces_around(pieces: DataFrame, features: DataFrame, reach_m: float) -> DataFrame:
+    """The pieces that start in a grid cell from which one of the features may be within reach."""
+    cells = key_set(spread(with_box(features), grown_sides(reach_m + PIECE_M), reach_m).select(*CELL))
+    filed = derive(pieces, cell_x=cell_of("x1", reach_m), cell_y=cell_of("y1", reach_m))
+    return filed.join(cells, list(CELL), "left_semi").drop(*CELL)
+
+
 def k_nearest_lines(features: DataFrame, key: Sequence[str], pieces: DataFrame, k: int) -> DataFrame:
     """The ``k`` nearest lines of each feature however far they are, with ``rank`` and ``distance_m``.
 
-    The search starts with a short reach and widens it only for the features that still lack ``k`` certain answers.
+    The search starts with a short reach and widens it only around the features that still lack ``k`` certain answers.
     """
-    pieces = materialize(pieces)
+    pieces, waiting = materialize_all(pieces, features.where(has_geometry()).select(*key, "geom"))
     wanted = pieces.select(*FEATURE_KEY).distinct().limit(k).count()
-    waiting = materialize(features.where(has_geometry()).select(*key, "geom"))
     own = f"PARTITION BY {', '.join(key)}"
-    settled, reach_m = [], _FIRST_REACH_M
+    settled, nearby, reach_m = [], pieces, _FIRST_REACH_M
     while True:
-        pairs = distance_join(pieces, waiting, reach_m, [*key, *_line_columns(pieces)], cell_m=max(CELL_M, reach_m))
+        pairs = distance_join(nearby, waiting, reach_m, [*key, *_line_columns(pieces)], cell_m=max(CELL_M, reach_m))
         best = derive(pairs, rank=f"row_number() OVER ({own} ORDER BY {_CLOSENESS})").where(f"rank <= {k}")
         # A line at the very edge of the reach could still tie with one just beyond it.
         counted = derive(best, n_certain=f"count_if(distance_m < {double(reach_m - 0.001)}) OVER ({own})")
@@ -55,3 +62,4 @@ def k_nearest_lines(features: DataFrame, key: Sequence[str], pieces: DataFrame,
         if not wanted or reach_m > _WHOLE_WORLD_M or waiting.isEmpty():
             return stack(settled)
         reach_m *= _GROWTH
+        nearby = _pieces_around(pieces, waiting, reach_m)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from calmroads.functions.sql import derive, double, summarise
-from calmroads.runtime import materialize
+from calmroads.runtime import broadcast_if_few, materialize
 
 
 def nearest_sources(links: DataFrame, starts: DataFrame, limit_m: float, keep: int = 1) -> DataFrame:
@@ -26,7 +26,10 @@ def nearest_sources(links: DataFrame, starts: DataFrame, limit_m: float, keep: i
         ranked = derive(best, rank="row_number() OVER (PARTITION BY node ORDER BY distance_m, source)")
         reached = materialize(ranked.where(f"rank <= {keep}"))
         frontier = reached.where("improved")
-        if frontier.isEmpty():
+        n_improved = frontier.count()
+        if not n_improved:
             return reached.select("node", "source", "distance_m")
-        onward = frontier.join(steps, "node").selectExpr("next", "source", "distance_m + length_m", "false")
-        routes = reached.selectExpr("node", "source", "distance_m", "true AS known").union(onward)
+        onward = steps.join(broadcast_if_few(frontier, n_improved), "node")
+        routes = reached.selectExpr("node", "source", "distance_m", "true AS known").union(
+            onward.selectExpr("next", "source", "distance_m + length_m", "false")
+        )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from calmroads.functions.sql import derive, text
+from calmroads.functions.sql import derive, keep_computed, text
 from calmroads.model import ELEMENT_TYPES, Elements, stack
 from calmroads.operators.keys import first_by, latest
 from calmroads.runtime import run_each
@@ -43,7 +43,9 @@ def after_changes(stored: DataFrame, changes: DataFrame, kind: str) -> DataFrame
     """One element table with the diffs applied. The highest version wins, and the stored row on a tie."""
     held = derive(stored, is_deleted="false", seniority="1")
     versions = stack([held, derive(of_type(as_versions(changes), kind), seniority="0")])
-    return latest(versions, ["id"], "version * 2L + seniority").where("NOT is_deleted").select(*stored.columns)
+    winners = latest(versions, ["id"], "version * 2L + seniority")
+    # A plain filter here would keep a later semi join on the id from moving below the aggregate.
+    return keep_computed(winners, "NOT is_deleted").select(*stored.columns)
 
 
 def merged_state(stored: Elements, changes: DataFrame) -> Elements:

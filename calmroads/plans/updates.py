@@ -2,7 +2,8 @@
 
 The jobs take the elements *after* the edits, and ``edits``, any table with ``element_type`` and ``id``. They rebuild
 whatever the edits touch and compare it with what is stored. Stale and repeated edits therefore change nothing, and a
-run that was stopped is completed by running it again.
+run that was stopped is completed by running it again. As long as the edits are few, stored elements and layers are
+filtered by broadcast keys rather than shuffled.
 """
 
 import math
@@ -10,11 +11,11 @@ import math
 from pyspark.sql import DataFrame
 
 from calmroads.functions.projection import CENTRAL_MERIDIAN, EARTH_RADIUS_M, to_web_mercator
-from calmroads.functions.shapes import BOX, vertex, with_box
+from calmroads.functions.shapes import BOX, grown_sides, vertex, with_box
 from calmroads.functions.sql import derive, double, summarise, text
 from calmroads.functions.tags import is_eligible, sorted_tags
 from calmroads.functions.tiles import TILE, spread_over_tiles
-from calmroads.model import Elements, Layers
+from calmroads.model import Elements, Layers, stack
 from calmroads.operators.grid import CELL, spread
 from calmroads.operators.keys import FEATURE_KEY, LAYER_FEATURE, assign_ids, differences, require_key
 from calmroads.plans.elements import after_changes, as_versions, current
@@ -25,7 +26,7 @@ from calmroads.plans.triggers import ALL_BRANCHES
 from calmroads.plans.workspace import Workspace
 from calmroads.plans.zones import IS_RESIDENTIAL, Analysis
 from calmroads.rules import STANDARD, Rules
-from calmroads.runtime import materialize, materialize_all, run_each
+from calmroads.runtime import key_set, materialize, run_each
 from calmroads.sources.storage import StoredTable, patched
 
 OUTCOME = "CASE WHEN before IS NULL THEN 'inserted' WHEN after IS NULL THEN 'removed' ELSE 'updated' END"
@@ -36,7 +37,7 @@ _SLACK_M = 50.0
 
 
 def _edited(edits: DataFrame, kind: str) -> DataFrame:
-    return edits.where(f"element_type = {text(kind)}").select("id").distinct()
+    return edits.where(f"element_type = {text(kind)}").select("id")
 
 
 def _only(rows: DataFrame, ids: DataFrame, column: str = "id") -> DataFrame:
@@ -47,23 +48,27 @@ def _as_patch(changed: DataFrame) -> DataFrame:
     return changed.selectExpr(*FEATURE_KEY, "after.*", "after IS NULL AS is_gone")
 
 
-def touched_ways(ways: DataFrame, edits: DataFrame) -> DataFrame:
-    """The ``id`` of each way that was edited, and of each of ``ways`` that uses an edited node."""
-    through_nodes = _only(ways.selectExpr("id", "explode(refs) AS ref"), _edited(edits, "node"), "ref")
-    return through_nodes.select("id").union(_edited(edits, "way")).distinct()
+def _node_ids(*ways: DataFrame) -> DataFrame:
+    return key_set(stack(table.selectExpr("explode(refs) AS id") for table in ways))
+
+
+def touched_ways(ways: DataFrame, edited_nodes: DataFrame, edits: DataFrame) -> DataFrame:
+    """The set of ids of the ways that were edited, and of those ``ways`` that use an edited node."""
+    through_nodes = _only(ways.selectExpr("id", "explode(refs) AS ref"), edited_nodes, "ref")
+    return key_set(through_nodes.select("id").union(_edited(edits, "way")))
 
 
 def changed_ways(nodes: DataFrame, ways: DataFrame, changes: DataFrame) -> DataFrame:
     """The ways of a snapshot that diffs create or delete, or whose shape or tags they alter."""
-    ways_after = after_changes(ways, changes, "way")
-    touched = materialize(touched_ways(ways_after, changes))
 
     def state(name: str, state_ways: DataFrame, state_nodes: DataFrame) -> DataFrame:
-        resolved = resolve_ways(_only(state_ways, touched), state_nodes, vertex("lon", "lat"))
+        resolved = resolve_ways(state_ways, state_nodes, vertex("lon", "lat"))
         return resolved.selectExpr("id", f"struct(version, vertices, {sorted_tags()} AS tags) AS {name}")
 
+    ways = materialize(_only(ways, touched_ways(ways, key_set(_edited(changes, "node")), changes)))
+    nodes = _only(nodes, _node_ids(ways, changes))
     both = state("before", current(ways), current(nodes)).join(
-        state("after", ways_after, after_changes(nodes, changes, "node")), "id", "full"
+        state("after", after_changes(ways, changes, "way"), after_changes(nodes, changes, "node")), "id", "full"
     )
     compared = derive(both, moved="before.vertices != after.vertices", retagged="before.tags != after.tags")
     return compared.selectExpr(
@@ -80,8 +85,9 @@ def road_changes(
     roads: DataFrame, nodes: DataFrame, ways: DataFrame, edits: DataFrame, rules: Rules = STANDARD
 ) -> DataFrame:
     """The eligible roads that edits insert, remove or update, with their columns ``before`` and ``after``."""
-    touched = materialize(touched_ways(eligible_ways(ways, rules), edits))
-    rebuilt = roads_from_ways(_only(ways, touched), nodes, rules)
+    touched = touched_ways(eligible_ways(ways, rules), key_set(_edited(edits, "node")), edits)
+    redone = eligible_ways(materialize(_only(ways, touched)), rules)
+    rebuilt = roads_from_ways(redone, _only(nodes, _node_ids(redone)), rules)
     return differences(_only(roads, touched, "osm_id"), rebuilt, FEATURE_KEY)
 
 
@@ -104,17 +110,18 @@ def expired_tiles(changed: DataFrame) -> DataFrame:
 
 def layer_changes(layers: Layers, after: Elements, edits: DataFrame) -> DataFrame:
     """The features of each ``layer`` that edits alter, with their columns ``before`` and ``after``."""
-    node_ids, way_ids = _edited(edits, "node"), materialize(touched_ways(after.ways, edits))
-    areas = after.relations.where(IS_AREA_RELATION)
+    node_ids = key_set(_edited(edits, "node"))
+    way_ids = touched_ways(after.ways, node_ids, edits)
+    areas, edited_relations = after.relations.where(IS_AREA_RELATION), _edited(edits, "relation")
     through_ways = _only(member_ways(areas), way_ids).select("relation_id")
-    relations = materialize(_only(areas, through_ways.union(_edited(edits, "relation"))))
-    relation_ids = relations.select("id").union(_edited(edits, "relation"))
-    way_ids = way_ids.union(member_ways(relations).select("id"))
-
-    rebuilt = build_layers(Elements(after.nodes, _only(after.ways, way_ids), relations))
-    rebuilt = rebuilt._replace(points=build_points(_only(after.nodes, node_ids)))
-    feature_ids = (node_ids, way_ids, way_ids.union(relation_ids.selectExpr("-id")))
-    stored = Layers(*(_only(layer, ids, "osm_id") for layer, ids in zip(layers, feature_ids)))
+    relations = materialize(_only(areas, through_ways.union(edited_relations)))
+    negated = relations.select("id").union(edited_relations).selectExpr("-id")
+    osm_ids = key_set(way_ids.union(member_ways(relations).select("id")).union(negated))
+
+    ways = materialize(_only(after.ways, osm_ids))
+    _, lines, polygons = build_layers(Elements(_only(after.nodes, _node_ids(ways)), ways, relations))
+    rebuilt = Layers(build_points(_only(after.nodes, node_ids)), lines, polygons)
+    stored = Layers(*(_only(layer, ids, "osm_id") for layer, ids in zip(layers, (node_ids, osm_ids, osm_ids))))
     return differences(stored.stacked(), rebuilt.stacked(), LAYER_FEATURE)
 
 
@@ -139,15 +146,14 @@ def _cells_around(features: DataFrame, distance_m: float) -> DataFrame:
         tilt=f"greatest(abs(xmin / {radius} - {meridian}), abs(xmax / {radius} - {meridian})) + 0.01D",
         margin="reach + tilt * (2 * reach + (xmax - xmin) + (ymax - ymin))",
     )
-    return spread(measured, [f"{side} {sign} margin" for side, sign in zip(BOX, "--++")], _CELL_UNITS)
+    return spread(measured, grown_sides("margin"), _CELL_UNITS)
 
 
 def _near(features: DataFrame, others: DataFrame, distance_m: float) -> DataFrame:
     """A superset of the features whose box is within ``distance_m`` of one of ``others``, found without pairing."""
-    marked = _cells_around(others, distance_m).select(*CELL).distinct()
-    own_cells = _cells_around(features.select(*LAYER_FEATURE, *BOX), 0)
-    hits = own_cells.join(marked.hint("merge"), list(CELL), "left_semi")
-    return features.join(hits.hint("merge"), list(LAYER_FEATURE), "left_semi")
+    marked = key_set(_cells_around(others, distance_m).select(*CELL))
+    hits = _cells_around(features, 0).join(marked, list(CELL), "left_semi")
+    return hits.select(*features.columns).dropDuplicates(list(LAYER_FEATURE))
 
 
 def _zone_patch(layers: Layers, changed: DataFrame, rules: Rules) -> DataFrame:
@@ -160,11 +166,11 @@ def _zone_patch(layers: Layers, changed: DataFrame, rules: Rules) -> DataFrame:
     roles = derive(_inputs(versions, rules), label="IF(is_road, struct(highway, name), NULL)")
     # Where both versions of a feature look the same to the analysis, the edit does not matter.
     seen = summarise(roles, [*LAYER_FEATURE, *BOX, "is_road", "label", "branches", "geom"], n="count(*)")
-    altered, inputs = materialize_all(
-        seen.where("n = 1").select(*FEATURE_KEY, *BOX, "is_road"), _inputs(layers.stacked(), rules)
-    )
-    reach_m = rules.influence_m + _SLACK_M
-    exposed = materialize(_near(inputs.where(f"is_road AND NOT {IS_RESIDENTIAL}"), altered, reach_m))
+    altered = materialize(seen.where("n = 1").select(*FEATURE_KEY, *BOX, "is_road"))
+
+    inputs, reach_m = _inputs(layers.stacked(), rules), rules.influence_m + _SLACK_M
+    main_roads = inputs.where(f"layer = 'line' AND is_road AND NOT {IS_RESIDENTIAL}")
+    exposed = materialize(_near(main_roads, altered, reach_m))
     context = materialize(_near(inputs, exposed.select(*BOX).union(altered.select(*BOX)), reach_m))
     zones = Analysis.of(Layers.unstacked(context), rules).zones
     affected = exposed.select(*FEATURE_KEY).union(altered.where("is_road").select(*FEATURE_KEY)).distinct()

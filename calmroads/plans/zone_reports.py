@@ -114,7 +114,14 @@ def sign_positions(zones: DataFrame, touch_m: float) -> DataFrame:
     runs = derive(zone_runs(zones), run=_RUN)
     both_ends = "stack(2, 'start', start, from_m, 'end', end, to_m) AS (run_end, at, at_m)"
     open_runs = runs.where(f"hypot(end.x - start.x, end.y - start.y) > {double(touch_m)}")
-    ends = open_runs.selectExpr("run", "justification", "line_m", both_ends)
+    places = summarise(
+        open_runs.selectExpr("run", "justification", "line_m", both_ends),
+        ["at"],
+        n_ends="count(*)",
+        own="any_value(struct(run, run_end, justification, line_m, at_m))",
+    )
+    # Ends at the very same place need no sign, so a junction of many runs never reaches the join.
+    ends = materialize(places.where("n_ends = 1").select("at", "own.*"))
     near = near_pieces(
         point_pieces(ends.select("run", "run_end", "at.*"), ["run", "run_end"]),
         to_pieces(runs.selectExpr("run AS other_run", "geom"), ["other_run"]),

@@ -15,6 +15,9 @@ from calmroads.sources.extracts import check_extracts, unpack_archive
 from calmroads.sources.tables import read_table
 from calmroads.streaming.extracts import catch_up
 
+# The archived extracts may cover another area than the layer tables, so their layers are published apart.
+DATABASE = "extracts_ws"
+
 
 def _unpacked(spark: SparkSession, data_dir: str, label: str) -> tuple[Workspace, str]:
     """A new workspace, and the folder in it to which the archived files have been written."""
@@ -57,8 +60,8 @@ def import_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything from the files to the published and exported layers, and read the published zones back."""
-    refresh.full_refresh(*_unpacked(spark, data_dir, "refresh"))
-    zones = open_layer(spark, refresh.DATABASE, refresh.ZONES_LAYER).rows
+    refresh.full_refresh(*_unpacked(spark, data_dir, "refresh"), database=DATABASE)
+    zones = open_layer(spark, DATABASE, refresh.ZONES_LAYER).rows
     return zones.select("id", "osm_id", "name", "highway", "justification", "length_m")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MOST_BROADCAST_ROWS = 1_000_000
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -79,6 +80,17 @@ def materialize_as_parquet(spark: SparkSession, rows: DataFrame, partition_by: S
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Mark counted rows of a few short columns for broadcast if there are few enough; else joins shuffle as usual."""
+    return rows.hint("broadcast") if n_rows <= MOST_BROADCAST_ROWS else rows
+
+
+def key_set(keys: DataFrame) -> DataFrame:
+    """The distinct ``keys``, checkpointed and counted, so that a small set filters large tables without a shuffle."""
+    distinct = materialize(keys.distinct())
+    return broadcast_if_few(distinct, distinct.count())
+
+
 def run_each(spark: SparkSession, job: Callable[..., Result], *arguments: Iterable) -> list[Result]:
     """Like ``map``, but submits the few independent Spark jobs side by side. The first failure is raised."""
     with ThreadPoolExecutor() as pool:

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from calmroads import runtime
 from calmroads.operators.pieces import point_pieces
 from calmroads.operators.proximity import near_pieces
 from calmroads.plans.zones import Analysis
@@ -60,3 +61,13 @@ def test_a_cell_crowded_on_both_sides_is_salted_and_loses_no_pair(spark):
     pairs = near_pieces(points(12_000, "a"), points(90, "b"), 1, longest_m=0, salted=True).select("a", "b")
     assert pairs.count() == pairs.distinct().count() == 4000 * 30 + 60
     assert re.search(r"SortMergeJoin \[[^\]]*salt", pairs._jdf.queryExecution().executedPlan().toString())
+
+
+@pytest.mark.parametrize(("most_rows", "is_broadcast"), [(10, True), (9, False)])
+def test_key_sets_are_broadcast_only_below_the_limit(spark, monkeypatch, most_rows, is_broadcast):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(runtime, "MOST_BROADCAST_ROWS", most_rows)
+    kept = session.range(1000).join(runtime.key_set(session.range(50).selectExpr("id % 10 AS id")), "id", "left_semi")
+    assert len(kept.collect()) == 10
+    assert ("Broadcast" in kept._jdf.queryExecution().executedPlan().toString()) == is_broadcast
