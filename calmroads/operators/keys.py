@@ -1,9 +1,9 @@
 """Keys: removing copies, choosing versions, numbering rows and checking uniqueness."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from calmroads.functions.sql import derive, summarise
 
@@ -60,16 +60,17 @@ def differences(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Data
 
 
 def assign_ids(rows: DataFrame, key: Sequence[str], after: int = 0) -> DataFrame:
-    """Number rows with distinct keys consecutively as ``id``, starting above ``after``.
+    """Number checkpointed rows with distinct keys consecutively as ``id``, starting above ``after``.
 
-    The same keys always get the same numbers. Rows are ranked within hash buckets, and only the table of bucket
-    sizes, which has a fixed number of rows, is accumulated in one place and broadcast.
+    The same keys always get the same numbers. Rows are ranked within a fixed number of hash buckets, whose sizes are
+    counted first to give each bucket its starting number.
     """
-    bucketed = derive(rows, bucket=f"pmod(xxhash64({', '.join(key)}), {_ID_BUCKETS})")
-    sizes = summarise(bucketed, ["bucket"], n="count(*)")
-    offsets = sizes.selectExpr("bucket", "sum(n) OVER (ORDER BY bucket) - n AS earlier")
+    bucketed = derive(rows, bucket=f"pmod(hash({', '.join(key)}), {_ID_BUCKETS})")
+    sizes = dict(bucketed.groupBy("bucket").count().collect())
+    starts = accumulate((sizes.get(bucket, 0) for bucket in range(_ID_BUCKETS)), initial=after)
+    start = f"from_json('{list(starts)}', 'array<bigint>')[bucket]"
     rank = f"row_number() OVER (PARTITION BY bucket ORDER BY {', '.join(key)})"
-    return bucketed.join(F.broadcast(offsets), "bucket").selectExpr(f"{after} + earlier + {rank} AS id", *rows.columns)
+    return bucketed.selectExpr(f"{start} + {rank} AS id", *rows.columns)
 
 
 def key_violations(rows: DataFrame, key: Sequence[str], **aggregates: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from calmroads.functions.planar import CROSSING_SHARE, NOISE_M, point_distance, ray_hits, span_within, within_distance
+from calmroads.functions.planar import CROSSING_SHARE, point_distance, ray_hits, span_within, within_distance
 from calmroads.functions.sql import derive, double, norm, summarise
 from calmroads.model import stack
 from calmroads.operators.crossings import self_crossings
@@ -18,6 +18,8 @@ from calmroads.operators.proximity import near_pieces
 
 _CELL_M = 500.0
 _STRIP_M = 250.0
+# A few dozen rounding steps of a coordinate. More would lengthen lines that leave a border at a very flat angle.
+_ON_BORDER_M = 2e-8
 
 
 def _inner_cells(border: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -43,13 +45,14 @@ def points_in_polygons(
     cell's southern side, and corrected for each border piece that leaves the cell eastward below the point.
     """
     border = to_pieces(polygons, key)
-    cells = stack([spread(border, grown_piece_box(NOISE_M), _CELL_M), _inner_cells(border, key)])
+    cells = stack([spread(border, grown_piece_box(_ON_BORDER_M), _CELL_M), _inner_cells(border, key)])
     pairs = join_cells(derive(points, cell_x=cell_of("x", _CELL_M), cell_y=cell_of("y", _CELL_M)), cells)
     south = f"cell_y * {double(_CELL_M)}"
     exits = (f"{cell_of(f'x{end}', _CELL_M)} > cell_x AND y{end} > {south} AND y{end} <= y" for end in "12")
     local = " + ".join(f"IF({flip}, 1, 0)" for flip in (ray_hits(*ENDS, "x", "y"), *exits))
     flips = f"CASE WHEN x1 IS NULL THEN 1 WHEN {cell_of('least(x1, x2)', _CELL_M)} > cell_x THEN 0 ELSE {local} END"
-    on_border = f"x1 IS NOT NULL AND {point_distance('x - x1', 'y - y1', 'x2 - x1', 'y2 - y1')} <= {double(NOISE_M)}"
+    to_border = point_distance("x - x1", "y - y1", "x2 - x1", "y2 - y1")
+    on_border = f"x1 IS NOT NULL AND {to_border} <= {double(_ON_BORDER_M)}"
     tested = summarise(pairs, [*point_key, *key], inside=f"sum({flips}) % 2 = 1 OR max({on_border})")
     return tested.where("inside").drop("inside")
 
@@ -58,7 +61,8 @@ def lines_meeting_polygons(
     lines: DataFrame, columns: Sequence[str], polygons: DataFrame, key: Sequence[str]
 ) -> DataFrame:
     """The ``columns`` of each line with the key of each polygon that it touches or enters."""
-    touching = within_distance(near_pieces(to_pieces(lines, columns), to_pieces(polygons, key), NOISE_M), NOISE_M)
+    pairs = near_pieces(to_pieces(lines, columns), to_pieces(polygons, key), _ON_BORDER_M)
+    touching = within_distance(pairs, _ON_BORDER_M)
     starts = lines.selectExpr(*columns, "inline(slice(flatten(geom.parts), 1, 1))")
     return touching.select(*columns, *key).union(points_in_polygons(starts, columns, polygons, key)).distinct()
 
@@ -72,7 +76,7 @@ def lengths_in_polygons(
     """
     edge = [*line_key, "part_no", "edge_no"]
     pieces = derive(to_pieces(lines, edge), m1="0D", m2=norm("x2 - x1", "y2 - y1"))
-    meetings = span_within(near_pieces(pieces, to_pieces(polygons, []), NOISE_M / 2), NOISE_M / 2)
+    meetings = span_within(near_pieces(pieces, to_pieces(polygons, []), _ON_BORDER_M / 2), _ON_BORDER_M / 2)
     cuts = derive(pieces, at="m1").union(meetings.selectExpr(*pieces.columns, "explode(array(from_m, to_m))"))
     ahead = f"coalesce(lead(at) OVER (PARTITION BY {', '.join(edge)}, x1, y1 ORDER BY at), m2)"
     midpoints = derive(cuts, length_m=f"{ahead} - at").where("length_m > 0").selectExpr(

@@ -5,10 +5,13 @@ includes an id or anything that a label is read from, on the feature or on its n
 """
 
 import logging
+import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -113,17 +116,12 @@ def score(model: PipelineModel, examples: DataFrame) -> DataFrame:
     return model.transform(examples).select(*examples.columns, probability.alias("score")).drop("evidence")
 
 
-def quality(scored: DataFrame) -> DataFrame:
-    """One row with the numbers of each label and the exact area under the ROC curve.
-
-    Rounded scores take a bounded number of values, so the running count over them is small.
-    """
-    steps = summarise(scored, ["score"], n_true="count_if(label)", n_false="count_if(NOT label)")
-    return derive(steps, beaten="sum(n_false) OVER (ORDER BY score) - n_false / 2").selectExpr(
-        "coalesce(sum(n_true), 0) AS n_true",
-        "coalesce(sum(n_false), 0) AS n_false",
-        "try_divide(sum(n_true * beaten), sum(n_true) * 1D * sum(n_false)) AS roc_auc",
-    )
+def quality(scored: DataFrame) -> dict[str, float]:
+    """The numbers of each label and the area under the ROC curve, which is NaN unless both labels occur."""
+    counts = scored.selectExpr("count_if(label) AS n_true", "count_if(NOT label) AS n_false").first().asDict()
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
+    pairs = scored.selectExpr("score", "CAST(label AS double) AS label")
+    return counts | {"roc_auc": evaluator.evaluate(pairs) if all(counts.values()) else math.nan}
 
 
 def fit_and_score(examples: DataFrame, workspace: Workspace) -> DataFrame:
@@ -132,6 +130,7 @@ def fit_and_score(examples: DataFrame, workspace: Workspace) -> DataFrame:
     model = fit(examples.where("subset = 'train'"))
     model.save(workspace.path("model"))
     scored = score(model, examples)
-    measured = workspace.table("quality").replace(quality(scored.where("subset = 'test'"))).first()
-    log.info("model in %s, on test rows: %s", workspace.path("model"), measured.asDict())
+    measured = quality(scored.where("subset = 'test'"))
+    workspace.table("quality").replace(workspace.spark.createDataFrame(pa.Table.from_pylist([measured])))
+    log.info("model in %s, on test rows: %s", workspace.path("model"), measured)
     return scored

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from calmroads.functions.sql import text
-from calmroads.sources.storage import StoredTable, full_uri
+from calmroads.sources.storage import StoredTable, full_path
 from calmroads.sources.tables import as_glob
 
 
@@ -23,15 +23,16 @@ def _quoted(*names: str) -> str:
 
 def create_workspace(spark: SparkSession, workspace: str, folder: str) -> None:
     """Create the database ``workspace`` unless it exists."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(workspace)} LOCATION {text(full_uri(spark, folder))}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(workspace)} LOCATION {text(full_path(spark, folder))}")
 
 
 def publish_layer(table: StoredTable, workspace: str, name: str, srid: int, geometry_type: str) -> None:
     """Point the view ``workspace.name`` at the table's current version, in one step."""
-    table.folder.spark.sql(
+    spark = table.folder.spark
+    spark.sql(
         f"CREATE OR REPLACE VIEW {_quoted(workspace, name)}"
         f" TBLPROPERTIES ('srid' = '{srid}', 'geometry_type' = {text(geometry_type)})"
-        f" AS SELECT * FROM {_quoted('parquet', as_glob(table.compact()))}"
+        f" AS SELECT * FROM {_quoted('parquet', as_glob(full_path(spark, table.compact())))}"
     )
 
 

@@ -8,6 +8,7 @@ A folder takes one writer at a time.
 import re
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
@@ -22,16 +23,21 @@ _MAX_PATCHES = 16
 _ROWS_PER_GROUP = 2048
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    """The JVM path object and its file system."""
+def _hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The absolute Hadoop path and its file system."""
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return located, located.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system = located.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system.makeQualified(located), file_system
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """The absolute path, with the scheme that Spark would use for it."""
+    return _hadoop_path(spark, path)[0].toString()
 
 
 def full_uri(spark: SparkSession, path: str) -> str:
-    """The path as a URI with the scheme that Spark would use for it."""
-    located, file_system = _hadoop_path(spark, path)
-    return file_system.makeQualified(located).toUri().toASCIIString()
+    """The same as ``full_path``, with special characters escaped."""
+    return _hadoop_path(spark, path)[0].toUri().toASCIIString()
 
 
 class VersionedFolder:

@@ -4,7 +4,7 @@ import numpy as np
 
 
 def lines_of(geom):
-    return [np.array([complex(v["x"], v["y"]) for v in part]) for part in (geom["parts"] if geom else [])]
+    return [np.array([complex(v["x"], v["y"]) for v in part]) for part in (geom["parts"] if geom else []) if part]
 
 
 def cross(u, v):
@@ -47,6 +47,10 @@ def inside(points, rings):
     return odd
 
 
+def inside_or_on(points, rings):
+    return inside(points, rings) | np.any([to_line(points, ring) < 1e-7 for ring in rings], axis=0)
+
+
 def box(points):
     return np.array([points.real.min(), points.imag.min(), points.real.max(), points.imag.max()])
 

@@ -2,6 +2,7 @@
 
 import os
 
+import hypothesis
 import pytest
 
 from calmroads.plans.workspace import Workspace
@@ -10,6 +11,11 @@ from calmroads.runtime import build_session
 from calmroads.sources.tables import read_layers
 
 pytest.register_assert_rewrite("tests.comparing")
+# Time limits would only measure how busy Spark keeps the machine.
+hypothesis.settings.register_profile(
+    "repeatable", deadline=None, derandomize=True, suppress_health_check=[hypothesis.HealthCheck.too_slow]
+)
+hypothesis.settings.load_profile("repeatable")
 
 
 @pytest.fixture(scope="session")

@@ -83,10 +83,7 @@ def test_points_in_polygons_also_on_grid_lines_and_borders(spark, scatter):
         shapes(spark, "polygon", {m: list(map(as_pairs, rings)) for m, rings in enumerate(areas)}),
         ["osm_id"],
     )
-    expected = []
-    for m, rings in enumerate(areas):
-        on_border = np.min([brute.to_line(points, ring) for ring in rings], axis=0) < 1e-7
-        expected += [(n, m) for n in np.flatnonzero(brute.inside(points, rings) | on_border)]
+    expected = [(n, m) for m, rings in enumerate(areas) for n in np.flatnonzero(brute.inside_or_on(points, rings))]
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 

@@ -1,4 +1,4 @@
-"""Every query that SQL can state gives the same rows as DuckDB on the sample tables."""
+"""Every query that SQL can state gives the same rows as DuckDB, on the sample tables and on a tangled map."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -8,24 +8,34 @@ import pytest
 from calmroads.queries import by_name
 from calmroads.queries.sql import statements
 from tests.comparing import assert_same_rows, duckdb_over
+from tests.tangled_map import TangledMap
 
 STATEMENTS = statements()
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir):
+def folders(data_dir, tmp_path_factory):
+    tangled = str(tmp_path_factory.mktemp("tangled"))
+    TangledMap(seed=1).write(tangled)
+    return {"sample": data_dir, "tangled": tangled}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
     """The results of the selected queries. On tables this small, a few of them can run side by side."""
 
-    def run(name):
-        return by_name()[name](spark, data_dir).toArrow()
+    def run(tables, name):
+        return by_name()[name](spark, folders[tables]).toArrow()
 
-    names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(4) as pool:
-        yield {name: pool.submit(run, name) for name in names}
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "tangled"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_sql(results, data_dir, name):
-    expected = pa.table(duckdb_over(data_dir).sql(STATEMENTS[name]))
+def test_query_equals_its_sql(results, folders, tables, name):
+    expected = pa.table(duckdb_over(folders[tables]).sql(STATEMENTS[name]))
     assert expected.num_rows > 0
-    assert_same_rows(results[name].result(), expected)
+    assert_same_rows(results[tables, name].result(), expected)

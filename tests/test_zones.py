@@ -204,7 +204,7 @@ def test_district_shares(analysis, layers, runs):
             stops = np.unique(np.concatenate([at, *(cut[~np.isnan(cut)] for cut in cuts)]))
             middles.extend(np.interp((stops[:-1] + stops[1:]) / 2, at, line))
             lengths.extend(np.diff(stops))
-        return np.array(lengths)[brute.inside(np.array(middles), rings)].sum()
+        return np.array(lengths)[brute.inside_or_on(np.array(middles), rings)].sum()
 
     areas = districts.districts_of(layers.polygons)
     borders = {tuple(row[:2]): brute.lines_of(row.geom) for row in areas.collect()}
