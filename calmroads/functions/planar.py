@@ -1,6 +1,7 @@
 """Exact arithmetic on a pair of straight edges in one row: ``x1, y1, x2, y2`` and ``ax, ay, bx, by``.
 
-Everything here works on flat columns, so it stays inside whole-stage code generation.
+Everything here works on flat columns, so it stays inside whole-stage code generation. Pairs are dropped by
+generators rather than filters, for the reason given at ``keep_computed``.
 """
 
 from pyspark.sql import DataFrame
@@ -51,9 +52,10 @@ def within_distance(pairs: DataFrame, reach: float | str) -> DataFrame:
         **_FRAME,
         _crossing="IF(_ha * _hb < 0, _sa - _ha * _ds / _dh, -1D)",
         _apart=f"least({', '.join(ends)})",
-        distance_m=f"IF((_crossing >= 0 AND _crossing <= _len) OR _apart < {double(NOISE_M)}, 0D, _apart)",
+        _least=f"IF((_crossing >= 0 AND _crossing <= _len) OR _apart < {double(NOISE_M)}, 0D, _apart)",
     )
-    return keep_computed(measured.selectExpr(*pairs.columns, "distance_m"), f"distance_m <= {double(reach)}")
+    if_within = f"IF(_least <= {double(reach)}, array(_least), NULL)"
+    return measured.selectExpr(*pairs.columns, f"explode({if_within}) AS distance_m")
 
 
 def span_within(pairs: DataFrame, reach: float | str) -> DataFrame:

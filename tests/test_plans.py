@@ -5,6 +5,7 @@ import re
 import pytest
 
 from calmroads import runtime
+from calmroads.functions.planar import within_distance
 from calmroads.operators.pieces import point_pieces
 from calmroads.operators.proximity import near_pieces
 from calmroads.plans.zones import Analysis
@@ -71,3 +72,12 @@ def test_key_sets_are_broadcast_only_below_the_limit(spark, monkeypatch, most_ro
     kept = session.range(1000).join(runtime.key_set(session.range(50).selectExpr("id % 10 AS id")), "id", "left_semi")
     assert len(kept.collect()) == 10
     assert ("Broadcast" in kept._jdf.queryExecution().executedPlan().toString()) == is_broadcast
+
+
+def test_filters_on_a_distance_do_not_copy_its_formula(spark):
+    def square_roots(rows):
+        return rows._jdf.queryExecution().optimizedPlan().toString().count("SQRT")
+
+    points = point_pieces(spark.range(3).selectExpr("id * 1D AS x", "id * 2D AS y"), [])
+    pairs = within_distance(near_pieces(points, points, 5), 5)
+    assert square_roots(pairs.where("distance_m < 1 OR distance_m > 4")) == square_roots(pairs) > 0
