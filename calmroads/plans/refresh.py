@@ -16,7 +16,7 @@ from calmroads.plans.roads import relevant_roads
 from calmroads.plans.workspace import Workspace
 from calmroads.plans.zones import Analysis
 from calmroads.rules import STANDARD, Rules
-from calmroads.runtime import materialize
+from calmroads.runtime import materialize, run_together
 from calmroads.sources.catalog import create_workspace, publish_layer
 from calmroads.sources.extracts import EXTENSION, NoReadableExtract, scan_extracts
 from calmroads.sources.geojson import LINE, MULTI_LINE, export_geojson
@@ -90,8 +90,11 @@ def export_zones(zones: DataFrame, path: str, srid: int = WEB_MERCATOR) -> str:
 
 def export(workspace: Workspace) -> None:
     """Export the stored roads and zones as GeoJSON."""
-    roads = export_roads(workspace.roads.read(), workspace.path(f"geojson/{ROADS_LAYER}"))
-    zones = export_zones(workspace.zones.read(), workspace.path(f"geojson/{ZONES_LAYER}"))
+    roads, zones = run_together(
+        workspace.spark,
+        lambda: export_roads(workspace.roads.read(), workspace.path(f"geojson/{ROADS_LAYER}")),
+        lambda: export_zones(workspace.zones.read(), workspace.path(f"geojson/{ZONES_LAYER}")),
+    )
     log.info("exported roads to %s and zones to %s", roads, zones)
 
 

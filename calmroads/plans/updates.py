@@ -7,6 +7,7 @@ filtered by broadcast keys rather than shuffled.
 """
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -188,17 +189,29 @@ def _upsert_zones(table: StoredTable, patch: DataFrame) -> None:
     table.upsert(numbered, "justification IS NULL")
 
 
-def update_zones(workspace: Workspace, after: Elements, edits: DataFrame, rules: Rules = STANDARD) -> None:
-    """Bring the stored layers and zones up to date.
+class PendingUpdate(NamedTuple):
+    """The rows to upsert into, or delete from, the stored zones and layers."""
 
-    The layers are written last: until they are, a repeated run still finds the same features changed.
-    """
-    stored = workspace.read_layers()
+    zones: DataFrame
+    layers: Layers
+
+
+def prepare_update(stored: Layers, after: Elements, edits: DataFrame, rules: Rules = STANDARD) -> PendingUpdate:
+    """Work out what edits change in the stored layers and in their zones. Nothing is written."""
     changed = materialize(layer_changes(stored, after, edits))
     patches = Layers.unstacked(changed).map(_as_patch)
     updated = Layers(*(patched(layer, patch, FEATURE_KEY, "is_gone") for layer, patch in zip(stored, patches)))
-    _upsert_zones(workspace.zones, _zone_patch(updated, changed, rules))
-    run_each(workspace.spark, lambda table, patch: table.upsert(patch, "is_gone"), workspace.layer_tables, patches)
+    return PendingUpdate(_zone_patch(updated, changed, rules), patches)
+
+
+def commit_update(workspace: Workspace, update: PendingUpdate) -> None:
+    """Write an update. The layers go last: until they do, a repeated run still finds the same features changed."""
+
+    def write_layer(table: StoredTable, patch: DataFrame) -> None:
+        table.upsert(patch, "is_gone")
+
+    _upsert_zones(workspace.zones, update.zones)
+    run_each(workspace.spark, write_layer, workspace.layer_tables, update.layers)
 
 
 def apply_changes(workspace: Workspace, changes: DataFrame, rules: Rules = STANDARD) -> None:
@@ -206,7 +219,7 @@ def apply_changes(workspace: Workspace, changes: DataFrame, rules: Rules = STAND
     workspace.elements.merge(as_versions(changes))
     after = workspace.elements.read()
     update_roads(workspace.roads, after.nodes, after.ways, changes, rules)
-    update_zones(workspace, after, changes, rules)
+    commit_update(workspace, prepare_update(workspace.read_layers(), after, changes, rules))
 
 
 def zone_differences(before: DataFrame, after: DataFrame, tolerance_m: float = 10.0) -> DataFrame:

@@ -13,7 +13,7 @@ from calmroads.plans.layers import build_layers
 from calmroads.plans.roads import roads_from_ways
 from calmroads.plans.workspace import Workspace
 from calmroads.plans.zones import Analysis
-from calmroads.runtime import run_each
+from calmroads.runtime import run_each, run_together
 from calmroads.sources.tables import read_elements, read_table, read_tables
 
 
@@ -71,9 +71,13 @@ def update_speed_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the snapshot's layers and zones, redo the surroundings of the diffs, and list the zones stored then."""
     snapshot, changes = read_elements(spark, data_dir), read_table(spark, data_dir, "osm_changes")
     workspace = Workspace.for_run(spark, "update-zones")
-    workspace.replace_layers(build_layers(snapshot.map(current)))
-    refresh.analyse(workspace)
-    updates.update_zones(workspace, merged_state(snapshot, changes), changes)
+    layers = workspace.replace_layers(build_layers(snapshot.map(current)))
+    _, pending = run_together(
+        spark,
+        lambda: refresh.analyse(workspace),
+        lambda: updates.prepare_update(layers, merged_state(snapshot, changes), changes),
+    )
+    updates.commit_update(workspace, pending)
     return workspace.zones.read().select("id", "osm_id", "name", "highway", "justification", "length_m")
 
 

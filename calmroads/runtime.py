@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 from urllib.parse import urlparse
 
@@ -91,13 +92,18 @@ def key_set(keys: DataFrame) -> DataFrame:
     return broadcast_if_few(distinct, distinct.count())
 
 
-def run_each(spark: SparkSession, job: Callable[..., Result], *arguments: Iterable) -> list[Result]:
-    """Like ``map``, but submits the few independent Spark jobs side by side. The first failure is raised."""
+def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run a few independent Spark jobs side by side. All of them end before the first failure is raised."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), *values) for values in zip(*arguments)]
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in running]
 
 
+def run_each(spark: SparkSession, job: Callable[..., Result], *arguments: Iterable) -> list[Result]:
+    """Like ``map``, but with the calls running side by side."""
+    return run_together(spark, *(partial(job, *values) for values in zip(*arguments)))
+
+
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """``materialize`` several independent tables side by side."""
     spark = tables[0].sparkSession
