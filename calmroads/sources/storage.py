@@ -18,8 +18,9 @@ from calmroads.operators.grid import z_order
 from calmroads.operators.keys import latest
 from calmroads.sources.tables import as_glob
 
+MAX_PATCHES = 16
+
 _VERSION = re.compile(r"(\d{8})-(full|patch)")
-_MAX_PATCHES = 16
 _ROWS_PER_GROUP = 2048
 
 
@@ -145,7 +146,7 @@ class StoredTable:
         marks = (f"{delete_where} AS _deleted", f"{len(in_force)} AS _patch_no")
         patch = (with_box(rows) if self.by_area else rows).selectExpr(*self._scan(in_force[0]).columns, *marks)
         self._write(patch, "patch")
-        if len(in_force) >= _MAX_PATCHES:
+        if len(in_force) >= MAX_PATCHES:
             self.compact()
 
     def compact(self) -> str:

@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +12,7 @@ from calmroads.functions.projection import LONLAT, METRIC, WEB_MERCATOR
 from calmroads.plans.refresh import ROAD_PROPERTIES, export_roads
 from calmroads.plans.viewer import label_points, search_windows
 from calmroads.runtime import shared_folder
+from calmroads.sources import storage
 from calmroads.sources.geojson import LINE, export_tiles, read_geojson, read_tile
 from calmroads.sources.schemas import GEOM
 from calmroads.sources.tables import SchemaMismatch, check_schema
@@ -37,6 +39,17 @@ def test_upserts_replace_and_delete_by_key(spark, workspace):
     assert rows_of(workspace.table("things[0]", "n")) == [(1, "a"), (2, "B"), (3, "back")]
 
 
+def test_patches_are_folded_in_when_they_pile_up(spark, workspace, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_PATCHES", 2)
+    table = workspace.table("numbers", "id")
+    folders_in_force = []
+    for n in range(4):
+        table.upsert(spark.range(n, n + 1))
+        folders_in_force.append(len(table.folder.current()))
+    assert folders_in_force == [1, 2, 1, 2]
+    assert rows_of(table) == [(0,), (1,), (2,), (3,)]
+
+
 def test_failed_write_leaves_the_earlier_table(spark, workspace):
     table = workspace.table("numbers")
     table.replace(spark.range(2))
@@ -117,3 +130,9 @@ def test_missing_and_mistyped_columns_are_named(spark):
 
 def test_shared_folder_is_the_one_that_the_session_names(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)

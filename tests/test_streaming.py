@@ -102,6 +102,7 @@ def test_roads_follow_arriving_extracts(workspace, tmp_path):
 
     inbox = tmp_path / "inbox"
     inbox.mkdir()
+    assert arrive({}) == {}
     ways = [way(n, refs, 2, highway="primary") for n, refs in {1: [1, 2], 2: [1, 3], 3: [2, 1]}.items()]
     first = extract([node(1, 0, 0, 2), node(2, 100, 0), *ways])
     assert arrive({"first.osm.pbf": first, "empty.osm.pbf": b""}) == {1: 100, 3: 100}
