@@ -26,7 +26,7 @@ def node_name(key: Sequence[str]) -> str:
     return f"concat_ws('/', {', '.join(f'CAST({name} AS string)' for name in key)})"
 
 
-def _roots(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+def least_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
     """The least node connected to each node, by hooking trees together and halving paths."""
     parent = np.arange(n_nodes)
     while (parent[a] != parent[b]).any():
@@ -49,7 +49,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     a, b = np.argsort(by_rank)[codes].reshape(2, -1)
     nodes = ends.dictionary.take(by_rank)
     places = links["place"].take(seen_at[by_rank] % len(links))
-    yield pa.record_batch({"node": nodes, "root": nodes.take(_roots(a, b, len(nodes))), "place": places})
+    yield pa.record_batch({"node": nodes, "root": nodes.take(least_connected(a, b, len(nodes))), "place": places})
 
 
 def _components(links: DataFrame, links_per_task: int, depth: int) -> DataFrame:
@@ -75,6 +75,11 @@ def _components(links: DataFrame, links_per_task: int, depth: int) -> DataFrame:
     return parents.join(merged, "parent", "left").selectExpr("node", "coalesce(component, parent) AS component")
 
 
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """The ``component`` of each ``node`` of links ``a, b`` that have no position. Links to one ``b`` stay together."""
+    return _components(links.selectExpr("a", "b", "xxhash64(b) AS place"), links_per_task, 1)
+
+
 def label_components(nodes: DataFrame, links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Add ``component``, the name of some node of the same component, to rows with a ``node`` column.
 
