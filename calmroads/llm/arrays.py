@@ -62,6 +62,14 @@ def run_sums(values: np.ndarray, offsets: np.ndarray, dtype: type | None = None)
     return sums
 
 
+def run_maxima(values: np.ndarray, offsets: np.ndarray, empty: float) -> np.ndarray:
+    """The greatest value of each of the consecutive runs that ``offsets`` delimit."""
+    maxima = np.full(len(offsets) - 1, empty, values.dtype)
+    filled = offsets[1:] > offsets[:-1]
+    maxima[filled] = np.maximum.reduceat(values, offsets[:-1][filled])
+    return maxima
+
+
 def hash_runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """An order-sensitive hash of each run of hashes. Runs may overlap."""
     positions = ranges(0, lengths)
@@ -73,6 +81,11 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data) - 7, "<u8", np.ascontiguousarray(data), strides=(1,))
 
 
+def logistic(log_odds: np.ndarray) -> np.ndarray:
+    """Probabilities from log odds, without overflow."""
+    return (1 + np.tanh(log_odds / 2)) / 2
+
+
 def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """A ragged array as an Arrow column."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

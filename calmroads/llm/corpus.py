@@ -22,9 +22,9 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "document
     return spark.read.parquet(as_glob(table_path(data_dir, table)))
 
 
-def whole_text() -> Column:
-    """The ``text`` column with null as empty and any bytes that are not UTF-8 as U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
+def whole_text(column: str = "text") -> Column:
+    """A text column with null as empty and any bytes that are not UTF-8 as U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
 def texts(docs: DataFrame) -> DataFrame:

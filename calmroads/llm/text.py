@@ -43,8 +43,8 @@ class Words(NamedTuple):
 
     def strings(self, chosen: np.ndarray) -> list[str]:
         """The words at the ``chosen`` indices."""
-        data = self.data.tobytes()
-        return [data[start:end].decode() for start, end in zip(self.starts[chosen].tolist(), self.ends[chosen].tolist())]
+        data, starts, ends = self.data.tobytes(), self.starts[chosen].tolist(), self.ends[chosen].tolist()
+        return [data[start:end].decode() for start, end in zip(starts, ends)]
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -65,10 +65,12 @@ def row_slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
         first = end
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batches cut by the size of their ``text``, so that working arrays stay small whatever Spark hands over."""
+def small_batches(
+    batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """The batches cut by the size of their texts, so that working arrays stay small whatever Spark hands over."""
     for batch in batches:
-        for rows in row_slices(batch["text"], n_bytes):
+        for rows in row_slices(batch[column], n_bytes):
             yield batch[rows]
 
 
@@ -108,13 +110,21 @@ def split_lowered(texts: pa.Array) -> Words:
     return split_words(pc.utf8_lower(texts))
 
 
-def split_at_blanks(texts: pa.Array) -> Words:
-    """The strings between ASCII white space as they are. A last full stop or comma after a letter stands alone."""
+def split_at_blanks(texts: pa.Array, join_letters: bool = False) -> Words:
+    """The strings between ASCII white space as they are. A last full stop or comma after a letter stands alone.
+
+    With ``join_letters`` a blank between two lone ASCII letters does not split, so "w o r d" is one string.
+    """
     data, offsets = _lines(texts)
     blank = (data == _BLANK) | (data - np.uint8(9) <= 4)
+    letter = (data | 32) - np.uint8(ord("a")) < 26
+    if join_letters:
+        in_word = letter | (data > 127)
+        lone = letter & ~np.roll(in_word, 1) & ~np.roll(in_word, -1)
+        blank &= ~(np.roll(lone, 1) & (data == _BLANK) & np.roll(lone, -1))
     opens, closes = ~blank & np.roll(blank, 1), blank & ~np.roll(blank, 1)
     marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
-    marks = marks[blank[marks + 1] & ((data[marks - 1] | 32) - np.uint8(ord("a")) < 26)]
+    marks = marks[blank[marks + 1] & letter[marks - 1]]
     opens[marks] = closes[marks] = True
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes)
     hashes = _hash_words(data, starts, ends - starts) + (ends - starts).view(np.uint64)
