@@ -6,14 +6,53 @@ The folder holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic
 
 from pyspark.sql import DataFrame, SparkSession
 
+from calmroads.functions.sql import derive
 from calmroads.llm.corpus import read_corpus_table, table_path
+from calmroads.llm.decontamination import find_contamination
 from calmroads.llm.exact_dedup import ExactDeduplicator
+from calmroads.llm.license_rules import BASE_PRIORITY
+from calmroads.llm.licenses import scan_licenses
 from calmroads.llm.mixing import draw_mixture
+from calmroads.llm.near_dedup import near_duplicate_classes
+from calmroads.llm.quality import fit_quality, score_quality
 from calmroads.llm.sentence_spans import remove_repeated_sentences
 from calmroads.llm.suffix_array import remove_repeated_bytes
 from calmroads.llm.token_store import read_tokens, write_tokens
+from calmroads.llm.toxicity import fit_toxicity, score_toxicity
 from calmroads.runtime import run_folder
 
+# A quarter of the labels is never learnt from, so that a classifier can be judged on it.
+HELD_OUT = "crc32(CAST(doc_id AS string)) % 4 = 2"
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that are not held out."""
+    return read_corpus_table(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document names.
+
+    ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` are about the plain names of the MIT, Apache and GPL
+    families, wherever they stand. ``labels`` adds what the other rules found, and ``score`` is the confidence of the
+    surest detection that is not suppressed.
+    """
+    scanned = derive(
+        scan_licenses(read_corpus_table(spark, data_dir)),
+        base=f"filter(detections, found -> found.priority = {BASE_PRIORITY})",
+        standing="filter(detections, found -> NOT found.suppressed)",
+    )
+    return scanned.selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "array_min(base.first_word) AS first_word",
+        "array_max(base.first_word) AS last_word",
+        "array_join(sort_array(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(sort_array(array_union(base.label, standing.label)), ',') AS labels",
+        "coalesce(array_max(standing.confidence), 0D) AS score",
+    )
+
 
 def sentence_span_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the runs of sentences that already stand earlier in the corpus."""
@@ -21,6 +60,16 @@ def sentence_span_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.selectExpr("doc_id", "n_bytes", "n_removed", "bigint(size(removed)) AS n_spans", "text")
 
 
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every document holds a benchmark item, word for word or paraphrased, and which."""
+    return find_contamination(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+
+
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies, by five-word shingles and a similarity of 0.8 or more."""
+    return near_duplicate_classes(read_corpus_table(spark, data_dir))
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document lies under a 100-byte string that starts earlier, and a digest of the rest."""
     return remove_repeated_bytes(read_corpus_table(spark, data_dir)).selectExpr(
@@ -50,3 +99,16 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The draws of a mixture as large as the corpus in which the sources weigh more evenly."""
     return draw_mixture(read_corpus_table(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learnt from the labels that are not held out."""
+    docs = read_corpus_table(spark, data_dir)
+    scored = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, data_dir)))
+    return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "predicted")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document and whether to keep it, learnt without labels."""
+    docs = read_corpus_table(spark, data_dir)
+    return score_quality(docs, fit_quality(docs))
