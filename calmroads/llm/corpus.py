@@ -1,15 +1,19 @@
 """The table-level steps that the operators share: reading, identifying documents and joining on hot keys."""
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from calmroads.functions.sql import derive, summarise
+from calmroads.functions.sql import summarise
+from calmroads.operators import totals
 from calmroads.runtime import key_set
 from calmroads.sources.tables import as_glob
 
-_SALTS = 64
+# Hot keys are dealt out over many tasks by document.
+group_totals = partial(totals.group_totals, member="doc_id")
+join_totals = partial(totals.join_totals, member="doc_id")
+with_totals = partial(totals.with_totals, member="doc_id")
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -54,27 +58,3 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` is not among the rejected, with their columns as they are."""
     ids = key_set(rejected.selectExpr("doc_id AS rejected_id"))
     return docs.join(ids, docs["doc_id"] == ids["rejected_id"], "left_anti")
-
-
-def salted(rows: DataFrame) -> DataFrame:
-    """Add a ``salt`` that deals the documents of any one key out over many tasks."""
-    return derive(rows, salt=f"CAST(pmod(xxhash64(doc_id), {_SALTS}) AS int)")
-
-
-def group_totals(rows: DataFrame, key: Sequence[str], **aggregates: str) -> DataFrame:
-    """Aggregate by ``key`` and note in ``salts`` which salts each group has, for ``join_totals``."""
-    return summarise(salted(rows), key, salts="bit_or(shiftleft(1L, salt))", **aggregates)
-
-
-def join_totals(rows: DataFrame, totals: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Give rows the ``group_totals`` of their key. A group is copied only to the salts that it has."""
-    used = f"explode(filter(sequence(0, {_SALTS - 1}), salt -> getbit(salts, salt) = 1))"
-    return salted(rows).join(derive(totals, salt=used).drop("salts"), [*key, "salt"]).drop("salt")
-
-
-def with_totals(rows: DataFrame, key: Sequence[str], having: str = "true", **aggregates: str) -> DataFrame:
-    """The rows of the groups that meet ``having``, each with its group's aggregates.
-
-    Unlike a window this never gathers a group in one task: it aggregates before the shuffle and salts the join.
-    """
-    return join_totals(rows, group_totals(rows, key, **aggregates).where(having), key)

@@ -90,7 +90,8 @@ def _suspicion(bags: _Bags, toxic: np.ndarray) -> np.ndarray:
     harmless word that shares a part of one in a family of its own.
     """
     uses = [np.bincount(bags.word[toxic[bags.text] == side], minlength=len(bags.vocabulary)) for side in (True, False)]
-    expected = 3 * (uses[0].sum() + 1) / (3 * uses[0].sum() + uses[1].sum() + 4)
+    odds = 3 * max((uses[0].sum() + 1) / (uses[1].sum() + 1), toxic.sum() / ((~toxic).sum() + 1))
+    expected = odds / (1 + odds)
 
     def evidence(keys: np.ndarray, word: np.ndarray) -> np.ndarray:
         group = np.unique(keys, return_inverse=True)[1]
