@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from calmroads.llm.arrays import GOLDEN, equal_runs, mix, offsets_of, owners, ranges, run_maxima, run_sums
+from calmroads.llm.arrays import GOLDEN, equal_runs, mix, owners, ranges, run_maxima, run_sums
 from calmroads.llm.text import Words
 from calmroads.runtime import ship_with_tasks
 

@@ -53,7 +53,8 @@ def test_signatures_agree_as_often_as_the_texts_are_similar(one, other):
     expected, weighted = _similarity(*map(_bag, texts)), shingles(pa.array(texts), 5)
     signed = signatures(weighted, 4096)
     assert (signed[0] == signed[1]).mean() == pytest.approx(expected, abs=0.03)
-    assert similarity_matrix(weighted)[0, 1] == expected == similarities(weighted, shingles(pa.array(texts[::-1]), 5))[0]
+    assert similarity_matrix(weighted)[0, 1] == expected
+    assert similarities(weighted, shingles(pa.array(texts[::-1]), 5))[0] == expected
     assert (signatures(shingles(pa.array(texts[1:]), 5), 4096)[0] == signed[1]).all()
 
 

@@ -16,7 +16,8 @@ def test_expectation_maximisation_recovers_the_accuracies():
     cast = np.where((draw.random((len(good), 6)) < accuracies) == good[:, None], GOOD, BAD)
     cast[draw.random(cast.shape) < 0.3] = ABSTAIN
     model = estimate_labellers(*np.unique(cast, axis=0, return_counts=True))
-    assert model.accuracies == pytest.approx(accuracies, abs=0.015) and model.share_good == pytest.approx(0.7, abs=0.015)
+    assert model.accuracies == pytest.approx(accuracies, abs=0.015)
+    assert model.share_good == pytest.approx(0.7, abs=0.015)
     majority = (cast == GOOD).sum(axis=1) >= (cast == BAD).sum(axis=1)
     assert ((model.posterior(cast) > 0.5) == good).mean() > (majority == good).mean() + 0.03
 
