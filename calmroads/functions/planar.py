@@ -109,6 +109,14 @@ EDGES_CROSS = (
 CROSSING_SHARE = f"try_divide({_START_SIDE}, {_START_SIDE} - {_END_SIDE})"
 
 
+def edges_within(reach: float | str) -> str:
+    """The test of ``within_distance`` as a single condition, as a semi join needs it."""
+    ends = [point_distance(f"{end}x - x1", f"{end}y - y1", "x2 - x1", "y2 - y1") for end in "ab"]
+    ends += [point_distance(f"x{end} - ax", f"y{end} - ay", "bx - ax", "by - ay") for end in "12"]
+    limit = f"greatest({double(reach)}, {double(NOISE_M)})"
+    return f"({' OR '.join(f'{apart} <= {limit}' for apart in ends)} OR {EDGES_CROSS})"
+
+
 def ray_hits(x0: str, y0: str, x1: str, y1: str, x: str, y: str) -> str:
     """Whether the ray cast east from ``(x, y)`` crosses an edge. A vertex on the ray counts as lying below it."""
     return f"(({y0} > {y}) != ({y1} > {y}) AND ({_turn(x0, y0, x1, y1, x, y)} > 0) = ({y1} > {y}))"

@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from calmroads.functions.sql import compute_once, double
+from calmroads.functions.shapes import DEGREE_BOX, with_box
+from calmroads.functions.sql import compute_once, derive, double
 from calmroads.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -164,3 +165,11 @@ def to_web_mercator(layer: DataFrame, source: int = METRIC) -> DataFrame:
 def to_lonlat(layer: DataFrame, source: int = WEB_MERCATOR) -> DataFrame:
     """The layer in degrees, as layers are exported."""
     return reproject(layer, source, LONLAT)
+
+
+def with_degree_box(boxed: DataFrame, source: int) -> DataFrame:
+    """Add to a layer with box columns its box in degrees, as ``west, south, east, north``."""
+    if source == WEB_MERCATOR:
+        sides = (*lonlat_position("xmin", "ymin"), *lonlat_position("xmax", "ymax"))
+        return derive(boxed.drop(*DEGREE_BOX), **dict(zip(DEGREE_BOX, sides)))
+    return with_box(reproject(boxed, source, LONLAT, into="degrees"), "degrees", DEGREE_BOX).drop("degrees")

@@ -1,10 +1,13 @@
 """Measures of the geometry column, ``struct<kind, srid, parts: array<array<struct<x, y>>>>``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from calmroads.functions.sql import double, norm, text
 
 BOX = ("xmin", "ymin", "xmax", "ymax")
+DEGREE_BOX = ("west", "south", "east", "north")
 
 
 def geometry(kind: str, srid: int, parts: str) -> str:
@@ -49,11 +52,11 @@ def ring_area(ring: str) -> str:
     return sum_over_edges(f"array({ring})", "({a}.x - {b}.x) * ({a}.y + {b}.y - 2 * part[0].y) / 2")
 
 
-def with_box(layer: DataFrame, geom: str = "geom") -> DataFrame:
-    """Add the bounding box as ``xmin, ymin, xmax, ymax``; null without geometry."""
+def with_box(layer: DataFrame, geom: str = "geom", names: Sequence[str] = BOX) -> DataFrame:
+    """Add the bounding box, by default as ``xmin, ymin, xmax, ymax``; null without geometry."""
     xs, ys = f"flatten({geom}.parts).x", f"flatten({geom}.parts).y"
     sides = f"struct(array_min({xs}), array_min({ys}), array_max({xs}), array_max({ys}))"
-    return layer.drop(*BOX).selectExpr("*", f"inline(array({sides})) AS ({', '.join(BOX)})")
+    return layer.drop(*names).selectExpr("*", f"inline(array({sides})) AS ({', '.join(names)})")
 
 
 def grown_sides(margin: float | str) -> list[str]:

@@ -16,6 +16,11 @@ def text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def quoted(*names: str) -> str:
+    """An identifier of one or more parts."""
+    return ".".join("`" + name.replace("`", "``") + "`" for name in names)
+
+
 def one_of(expression: str, values: Iterable[str]) -> str:
     """``expression IN (values)``, which is false for no values."""
     listed = ", ".join(map(text, values))

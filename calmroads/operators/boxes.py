@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from calmroads.functions.shapes import BOX, boxes_meet
 from calmroads.functions.sql import derive, double
-from calmroads.operators.grid import CELL, cell_of, join_cells, spread
+from calmroads.operators.grid import CELL, cell_of, join_cells, join_salted_cells, spread
 
 OTHER = "other_"
 
@@ -23,7 +23,7 @@ def _first_meeting(size: float | str) -> str:
 
 def even_box_join(left: DataFrame, right: DataFrame, cell: float, on: Sequence[str] = ()) -> DataFrame:
     """The same pairs as ``box_join`` on a single grid, which is quicker where few boxes are much wider than a cell."""
-    pairs = join_cells(spread(left, BOX, cell), spread(right, [OTHER + side for side in BOX], cell), on)
+    pairs = join_salted_cells(spread(left, BOX, cell), spread(right, [OTHER + side for side in BOX], cell), on)
     return pairs.where(_first_meeting(cell)).drop(*CELL)
 
 

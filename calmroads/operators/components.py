@@ -52,6 +52,35 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"node": nodes, "root": nodes.take(least_connected(a, b, len(nodes))), "place": places})
 
 
+def _span(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce the links of one task to stars as they arrive, holding a bounded number at a time."""
+
+    def stars(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        links = pa.concat_batches(parts)
+        ends = pa.concat_arrays([links["a"], links["b"]]).dictionary_encode()
+        codes, nodes = ends.indices.to_numpy(), ends.dictionary
+        roots = least_connected(*codes.reshape(2, -1), len(nodes))
+        seen_at = links.take(np.unique(codes, return_index=True)[1] % len(links))
+        spokes = pa.record_batch([nodes, nodes.take(roots), seen_at["x"], seen_at["y"]], schema=links.schema)
+        return spokes.filter(roots != np.arange(len(nodes)))
+
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) > 2 * len(held[0]):
+            held = [stars(held)]
+            if len(held[0]) > LINKS_PER_TASK:
+                yield held.pop()
+    if held:
+        yield stars(held)
+
+
+def spanning_links(links: DataFrame) -> DataFrame:
+    """Links ``a, b, x, y`` with the same components, but per task no more than nodes. Nothing is shuffled."""
+    ordered = links.select("a", "b", "x", "y")
+    return ordered.mapInArrow(_span, ordered.schema.toNullable())
+
+
 def _components(links: DataFrame, links_per_task: int, depth: int) -> DataFrame:
     """The ``component`` of each ``node`` that has a link."""
     links = materialize(links)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from calmroads.functions.planar import EDGES_CROSS
 from calmroads.functions.shapes import vertex_count
 from calmroads.functions.sql import keep_computed
-from calmroads.operators.grid import CELL, join_cells, spread_along
+from calmroads.operators.grid import CELL, join_salted_cells, spread_along
 from calmroads.operators.pieces import ENDS, OTHER_ENDS, to_edges
 
 _CELL_M = 250.0
@@ -19,7 +19,7 @@ def crossing_edges(edges: DataFrame, others: DataFrame, where: str, on: Sequence
 
     The rows of each side must be distinct, so they should carry their edge numbers.
     """
-    pairs = join_cells(spread_along(edges, ENDS, _CELL_M), spread_along(others, OTHER_ENDS, _CELL_M), on)
+    pairs = join_salted_cells(spread_along(edges, ENDS, _CELL_M), spread_along(others, OTHER_ENDS, _CELL_M), on)
     return pairs.where(f"{where} AND {EDGES_CROSS}").drop(*CELL).distinct()
 
 

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from calmroads.functions.sql import derive, double, summarise
+from calmroads.runtime import broadcast_if_few, materialize
 
 CELL = ("cell_x", "cell_y")
 
 ROWS_PER_SALT = 1000
-_MOST_SALTED_CELLS = 10_000
+PAIRS_PER_SALT = 250_000
 
 
 def cell_of(coordinate: str, size: float | str) -> str:
@@ -55,24 +56,40 @@ def join_cells(left: DataFrame, right: DataFrame, on: Sequence[str] = ()) -> Dat
     return left.join(right.hint("merge"), [*CELL, *on])
 
 
-def join_salted_cells(left: DataFrame, right: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-    """The same rows as ``join_cells``, for joins in which both sides can be crowded in the same place.
+def salt_crowded(left: DataFrame, right: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides and the columns to join them on, so that no task gets too many pairs of one ``key``.
 
-    The pairs of such a cell take long before its bytes are enough for adaptive execution to split it. So the left
-    side, which should be checkpointed, is counted first. A fixed number of its most crowded cells are divided into
-    shares, and the right side of those cells is repeated for each share. All other cells are joined as they are.
+    The pairs of a cell that is crowded on both sides take long before its bytes are enough for adaptive execution to
+    split it. So both sides, which should be checkpointed, are counted first. Every key with too many pairs or left
+    rows has its left rows divided into shares by a ``salt``, and its right rows repeated for each share.
     """
-    sizes = summarise(left, CELL, n_salts=f"ceil(count(*) / {ROWS_PER_SALT})").where("n_salts > 1")
-    crowded = sizes.orderBy("n_salts", ascending=False).take(_MOST_SALTED_CELLS)
-    if not crowded:
-        return join_cells(left, right, on)
-    shares = F.broadcast(left.sparkSession.createDataFrame(crowded, sizes.schema))
+    sides = left.selectExpr(*key, "true AS is_left").union(right.selectExpr(*key, "false"))
+    counts = summarise(sides.dropna(), key, n_left="count_if(is_left)", n_right="count_if(NOT is_left)")
+    needed = f"ceil(n_left * greatest(n_right / {PAIRS_PER_SALT}, 1 / {ROWS_PER_SALT}))"
+    crowded = counts.selectExpr(*key, f"least({needed}, n_left) AS n_salts").where("n_salts > 1")
+    if not (n_crowded := crowded.count()):
+        return left, right, list(key)
+    shares = broadcast_if_few(materialize(crowded), n_crowded)
 
     def salted(rows: DataFrame, salt: str) -> DataFrame:
-        return derive(rows.join(shares, list(CELL), "left").fillna(1, ["n_salts"]), salt=salt).drop("n_salts")
+        return derive(rows.join(shares, list(key), "left").fillna(1, ["n_salts"]), salt=salt).drop("n_salts")
 
     divided = salted(left, f"pmod(xxhash64({', '.join(left.columns)}), n_salts)")
-    return join_cells(divided, salted(right, "explode(sequence(0, n_salts - 1))"), [*on, "salt"]).drop("salt")
+    return divided, salted(right, "explode(sequence(0, n_salts - 1))"), [*key, "salt"]
+
+
+def join_salted_cells(left: DataFrame, right: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+    """The same rows as ``join_cells``, for joins in which both sides can be crowded in the same place."""
+    left, right, key = salt_crowded(left, right, [*CELL, *on])
+    return left.join(right.hint("merge"), key).drop("salt")
+
+
+def semi_join_cells(left: DataFrame, right: DataFrame, on: Sequence[str], condition: str) -> DataFrame:
+    """The left rows that meet ``condition`` with some right row of their cell. Each stops at its first match."""
+    left, right, key = salt_crowded(left, right, [*CELL, *on])
+    renamed = right.withColumnsRenamed({name: f"right_{name}" for name in key}).hint("merge")
+    matches = " AND ".join([*(f"{name} = right_{name}" for name in key), condition])
+    return left.join(renamed, F.expr(matches), "left_semi").drop("salt")
 
 
 def z_order(x: str, y: str, unit: float | str) -> str:

@@ -8,19 +8,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from calmroads.functions.planar import within_distance
-from calmroads.functions.shapes import grown_sides, has_geometry, with_box
-from calmroads.functions.sql import derive, double, summarise
+from calmroads.functions.shapes import BOX, has_geometry, with_box
+from calmroads.functions.sql import derive, double, norm, summarise
 from calmroads.model import stack
-from calmroads.operators.grid import CELL, cell_of, spread
+from calmroads.operators.grid import CELL, cell_of, join_cells, join_salted_cells
 from calmroads.operators.keys import FEATURE_KEY
-from calmroads.operators.pieces import ENDS, PIECE_M, point_pieces
+from calmroads.operators.pieces import ENDS, OTHER_ENDS, PIECE_M, point_pieces, to_edges
 from calmroads.operators.proximity import CELL_M, distance_join, near_pieces
-from calmroads.runtime import key_set, materialize, materialize_all
+from calmroads.runtime import materialize, materialize_all
 
 _CLOSENESS = f"floor(distance_m * 1000 + 0.5D), {', '.join(FEATURE_KEY)}"
 _FIRST_REACH_M = 150.0
-_GROWTH = 4
-_WHOLE_WORLD_M = 4e7
+# Each level of the pyramid has cells eight times as wide as the one below; the widest are 1,024 km.
+_LEVELS, _LEVEL_BITS = 5, 3
 
 
 def _line_columns(pieces: DataFrame) -> list[str]:
@@ -36,30 +36,60 @@ def nearest_line(points: DataFrame, key: Sequence[str], pieces: DataFrame, reach
     return summarise(per_line, key, best=best, n_within="count(*)").select(*key, "best.*", "n_within")
 
 
-def _pieces_around(pieces: DataFrame, features: DataFrame, reach_m: float) -> DataFrame:
-    """The pieces that start in a grid cell from which one of the features may be within reach."""
-    cells = key_set(spread(with_box(features), grown_sides(reach_m + PIECE_M), reach_m).select(*CELL))
-    filed = derive(pieces, cell_x=cell_of("x1", reach_m), cell_y=cell_of("y1", reach_m))
-    return filed.join(cells, list(CELL), "left_semi").drop(*CELL)
+def _pyramid(filed: DataFrame, k: int) -> DataFrame:
+    """The occupied cells of every ``level``, each with a point ``x, y`` on up to ``k`` of the lines in it."""
+    lines = summarise(filed, [*CELL, *FEATURE_KEY], at="min(struct(x1 AS x, y1 AS y))")
+    levels = derive(lines, level=f"explode(sequence(0, {_LEVELS - 1}))").selectExpr(
+        "level", *(f"shiftright({name}, {_LEVEL_BITS} * level) AS {name}" for name in CELL), *FEATURE_KEY, "at.*"
+    )
+    rank = f"row_number() OVER (PARTITION BY level, {', '.join(CELL)} ORDER BY {', '.join(FEATURE_KEY)})"
+    return materialize(derive(levels, rank=rank).where(f"rank <= {k}").drop("rank"))
+
+
+def promising_cells(boxes: DataFrame, key: Sequence[str], filed: DataFrame, k: int) -> DataFrame:
+    """The ``key`` of each feature with each cell of the ``filed`` pieces that may hold one of its ``k`` nearest lines.
+
+    The search descends a pyramid of the occupied cells. At each level, points on ``k`` different lines bound the
+    distance of the k-th line from above, and cells that lie further away than that are left behind.
+    """
+    pyramid, own = _pyramid(filed, k), f"PARTITION BY {', '.join(key)}"
+    cells = derive(boxes.select(*key, *BOX), cell_x="0L", cell_y="0L")
+    for level in reversed(range(_LEVELS)):
+        parent = "0L" if level == _LEVELS - 1 else f"shiftright({{}}, {_LEVEL_BITS})"
+        children = derive(pyramid.where(f"level = {level}"), child="struct(cell_x, cell_y)").selectExpr(
+            *(f"{parent.format(name)} AS {name}" for name in CELL), "child", *FEATURE_KEY, "x", "y"
+        )
+        size = double(CELL_M * 2 ** (_LEVEL_BITS * level))
+        gaps = (f"greatest(child.cell_{a} * {size} - {a}max, {a}min - (child.cell_{a} + 1) * {size}, 0D)" for a in "xy")
+        measured = derive(
+            join_cells(cells, children),
+            at_least=f"{norm(*gaps)} - {double(PIECE_M + 1)}",
+            at_most=norm(*(f"greatest({a} - {a}min, {a}max - {a})" for a in "xy")),
+        )
+        once = derive(measured, is_best=f"row_number() OVER ({own}, {', '.join(FEATURE_KEY)} ORDER BY at_most) = 1")
+        whole = f"{own} ORDER BY at_most ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+        bounded = derive(once, bound=f"nth_value(IF(is_best, at_most, NULL), {k}) IGNORE NULLS OVER ({whole})")
+        cells = bounded.where("bound IS NULL OR at_least <= bound").select(*key, *BOX, "child.*").distinct()
+    return cells.drop(*BOX)
 
 
 def k_nearest_lines(features: DataFrame, key: Sequence[str], pieces: DataFrame, k: int) -> DataFrame:
     """The ``k`` nearest lines of each feature however far they are, with ``rank`` and ``distance_m``.
 
-    The search starts with a short reach and widens it only around the features that still lack ``k`` certain answers.
+    A distance join of short reach settles most features. The others meet only the lines of their ``promising_cells``.
     """
-    pieces, waiting = materialize_all(pieces, features.where(has_geometry()).select(*key, "geom"))
-    wanted = pieces.select(*FEATURE_KEY).distinct().limit(k).count()
-    own = f"PARTITION BY {', '.join(key)}"
-    settled, nearby, reach_m = [], pieces, _FIRST_REACH_M
-    while True:
-        pairs = distance_join(nearby, waiting, reach_m, [*key, *_line_columns(pieces)], cell_m=max(CELL_M, reach_m))
-        best = derive(pairs, rank=f"row_number() OVER ({own} ORDER BY {_CLOSENESS})").where(f"rank <= {k}")
-        # A line at the very edge of the reach could still tie with one just beyond it.
-        counted = derive(best, n_certain=f"count_if(distance_m < {double(reach_m - 0.001)}) OVER ({own})")
-        settled.append(materialize(counted.where(f"n_certain = {wanted}").drop("n_certain")))
-        waiting = materialize(waiting.join(settled[-1], list(key), "left_anti"))
-        if not wanted or reach_m > _WHOLE_WORLD_M or waiting.isEmpty():
-            return stack(settled)
-        reach_m *= _GROWTH
-        nearby = _pieces_around(pieces, waiting, reach_m)
+    pieces, shaped = materialize_all(pieces, features.where(has_geometry()).select(*key, "geom"))
+    pair, own = [*key, *_line_columns(pieces)], f"PARTITION BY {', '.join(key)}"
+
+    def best(pairs: DataFrame) -> DataFrame:
+        return derive(pairs, rank=f"row_number() OVER ({own} ORDER BY {_CLOSENESS})").where(f"rank <= {k}")
+
+    near = materialize(best(distance_join(pieces, shaped, _FIRST_REACH_M, pair, salted=True)))
+    # A line at the very edge of the reach could still tie with one just beyond it.
+    settled = near.where(f"rank = {k} AND distance_m < {double(_FIRST_REACH_M - 0.001)}")
+    remote = materialize(with_box(shaped.join(settled, list(key), "left_anti")))
+    filed = derive(pieces, cell_x=cell_of("x1", CELL_M), cell_y=cell_of("y1", CELL_M))
+    edges = to_edges(remote, key, ends=OTHER_ENDS).join(materialize(promising_cells(remote, key, filed, k)), list(key))
+    far = within_distance(join_salted_cells(edges, filed), "double('infinity')")
+    found = stack(pairs.select(*pair, "distance_m") for pairs in (near, far))
+    return best(summarise(found, pair, distance_m="min(distance_m)"))

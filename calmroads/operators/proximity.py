@@ -5,7 +5,7 @@ a left piece could reach it. So each pair is met exactly once, and the left side
 
 ``near_pieces`` returns candidate pairs, with the right piece as ``ax, ay, bx, by``; finish them with
 ``within_distance`` or ``span_within``. Apart from the ends and ``on``, the two sides must not share column names.
-Pass ``salted`` where both sides can be crowded in one place, and checkpoint the left side, which is then read twice.
+Pass ``salted`` where both sides can be crowded in one place, and checkpoint them, since they are then read twice.
 """
 
 from collections.abc import Sequence

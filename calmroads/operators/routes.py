@@ -3,33 +3,40 @@
 from pyspark.sql import DataFrame
 
 from calmroads.functions.sql import derive, double, summarise
-from calmroads.runtime import broadcast_if_few, materialize
+from calmroads.model import stack
+from calmroads.runtime import broadcast_if_few, key_set, materialize
+
+_ROUTE = ("node", "source", "distance_m")
 
 
 def nearest_sources(links: DataFrame, starts: DataFrame, limit_m: float, keep: int = 1) -> DataFrame:
     """For each node, its ``keep`` nearest distinct sources within ``limit_m``: ``node, source, distance_m``.
 
     ``links`` are ``a, b, length_m`` and can be travelled both ways; ``starts`` has the columns of the result. Each
-    step extends only the routes that the step before improved, until none does. The limit bounds the number of steps,
-    whatever the size of the network.
+    step extends only the routes that the step before improved, and ranks them only against the known routes of the
+    nodes that they arrive at. The limit bounds the number of steps, whatever the size of the network.
     """
-    both_ways = "inline(array(struct(a AS node, b AS next), struct(b AS node, a AS next)))"
-    steps = materialize(links.where(f"a != b AND length_m <= {double(limit_m)}").selectExpr(both_ways, "length_m"))
-    routes = starts.selectExpr("node", "source", "distance_m", "false AS known")
-    while True:
-        best = summarise(
-            routes.where(f"distance_m <= {double(limit_m)}"),
+
+    def best(routes: DataFrame) -> DataFrame:
+        shortest = summarise(
+            routes,
             ["node", "source"],
             distance_m="min(distance_m)",
             improved="NOT min(distance_m) <=> min(IF(known, distance_m, NULL))",
         )
-        ranked = derive(best, rank="row_number() OVER (PARTITION BY node ORDER BY distance_m, source)")
-        reached = materialize(ranked.where(f"rank <= {keep}"))
-        frontier = reached.where("improved")
-        n_improved = frontier.count()
-        if not n_improved:
-            return reached.select("node", "source", "distance_m")
-        onward = steps.join(broadcast_if_few(frontier, n_improved), "node")
-        routes = reached.selectExpr("node", "source", "distance_m", "true AS known").union(
-            onward.selectExpr("next", "source", "distance_m + length_m", "false")
-        )
+        ranked = derive(shortest, rank="row_number() OVER (PARTITION BY node ORDER BY distance_m, source)")
+        return ranked.where(f"rank <= {keep}")
+
+    both_ways = "inline(array(struct(a AS node, b AS next), struct(b AS node, a AS next)))"
+    steps = materialize(links.where(f"a != b AND length_m <= {double(limit_m)}").selectExpr(both_ways, "length_m"))
+    arriving, frontiers = starts.select(*_ROUTE), []
+    while True:
+        routes = derive(arriving.where(f"distance_m <= {double(limit_m)}"), known="false")
+        if frontiers:
+            rivals = stack(frontiers).join(key_set(routes.select("node")), "node", "left_semi")
+            routes = routes.union(derive(rivals, known="true"))
+        frontiers.append(materialize(best(routes).where("improved").select(*_ROUTE)))
+        if not (n_improved := frontiers[-1].count()):
+            return best(derive(stack(frontiers), known="true")).select(*_ROUTE)
+        onward = steps.join(broadcast_if_few(frontiers[-1], n_improved), "node")
+        arriving = onward.selectExpr("next AS node", "source", "distance_m + length_m AS distance_m")

@@ -17,11 +17,12 @@ from calmroads.operators.keys import FEATURE_KEY, without_copies
 from calmroads.operators.pieces import to_pieces
 from calmroads.operators.proximity import distance_join
 from calmroads.operators.spans import condense_spans, newly_covered
+from calmroads.operators.totals import group_totals, join_totals, with_totals
 from calmroads.plans.roads import classed_lines, relevant_roads, road_pieces
 from calmroads.plans.segments import SEGMENT_KEY, triggered_spans
 from calmroads.plans.triggers import FACILITIES, HOMES, KIND_COUNTS, SOCIAL_BRANCHES, TRIGGER_KEY, trigger_objects
 from calmroads.rules import NOISE, SOCIAL, STANDARD, Rules
-from calmroads.runtime import materialize
+from calmroads.runtime import materialize, materialize_all
 
 _TRIGGER = f"struct({', '.join(TRIGGER_KEY)})"
 # The rank of an approximate percentile is off by at most one part in this many.
@@ -30,12 +31,13 @@ _PERCENTILE_ACCURACY = 10_000
 
 def facility_protection(layers: Layers, rules: Rules = STANDARD) -> DataFrame:
     """For each facility and crossing, how many of the roads around it are slow already and how many are not."""
-    triggers = trigger_objects(layers, rules, SOCIAL_BRANCHES)
     road = [*FEATURE_KEY, "highway", "is_slow"]
-    pieces = to_pieces(to_metric(classed_lines(layers.lines, rules)), road)
+    pieces, triggers = materialize_all(
+        to_pieces(to_metric(classed_lines(layers.lines, rules)), road), trigger_objects(layers, rules, SOCIAL_BRANCHES)
+    )
     rank = f"array_position(array({', '.join(map(text, rules.road_classes))}), highway)"
     counts = summarise(
-        distance_join(pieces, triggers, rules.social_m, [*TRIGGER_KEY, *road]),
+        distance_join(pieces, triggers, rules.social_m, [*TRIGGER_KEY, *road], salted=True),
         TRIGGER_KEY,
         n_slow="count_if(is_slow)",
         n_eligible="count_if(NOT is_slow)",
@@ -51,8 +53,8 @@ def facility_protection(layers: Layers, rules: Rules = STANDARD) -> DataFrame:
 def noise_exposure(layers: Layers, distances_m: Sequence[int] = (5, 10, 25), rules: Rules = STANDARD) -> DataFrame:
     """For each noisy road, the homes within each distance, and those within the first per kilometre of road."""
     roads = relevant_roads(layers.lines.where(f"{one_of('highway', rules.noisy_classes)} AND {has_geometry()}"), rules)
-    homes = trigger_objects(layers, rules, HOMES)
-    pairs = distance_join(to_pieces(roads, FEATURE_KEY), homes, max(distances_m), [*FEATURE_KEY, *TRIGGER_KEY])
+    roads, homes = materialize_all(roads, trigger_objects(layers, rules, HOMES))
+    pairs = distance_join(to_pieces(roads, FEATURE_KEY), homes, max(distances_m), SEGMENT_KEY, salted=True)
     counts = {f"homes_{limit}m": f"count_if(distance_m <= {limit})" for limit in distances_m}
     exposed = roads.join(summarise(pairs, FEATURE_KEY, **counts), list(FEATURE_KEY), "left").fillna(0, list(counts))
     per_km = f"try_divide(homes_{distances_m[0]}m * 1000D, {length()}) AS homes_per_km"
@@ -63,8 +65,8 @@ def setback_quantiles(
     layers: Layers, percents: Sequence[int] = (5, 25, 50, 75, 95), reach_m: float = 50.0, rules: Rules = STANDARD
 ) -> DataFrame:
     """Approximate percentiles of the distance from homes to the nearest road of each class within ``reach_m``."""
-    pieces = to_pieces(relevant_roads(layers.lines, rules), ["highway"])
-    setbacks = distance_join(pieces, trigger_objects(layers, rules, HOMES), reach_m, ["highway", *TRIGGER_KEY])
+    roads, homes = materialize_all(relevant_roads(layers.lines, rules), trigger_objects(layers, rules, HOMES))
+    setbacks = distance_join(to_pieces(roads, ["highway"]), homes, reach_m, ["highway", *TRIGGER_KEY], salted=True)
     shares = ", ".join(double(percent / 100) for percent in percents)
     sketches = summarise(
         setbacks,
@@ -104,29 +106,30 @@ def duplicate_facilities(points: DataFrame, polygons: DataFrame, rules: Rules =
 def facility_clusters(triggers: DataFrame, link_m: float) -> DataFrame:
     """Each trigger with its cluster, named by its smallest trigger, under links of at most ``link_m``.
 
-    Triggers of identical geometry are treated as one site, so a pile of them is not compared pair by pair.
+    Triggers of identical geometry are one site, and sites are filed in plots so small that all in one plot are linked.
+    Only pairs from different plots are measured, and all that is kept of them is a count and which plots they link.
     """
     shaped = materialize(triggers.where(has_geometry()).select(*TRIGGER_KEY, "geom"))
-    piles = summarise(shaped, ["geom"], least=f"min({_TRIGGER})", weight="count(*)")
-    sites = materialize(derive(piles, node=node_name([f"least.{name}" for name in TRIGGER_KEY])))
-    own, others = (
-        sites.selectExpr(f"struct(node, weight, geom.parts[0][0] AS at) AS {side}", "geom") for side in ("a", "b")
-    )
+    piles = summarise(shaped, ["geom"], site=f"min({_TRIGGER})", weight="count(*)")
+    plot = node_name([cell_of(f"at.{axis}", max(0.7 * link_m, NOISE_M / 2)) for axis in "xy"])
+    sites = materialize(derive(piles, at="flatten(geom.parts)[0]", node=plot))
+    own, others = (sites.selectExpr(f"struct(site, node, weight) AS {side}", "geom") for side in ("a", "b"))
     near = distance_join(to_pieces(own, ["a"]), others, link_m, ["a", "b"], salted=True).where("a.node != b.node")
     # A site deep inside a polygon is found only from its own side.
-    pairs = materialize(near.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-    either_way = pairs.selectExpr("stack(2, a.node, b.weight, b.node, a.weight) AS (node, weight)")
-    neighbours = summarise(either_way, ["node"], n_elsewhere="sum(weight)")
-    links = pairs.selectExpr("a.node AS a", "b.node AS b", "a.at.x", "a.at.y")
-    labelled = materialize(label_components(sites.join(neighbours, "node", "left"), links))
-    clusters = summarise(labelled, ["component"], cluster="min(least)", cluster_size="sum(weight)")
-    return shaped.join(labelled.join(clusters, "component"), "geom").selectExpr(
+    either_way = near.selectExpr("stack(2, a.site, b, b.site, a) AS (site, other)").distinct()
+    neighbours = summarise(either_way, ["site"], n_elsewhere="sum(other.weight)", plots="collect_set(other.node)")
+    sites = materialize(sites.join(neighbours, "site", "left"))
+    links = summarise(sites.selectExpr("node AS a", "explode(plots) AS b", "at"), "ab", x="min(at.x)", y="min(at.y)")
+    plots = group_totals(sites, ["node"], member="site", least="min(site)", n_in_plot="sum(weight)")
+    labelled = materialize(label_components(plots, links))
+    clustered = with_totals(labelled, ["component"], member="node", cluster="min(least)", cluster_size="sum(n_in_plot)")
+    return shaped.join(join_totals(sites, clustered, ["node"], member="site"), "geom").selectExpr(
         *TRIGGER_KEY,
         "cluster.branch AS cluster_branch",
         "cluster.trigger_id AS cluster_id",
         "cluster.trigger_sub AS cluster_sub",
         "cluster_size",
-        "weight - 1 + coalesce(n_elsewhere, 0) AS n_neighbours",
+        "n_in_plot - 1 + coalesce(n_elsewhere, 0) AS n_neighbours",
     )
 
 

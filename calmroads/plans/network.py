@@ -13,6 +13,7 @@ from calmroads.operators.components import label_components, links_at_shared_pla
 from calmroads.operators.keys import FEATURE_KEY
 from calmroads.operators.routes import nearest_sources
 from calmroads.operators.spans import MIN_STRETCH_M, condense_spans, covered_length, merge_spans, newly_covered
+from calmroads.operators.totals import with_totals
 from calmroads.plans.roads import ROAD, classed_lines, eligible_lines, road_pieces
 from calmroads.plans.segments import triggered_spans
 from calmroads.plans.triggers import trigger_objects
@@ -55,10 +56,8 @@ def junction_stops(roads: DataFrame) -> DataFrame:
 def road_islands(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Each eligible road with the connected network that it belongs to, named by its smallest road."""
     roads = connected_roads(network_roads(eligible_lines(lines, rules), FEATURE_KEY))
-    islands = summarise(
-        roads, ["component"], least="min(struct(osm_id, sub))", island_roads="count(*)", island_length_m="sum(line_m)"
-    )
-    return roads.join(islands, "component").selectExpr(
+    island = {"least": "min(struct(osm_id, sub))", "island_roads": "count(*)", "island_length_m": "sum(line_m)"}
+    return with_totals(roads, ["component"], member="osm_id", **island).selectExpr(
         *FEATURE_KEY, "least.osm_id AS island_id", "least.sub AS island_sub", "island_roads", "island_length_m"
     )
 

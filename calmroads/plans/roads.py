@@ -35,7 +35,8 @@ def eligible_lines(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
 
 def relevant_roads(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """The eligible roads in metres: ``osm_id, sub, highway, name, geom``."""
-    return to_metric(eligible_lines(lines, rules).select(*ROAD, "geom"))
+    # Copies go last, so that the roads are still partitioned by their key when they are cut into pieces.
+    return without_copies(to_metric(exclude_low_speed(filter_road_classes(lines, rules), rules).select(*ROAD, "geom")))
 
 
 def eligible_ways(ways: DataFrame, rules: Rules = STANDARD) -> DataFrame:

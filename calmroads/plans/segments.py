@@ -1,29 +1,32 @@
 """Segments: the part of one road that lies in the buffer of one trigger."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from calmroads.functions.planar import NOISE_M, within_distance
+from calmroads.functions.planar import NOISE_M, edges_within, within_distance
 from calmroads.functions.shapes import BOX, boxes_meet, grown_box, with_box
 from calmroads.functions.sql import derive, double, summarise, text
-from calmroads.operators.boxes import OTHER, box_join, even_box_join
+from calmroads.model import stack
+from calmroads.operators.boxes import OTHER, even_box_join
+from calmroads.operators.grid import cell_of, semi_join_cells, spread
 from calmroads.operators.keys import FEATURE_KEY
-from calmroads.operators.pieces import ENDS, MEASURED, piece_box, to_pieces, trim
-from calmroads.operators.proximity import clip_to_buffers, distance_join, near_pieces
+from calmroads.operators.pieces import ENDS, MEASURED, OTHER_ENDS, PIECE_M, grown_piece_box, piece_box, to_pieces, trim
+from calmroads.operators.proximity import CELL_M, clip_to_buffers, distance_join, near_pieces
 from calmroads.operators.spans import MIN_STRETCH_M, condense_spans, merge_spans
 from calmroads.plans.triggers import TRIGGER_KEY, by_trigger_type
 from calmroads.rules import NOISE, SOCIAL, STANDARD, Rules
 
 SEGMENT_KEY = (*FEATURE_KEY, *TRIGGER_KEY)
 SEGMENT = (*SEGMENT_KEY, "name", "trigger_type")
+IS_SOCIAL, IS_NOISE = (f"trigger_type = {text(kind)}" for kind in (SOCIAL, NOISE))
 
 # Whether the whole boxes of a line and a segment meet. This is a rule of the analysis, not a shortcut: a nearby
 # segment whose box misses does not count.
 SEGMENT_COUNTS = boxes_meet(OTHER)
 
-_BOX_CELL_M = 500.0
-_NAME_CELL_M = 2000.0
+_BOX_CELL_M = 2000.0
 _AS_OTHER = ("osm_id AS other_id", "sub AS other_sub", *TRIGGER_KEY, "trigger_type", *grown_box(NOISE_M, OTHER))
 
 
@@ -58,19 +61,95 @@ def segment_pieces(spans: DataFrame) -> DataFrame:
     """
     along = f"PARTITION BY {', '.join(SEGMENT_KEY)} ORDER BY m1, m2 DESC ROWS BETWEEN UNBOUNDED PRECEDING AND"
     pieces = derive(
-        trim(spans, [*SEGMENT, f"struct({', '.join(MEASURED)}) AS piece"]),
+        trim(spans, [*SEGMENT, "highway", f"struct({', '.join(MEASURED)}) AS piece"]),
         **piece_box(f"OVER ({along} UNBOUNDED FOLLOWING)"),
         covered_m=f"max(m2) OVER ({along} 1 PRECEDING)",
     )
     return derive(pieces, is_first="covered_m IS NULL").where("is_first OR m2 > covered_m").drop("covered_m")
 
 
-def triggered_pieces(segments: DataFrame) -> DataFrame:
-    """The road that is in any segment, as pieces whose number does not grow with the triggers that share them."""
-    spans = segments.selectExpr(*FEATURE_KEY, "piece.*", "m1 AS from_m", "m2 AS to_m")
+def segment_spans(segments: DataFrame) -> DataFrame:
+    """Segments as spans of the road pieces that they were cut from."""
+    return segments.selectExpr(*FEATURE_KEY, "piece.*", "m1 AS from_m", "m2 AS to_m")
+
+
+def triggered_pieces(spans: DataFrame) -> DataFrame:
+    """The road that is in any of the spans, as pieces whose number does not grow with the triggers that share them."""
     return trim(condense_spans(spans, [*FEATURE_KEY, *MEASURED]), FEATURE_KEY)
 
 
+class SegmentTest(NamedTuple):
+    """Asks of the lines that meet ``asked`` whether any segment that meets ``among`` counts for them.
+
+    With ``reach_m`` the segment must also be that near, and with ``same_name`` be of a road of the line's name.
+    ``any_box`` waives the box rule.
+    """
+
+    asked: str = "true"
+    among: str = "true"
+    reach_m: float | None = None
+    same_name: bool = False
+    any_box: bool = False
+
+
+def with_own_segments(lines: DataFrame, segments: DataFrame) -> DataFrame:
+    """Add ``own_social`` and ``own_noise``: whether such a segment of a line's own road overlaps one of its ``runs``.
+
+    That segment is at distance zero and its box meets the line's, which settles most tests without any geometry.
+    """
+    spans = segments.selectExpr(*FEATURE_KEY, "trigger_type", "m1 AS from_m", "m2 AS to_m")
+    condensed = condense_spans(spans, [*FEATURE_KEY, "trigger_type"])
+    own = summarise(condensed, FEATURE_KEY, own="collect_list(struct(trigger_type, from_m, to_m))")
+    overlaps = "exists(runs, run -> run.from_m <= span.to_m AND span.from_m <= run.to_m)"
+    flags = (
+        f"exists(own, span -> span.trigger_type = {text(kind)} AND {overlaps}) IS TRUE AS {name}"
+        for name, kind in (("own_social", SOCIAL), ("own_noise", NOISE))
+    )
+    return lines.join(own.hint("merge"), list(FEATURE_KEY), "left").selectExpr(*lines.columns, *flags)
+
+
+def _for_each_test(rows: DataFrame, tests: dict[str, SegmentTest], condition: str) -> DataFrame:
+    """Repeat rows for each test whose field ``condition`` they meet, with its settings and the ``label`` to join on."""
+    entries = (
+        f"struct(({getattr(test, condition)}) AS applies, {text(name)} AS test, {double(test.reach_m or 0)} AS reach_m,"
+        f" {test.any_box} AS any_box, IF({test.same_name}, name, '') AS label)"
+        for name, test in tests.items()
+    )
+    return rows.selectExpr("*", f"inline(array({', '.join(entries)}))").where("applies AND label IS NOT NULL")
+
+
+def passed_tests(lines: DataFrame, segments: DataFrame, tests: dict[str, SegmentTest]) -> DataFrame:
+    """The key of a metric line with each ``test`` that it passes, at most once for each of its pieces or cells.
+
+    All tests share one semi join. Segments enter it without their trigger, so those that coincide count once.
+    """
+    by_distance = {name: test for name, test in tests.items() if test.reach_m is not None}
+    by_box = {name: test for name, test in tests.items() if test.reach_m is None}
+    boxed, other_box = with_box(lines), [OTHER + side for side in BOX]
+    probe, target = [*FEATURE_KEY, *BOX, "test", "label"], ["test", "label", "any_box", *grown_box(NOISE_M, OTHER)]
+    probes, targets, condition = [], [], f"(any_box OR {SEGMENT_COUNTS})"
+    if by_distance:
+        pieces = to_pieces(_for_each_test(boxed, by_distance, "asked"), probe)
+        probes.append(derive(pieces, **{f"cell_{a}": cell_of(f"({a}1 + {a}2) / 2", CELL_M) for a in "xy"}))
+        near = _for_each_test(segments, by_distance, "among").selectExpr(*target, "reach_m", *ENDS)
+        near = spread(near, grown_piece_box(f"reach_m + {double(PIECE_M / 2)}"), CELL_M)
+        targets.append(near.withColumnsRenamed(dict(zip(ENDS, OTHER_ENDS))))
+        condition += f" AND IF(reach_m IS NULL, true, {edges_within('reach_m')})"
+    if by_box:
+        probes.append(spread(_for_each_test(boxed, by_box, "asked").select(*probe), BOX, _BOX_CELL_M))
+        boxes = _for_each_test(segments.where("is_first"), by_box, "among").selectExpr(*target)
+        targets.append(spread(boxes, other_box, _BOX_CELL_M))
+    passed = semi_join_cells(stack(probes), stack(targets).distinct(), ["test", "label"], condition)
+    return passed.select(*FEATURE_KEY, "test")
+
+
+def with_tests(lines: DataFrame, segments: DataFrame, **tests: SegmentTest) -> DataFrame:
+    """Add to checkpointed metric lines a flag for each test, which is false where it is not asked."""
+    flags = {name: f"max(test = {text(name)})" for name in tests}
+    passed = summarise(passed_tests(lines, segments, tests), FEATURE_KEY, **flags)
+    return lines.join(passed.hint("merge"), list(FEATURE_KEY), "left").fillna(False, list(tests))
+
+
 def nearby_segments(
     lines: DataFrame, segments: DataFrame, rules: Rules = STANDARD, columns: Sequence[str] = ()
 ) -> DataFrame:
@@ -91,16 +170,10 @@ def nearby_segments(
     )
 
 
-def counting_segments(lines: DataFrame, segments: DataFrame) -> DataFrame:
-    """Each metric line with each segment whose box meets its own."""
-    boxes = with_box(lines).select(*FEATURE_KEY, *BOX)
-    return box_join(boxes, segments.where("is_first").selectExpr(*_AS_OTHER), _BOX_CELL_M)
-
-
 def same_name_segments(lines: DataFrame, segments: DataFrame) -> DataFrame:
     """Each metric line with each segment whose box meets its own and whose road has the same name.
 
     The name is joined together with the grid cell, so a name that a tenth of all streets bear is no hot key.
     """
     boxes = with_box(lines).select(*FEATURE_KEY, "name", *BOX)
-    return even_box_join(boxes, segments.where("is_first").selectExpr(*_AS_OTHER, "name"), _NAME_CELL_M, on=["name"])
+    return even_box_join(boxes, segments.where("is_first").selectExpr(*_AS_OTHER, "name"), _BOX_CELL_M, on=["name"])

@@ -6,17 +6,26 @@ from pyspark.sql import functions as F
 from calmroads.functions.planar import span_within, within_distance
 from calmroads.functions.projection import LONLAT, METRIC, reproject_points
 from calmroads.functions.sql import derive, double, one_of, summarise
-from calmroads.operators.components import label_components, node_name
+from calmroads.operators.components import label_components, node_name, spanning_links
 from calmroads.operators.keys import FEATURE_KEY
 from calmroads.operators.pieces import ENDS, point_pieces, to_pieces
 from calmroads.operators.proximity import near_pieces
 from calmroads.operators.region import locate_points
 from calmroads.operators.spans import MIN_STRETCH_M, covered_length
-from calmroads.plans.segments import counting_segments, nearby_segments, same_name_segments
+from calmroads.operators.totals import with_totals
+from calmroads.plans.segments import (
+    IS_NOISE,
+    IS_SOCIAL,
+    SegmentTest,
+    nearby_segments,
+    same_name_segments,
+    with_own_segments,
+    with_tests,
+)
 from calmroads.plans.triggers import TRIGGER_KEY
 from calmroads.plans.zones import Analysis
 from calmroads.rules import NOISE, SOCIAL
-from calmroads.runtime import materialize
+from calmroads.runtime import materialize, materialize_all
 
 RUN_KEY = (*FEATURE_KEY, "run_no")
 
@@ -26,16 +35,23 @@ _SAME_ROAD = "(osm_id = other_id AND sub = other_sub)"
 
 def roads_near_segments(analysis: Analysis) -> DataFrame:
     """For each whole road, which of the distance rules it meets, and whether it would without the box rule."""
-    roads = materialize(analysis.roads)
-    flags = summarise(
-        nearby_segments(roads, analysis.segments, analysis.rules),
-        FEATURE_KEY,
-        near_social="max(counts AND social)",
-        near_noise="max(counts AND noise)",
-        touching="max(counts AND touches)",
-        social_ignoring_boxes="max(social)",
+    rules, segments = analysis.rules, analysis.segments
+    whole = derive(analysis.roads, runs="array(struct(0D AS from_m, double('infinity') AS to_m))")
+    social = SegmentTest("NOT own_social", IS_SOCIAL, rules.social_m)
+    return with_tests(
+        materialize(with_own_segments(whole, segments)),
+        segments,
+        social=social,
+        noise=SegmentTest("NOT own_noise", IS_NOISE, rules.noise_m),
+        touches=SegmentTest("NOT (own_social OR own_noise)", reach_m=rules.touch_m),
+        unboxed=social._replace(any_box=True),
+    ).selectExpr(
+        *FEATURE_KEY,
+        "own_social OR social AS near_social",
+        "own_noise OR noise AS near_noise",
+        "own_social OR own_noise OR touches AS touching",
+        "own_social OR unboxed AS social_ignoring_boxes",
     )
-    return roads.select(*FEATURE_KEY).join(flags, list(FEATURE_KEY), "left").fillna(False)
 
 
 def same_name_roads(analysis: Analysis) -> DataFrame:
@@ -50,8 +66,9 @@ def same_name_roads(analysis: Analysis) -> DataFrame:
 
 def mask_stages(analysis: Analysis, points: DataFrame, key: str) -> DataFrame:
     """Whether each metric point lies in the expanded segments, in the grown region and in the final mask."""
-    points, reach_m = materialize(points), analysis.rules.expansion_m
-    near = near_pieces(point_pieces(points, [key]), analysis.triggered.select(*ENDS), reach_m, longest_m=0)
+    points, triggered = materialize_all(points, analysis.triggered.select(*ENDS))
+    reach_m = analysis.rules.expansion_m
+    near = near_pieces(point_pieces(points, [key]), triggered, reach_m, longest_m=0, salted=True)
     expanded = within_distance(near, reach_m).selectExpr(key, "true AS in_expanded").distinct()
     grown = locate_points(points, [key], analysis.mask).selectExpr(key, "true AS in_grown", "in_region AS in_mask")
     return points.select(key).join(expanded, key, "left").join(grown, key, "left").fillna(False)
@@ -59,20 +76,17 @@ def mask_stages(analysis: Analysis, points: DataFrame, key: str) -> DataFrame:
 
 def measured_candidates(analysis: Analysis) -> DataFrame:
     """The candidates with ``expanded_m``, the length of their road that lies in expanded segments."""
-    reach_m = analysis.rules.expansion_m
-    spans = span_within(near_pieces(analysis.pieces, analysis.triggered.select(*ENDS), reach_m), reach_m)
+    candidates, reach_m = analysis.candidates, analysis.rules.expansion_m
+    spans = span_within(near_pieces(analysis.pieces, analysis.triggered.select(*ENDS), reach_m, salted=True), reach_m)
     expanded = covered_length(spans, FEATURE_KEY, "expanded_m")
-    return analysis.candidates.join(expanded, list(FEATURE_KEY), "left").fillna(0, ["expanded_m"])
+    return candidates.join(expanded, list(FEATURE_KEY), "left").fillna(0, ["expanded_m"])
 
 
 def candidate_decisions(analysis: Analysis) -> DataFrame:
     """The candidates with the ``decision`` that keeps or removes each, and ``kept``."""
-    judged = analysis.judged
-    removed = judged.where("kept_as IS NULL")
-    unrelated = counting_segments(removed, analysis.segments).selectExpr(*FEATURE_KEY, "'unrelated' AS removed_as")
     return derive(
-        judged.join(unrelated.distinct(), list(FEATURE_KEY), "left"),
-        decision="coalesce(kept_as, removed_as, 'no_box_overlap')",
+        with_tests(analysis.judged, analysis.segments, meets=SegmentTest("kept_as IS NULL")),
+        decision="coalesce(kept_as, IF(meets, 'unrelated', 'no_box_overlap'))",
         kept="kept_as IS NOT NULL",
     )
 
@@ -127,6 +141,7 @@ def sign_positions(zones: DataFrame, touch_m: float) -> DataFrame:
         to_pieces(runs.selectExpr("run AS other_run", "geom"), ["other_run"]),
         touch_m,
         longest_m=0,
+        salted=True,
     )
     free = ends.join(within_distance(near.where("run != other_run"), touch_m), ["run", "run_end"], "left_anti")
     mid_road = f"least(at_m, line_m - at_m) > {double(MIN_STRETCH_M)} AS mid_road"
@@ -139,10 +154,9 @@ def runs_by_area(zones: DataFrame, touch_m: float) -> DataFrame:
     runs = derive(zone_runs(zones), node=node_name(RUN_KEY))
     own, others = (to_pieces(runs.selectExpr(f"node AS {side}", "geom"), [side]) for side in ("a", "b"))
     touching = within_distance(near_pieces(own, others, touch_m, salted=True).where("a < b"), touch_m)
-    links = summarise(touching, ["a", "b"], x="min(x1)", y="min(y1)")
+    links = spanning_links(touching.selectExpr("a", "b", "x1 AS x", "y1 AS y"))
     labelled = materialize(label_components(runs.selectExpr("node", *RUN_KEY, "to_m - from_m AS length_m"), links))
-    names = summarise(labelled, ["component"], area=f"min({_RUN})")
-    return labelled.join(names, "component").select(*RUN_KEY, "length_m", "area")
+    return with_totals(labelled, ["component"], member="node", area=f"min({_RUN})").select(*RUN_KEY, "length_m", "area")
 
 
 def continuous_areas(runs: DataFrame, shortest_m: float) -> DataFrame:

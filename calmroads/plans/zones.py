@@ -4,22 +4,26 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from calmroads.functions.sql import derive, double, summarise, text
+from calmroads.functions.sql import derive, double, text
 from calmroads.model import Layers, stack
 from calmroads.operators.keys import FEATURE_KEY
 from calmroads.operators.pieces import to_multilines
 from calmroads.operators.region import Region, clip_to_region, close_gaps
 from calmroads.plans.roads import ROAD, relevant_roads, road_pieces
 from calmroads.plans.segments import (
-    nearby_segments,
-    same_name_segments,
+    IS_NOISE,
+    IS_SOCIAL,
+    SegmentTest,
     segment_pieces,
+    segment_spans,
     triggered_pieces,
     triggered_spans,
+    with_own_segments,
+    with_tests,
 )
 from calmroads.plans.triggers import trigger_objects
 from calmroads.rules import GAP_FILL, NOISE, RESIDENTIAL, SOCIAL, STANDARD, Rules
-from calmroads.runtime import materialize
+from calmroads.runtime import materialize, run_together
 
 IS_RESIDENTIAL = f"highway = {text(RESIDENTIAL)}"
 
@@ -36,24 +40,28 @@ def clip_roads(pieces: DataFrame, mask: Region) -> DataFrame:
     return to_multilines(clipped.unionByName(pieces.where(IS_RESIDENTIAL)), [*ROAD, "line_m"])
 
 
+def open_tests(rules: Rules = STANDARD) -> dict[str, SegmentTest]:
+    """What decides about a main road, each asked only where the road's own segments have not settled it."""
+    no_social = f"NOT ({IS_RESIDENTIAL} OR own_social)"
+    no_segment = f"{no_social} AND NOT own_noise"
+    return {
+        "social": SegmentTest(no_social, IS_SOCIAL, rules.social_m),
+        "noise": SegmentTest(no_segment, IS_NOISE, rules.noise_m),
+        "touches": SegmentTest(no_segment, reach_m=rules.touch_m),
+        "named": SegmentTest(no_segment, same_name=True),
+    }
+
+
 def judge_candidates(candidates: DataFrame, segments: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """Add each candidate's ``justification`` and ``kept_as``, which is null for an unrelated parallel road."""
-    main_roads = candidates.where(f"NOT {IS_RESIDENTIAL}")
-    near = nearby_segments(main_roads, segments, rules).where("counts")
-    named = same_name_segments(main_roads, segments).selectExpr(*FEATURE_KEY, "true AS named")
-    evidence = summarise(
-        stack([near.select(*FEATURE_KEY, "social", "noise", "touches"), named]),
-        FEATURE_KEY,
-        **{flag: f"max({flag})" for flag in ("social", "noise", "touches", "named")},
-    )
-    justification = f"CASE WHEN social THEN {text(SOCIAL)} WHEN noise THEN {text(NOISE)} ELSE {text(GAP_FILL)} END"
-    judged = main_roads.join(evidence.hint("merge"), list(FEATURE_KEY), "left").selectExpr(
-        *candidates.columns,
-        f"{justification} AS justification",
-        "CASE WHEN touches THEN 'touches_segment' WHEN named THEN 'same_name' END AS kept_as",
+    """Add to candidates ``with_own_segments`` a ``justification``, and ``kept_as``: null for an unrelated road."""
+    residential = f"CASE WHEN {IS_RESIDENTIAL} THEN {text(RESIDENTIAL)}"
+    return with_tests(candidates, segments, **open_tests(rules)).selectExpr(
+        *(name for name in candidates.columns if name not in ("own_social", "own_noise")),
+        f"{residential} WHEN own_social OR social THEN {text(SOCIAL)} WHEN own_noise OR noise THEN {text(NOISE)}"
+        f" ELSE {text(GAP_FILL)} END AS justification",
+        f"{residential} WHEN own_social OR own_noise OR touches THEN 'touches_segment' WHEN named THEN 'same_name'"
+        " END AS kept_as",
     )
-    residential = derive(candidates.where(IS_RESIDENTIAL), justification=text(RESIDENTIAL), kept_as=text(RESIDENTIAL))
-    return residential.unionByName(judged)
 
 
 class Analysis:
@@ -78,15 +86,22 @@ class Analysis:
         """The roads as measured pieces."""
         return materialize(road_pieces(self.roads)) if self._given_pieces is None else self._given_pieces
 
+    @cached_property
+    def spans(self) -> DataFrame:
+        """The spans of the pieces in each trigger's buffer, not yet merged."""
+        spark = self.roads.sparkSession
+        pieces, triggers = run_together(spark, lambda: self.pieces, lambda: materialize(self.triggers))
+        return triggered_spans(pieces, triggers, self.rules)
+
     @cached_property
     def segments(self) -> DataFrame:
         """The pieces of road that lie in each trigger's buffer."""
-        return materialize(segment_pieces(triggered_spans(self.pieces, self.triggers, self.rules)))
+        return materialize(segment_pieces(self.spans))
 
     @cached_property
     def triggered(self) -> DataFrame:
-        """The pieces of road that lie in any trigger's buffer."""
-        return triggered_pieces(self.segments)
+        """The pieces of road that lie in any trigger's buffer. The segments are used only if they are there already."""
+        return triggered_pieces(segment_spans(self.segments) if "segments" in vars(self) else self.spans)
 
     @cached_property
     def seeds(self) -> DataFrame:
@@ -100,8 +115,9 @@ class Analysis:
 
     @cached_property
     def candidates(self) -> DataFrame:
-        """The roads clipped to the mask."""
-        return materialize(clip_roads(self.pieces, self.mask))
+        """The roads clipped to the mask, ``with_own_segments``."""
+        on_main_roads = self.segments.where(f"NOT {IS_RESIDENTIAL}")
+        return materialize(with_own_segments(clip_roads(self.pieces, self.mask), on_main_roads))
 
     @cached_property
     def judged(self) -> DataFrame:

@@ -1,10 +1,8 @@
 """Jobs on all three imported layers: checks, reprojection and export."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
-from calmroads.functions.projection import WEB_MERCATOR, to_lonlat, to_metric
+from calmroads.functions.projection import WEB_MERCATOR, lonlat_position, to_metric
 from calmroads.functions.sql import derive
 from calmroads.functions.wkb import to_wkb
 from calmroads.operators import keys
@@ -15,9 +13,8 @@ from calmroads.plans.workspace import Workspace
 from calmroads.sources.tables import read_layers
 
 
-def _vertices(spark: SparkSession, data_dir: str, convert: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    features = read_layers(spark, data_dir).stacked().dropDuplicates(list(LAYER_FEATURE))
-    return to_vertices(convert(features), LAYER_FEATURE)
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_layers(spark, data_dir).stacked().dropDuplicates(list(LAYER_FEATURE))
 
 
 def scan_layers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,12 +42,13 @@ def near_miss_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reproject_to_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex of every feature in metres of UTM zone 32N."""
-    return _vertices(spark, data_dir, to_metric)
+    return to_vertices(to_metric(_features(spark, data_dir)), LAYER_FEATURE)
 
 
 def reproject_to_lonlat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex of every feature in degrees."""
-    return _vertices(spark, data_dir, to_lonlat).withColumnsRenamed({"x": "lon", "y": "lat"})
+    lon, lat = lonlat_position("x", "y")
+    return derive(to_vertices(_features(spark, data_dir), LAYER_FEATURE), lon=lon, lat=lat).drop("x", "y")
 
 
 def export_layers_wkb(spark: SparkSession, data_dir: str) -> DataFrame:

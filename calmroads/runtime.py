@@ -2,6 +2,7 @@
 
 import sys
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -35,6 +36,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_CHOOSING_FOLDER = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """The active session, or a new one with the recommended settings. The library works on any classic session."""
@@ -51,16 +54,17 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     named = spark.conf.get(CHECKPOINT_SETTING, None)
-    in_use = context.getCheckpointDir()
-    if named:
-        if urlparse(named).path.rstrip("/") + "/" not in (in_use or ""):
-            context.setCheckpointDir(named)
-        return named
-    if in_use is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="calmroads-"))
-    return context.getCheckpointDir()
+    with _CHOOSING_FOLDER:
+        in_use = context.getCheckpointDir()
+        if named:
+            if urlparse(named).path.rstrip("/") + "/" not in (in_use or ""):
+                context.setCheckpointDir(named)
+            return named
+        if in_use is None:
+            if context.master.partition("[")[0] != "local":
+                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="calmroads-"))
+        return context.getCheckpointDir()
 
 
 def run_folder(spark: SparkSession, label: str) -> str:
@@ -106,9 +110,7 @@ def run_each(spark: SparkSession, job: Callable[..., Result], *arguments: Iterab
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """``materialize`` several independent tables side by side."""
-    spark = tables[0].sparkSession
-    shared_folder(spark)
-    return run_each(spark, materialize, tables)
+    return run_each(tables[0].sparkSession, materialize, tables)
 
 
 def ship_with_tasks(module_name: str) -> None:
