@@ -1,30 +1,43 @@
 """Road layouts that a flat analysis gets wrong: bridges, tunnels, divided roads, roundabouts and wide junctions."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from calmroads.functions.planar import span_facing, span_within, within_distance
-from calmroads.functions.sql import derive, double, summarise
+from calmroads.functions.projection import to_metric
+from calmroads.functions.shapes import vertex
+from calmroads.functions.sql import derive, double, summarise, text
 from calmroads.functions.tags import tag
-from calmroads.model import Layers
+from calmroads.model import Layers, stack
 from calmroads.operators.crossings import crossing_edges
-from calmroads.operators.keys import FEATURE_KEY
-from calmroads.operators.pieces import ENDS, OTHER_ENDS, to_edges, to_measured_pieces, to_multilines, to_pieces, trim
-from calmroads.operators.proximity import near_pieces
+from calmroads.operators.keys import FEATURE_KEY, without_copies
+from calmroads.operators.pieces import (
+    ENDS,
+    OTHER_ENDS,
+    point_pieces,
+    to_edges,
+    to_measured_pieces,
+    to_multilines,
+    to_pieces,
+    to_vertices,
+    trim,
+)
+from calmroads.operators.proximity import distance_join, near_pieces
 from calmroads.operators.spans import MIN_STRETCH_M, covered_length, merge_spans, newly_covered
 from calmroads.plans.network import connected_roads, junction_stops, network_roads
-from calmroads.plans.roads import ROAD, eligible_lines
-from calmroads.plans.triggers import trigger_objects
+from calmroads.plans.roads import ROAD, eligible_lines, road_pieces
+from calmroads.plans.triggers import CROSSINGS, TRIGGER_KEY, in_branches, trigger_objects
 from calmroads.plans.zones import IS_RESIDENTIAL, Analysis
-from calmroads.rules import GAP_FILL, STANDARD, Rules
+from calmroads.rules import GAP_FILL, NOISE, RESIDENTIAL, SOCIAL, STANDARD, Rules
 from calmroads.runtime import materialize, materialize_all
 
 _OTHER_KEY = ("other_id", "other_sub")
 PAIR = (*FEATURE_KEY, *_OTHER_KEY)
 IS_NAMED_ONE_WAY = f"({tag('oneway')} = 'yes' AND name != '')"
 # The columns that report what each step of the junction-aware analysis adds, in order.
-STEPS = ("analysed_m", "opposite_m", "approach_m", "structure_m")
+STEPS = ("analysed_m", "approach_m", "structure_m", "opposite_m")
 
 _KEY = list(FEATURE_KEY)
 _AS_OTHER = ("osm_id AS other_id", "sub AS other_sub")
@@ -33,6 +46,15 @@ _LEVEL = (
     f"struct({tag('bridge')} != 'no' AS bridge, {tag('tunnel')} != 'no' AS tunnel,"
     f" coalesce({tag('layer')}, '0') AS layer)"
 )
+# How far above or below the ground a way is: its layer, or else one up for a bridge and one down for a tunnel.
+_STOREY = (
+    f"coalesce(nullif(try_cast({tag('layer')} AS tinyint), 0),"
+    f" CASE WHEN {tag('bridge')} != 'no' THEN 1 WHEN {tag('tunnel')} != 'no' THEN -1 ELSE 0 END)"
+)
+# Wider than any map in one UTM zone.
+_STOREY_APART_M = 4e6
+# Justifications of main roads, the strongest first.
+_REASONS = (SOCIAL, NOISE, GAP_FILL)
 
 
 @dataclass(frozen=True)
@@ -71,7 +93,7 @@ def dual_carriageways(one_ways: DataFrame, layout: LayoutRules = USUAL_LAYOUT) -
     dx, dy = (f"try_element_at(flatten(geom.parts), -1).{axis} - get(flatten(geom.parts), 0).{axis}" for axis in "xy")
     pieces = materialize(to_measured_pieces(derive(one_ways, dx=dx, dy=dy), FEATURE_KEY, ["name", "dx", "dy"]))
     others = pieces.selectExpr(*_AS_OTHER, "name", "dx AS other_dx", "dy AS other_dy", *ENDS)
-    opposed = near_pieces(pieces, others, gap_m, on=["name"]).where("dx * other_dx + dy * other_dy < 0")
+    opposed = near_pieces(pieces, others, gap_m, on=["name"], salted=True).where("dx * other_dx + dy * other_dy < 0")
     alongside = covered_length(span_within(opposed, gap_m), [*PAIR, "name"], "length_m")
     swapped = f"struct(other_id AS osm_id, other_sub AS sub, {', '.join(_AS_OTHER)})"
     pairs = summarise(
@@ -85,36 +107,64 @@ def dual_carriageways(one_ways: DataFrame, layout: LayoutRules = USUAL_LAYOUT) -
 
 
 def _step(spans: DataFrame, column: str, start: str = "from_m", end: str = "to_m") -> DataFrame:
-    return spans.selectExpr(*FEATURE_KEY, f"{STEPS.index(column)} AS step", f"{start} AS from_m", f"{end} AS to_m")
+    """Spans of one step. Each carries the ``reason`` of the zone that it comes from, as a place in ``_REASONS``."""
+    bounds = (f"{start} AS from_m", f"{end} AS to_m")
+    return spans.selectExpr(*FEATURE_KEY, f"{STEPS.index(column)} AS step", "reason", *bounds)
 
 
 def _classified_roads(lines: DataFrame, layout: LayoutRules) -> DataFrame:
-    """Network roads with ``is_one_way``, ``lanes``, ``is_elevated`` and the kind of ``structure`` they are part of."""
+    """Network roads with ``is_one_way``, ``lanes``, their ``storey`` and the kind of ``structure`` they are part of."""
     tags = (
-        f"{_LEVEL} AS level",
+        f"{_STOREY} AS storey",
         f"{IS_NAMED_ONE_WAY} AS is_one_way",
         f"{tag('junction')} AS junction",
-        f"least(greatest(try_cast({tag('lanes')} AS int), 1), 8) AS lanes",
+        f"greatest(try_cast({tag('lanes')} AS int), 1) AS lanes",
     )
-    return derive(
-        network_roads(lines, [*ROAD, *tags]),
-        is_elevated=f"(level.bridge OR level.tunnel OR level.layer != '0') IS TRUE AND NOT {IS_RESIDENTIAL}",
-        structure=(
-            "CASE WHEN junction IN ('roundabout', 'circular') THEN 'roundabout' WHEN is_elevated THEN 'elevated'"
-            f" WHEN lanes > 1 AND line_m <= {double(layout.junction_link_m)} THEN 'link' END"
-        ),
+    structure = (
+        "CASE WHEN junction IN ('roundabout', 'circular') THEN 'roundabout'"
+        f" WHEN storey != 0 AND NOT {IS_RESIDENTIAL} THEN 'elevated'"
+        f" WHEN lanes > 1 AND line_m <= {double(layout.junction_link_m)} THEN 'link' END"
     )
+    return derive(network_roads(lines, [*ROAD, *tags]), structure=structure)
 
 
-def _opposite_spans(roads: DataFrame, pieces: DataFrame, zones: DataFrame, layout: LayoutRules) -> DataFrame:
-    """The spans of each carriageway that lie across from a zone on its partner."""
-    pairs = materialize(dual_carriageways(roads.where("is_one_way"), layout).select(*PAIR))
-    partners = pairs.union(pairs.select(*_OTHER_KEY, *FEATURE_KEY))
-    zoned = to_pieces(zones.selectExpr(*_AS_OTHER, "geom"), _OTHER_KEY)
-    near = near_pieces(pieces.join(partners, _KEY), zoned, layout.carriageway_gap_m, on=_OTHER_KEY)
-    facing = span_facing(within_distance(near, layout.carriageway_gap_m))
+def _triggers_by_storey(layers: Layers, rules: Rules) -> DataFrame:
+    """The triggers with their ``storey``: for a crossing that of the way it lies on, and otherwise the ground.
+
+    Where ways pass over each other at a crossing, it belongs to the one with which it shares a vertex.
+    """
+    highways = without_copies(layers.lines.where("highway != 'crossing'")).selectExpr(f"{_STOREY} AS storey", "geom")
+    triggers, ways = materialize_all(trigger_objects(layers, rules), to_metric(highways))
+    at_vertices = derive(point_pieces(to_vertices(ways, ["storey"]), ["storey"]), is_vertex="true")
+    pieces = at_vertices.union(derive(to_pieces(ways, ["storey"]), is_vertex="false"))
+    crossings = triggers.where(in_branches(CROSSINGS))
+    near = distance_join(pieces, crossings, rules.touch_m, [*TRIGGER_KEY, "storey", "is_vertex"], salted=True)
+    closest = "min_by(storey, struct(round(distance_m, 2), NOT is_vertex, abs(storey), storey))"
+    return triggers.join(summarise(near, TRIGGER_KEY, storey=closest), list(TRIGGER_KEY), "left").fillna(0, ["storey"])
+
+
+def _side_by_side(layer: DataFrame) -> DataFrame:
+    """Move each storey to a map of its own, far to the side, so that a single analysis never mixes two."""
+    moved = vertex(f"v.x + storey * {double(_STOREY_APART_M)}", "v.y")
+    parts = f"transform(geom.parts, part -> transform(part, v -> {moved}))"
+    return layer.selectExpr("* EXCEPT (geom, storey)", f"struct(geom.kind, geom.srid, {parts} AS parts) AS geom")
+
+
+def _under(pieces: DataFrame, spans: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The parts of measured pieces that lie under spans of their road, with ``columns`` of either."""
+    cut = pieces.join(spans.withColumnsRenamed({"from_m": "start_m", "to_m": "end_m"}), _KEY)
+    return trim(derive(cut, from_m="greatest(start_m, m1)", to_m="least(end_m, m2)").where("from_m < to_m"), columns)
+
+
+def _opposite_spans(partners: DataFrame, pieces: DataFrame, spans: DataFrame, layout: LayoutRules) -> DataFrame:
+    """The spans of each carriageway that lie across from a span on its partner."""
+    gap_m = layout.carriageway_gap_m
+    own, zoned = materialize_all(
+        pieces.join(partners, _KEY), _under(pieces, spans.join(partners, _KEY, "left_semi"), [*_AS_OTHER, "reason"])
+    )
+    facing = span_facing(within_distance(near_pieces(own, zoned, gap_m, on=_OTHER_KEY, salted=True), gap_m))
     # On the outside of a bend the facing spans do not quite meet.
-    return _step(merge_spans(facing, FEATURE_KEY, bridge_m=layout.carriageway_gap_m), "opposite_m")
+    return _step(merge_spans(facing, [*FEATURE_KEY, "reason"], bridge_m=gap_m), "opposite_m")
 
 
 def _approach_spans(stops: DataFrame, spans: DataFrame, layout: LayoutRules) -> DataFrame:
@@ -126,15 +176,15 @@ def _approach_spans(stops: DataFrame, spans: DataFrame, layout: LayoutRules) ->
 def _structure_spans(roads: DataFrame, stops: DataFrame, spans: DataFrame, rules: Rules) -> DataFrame:
     """The ways of each roundabout that a zone touches, and of each other structure that lies between two zones."""
     slack = double(MIN_STRETCH_M)
-    zoned = stops.join(spans, _KEY).where(f"at_m >= from_m - {slack} AND at_m <= to_m + {slack}").select("node")
+    zoned = stops.join(spans, _KEY).where(f"at_m >= from_m - {slack} AND at_m <= to_m + {slack}")
     ways = connected_roads(roads.where("structure IS NOT NULL"), on=["structure"])
-    at_junctions = stops.join(zoned, "node", "left_semi").select(*FEATURE_KEY, "node")
-    contacts = at_junctions.unionByName(spans.select(*FEATURE_KEY), allowMissingColumns=True)
-    touched = summarise(ways.join(contacts, _KEY), ["component", "structure"], n_junctions="count(DISTINCT node)")
+    at_junctions = stops.select(*FEATURE_KEY, "node").join(summarise(zoned, ["node"], reason="min(reason)"), "node")
+    contacts = ways.join(stack([at_junctions, spans.select(*FEATURE_KEY, "reason")]), _KEY)
+    touched = summarise(contacts, ["component", "structure"], n_junctions="count(DISTINCT node)", reason="min(reason)")
     filled = touched.join(summarise(ways, ["component"], total_m="sum(line_m)"), "component").where(
         f"structure = 'roundabout' OR (n_junctions >= 2 AND total_m < {double(2 * rules.closing_m)})"
     )
-    return _step(ways.join(filled.select("component"), "component", "left_semi"), "structure_m", "0D", "line_m")
+    return _step(ways.join(filled.select("component", "reason"), "component"), "structure_m", "0D", "line_m")
 
 
 def _drawn(pieces: DataFrame, spans: DataFrame) -> DataFrame:
@@ -143,32 +193,39 @@ def _drawn(pieces: DataFrame, spans: DataFrame) -> DataFrame:
         name: f"{newly_covered(FEATURE_KEY, f'step <= {step}')} - {newly_covered(FEATURE_KEY, f'step < {step}')}"
         for step, name in enumerate(STEPS)
     }
-    shares = summarise(derive(spans, **added), FEATURE_KEY, **{name: f"abs(round(sum({name}), 6))" for name in STEPS})
-    cut = pieces.join(merge_spans(spans, FEATURE_KEY).toDF(*FEATURE_KEY, "start_m", "end_m"), _KEY)
-    inside = derive(cut, from_m="greatest(start_m, m1)", to_m="least(end_m, m2)").where("from_m < to_m")
-    return to_multilines(trim(inside, ROAD), ROAD).join(shares, _KEY)
+    lengths = {name: f"abs(round(sum({name}), 6))" for name in STEPS}
+    strongest = f"min(IF(to_m - from_m >= {double(MIN_STRETCH_M)}, reason, {len(_REASONS) - 1}))"
+    shares = summarise(derive(spans, **added), FEATURE_KEY, reason=strongest, **lengths)
+    lines = to_multilines(_under(pieces, merge_spans(spans, FEATURE_KEY), ROAD), ROAD).join(shares, _KEY)
+    justification = f"IF({IS_RESIDENTIAL}, {text(RESIDENTIAL)}, array({', '.join(map(text, _REASONS))})[reason])"
+    return derive(lines, justification=justification).drop("reason")
 
 
 def junction_aware_zones(layers: Layers, rules: Rules = STANDARD, layout: LayoutRules = USUAL_LAYOUT) -> DataFrame:
     """Zones that respect the layout of the roads, with the length that each of four steps contributes.
 
-    1. ``analysed_m``: the analysis, without main roads on bridges or in tunnels, which take no trigger from the ground.
-    2. ``opposite_m``: both carriageways of a divided road get the same zone.
-    3. ``approach_m``: a zone that stops just short of a junction is carried up to it, further on wider roads.
-    4. ``structure_m``: a roundabout is zoned whole or not at all, and a bridge, tunnel or link inside a multi-lane
+    1. ``analysed_m``: the analysis, with each storey apart. A bridge or tunnel takes no trigger from the ground, and
+       a crossing on it triggers nothing above or below.
+    2. ``approach_m``: a zone that stops just short of a junction is carried up to it, further on wider roads.
+    3. ``structure_m``: a roundabout is zoned whole or not at all, and a bridge, tunnel or link inside a multi-lane
        junction is zoned when it joins two zones.
+    4. ``opposite_m``: both carriageways of a divided road get the same zone, before and after those extensions.
+
+    A main road takes the strongest justification among the zones that it has or was extended from.
     """
     roads = _classified_roads(eligible_lines(layers.lines, rules), layout)
-    pieces, stops = materialize_all(
-        to_measured_pieces(roads, FEATURE_KEY, ["highway", "name", "is_elevated"]),
+    pieces, stops, pairs = materialize_all(
+        road_pieces(roads),
         junction_stops(roads).join(roads.select(*FEATURE_KEY, "lanes"), _KEY),
+        dual_carriageways(roads.where("is_one_way"), layout).select(*PAIR),
     )
-    on_ground = "NOT is_elevated"
-    zones = Analysis(roads.where(on_ground), trigger_objects(layers, rules), rules, pieces.where(on_ground)).zones
-
-    spans = _step(zones.selectExpr(*FEATURE_KEY, "inline(runs)"), "analysed_m")
-    spans = materialize(spans.union(_opposite_spans(roads, pieces, zones, layout)))
-    spans = materialize(spans.union(_approach_spans(stops, spans, layout)))
-    spans = materialize(spans.union(_structure_spans(roads, stops, spans, rules)))
-    justified = _drawn(pieces, spans).join(zones.select(*FEATURE_KEY, "justification"), _KEY, "left")
-    return justified.fillna(GAP_FILL, ["justification"])
+    partners = pairs.union(pairs.select(*_OTHER_KEY, *FEATURE_KEY))
+    zones = Analysis(_side_by_side(roads), _side_by_side(_triggers_by_storey(layers, rules)), rules).zones
+    reason = f"CASE justification WHEN {text(SOCIAL)} THEN 0 WHEN {text(NOISE)} THEN 1 ELSE 2 END AS reason"
+
+    spans = _step(zones.selectExpr(*FEATURE_KEY, reason, "inline(runs)"), "analysed_m")
+    spans = materialize(spans.union(_opposite_spans(partners, pieces, spans, layout)))
+    approaches = materialize(_approach_spans(stops, spans, layout))
+    extensions = materialize(approaches.union(_structure_spans(roads, stops, spans.union(approaches), rules)))
+    mirrored = _opposite_spans(partners, pieces, extensions, layout)
+    return _drawn(pieces, materialize(stack([spans, extensions, mirrored])))

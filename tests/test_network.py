@@ -8,6 +8,7 @@ import pytest
 
 from calmroads.plans.junctions import STEPS, junction_aware_zones
 from calmroads.plans.network import RoadNetwork
+from calmroads.rules import SOCIAL
 from tests import brute_force as brute
 from tests.maps import Map
 
@@ -111,18 +112,52 @@ def layout_zones(spark):
     town.road(41, (0, 0), (1240, 0), (3000, 0), lanes="4")
     town.road(42, (1240, 0), (1240, 500), name="B")
     town.school(1000)
+    # A zebra crossing on a bridge, right above another road.
+    town.shift = 25000
+    town.road(51, (0, 0), (3000, 0))
+    town.road(52, (1000, -400), (1000, 0), (1000, 400), name="B", bridge="yes")
+    town.point(1000, 0, highway="crossing", crossing="zebra")
+    # A divided road, of which only the carriageway away from the school has a junction just beyond the zone.
+    town.shift = 30000
+    town.road(61, (0, 0), (3000, 0), oneway="yes")
+    town.road(62, (3000, -30), (1240, -30), (0, -30), oneway="yes", lanes="4")
+    town.road(63, (1240, -30), (1240, -500), name="B")
+    town.school(1000)
+    # A twelve-lane road whose zone would stop 170 m before a junction.
+    town.shift = 35000
+    town.road(71, (0, 0), (1360, 0), (3000, 0), lanes="12")
+    town.road(72, (1360, 0), (1360, 500), name="B")
+    town.school(1000)
     return {row.osm_id: row for row in junction_aware_zones(town.layers(spark)).collect()}
 
 
 def test_flyover_takes_no_zone_from_the_ground(layout_zones):
-    assert set(layout_zones) == {1, 11, 12, 13, 21, 22, 31, 32, 33, 41}
+    assert set(layout_zones) == {1, 11, 12, 13, 21, 22, 31, 32, 33, 41, 52, 61, 62, 71}
 
 
 @pytest.mark.parametrize(
     ("osm_id", "step", "metres"),
-    [(12, "structure_m", 100), (22, "opposite_m", 380), (33, "structure_m", 56.6), (41, "approach_m", 50)],
+    [
+        (12, "structure_m", 100),
+        (22, "opposite_m", 380),
+        (33, "structure_m", 56.6),
+        (41, "approach_m", 50),
+        (62, "approach_m", 50),
+        (71, "approach_m", 170),
+    ],
 )
 def test_layout_steps(layout_zones, osm_id, step, metres):
     zone = layout_zones[osm_id]
     assert zone[step] == pytest.approx(metres, abs=1)
     assert zone.length_m == pytest.approx(sum(zone[name] for name in STEPS))
+
+
+def test_a_crossing_on_a_bridge_zones_the_bridge_and_not_the_road_below(layout_zones):
+    assert layout_zones[52].length_m == pytest.approx(400, abs=3) and 51 not in layout_zones
+
+
+def test_carriageways_share_their_extent_and_justification_after_an_approach(layout_zones):
+    [there], [back] = layout_zones[61].runs, layout_zones[62].runs
+    assert list(there) == pytest.approx([3000 - back.to_m, 3000 - back.from_m], abs=1e-3)
+    assert list(there) == pytest.approx([810, 1240], abs=1)
+    assert {zone.justification for zone in layout_zones.values()} == {SOCIAL}
