@@ -25,7 +25,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, purpose in (
         ("refresh", "import, analyse, publish and export"),
         ("import", "replace the layers and eligible roads from a folder of extracts"),
-        ("follow", "merge newly arrived extracts into the elements and eligible roads"),
+        ("follow", "merge newly arrived extracts and redo what they affect"),
     ):
         command = commands.add_parser(name, parents=[stage], help=purpose)
         command.add_argument("--input", required=True, help="the folder of .osm.pbf files")
@@ -34,6 +34,7 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("update", parents=[stage], help="merge map diffs and redo what they affect")
     command.add_argument("--changes", required=True, help="Parquet files in the schema of osm_changes")
     commands.add_parser("publish", parents=[stage], help="publish and export the stored roads and zones")
+    commands.add_parser("shapefiles", parents=[stage], help="export the stored zones as Shapefiles")
 
     command = commands.add_parser("query", help="run one of the ready-made jobs on a data folder")
     command.add_argument("name", choices=sorted(by_name()), metavar="name")
@@ -67,8 +68,10 @@ def _run_stage(options: argparse.Namespace) -> None:
         case "update":
             updates.apply_changes(workspace, read_as(spark, options.changes, "osm_changes"), rules)
         case "publish":
-            refresh.publish(workspace)
+            workspace.publish()
             refresh.export(workspace)
+        case "shapefiles":
+            print(refresh.export_zone_shapefiles(workspace.zones.read(), workspace.path("shapefiles")))
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

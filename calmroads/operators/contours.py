@@ -7,21 +7,25 @@ neighbouring cells join exactly, and the rings can neither cross nor touch.
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from calmroads.functions.arrays import starts_group, struct_lists, unfold
-from calmroads.functions.chains import chain_groups, chained
+from calmroads.functions.chains import chain_groups
 from calmroads.functions.coverage import LEVELS, SQUARES_PER_SIDE, Overlaps, offset_from_axis, sift
 from calmroads.functions.projection import METRIC
-from calmroads.functions.shapes import geometry, ring_area, vertex
-from calmroads.functions.sql import compute_once, derive, summarise
-from calmroads.operators.components import label_components
-from calmroads.operators.grid import CELL, spread
+from calmroads.functions.shapes import BOX, geometry, length, ring_area, with_box
+from calmroads.functions.sql import derive, summarise
+from calmroads.operators.components import LINKS_PER_TASK, label_components
+from calmroads.operators.grid import CELL, spread, z_order
+from calmroads.operators.keys import assign_ids
 from calmroads.operators.pieces import grown_piece_box
 from calmroads.operators.region import Region, in_union, outline
+from calmroads.operators.rings import order_rings
+from calmroads.operators.totals import group_totals, join_totals
 from calmroads.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -29,7 +33,12 @@ ship_with_tasks(__name__)
 _STEPS = 8
 # The corners of a lattice square, anticlockwise; side k runs from corner k to corner k + 1.
 _CORNERS = np.array([(0, 0), (1, 0), (1, 1), (0, 1)])
-_CHAINS = "node bigint, next bigint, vertices array<struct<x: double, y: double, lattice_row: bigint, side: bigint>>"
+_CHAINS = (
+    "node bigint, next bigint, line array<struct<x: double, y: double>>,"
+    " crossings array<struct<x: double, lattice_row: bigint, side: bigint>>"
+)
+# A vertex is left out where the steps before and after it span no more than rounding error.
+_STRAIGHT_M2 = 1e-7
 _CELLS_PER_STEP = 256
 
 
@@ -67,15 +76,35 @@ def _chains(cells: pa.RecordBatch, cell_m: float, inset_m: float) -> pa.RecordBa
     heading = _CORNERS[(leaving + 1) % 4] - _CORNERS[leaving]
     position = (corner + share * heading) * (cell_m / SQUARES_PER_SIDE / _STEPS)
     starts, ends = crossing_id(leaving), crossing_id(entering)
-    found = (group["paths"][0] for group in chain_groups(starts.tolist(), ends.tolist()))
+    # A chain ends at the border of its cell, because the same crossing gets another number in the next one.
+    cell = np.column_stack([squares.column[square], squares.row[square]]) // SQUARES_PER_SIDE
+    joints = np.column_stack([np.tile(cell, (2, 1)), np.concatenate([starts, ends])])
+    firsts, lasts = np.unique(joints, axis=0, return_inverse=True)[1].reshape(2, -1).tolist()
+    found = (group["paths"][0] for group in chain_groups(firsts, lasts))
     paths = [path if path[0] > 0 else path[::-1] for path in found]
     order = np.array([abs(segment) - 1 for path in paths for segment in path], dtype=np.int64)
     sizes = np.array([len(path) for path in paths], dtype=np.int64)
-    vertices = struct_lists(
-        sizes, x=position[order, 0], y=position[order, 1], lattice_row=corner[order, 1], side=leaving[order]
+    chain, last = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes) - 1
+
+    x, y = position[order].T
+    dx, dy = x - np.roll(x, 1), y - np.roll(y, 1)
+    bends = np.abs(dx * np.roll(dy, -1) - dy * np.roll(dx, -1)) > _STRAIGHT_M2
+    bends[last] = bends[last - sizes + 1] = True
+    # Sides 0 and 2 lie along a lattice row, and the area is to the west of a crossing on side 0.
+    on_row = leaving[order] % 2 == 0
+
+    def lists(chosen: np.ndarray, **fields: np.ndarray) -> pa.Array:
+        picked = {name: values[chosen] for name, values in fields.items()}
+        return struct_lists(np.bincount(chain[chosen], minlength=len(sizes)), **picked)
+
+    return pa.record_batch(
+        {
+            "node": starts[order[last - sizes + 1]],
+            "next": ends[order[last]],
+            "line": lists(bends, x=x, y=y),
+            "crossings": lists(on_row, x=x, lattice_row=corner[order, 1], side=leaving[order]),
+        }
     )
-    last = np.cumsum(sizes) - 1
-    return pa.record_batch({"node": starts[order[last - sizes + 1]], "next": ends[order[last]], "vertices": vertices})
 
 
 def _trace(cell_m: float, inset_m: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,12 +113,19 @@ def _trace(cell_m: float, inset_m: float, batches: Iterator[pa.RecordBatch]) ->
             yield _chains(batch.slice(start, _CELLS_PER_STEP), cell_m, inset_m)
 
 
-def region_polygons(region: Region) -> DataFrame:
-    """One row per connected area of an eroded region, with ``geom``: its shell anticlockwise, then its holes.
+class Areas(NamedTuple):
+    """The connected areas of a region, each a polygon with holes that is never held in one row.
 
-    Chains belong to the same area if one continues the other or if they face each other along a lattice row, which
-    assigns the holes without any containment test.
+    ``measures`` has a row per area: ``id``, ``n_holes``, ``n_vertices``, ``area_m2``, ``perimeter_m`` and its box.
+    ``chains`` has the borders in stretches of at most one cell: ``id``, ``is_hole``, ``ring``, ``seq`` and ``geom``,
+    a line that ends where that of the next ``seq`` starts. Shells run anticlockwise and holes clockwise.
     """
+
+    measures: DataFrame
+    chains: DataFrame
+
+
+def _border(region: Region) -> DataFrame:
     nearby = spread(outline(region), grown_piece_box(region.inset_m + 1), region.cell_m)
     edges = summarise(
         nearby.join(region.cells.select(*CELL).hint("merge"), list(CELL), "left_semi"),
@@ -97,16 +133,40 @@ def region_polygons(region: Region) -> DataFrame:
         edges="collect_list(struct(x1, y1, x2, y2))",
     )
     traced = edges.mapInArrow(partial(_trace, region.cell_m, region.inset_m), _CHAINS)
-    chains = materialize(in_union(derive(traced, x="vertices[0].x", y="vertices[0].y"), region))
+    return materialize(in_union(derive(traced, x="line[0].x", y="line[0].y"), region))
 
-    # Sides 0 and 2 lie along a lattice row, and the area is to the west of a crossing on side 0.
-    on_rows = chains.selectExpr("node AS a", "inline(vertices)").where("side % 2 = 0")
+
+def region_areas(region: Region, links_per_task: int = LINKS_PER_TASK) -> Areas:
+    """Trace the border of an eroded region and sort it into rings and areas.
+
+    Chains belong to the same area if one continues the other or if they face each other along a lattice row, which
+    assigns the holes without any containment test. The shell is the ring that reaches furthest west.
+    """
+    border = _border(region)
+    on_rows = border.selectExpr("node AS a", "y", "inline(crossings)")
     facing = derive(on_rows, b="lag(a) OVER (PARTITION BY lattice_row ORDER BY x)").where("side = 0 AND a != b")
-    links = chains.selectExpr("node AS a", "next AS b", "x", "y").union(facing.select("a", "b", "x", "y"))
-    chain = f"struct(node, next, transform(vertices, v -> {vertex('v.x', 'v.y')}) AS line)"
-    areas = summarise(label_components(chains, links), ["component"], chains=f"sort_array(collect_list({chain}))")
-    ordered = compute_once(areas, "rings", chained("chains.node", "chains.next"))
-    opened = "transform(rings, ring -> flatten(transform(ring.paths[0], k -> chains[k - 1].line)))"
-    closed = f"transform({opened}, ring -> array_append(ring, ring[0]))"
-    shell_first = f"sort_array(transform({closed}, ring -> struct({ring_area('ring')} AS area, ring)), false).ring"
-    return ordered.selectExpr(f"{geometry('polygon', METRIC, shell_first)} AS geom")
+    links = border.selectExpr("node AS a", "next AS b", "x", "y").union(facing.select("a", "b", "x", "y"))
+    steps = border.selectExpr("node", "next", "1L AS length", f"{z_order('x', 'y', region.cell_m)} AS place")
+    joined = border.join(border.selectExpr("node AS next", "line[0] AS end"), "next")
+    lines = joined.selectExpr("node", f"{geometry('line', METRIC, 'array(array_append(line, end))')} AS geom")
+    labelled = label_components(lines, links, links_per_task)
+    chains = materialize(labelled.join(order_rings(steps, links_per_task), "node"))
+
+    first, last = "geom.parts[0][0]", "element_at(geom.parts[0], -1)"
+    measured = group_totals(
+        with_box(chains),
+        ["component"],
+        member="node",
+        shell="min_by(ring, xmin)",
+        n_holes="int(count_if(seq = 0) - 1)",
+        n_vertices="sum(size(geom.parts[0]) - 1) + count_if(seq = 0)",
+        area_m2=f"sum({ring_area('geom.parts[0]')} + ({first}.x - {last}.x) * {first}.y)",
+        perimeter_m=f"sum({length()})",
+        **{side: f"{side[1:]}({side})" for side in BOX},
+    )
+    areas = materialize(assign_ids(materialize(measured), BOX))
+    named = join_totals(chains, areas.select("component", "salts", "id", "shell"), ["component"], member="node")
+    return Areas(
+        areas.drop("component", "salts", "shell"),
+        named.selectExpr("id", "ring != shell AS is_hole", "ring", "seq", "geom"),
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from calmroads.functions.sql import derive, keep_computed, text
 from calmroads.model import ELEMENT_TYPES, Elements, stack
 from calmroads.operators.keys import first_by, latest
-from calmroads.runtime import run_each
+from calmroads.runtime import key_set, run_each
 from calmroads.sources.schemas import ELEMENT_BODY
 from calmroads.sources.storage import StoredTable
 
@@ -102,7 +102,8 @@ class ElementStore:
         def store(kind: str) -> None:
             table, winners = self.tables[kind], self._winners(versions, kind)
             if table.exists():
-                held = table.read().selectExpr("id", "version AS held", "origin AS held_origin")
+                affected = table.read().join(key_set(of_type(versions, kind).select("id")), "id", "left_semi")
+                held = affected.selectExpr("id", "version AS held", "origin AS held_origin")
                 winners = winners.join(held, "id", "left").where(
                     "held IS NULL OR version > held OR (version = held AND origin < held_origin)"
                 )

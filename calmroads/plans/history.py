@@ -7,6 +7,7 @@ from calmroads.functions.tags import is_slow, tag
 from calmroads.operators.keys import differences
 from calmroads.plans.workspace import Workspace
 from calmroads.rules import STANDARD, Rules
+from calmroads.runtime import key_set
 
 _VERSION_KEY = ["id", "version"]
 _PERIOD_KEY = ["id", "from_version"]
@@ -45,11 +46,14 @@ class SpeedHistory:
         is_road = f"NOT {deleted} AND {one_of(tag('highway'), self.rules.road_classes)}"
         tags = (f"IF({is_road}, {tag(key)}, NULL) AS {key}" for key in ("highway", "maxspeed"))
         arrived = ways.selectExpr(*_VERSION_KEY, "edited_at", *tags).dropDuplicates(_VERSION_KEY)
-        self.log.upsert(arrived.join(self.log.read(), _VERSION_KEY, "left_anti") if self.log.exists() else arrived)
+        if not self.log.exists():
+            self.periods.replace(speed_periods(self.log.replace(arrived), self.rules))
+            return
+        ids = key_set(ways.select("id"))
+        self.log.upsert(arrived.join(self.log.read().join(ids, "id", "left_semi"), _VERSION_KEY, "left_anti"))
         if not self.periods.exists():
             self.periods.replace(speed_periods(self.log.read(), self.rules))
             return
-        ids = ways.select("id").distinct()
         redone = speed_periods(self.log.read().join(ids, "id", "left_semi"), self.rules)
         changed = differences(self.periods.read().join(ids, "id", "left_semi"), redone, _PERIOD_KEY)
         self.periods.upsert(changed.select("*", "after.*"), "after IS NULL")

@@ -29,7 +29,8 @@ from calmroads.plans.roads import classed_lines, relevant_roads
 from calmroads.plans.triggers import KIND_COUNTS, TRIGGER_KEY, trigger_objects
 from calmroads.plans.workspace import Workspace
 from calmroads.rules import STANDARD, Rules
-from calmroads.runtime import materialize
+from calmroads.runtime import materialize, materialize_all
+from calmroads.sources.storage import VersionedFolder
 
 log = logging.getLogger(__name__)
 
@@ -58,10 +59,9 @@ def _with_evidence(features: DataFrame, label: str, words: Sequence[str], *more:
 
 def road_examples(layers: Layers, rules: Rules = STANDARD) -> DataFrame:
     """Each road of the classes with its evidence, and a ``label`` for slow if its speed can be read."""
-    roads = materialize(to_metric(classed_lines(layers.lines, rules)))
-    near = distance_join(
-        to_pieces(roads, FEATURE_KEY), trigger_objects(layers, rules), _SURROUNDINGS_M, [*FEATURE_KEY, *TRIGGER_KEY]
-    )
+    roads, triggers = materialize_all(to_metric(classed_lines(layers.lines, rules)), trigger_objects(layers, rules))
+    pair = [*FEATURE_KEY, *TRIGGER_KEY]
+    near = distance_join(to_pieces(roads, FEATURE_KEY), triggers, _SURROUNDINGS_M, pair, salted=True)
     around = summarise(near, FEATURE_KEY, **KIND_COUNTS)
     words = [
         _word("highway", "highway"),
@@ -76,11 +76,13 @@ def road_examples(layers: Layers, rules: Rules = STANDARD) -> DataFrame:
 
 def building_examples(lines: DataFrame, polygons: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Each building with its evidence, ``near_primary``, and a ``label`` for home unless it is tagged just yes."""
-    buildings = materialize(to_metric(without_copies(polygons.where("building IS NOT NULL"))))
-    pieces = to_pieces(relevant_roads(lines, rules), ["highway"])
+    buildings, pieces = materialize_all(
+        to_metric(without_copies(polygons.where("building IS NOT NULL"))),
+        to_pieces(relevant_roads(lines, rules), ["highway"]),
+    )
     reach_m = max(_SURROUNDINGS_M, rules.noise_m)
     around = summarise(
-        distance_join(pieces, buildings.select(*FEATURE_KEY, "geom"), reach_m, [*FEATURE_KEY, "highway"]),
+        distance_join(pieces, buildings.select(*FEATURE_KEY, "geom"), reach_m, [*FEATURE_KEY, "highway"], salted=True),
         FEATURE_KEY,
         nearest="min(struct(distance_m, highway))",
         exposed=f"max({one_of('highway', rules.noisy_classes)} AND distance_m <= {double(rules.noise_m)})",
@@ -125,12 +127,13 @@ def quality(scored: DataFrame) -> dict[str, float]:
 
 
 def fit_and_score(examples: DataFrame, workspace: Workspace) -> DataFrame:
-    """Fit to the train subset and score every example. The workspace gets the ``model`` and its test ``quality``."""
+    """Fit to the train subset and score every example. The workspace gets a new ``model`` and its ``quality``."""
     examples = materialize(derive(examples, subset=SUBSET))
     model = fit(examples.where("subset = 'train'"))
-    model.save(workspace.path("model"))
+    with VersionedFolder(workspace.spark, workspace.path("model")).adding() as path:
+        model.save(path)
     scored = score(model, examples)
     measured = quality(scored.where("subset = 'test'"))
     workspace.table("quality").replace(workspace.spark.createDataFrame(pa.Table.from_pylist([measured])))
-    log.info("model in %s, on test rows: %s", workspace.path("model"), measured)
+    log.info("model in %s, on test rows: %s", path, measured)
     return scored

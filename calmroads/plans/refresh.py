@@ -13,25 +13,29 @@ from calmroads.model import Elements, Layers
 from calmroads.operators.keys import FEATURE_KEY, assign_ids, require_key
 from calmroads.plans.layers import build_layers
 from calmroads.plans.roads import relevant_roads
-from calmroads.plans.workspace import Workspace
+from calmroads.plans.triggers import trigger_objects
+from calmroads.plans.workspace import DATABASE, ROADS_LAYER, ZONES_LAYER, Workspace
 from calmroads.plans.zones import Analysis
 from calmroads.rules import STANDARD, Rules
 from calmroads.runtime import materialize, run_together
-from calmroads.sources.catalog import create_workspace, publish_layer
 from calmroads.sources.extracts import EXTENSION, NoReadableExtract, scan_extracts
 from calmroads.sources.geojson import LINE, MULTI_LINE, export_geojson
+from calmroads.sources.shapefiles import Field, export_shapefiles
 from calmroads.sources.storage import StoredTable
 
 log = logging.getLogger(__name__)
 
-# The catalog names under which the two layers are published.
-DATABASE = "roads_ws"
-ROADS_LAYER = "relevant_roads"
-ZONES_LAYER = "speed_zones"
-
 STORED_ZONE = (*FEATURE_KEY, "name", "highway", "justification", "length_m", "geom")
 ROAD_PROPERTIES = ("osm_id", "highway", "name")
 ZONE_PROPERTIES = ("id", "osm_id", "name", "highway", "justification")
+ZONE_FIELDS = (
+    Field("id", "bigint", 18),
+    Field("osm_id", "bigint", 20),
+    Field("sub", "int", 11),
+    Field("name", "string", 254),
+    Field("highway", "string", 32),
+    Field("reason", "string", 32),
+)
 
 
 def rejections(report: DataFrame) -> DataFrame:
@@ -71,13 +75,6 @@ def analyse(workspace: Workspace, rules: Rules = STANDARD, layers: Layers | None
     return stored
 
 
-def publish(workspace: Workspace, database: str = DATABASE) -> None:
-    """Make the stored roads and zones readable by name. Publishing again is harmless."""
-    create_workspace(workspace.spark, database, workspace.path("catalog"))
-    publish_layer(workspace.roads, database, ROADS_LAYER, METRIC, LINE)
-    publish_layer(workspace.zones, database, ZONES_LAYER, WEB_MERCATOR, MULTI_LINE)
-
-
 def export_roads(roads: DataFrame, path: str, srid: int = METRIC) -> str:
     """Replace the GeoJSON export of the eligible roads."""
     return export_geojson(roads, srid, path, LINE, ROAD_PROPERTIES)
@@ -88,6 +85,11 @@ def export_zones(zones: DataFrame, path: str, srid: int = WEB_MERCATOR) -> str:
     return export_geojson(zones, srid, path, MULTI_LINE, ZONE_PROPERTIES)
 
 
+def export_zone_shapefiles(zones: DataFrame, path: str, srid: int = WEB_MERCATOR) -> str:
+    """Replace the Shapefile export of numbered zones. The justification is called ``reason`` there, to fit."""
+    return export_shapefiles(zones.withColumnRenamed("justification", "reason"), srid, path, ZONE_FIELDS)
+
+
 def export(workspace: Workspace) -> None:
     """Export the stored roads and zones as GeoJSON."""
     roads, zones = run_together(
@@ -101,6 +103,6 @@ def export(workspace: Workspace) -> None:
 def full_refresh(workspace: Workspace, input_folder: str, rules: Rules = STANDARD, database: str = DATABASE) -> None:
     """Everything from a folder of extracts to the two published and exported layers."""
     import_extracts(workspace, input_folder, rules)
-    analyse(workspace, rules)
-    publish(workspace, database)
-    export(workspace)
+    analysis = Analysis(workspace.roads.read(), trigger_objects(workspace.read_layers(), rules), rules)
+    store_zones(analysis.zones, workspace.zones)
+    run_together(workspace.spark, lambda: workspace.publish(database), lambda: export(workspace))

@@ -27,7 +27,7 @@ from calmroads.plans.triggers import ALL_BRANCHES
 from calmroads.plans.workspace import Workspace
 from calmroads.plans.zones import IS_RESIDENTIAL, Analysis
 from calmroads.rules import STANDARD, Rules
-from calmroads.runtime import key_set, materialize, run_each
+from calmroads.runtime import key_set, materialize, run_each, run_together
 from calmroads.sources.storage import StoredTable, patched
 
 OUTCOME = "CASE WHEN before IS NULL THEN 'inserted' WHEN after IS NULL THEN 'removed' ELSE 'updated' END"
@@ -180,26 +180,32 @@ def _zone_patch(layers: Layers, changed: DataFrame, rules: Rules) -> DataFrame:
 
 def _upsert_zones(table: StoredTable, patch: DataFrame) -> None:
     """Apply a zone patch. A road keeps the id of its zone, and new zones are numbered above all stored ones."""
-    stored = table.read().select("id", *FEATURE_KEY)
-    matched = materialize(patch.join(stored, list(FEATURE_KEY), "left"))
+    stored, patch = table.read().select("id", *FEATURE_KEY), materialize(patch)
+    held = materialize(stored.join(key_set(patch.select(*FEATURE_KEY)), list(FEATURE_KEY), "left_semi"))
+    matched = patch.join(held, list(FEATURE_KEY), "left")
     highest = stored.selectExpr("coalesce(max(id), 0)").first()[0]
     fresh = assign_ids(matched.where("id IS NULL AND justification IS NOT NULL").drop("id"), FEATURE_KEY, highest)
     numbered = materialize(matched.where("id IS NOT NULL").unionByName(fresh))
-    require_key(patched(stored, numbered, FEATURE_KEY, "justification IS NULL"), ["id"])
+    # The patch holds only ids that it replaces and ids above all others, so it alone needs checking.
+    require_key(numbered, ["id"])
     table.upsert(numbered, "justification IS NULL")
 
 
 class PendingUpdate(NamedTuple):
-    """The rows to upsert into, or delete from, the stored zones and layers."""
+    """The rows to upsert into, or delete from, the stored zones, if there are any, and the layers."""
 
-    zones: DataFrame
+    zones: DataFrame | None
     layers: Layers
 
 
-def prepare_update(stored: Layers, after: Elements, edits: DataFrame, rules: Rules = STANDARD) -> PendingUpdate:
+def prepare_update(
+    stored: Layers, after: Elements, edits: DataFrame, rules: Rules = STANDARD, with_zones: bool = True
+) -> PendingUpdate:
     """Work out what edits change in the stored layers and in their zones. Nothing is written."""
     changed = materialize(layer_changes(stored, after, edits))
     patches = Layers.unstacked(changed).map(_as_patch)
+    if not with_zones:
+        return PendingUpdate(None, patches)
     updated = Layers(*(patched(layer, patch, FEATURE_KEY, "is_gone") for layer, patch in zip(stored, patches)))
     return PendingUpdate(_zone_patch(updated, changed, rules), patches)
 
@@ -210,16 +216,32 @@ def commit_update(workspace: Workspace, update: PendingUpdate) -> None:
     def write_layer(table: StoredTable, patch: DataFrame) -> None:
         table.upsert(patch, "is_gone")
 
-    _upsert_zones(workspace.zones, update.zones)
+    if update.zones is not None:
+        _upsert_zones(workspace.zones, update.zones)
     run_each(workspace.spark, write_layer, workspace.layer_tables, update.layers)
 
 
+def follow_edits(workspace: Workspace, after: Elements, edits: DataFrame, rules: Rules = STANDARD) -> None:
+    """Bring the roads in line with edited elements, and the layers and zones too where the workspace has them."""
+
+    def redo_roads() -> None:
+        if workspace.roads.exists():
+            update_roads(workspace.roads, after.nodes, after.ways, edits, rules)
+        else:
+            workspace.roads.replace(roads_from_ways(after.ways, after.nodes, rules))
+
+    def redo_layers() -> None:
+        if workspace.has_layers():
+            update = prepare_update(workspace.read_layers(), after, edits, rules, workspace.zones.exists())
+            commit_update(workspace, update)
+
+    run_together(workspace.spark, redo_roads, redo_layers)
+
+
 def apply_changes(workspace: Workspace, changes: DataFrame, rules: Rules = STANDARD) -> None:
-    """Merge diffs into an imported and analysed workspace: elements, roads, layers and zones."""
+    """Merge diffs into the elements of an imported workspace, and into all that it has derived from them."""
     workspace.elements.merge(as_versions(changes))
-    after = workspace.elements.read()
-    update_roads(workspace.roads, after.nodes, after.ways, changes, rules)
-    commit_update(workspace, prepare_update(workspace.read_layers(), after, changes, rules))
+    follow_edits(workspace, workspace.elements.read(), changes, rules)
 
 
 def zone_differences(before: DataFrame, after: DataFrame, tolerance_m: float = 10.0) -> DataFrame:

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from calmroads.functions.projection import LONLAT, METRIC, reproject_points, to_lonlat
-from calmroads.functions.shapes import BOX, box_inside, vertex, with_box
+from calmroads.functions.shapes import BOX, DEGREE_BOX, box_inside, vertex, with_box
 from calmroads.functions.sql import derive, text
 from calmroads.operators.boxes import OTHER, box_join
 from calmroads.operators.keys import FEATURE_KEY
+from calmroads.operators.lookup import under_boxes
 from calmroads.operators.nearest import nearest_line
 from calmroads.operators.pieces import to_measured_pieces, trim
 from calmroads.rules import GAP_FILL, NOISE, RESIDENTIAL, SOCIAL
@@ -30,7 +31,6 @@ CLICK_REACH_M = 20.0
 # Clicks outside the area in which the metric projection is usable are not repaired.
 IS_USABLE = "((lon >= 0 AND lon <= 18 AND lat >= 40 AND lat <= 70) IS TRUE)"
 
-_SIDES = ("west", "south", "east", "north")
 _WINDOW_CELL_DEGREES = 0.01
 
 
@@ -50,14 +50,10 @@ def describe_zones(zones: DataFrame) -> DataFrame:
     )
 
 
-def _extent(boxes: DataFrame, box: Sequence[str] = BOX) -> DataFrame:
-    picks = ("min", "min", "max", "max")
-    return boxes.selectExpr(*(f"{pick}({column}) AS {side}" for pick, column, side in zip(picks, box, _SIDES)))
-
-
 def layer_extent(layer: DataFrame, srid: int) -> DataFrame:
     """One row ``west, south, east, north`` in degrees over all vertices, or no row if there are none."""
-    return _extent(with_box(to_lonlat(layer.select("geom"), srid))).where("west IS NOT NULL")
+    sides = (f"{column[1:]}({column}) AS {side}" for column, side in zip(BOX, DEGREE_BOX))
+    return with_box(to_lonlat(layer.select("geom"), srid)).selectExpr(*sides).where("west IS NOT NULL")
 
 
 def label_points(roads: DataFrame) -> DataFrame:
@@ -84,14 +80,19 @@ def identify(clicks: DataFrame, pieces: DataFrame, reach_m: float = CLICK_REACH_
 
 
 def search_windows(table: StoredTable, views: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each map window with each feature whose box meets it, from a table stored by area in degrees.
+    """Each map window with each feature of a stored layer whose box in degrees meets it.
 
-    Only the part of the table under the windows is read. ``contained`` tells whether the box lies wholly inside.
+    Only the parts of the table under the windows are read. ``contained`` tells whether the box lies wholly inside.
     """
+    if not table.srid:
+        raise ValueError(f"{table.folder.path} is not stored as a layer")
     sound = views.where("west <= east AND south <= north AND NOT isnan(east) AND NOT isnan(north)")
-    box = [OTHER + side for side in BOX]
-    finite = (f"least(greatest({side}, -360D), 360D) AS {name}" for side, name in zip(_SIDES, box))
+    finite = (f"least(greatest({side}, -360D), 360D) AS {name}" for side, name in zip(DEGREE_BOX, BOX))
     windows = sound.selectExpr("view_id", *finite)
-    features = table.read_area(*(side or 0.0 for side in _extent(windows, box).first())).select(*columns, *BOX)
-    pairs = box_join(features, windows.dropDuplicates(["view_id"]), _WINDOW_CELL_DEGREES)
+    features = table.read().where(under_boxes(windows, _WINDOW_CELL_DEGREES, DEGREE_BOX))
+    pairs = box_join(
+        features.select(*columns, *DEGREE_BOX).toDF(*columns, *BOX),
+        windows.dropDuplicates(["view_id"]).toDF("view_id", *(OTHER + side for side in BOX)),
+        _WINDOW_CELL_DEGREES,
+    )
     return pairs.selectExpr("view_id", *columns, f"{box_inside(OTHER)} AS contained")

@@ -1,12 +1,23 @@
 """The output folder of the pipeline and the tables in it."""
 
+from functools import partial
+from urllib.parse import quote, unquote
+
 from pyspark.sql import SparkSession
 
+from calmroads.functions.projection import METRIC, WEB_MERCATOR
 from calmroads.model import LAYER_KINDS, Layers
 from calmroads.operators.keys import FEATURE_KEY
 from calmroads.plans.elements import ElementStore
 from calmroads.runtime import run_each, run_folder
-from calmroads.sources.storage import StoredTable
+from calmroads.sources.catalog import create_workspace, publish_layer, shows
+from calmroads.sources.geojson import LINE, MULTI_LINE
+from calmroads.sources.storage import StoredTable, leave_mark, names_in
+
+# The catalog names under which the two layers are published.
+DATABASE = "roads_ws"
+ROADS_LAYER = "relevant_roads"
+ZONES_LAYER = "speed_zones"
 
 
 class Workspace:
@@ -18,8 +29,18 @@ class Workspace:
         self.rejected_files = StoredTable(spark, self.path("rejected_files"), ["file_name"])
         self.elements = ElementStore(spark, self.path("elements"))
         self.layer_tables = [StoredTable(spark, self.path(f"layers/{kind}s"), FEATURE_KEY) for kind in LAYER_KINDS]
-        self.roads = StoredTable(spark, self.path("relevant_roads"), FEATURE_KEY, by_area=True)
-        self.zones = StoredTable(spark, self.path("speed_zones"), FEATURE_KEY, by_area=True)
+        self.roads = self._layer(ROADS_LAYER, METRIC)
+        self.zones = self._layer(ZONES_LAYER, WEB_MERCATOR)
+        self._published = {ROADS_LAYER: (self.roads, LINE), ZONES_LAYER: (self.zones, MULTI_LINE)}
+
+    def _layer(self, name: str, srid: int) -> StoredTable:
+        return StoredTable(self.spark, self.path(name), FEATURE_KEY, srid, partial(self._keep_published, name))
+
+    def _keep_published(self, name: str) -> None:
+        table, geometry_type = self._published[name]
+        for database in self.databases():
+            if shows(table, database, name):
+                publish_layer(table, database, name, geometry_type)
 
     @classmethod
     def for_run(cls, spark: SparkSession, label: str) -> "Workspace":
@@ -34,6 +55,30 @@ class Workspace:
         """Any further table in this workspace."""
         return StoredTable(self.spark, self.path(name), key)
 
+    def databases(self) -> list[str]:
+        """The databases in which the roads and zones have been published."""
+        return list(map(unquote, names_in(self.spark, self.path("published"))))
+
+    def publish(self, database: str = DATABASE) -> None:
+        """Make the stored roads and zones readable by name. The names then follow every later write."""
+        create_workspace(self.spark, database, self.path("catalog"))
+        leave_mark(self.spark, self.path(f"published/{quote(database, safe='')}"))
+
+        def publish(name: str) -> None:
+            table, geometry_type = self._published[name]
+            publish_layer(table, database, name, geometry_type)
+
+        run_each(self.spark, publish, self._published)
+
+    def attach(self) -> None:
+        """Give a session with a catalog of its own the names under which this folder has been published."""
+        for database in self.databases():
+            self.publish(database)
+
+    def has_layers(self) -> bool:
+        """Whether the three layers have been stored."""
+        return all(table.exists() for table in self.layer_tables)
+
     def read_layers(self) -> Layers:
         """The stored point, line and polygon layers."""
         return Layers(*(table.read() for table in self.layer_tables))

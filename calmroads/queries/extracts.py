@@ -8,7 +8,7 @@ from calmroads.functions.tags import tag, tag_text
 from calmroads.model import stack
 from calmroads.plans import refresh
 from calmroads.plans.elements import REF_TEXT
-from calmroads.plans.workspace import Workspace
+from calmroads.plans.workspace import ROADS_LAYER, ZONES_LAYER, Workspace
 from calmroads.runtime import materialize
 from calmroads.sources.catalog import open_layer
 from calmroads.sources.extracts import check_extracts, unpack_archive
@@ -46,7 +46,7 @@ def import_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace, folder = _unpacked(spark, data_dir, "import")
     refresh.import_extracts(workspace, folder)
     layers = with_metric(with_box(workspace.read_layers().stacked()))
-    roads = workspace.roads.read().selectExpr("*", f"'{refresh.ROADS_LAYER}' AS layer", "geom AS metric")
+    roads = workspace.roads.read().selectExpr("*", f"'{ROADS_LAYER}' AS layer", "geom AS metric")
     return stack([layers, roads]).selectExpr(
         "layer",
         "osm_id",
@@ -61,7 +61,7 @@ def import_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything from the files to the published and exported layers, and read the published zones back."""
     refresh.full_refresh(*_unpacked(spark, data_dir, "refresh"), database=DATABASE)
-    zones = open_layer(spark, DATABASE, refresh.ZONES_LAYER).rows
+    zones = open_layer(spark, DATABASE, ZONES_LAYER).rows
     return zones.select("id", "osm_id", "name", "highway", "justification", "length_m")
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from calmroads.functions.projection import METRIC, WEB_MERCATOR, lonlat_position, reproject_points, to_lonlat
+from calmroads.functions.projection import METRIC, WEB_MERCATOR, lonlat_position, reproject_points
 from calmroads.functions.shapes import BOX, box_inside, grown_box, length, vertex, vertex_count, with_box
 from calmroads.functions.sql import derive, summarise
 from calmroads.functions.tags import is_eligible
@@ -15,7 +15,7 @@ from calmroads.plans.roads import ROAD, eligible_lines
 from calmroads.plans.workspace import Workspace
 from calmroads.rules import STANDARD
 from calmroads.runtime import materialize_all, run_folder
-from calmroads.sources.geojson import LINE, SUB_OF_ID, export_tiles, parse_tiles, read_geojson
+from calmroads.sources.geojson import LINE, SUB_OF_ID, export_tiles, read_geojson, read_tiles
 from calmroads.sources.tables import read_table, read_tables
 
 _BOX_CELL = 500.0
@@ -73,15 +73,15 @@ def export_roads_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_road_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the eligible roads as one GeoJSON collection per map tile, and describe each written collection."""
-    lines = eligible_lines(_lines(spark, data_dir))
-    tiles = export_tiles(lines, run_folder(spark, "road-tiles"), LINE, refresh.ROAD_PROPERTIES)
+    path = run_folder(spark, "road-tiles")
+    export_tiles(eligible_lines(_lines(spark, data_dir)), path, LINE, refresh.ROAD_PROPERTIES)
     return summarise(
-        parse_tiles(tiles, LINE, "osm_id: bigint"),
+        read_tiles(spark, path, LINE, "osm_id: bigint"),
         TILE,
-        n_features="sum(size(features))",
-        n_positions="sum(size(flatten(features.geometry.coordinates)))",
-        min_osm_id="min(array_min(features.properties.osm_id))",
-        max_osm_id="max(array_max(features.properties.osm_id))",
+        n_features="count(*)",
+        n_positions="sum(size(geometry.coordinates))",
+        min_osm_id="min(properties.osm_id)",
+        max_osm_id="max(properties.osm_id)",
     )
 
 
@@ -89,7 +89,7 @@ def search_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the eligible roads by area, and find in the stored layer the roads of every requested map window."""
     lines, views = read_tables(spark, data_dir, "layer_lines", "map_views")
     table = Workspace.for_run(spark, "search").roads
-    table.replace(to_lonlat(eligible_lines(lines).select(*ROAD, "geom")))
+    table.replace(roads.relevant_roads(lines))
     return viewer.search_windows(table, views, [*FEATURE_KEY, "highway"])
 
 

@@ -3,19 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from calmroads.functions.shapes import length, vertex_count
+from calmroads.functions.sql import derive, quoted, text
 from calmroads.functions.tags import tag_text
-from calmroads.model import Elements
+from calmroads.model import Elements, stack
 from calmroads.operators.keys import FEATURE_KEY
 from calmroads.plans import refresh, updates
 from calmroads.plans.elements import REF_TEXT, after_changes, as_versions, current, merged_state, of_type
 from calmroads.plans.history import SpeedHistory
 from calmroads.plans.layers import build_layers
-from calmroads.plans.roads import roads_from_ways
-from calmroads.plans.workspace import Workspace
+from calmroads.plans.roads import relevant_roads, roads_from_ways
+from calmroads.plans.variants import DISTANCE_VARIANTS
+from calmroads.plans.workspace import ROADS_LAYER, ZONES_LAYER, Workspace
 from calmroads.plans.zones import Analysis
-from calmroads.runtime import run_each, run_together
+from calmroads.rules import STANDARD
+from calmroads.runtime import materialize, materialize_as_parquet, run_each, run_together
 from calmroads.sources.tables import read_elements, read_table, read_tables
 
+# The snapshot may cover another area than the layer tables, so its layers are published apart.
+DATABASE = "snapshot_ws"
+
 
 def _road_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """The eligible roads of the snapshot, the nodes and ways after the diffs, and the diffs."""
@@ -81,6 +87,32 @@ def update_speed_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace.zones.read().select("id", "osm_id", "name", "highway", "justification", "length_m")
 
 
+def _published_rows(reader: SparkSession, stage: str) -> DataFrame:
+    """What a reader gets from both published names just now."""
+    roads, zones = (reader.table(quoted(DATABASE, name)) for name in (ROADS_LAYER, ZONES_LAYER))
+    both = stack([derive(roads, layer=text(ROADS_LAYER), length_m=length()), derive(zones, layer=text(ZONES_LAYER))])
+    return both.selectExpr(f"{text(stage)} AS stage", "layer", "osm_id", "name", "highway", "justification", "length_m")
+
+
+def keep_layers_published(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish both layers once, and read their names then, after the diffs, and after an analysis with other rules."""
+    snapshot, changes = read_elements(spark, data_dir), read_table(spark, data_dir, "osm_changes")
+    workspace = Workspace.for_run(spark, "kept-published")
+    layers = workspace.replace_layers(build_layers(snapshot.map(current)))
+    roads = relevant_roads(layers.lines)
+    run_together(spark, lambda: workspace.roads.replace(roads), lambda: refresh.analyse(workspace))
+    workspace.publish(DATABASE)
+    stages = [materialize(_published_rows(spark, "published"))]
+
+    updates.follow_edits(workspace, merged_state(snapshot, changes), changes)
+    stages.append(materialize(_published_rows(spark, "updated")))
+
+    refresh.analyse(workspace, STANDARD.with_distances(**DISTANCE_VARIANTS["narrow"]))
+    reader = spark.newSession()
+    Workspace(reader, workspace.folder).attach()
+    return stack([*stages, materialize_as_parquet(spark, _published_rows(reader, "reanalysed"))])
+
+
 def zone_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roads that gain or lose a zone through the diffs, or whose zone changes its justification or length."""
 

@@ -1,38 +1,31 @@
 """The main analysis, its intermediate stages, and the jobs that use its zones."""
 
 from collections.abc import Mapping
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from calmroads.functions.projection import METRIC, to_metric, to_web_mercator
-from calmroads.functions.shapes import BOX, grown_box, length, ring_area, vertex_count, with_box
+from calmroads.functions.projection import LONLAT, METRIC, to_metric, to_web_mercator
+from calmroads.functions.shapes import DEGREE_BOX, grown_box, length
 from calmroads.functions.sql import derive, summarise, text
 from calmroads.functions.tiles import TILE
-from calmroads.functions.wkb import to_wkb
 from calmroads.model import stack
-from calmroads.operators.contours import region_polygons
+from calmroads.operators.contours import region_areas
 from calmroads.operators.keys import FEATURE_KEY, assign_ids
 from calmroads.operators.pieces import piece_box, to_pieces
 from calmroads.operators.region import area_by_square_km
 from calmroads.plans import districts, refresh, variants, viewer, zone_reports
-from calmroads.plans.roads import ROAD
+from calmroads.plans.roads import ROAD, relevant_roads
 from calmroads.plans.segments import SEGMENT_KEY
-from calmroads.plans.workspace import Workspace
+from calmroads.plans.triggers import trigger_objects
+from calmroads.plans.workspace import DATABASE, ROADS_LAYER, ZONES_LAYER, Workspace
 from calmroads.plans.zone_reports import RUN_KEY
 from calmroads.plans.zones import Analysis
 from calmroads.rules import STANDARD
-from calmroads.runtime import materialize, run_folder
-from calmroads.sources.catalog import open_layer
-from calmroads.sources.geojson import (
-    MULTI_LINE,
-    POLYGON,
-    SUB_OF_ID,
-    export_geojson,
-    export_tiles,
-    parse_tiles,
-    read_geojson,
-)
+from calmroads.runtime import run_folder
+from calmroads.sources.catalog import PublishedLayer, open_layer
+from calmroads.sources.geojson import MULTI_LINE, SUB_OF_ID, export_areas, export_tiles, read_geojson, read_tiles
+from calmroads.sources.shapefiles import read_shapefiles
 from calmroads.sources.tables import read_layers, read_table
 
 
@@ -69,19 +62,10 @@ def gap_fill_mask(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mask_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the gap-filled mask as one valid polygon per connected area, and list them with WKB in metres."""
-    polygons = assign_ids(materialize(with_box(region_polygons(_analysis(spark, data_dir).mask))), BOX)
-    export_geojson(polygons, METRIC, run_folder(spark, "mask-geojson"), POLYGON, ["id"], "CAST(id AS string)")
-    return polygons.withColumn("wkb_hex", F.hex(to_wkb())).selectExpr(
-        "id",
-        "size(geom.parts) - 1 AS n_holes",
-        f"{vertex_count()} AS n_vertices",
-        f"aggregate(geom.parts, 0D, (area, ring) -> area + {ring_area('ring')}) AS area_m2",
-        f"{length()} AS perimeter_m",
-        *BOX,
-        "geom.srid",
-        "wkb_hex",
-    )
+    """Export the gap-filled mask as one valid GeoJSON polygon per connected area, and measure each in metres."""
+    areas = region_areas(_analysis(spark, data_dir).mask)
+    export_areas(areas.chains, METRIC, run_folder(spark, "mask-geojson"))
+    return areas.measures
 
 
 def zone_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,17 +91,20 @@ def candidate_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_reports.candidate_decisions(_analysis(spark, data_dir)).select(*ROAD, "decision", "kept")
 
 
+def _publish(spark: SparkSession, data_dir: str) -> dict[str, PublishedLayer]:
+    layers, workspace = read_layers(spark, data_dir), Workspace.for_run(spark, "published")
+    roads = workspace.roads.replace(relevant_roads(layers.lines))
+    refresh.store_zones(Analysis(roads, trigger_objects(layers)).zones, workspace.zones)
+    workspace.publish()
+    return {name: open_layer(spark, DATABASE, name) for name in (ROADS_LAYER, ZONES_LAYER)}
+
+
 def publish_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the eligible roads and the zones, publish them by name, and measure what a reader of each name gets."""
-    analysis, workspace = _analysis(spark, data_dir), Workspace.for_run(spark, "published")
-    workspace.roads.replace(analysis.roads)
-    refresh.store_zones(analysis.zones, workspace.zones)
-    refresh.publish(workspace)
 
-    def measured(name: str) -> DataFrame:
-        layer = open_layer(spark, refresh.DATABASE, name)
+    def measured(name: str, layer: PublishedLayer) -> DataFrame:
         return to_metric(layer.rows, layer.srid).selectExpr(
-            f"{text(refresh.DATABASE)} AS workspace",
+            f"{text(DATABASE)} AS workspace",
             f"{text(name)} AS layer",
             f"{layer.srid} AS srid",
             f"{text(layer.geometry_type)} AS geometry_type",
@@ -126,7 +113,17 @@ def publish_layers(spark: SparkSession, data_dir: str) -> DataFrame:
             f"coalesce(sum({length()}), 0D) AS length_m",
         )
 
-    return stack(map(measured, (refresh.ROADS_LAYER, refresh.ZONES_LAYER)))
+    return stack(starmap(measured, _publish(spark, data_dir).items()))
+
+
+def search_published_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the eligible roads and the zones, and answer every requested map window from both as they are stored."""
+    views, found = read_table(spark, data_dir, "map_views"), []
+    columns = [*FEATURE_KEY, "name", "highway", "justification"]
+    for name, layer in _publish(spark, data_dir).items():
+        own = [column for column in columns if column in layer.rows.columns]
+        found.append(derive(viewer.search_windows(layer.table, views, own), layer=text(name)))
+    return stack(found).select("view_id", "layer", *columns, "contained")
 
 
 def export_zones_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,11 +141,21 @@ def export_zones_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def export_zones_shapefile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the zones as Shapefiles for a desktop GIS, and read the written records back."""
+    path = run_folder(spark, "zones-shapefile")
+    refresh.export_zone_shapefiles(assign_ids(_analysis(spark, data_dir).zones, FEATURE_KEY), path, METRIC)
+    records = to_metric(read_shapefiles(spark, path, refresh.ZONE_FIELDS), LONLAT)
+    attributes = (field.name for field in refresh.ZONE_FIELDS)
+    return records.selectExpr(*attributes, "size(geom.parts) AS n_parts", *DEGREE_BOX, f"{length()} AS length_m")
+
+
 def export_zone_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the zones with their map styles as one GeoJSON collection per tile, and count each tile's colours."""
     styled = viewer.describe_zones(to_web_mercator(_analysis(spark, data_dir).zones))
-    tiles = export_tiles(styled, run_folder(spark, "zone-tiles"), MULTI_LINE, ["osm_id", *viewer.STYLE_COLUMNS])
-    colours = parse_tiles(tiles, MULTI_LINE, "colour: string").selectExpr(*TILE, "inline(features.properties)")
+    path = run_folder(spark, "zone-tiles")
+    export_tiles(styled, path, MULTI_LINE, ["osm_id", *viewer.STYLE_COLUMNS])
+    colours = read_tiles(spark, path, MULTI_LINE, "colour: string").select(*TILE, "properties.colour")
     return summarise(colours, [*TILE, "colour"], n_features="count(*)")
 
 

@@ -4,39 +4,50 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from calmroads.functions.sql import text
+from calmroads.functions.sql import quoted, text
 from calmroads.sources.storage import StoredTable, full_path
-from calmroads.sources.tables import as_glob
 
 
 class PublishedLayer(NamedTuple):
-    """What a reader gets by asking for a layer's name."""
+    """What a reader gets by asking for a layer's name: its rows as of now, and the table for searches by area."""
 
     rows: DataFrame
     srid: int
     geometry_type: str
+    table: StoredTable
 
 
-def _quoted(*names: str) -> str:
-    return ".".join("`" + name.replace("`", "``") + "`" for name in names)
+def _properties(spark: SparkSession, workspace: str, name: str) -> dict[str, str]:
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {quoted(workspace, name)}").collect())
 
 
 def create_workspace(spark: SparkSession, workspace: str, folder: str) -> None:
     """Create the database ``workspace`` unless it exists."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(workspace)} LOCATION {text(full_path(spark, folder))}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(workspace)} LOCATION {text(full_path(spark, folder))}")
 
 
-def publish_layer(table: StoredTable, workspace: str, name: str, srid: int, geometry_type: str) -> None:
-    """Point the view ``workspace.name`` at the table's current version, in one step."""
+def publish_layer(table: StoredTable, workspace: str, name: str, geometry_type: str) -> None:
+    """Point the view ``workspace.name`` at the table's current rows, in one step and without copying any."""
     spark = table.folder.spark
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {_quoted(workspace, name)}"
-        f" TBLPROPERTIES ('srid' = '{srid}', 'geometry_type' = {text(geometry_type)})"
-        f" AS SELECT * FROM {_quoted('parquet', as_glob(full_path(spark, table.compact())))}"
-    )
+    properties = {
+        "srid": str(table.srid),
+        "geometry_type": geometry_type,
+        "folder": full_path(spark, table.folder.path),
+        "key_columns": ",".join(table.key),
+    }
+    listed = ", ".join(f"{text(key)} = {text(value)}" for key, value in properties.items())
+    spark.sql(f"CREATE OR REPLACE VIEW {quoted(workspace, name)} TBLPROPERTIES ({listed}) AS {table.as_sql()}")
+
+
+def shows(table: StoredTable, workspace: str, name: str) -> bool:
+    """Whether the session knows the name, and for this table."""
+    spark = table.folder.spark
+    known = spark.catalog.tableExists(quoted(workspace, name))
+    return known and _properties(spark, workspace, name).get("folder") == full_path(spark, table.folder.path)
 
 
 def open_layer(spark: SparkSession, workspace: str, name: str) -> PublishedLayer:
-    """Look a published layer up by name."""
-    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {_quoted(workspace, name)}").collect())
-    return PublishedLayer(spark.table(_quoted(workspace, name)), int(properties["srid"]), properties["geometry_type"])
+    """Look a published layer up by name. This also sees what a process with another catalog has written since."""
+    properties = _properties(spark, workspace, name)
+    table = StoredTable(spark, properties["folder"], properties["key_columns"].split(","), int(properties["srid"]))
+    return PublishedLayer(table.read(), table.srid, properties["geometry_type"], table)

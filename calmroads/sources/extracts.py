@@ -1,27 +1,30 @@
 """Parallel reading of a folder of OSM PBF extracts.
 
-One task per file walks the block headers. The blocks of all files are then dealt out evenly and each task reads only
-its own byte ranges, so one huge extract is decoded by the whole cluster.
+One task per file walks the block headers. The blocks of all files are then dealt out in consecutive stretches and each
+task reads only its own byte ranges, so one huge extract is decoded by the whole cluster.
 """
 
 import math
 from collections.abc import Iterator, Mapping
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from calmroads.functions.sql import summarise
 from calmroads.model import ELEMENT_TYPES
 from calmroads.runtime import materialize_as_parquet, ship_with_tasks
+from calmroads.sources.files import folder_uri, open_folder, write_files
 from calmroads.sources.pbf import FORMAT_ERRORS, UnsupportedFeature, decode_block, find_data_blocks
 from calmroads.sources.schemas import MEMBERS, REFS, TAGS
-from calmroads.sources.storage import full_uri
 
 ship_with_tasks(__name__)
 
@@ -36,6 +39,7 @@ _DECODED = (
 )
 _LEAST_TASK_BYTES = 256 << 10
 _MOST_TASK_BYTES = 16 << 20
+_STRETCHES_PER_TASK = 8
 
 
 class NoReadableExtract(FileNotFoundError):
@@ -49,35 +53,18 @@ class ExtractScan(NamedTuple):
     elements: DataFrame
 
 
-def _open_folder(uri: str) -> fs.SubTreeFileSystem:
-    file_system, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    return fs.SubTreeFileSystem(path, file_system)
-
-
 def list_files(spark: SparkSession, folder: str) -> dict[str, int]:
     """The size of each file in a folder. Spark's own listing would hide empty files, which must be reported."""
-    entries = _open_folder(full_uri(spark, folder)).get_file_info(fs.FileSelector("", allow_not_found=True))
+    entries = open_folder(folder_uri(spark, folder)).get_file_info(fs.FileSelector("", allow_not_found=True))
     return {entry.base_name: entry.size for entry in entries if entry.is_file}
 
 
-def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    folder = _open_folder(uri)
-    for batch in batches:
-        for name, content in zip(batch["file_name"].to_pylist(), batch["file_bytes"]):
-            if "/" in name:
-                raise ValueError(f"not a plain file name: {name!r}")
-            with folder.open_output_stream(name, compression=None) as file:
-                file.write(content.as_buffer())
-        yield batch.select(["file_name"])
-
-
 def unpack_archive(archive: DataFrame, folder: str) -> None:
     """Write a table of ``file_name, file_bytes`` out as the files of a folder, from the executors."""
-    uri = full_uri(archive.sparkSession, folder)
-    target = _open_folder(uri)
+    target = open_folder(folder_uri(archive.sparkSession, folder))
     target.base_fs.create_dir(target.base_path)
-    written = archive.select("file_name", "file_bytes").mapInArrow(partial(_write_files, uri), "file_name string")
-    written.write.format("noop").mode("append").save()
+    name = "IF(contains(file_name, '/'), raise_error('not a plain file name: ' || file_name), file_name) AS file_name"
+    write_files(archive.selectExpr(name, "file_bytes AS content"), folder)
 
 
 def _fault(error: Exception) -> dict[str, str]:
@@ -96,7 +83,7 @@ def _blocks_of(folder: fs.FileSystem, name: str) -> list[dict]:
 
 
 def _index_files(uri: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    folder = _open_folder(uri)
+    folder = open_folder(uri)
     for file in (row for batch in batches for row in batch.to_pylist()):
         yield pa.RecordBatch.from_pylist([file | block for block in _blocks_of(folder, file["file_name"])], schema)
 
@@ -108,14 +95,19 @@ def _element_batch(schema: pa.Schema, columns: dict, constants: dict) -> pa.Reco
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def _read_blocks(folder: fs.FileSystem, findings: list[dict]) -> Iterator[tuple[dict, bytes]]:
+    for name, blocks in groupby((row for row in findings if row["block_at"] is not None), itemgetter("file_name")):
+        with folder.open_input_file(name) as file:
+            for block in blocks:
+                yield block, file.read_at(block["length"], block["block_at"])
+
+
 def _decode_blocks(
     uri: str, schema: pa.Schema, keep_elements: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    folder = _open_folder(uri)
+    folder = open_folder(uri)
     for findings in (batch.to_pylist() for batch in batches):
-        for block in (row for row in findings if row["block_at"] is not None):
-            with folder.open_input_file(block["file_name"]) as file:
-                data = file.read_at(block["length"], block["block_at"])
+        for block, data in _read_blocks(folder, findings):
             try:
                 groups = list(decode_block(data))
             except FORMAT_ERRORS as error:
@@ -132,7 +124,7 @@ def _decode_blocks(
 
 
 def _decode(spark: SparkSession, folder: str, files: Mapping[str, int], keep_elements: bool) -> DataFrame:
-    uri = full_uri(spark, folder)
+    uri = folder_uri(spark, folder)
     block_schema, decoded_schema = StructType.fromDDL(_BLOCKS), StructType.fromDDL(_DECODED)
     total = sum(files.values())
     one_per_core = min(spark.sparkContext.defaultParallelism, total // _LEAST_TASK_BYTES + 1)
@@ -140,9 +132,10 @@ def _decode(spark: SparkSession, folder: str, files: Mapping[str, int], keep_ele
     names, sizes = pa.array(files.keys(), pa.string()), pa.array(files.values(), pa.int64())
     listing = spark.createDataFrame(pa.table({"file_name": names, "size_bytes": sizes})).coalesce(tasks)
     blocks = listing.mapInArrow(partial(_index_files, uri, to_arrow_schema(block_schema)), block_schema)
-    return blocks.repartition(tasks, "file_name", "block_at").mapInArrow(
-        partial(_decode_blocks, uri, to_arrow_schema(decoded_schema), keep_elements), decoded_schema
-    )
+    stretch = F.expr(f"block_at DIV {total // (tasks * _STRETCHES_PER_TASK) + 1}")
+    dealt = blocks.repartition(tasks, "file_name", stretch).sortWithinPartitions("file_name", "block_at")
+    decode = partial(_decode_blocks, uri, to_arrow_schema(decoded_schema), keep_elements)
+    return dealt.mapInArrow(decode, decoded_schema)
 
 
 def _report(findings: DataFrame) -> DataFrame:

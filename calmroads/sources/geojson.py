@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from calmroads.functions.projection import to_lonlat
 from calmroads.functions.shapes import BOX, has_geometry, with_box
-from calmroads.functions.sql import derive, summarise, text
+from calmroads.functions.sql import derive, text
 from calmroads.functions.tiles import TILE, ZOOMS, spread_over_tiles
 from calmroads.runtime import materialize
-from calmroads.sources.storage import StoredTable, VersionedFolder
+from calmroads.sources.files import folder_uri, open_folder, replace_files
+from calmroads.sources.storage import VersionedFolder
 from calmroads.sources.tables import as_glob
 
 LINE = "LineString"
@@ -18,34 +20,35 @@ POLYGON = "Polygon"
 
 FEATURE_ID = "concat(osm_id, '/', sub)"
 SUB_OF_ID = "CAST(substring_index(id, '/', -1) AS int)"
-PAGE_SIZE = 50_000
 
-_OPENING, _CLOSING = '{"type":"FeatureCollection","features":[', "]}"
+_OPENING, _CLOSING = '{"type":"FeatureCollection","features":[', "\n]}\n"
+_POLYGON_END = "]]}}\n"
+_TILE_FILE = "%d/%d/%d.geojson"
+_AREAS_PER_FILE = 256
+_POSITIONS = "transform(geom.parts, part -> transform(part, v -> array(rint(v.x * 1e9) / 1e9, rint(v.y * 1e9) / 1e9)))"
 
 
-def _feature(geometry_type: str, properties: Sequence[str], feature_id: str = FEATURE_ID) -> str:
-    parts = "transform(geom.parts, part -> transform(part, v -> array(rint(v.x * 1e9) / 1e9, rint(v.y * 1e9) / 1e9)))"
-    coordinates = f"flatten({parts})" if geometry_type == LINE else parts
+def _feature(geometry_type: str, properties: Sequence[str]) -> str:
+    coordinates = f"flatten({_POSITIONS})" if geometry_type == LINE else _POSITIONS
     shape = f"IF({has_geometry()}, struct({text(geometry_type)} AS type, {coordinates} AS coordinates), NULL)"
     return (
-        f"struct('Feature' AS type, {feature_id} AS id, struct({', '.join(properties)}) AS properties,"
+        f"struct('Feature' AS type, {FEATURE_ID} AS id, struct({', '.join(properties)}) AS properties,"
         f" {shape} AS geometry)"
     )
 
 
-def _feature_schema(geometry_type: str, properties: str) -> str:
-    """The type that parses an exported Feature, given its properties as ``name: type`` pairs."""
+def _parsed(feature: str, geometry_type: str, properties: str) -> str:
+    """The columns of an exported Feature, given its properties as ``name: type`` pairs."""
     line = "array<array<double>>"
     coordinates = line if geometry_type == LINE else f"array<{line}>"
     shape = f"struct<type: string, coordinates: {coordinates}>"
-    return f"struct<id: string, properties: struct<{properties}>, geometry: {shape}>"
+    schema = f"struct<id: string, properties: struct<{properties}>, geometry: {shape}>"
+    return f"inline(array(from_json({feature}, {text(schema)}, map('mode', 'FAILFAST'))))"
 
 
-def export_geojson(
-    layer: DataFrame, srid: int, path: str, geometry_type: str, properties: Sequence[str], feature_id: str = FEATURE_ID
-) -> str:
+def export_geojson(layer: DataFrame, srid: int, path: str, geometry_type: str, properties: Sequence[str]) -> str:
     """Replace the export in ``path`` by this layer in longitude and latitude, and return the folder of its files."""
-    features = to_lonlat(layer, srid).selectExpr(f"{_feature(geometry_type, properties, feature_id)} AS feature")
+    features = to_lonlat(layer, srid).selectExpr(f"{_feature(geometry_type, properties)} AS feature")
     writer = features.select("feature.*").write.format("json").option("ignoreNullFields", "false")
     return VersionedFolder(layer.sparkSession, path).add(writer)
 
@@ -53,42 +56,55 @@ def export_geojson(
 def read_geojson(spark: SparkSession, path: str, geometry_type: str, properties: str) -> DataFrame:
     """The last complete export in ``path``: each ``feature`` as text, with ``id, properties, geometry`` parsed."""
     lines = spark.read.text(as_glob(VersionedFolder(spark, path).require()[0]))
-    parsed = f"from_json(value, {text(_feature_schema(geometry_type, properties))}, map('mode', 'FAILFAST'))"
-    return lines.selectExpr("value AS feature", f"inline(array({parsed}))")
+    return lines.selectExpr("value AS feature", _parsed("value", geometry_type, properties))
+
+
+def export_areas(chains: DataFrame, srid: int, path: str) -> str:
+    """Replace the export in ``path`` by one Polygon Feature per line, streamed from the chains of ``Areas``."""
+    order = ["id", "is_hole", "ring", "seq"]
+    encoded = to_lonlat(chains, srid).selectExpr(
+        *order,
+        f"format_string('part-%05d.json', id DIV {_AREAS_PER_FILE}) AS file_name",
+        f"to_json(slice({_POSITIONS}[0], IF(seq = 0, 1, 2), size(geom.parts[0]))) AS positions",
+    )
+    opening = '{"type":"Feature","id":"%1$d","properties":{"id":%1$d},"geometry":{"type":"Polygon","coordinates":[['
+    before = f"CASE WHEN seq > 0 THEN ',' WHEN is_hole THEN '],[' ELSE format_string({text(opening)}, id) END"
+    after = f"IF(id = lead(id) OVER (PARTITION BY file_name ORDER BY {', '.join(order)}), '', {text(_POLYGON_END)})"
+    content = f"concat({before}, substring(positions, 2, length(positions) - 2), {after})"
+    return replace_files(derive(encoded.repartition("file_name"), content=content), path, order)
 
 
 def export_tiles(
-    layer: DataFrame,
-    path: str,
-    geometry_type: str,
-    properties: Sequence[str],
-    zooms: Sequence[int] = ZOOMS,
-    page_size: int = PAGE_SIZE,
-) -> DataFrame:
-    """Replace the tile table in ``path`` by one ``geojson`` collection per tile of a Web Mercator layer.
-
-    Each feature is encoded once and goes whole into every tile that its box meets. Tiles are rows of a table sorted by
-    their address, since a country would need millions of tiny files. A tile with more than ``page_size`` features is
-    kept as several rows, numbered by ``page``, which ``read_tile`` puts together.
+    layer: DataFrame, path: str, geometry_type: str, properties: Sequence[str], zooms: Sequence[int] = ZOOMS
+) -> str:
+    """Replace the export in ``path`` by the tiles of a Web Mercator layer, and return their folder.
+
+    Each tile with a feature is one FeatureCollection in the file ``zoom/tile_x/tile_y.geojson``, with a line per
+    feature. A feature is encoded once and goes whole into every tile that its box meets.
     """
     encoded = f"to_json({_feature(geometry_type, properties)}, map('ignoreNullFields', 'false')) AS feature"
     entries = spread_over_tiles(materialize(to_lonlat(with_box(layer)).selectExpr(*BOX, encoded)), zooms)
-    crowded = summarise(entries, TILE, n_pages=f"ceil(count(*) / {page_size:d})").where("n_pages > 1")
-    paged = derive(entries.join(crowded, list(TILE), "left"), page="pmod(xxhash64(feature), coalesce(n_pages, 1))")
-    address = [*TILE, "page"]
-    collection = f"concat({text(_OPENING)}, array_join(sort_array(collect_list(feature)), ','), {text(_CLOSING)})"
-    tiles = summarise(paged.repartitionByRange(*address), address, geojson=collection)
-    return StoredTable(layer.sparkSession, path).replace(tiles.sortWithinPartitions(*address))
-
-
-def parse_tiles(tiles: DataFrame, geometry_type: str, properties: str) -> DataFrame:
-    """The rows of a tile table with their collections parsed into an array of ``features``."""
-    collection = text(f"features array<{_feature_schema(geometry_type, properties)}>")
-    return tiles.selectExpr(*TILE, f"inline(array(from_json(geojson, {collection}, map('mode', 'FAILFAST'))))")
+    named = entries.selectExpr(f"format_string({text(_TILE_FILE)}, {', '.join(TILE)}) AS file_name", "feature")
+    order = "OVER (PARTITION BY file_name ORDER BY feature)"
+    before = f"IF(lag(true) {order}, ',', {text(_OPENING)})"
+    content = f"concat({before}, '\\n', feature, IF(lead(true) {order}, '', {text(_CLOSING)}))"
+    return replace_files(derive(named.repartition("file_name"), content=content), path, ["feature"])
+
+
+def read_tiles(spark: SparkSession, path: str, geometry_type: str, properties: str) -> DataFrame:
+    """A row per tile and feature of the last complete export in ``path``, with ``id, properties, geometry`` parsed."""
+    lines = spark.read.text(as_glob(VersionedFolder(spark, path).require()[0]), recursiveFileLookup=True)
+    address = r"regexp_extract(_metadata.file_path, r'(\d+)/(-?\d+)/(-?\d+)\.geojson$', {})"
+    return lines.where(f"value NOT IN ({text(_OPENING)}, {text(_CLOSING.strip())})").selectExpr(
+        *(f"int({address.format(group)}) AS {name}" for group, name in enumerate(TILE, 1)),
+        _parsed("trim(TRAILING ',' FROM value)", geometry_type, properties),
+    )
 
 
-def read_tile(spark: SparkSession, path: str, zoom: int, tile_x: int, tile_y: int) -> str:
-    """The FeatureCollection of one tile, which may be empty."""
-    address = f"zoom = {zoom:d} AND tile_x = {tile_x:d} AND tile_y = {tile_y:d}"
-    pages = sorted(StoredTable(spark, path).read().where(address).select("page", "geojson").collect())
-    return _OPENING + ",".join(page.geojson.removeprefix(_OPENING).removesuffix(_CLOSING) for page in pages) + _CLOSING
+def open_tile(spark: SparkSession, path: str, zoom: int, tile_x: int, tile_y: int) -> pa.NativeFile:
+    """A stream of the FeatureCollection of one tile, which may be empty."""
+    folder = open_folder(folder_uri(spark, VersionedFolder(spark, path).require()[0]))
+    try:
+        return folder.open_input_stream(_TILE_FILE % (zoom, tile_x, tile_y))
+    except FileNotFoundError:
+        return pa.BufferReader((_OPENING + _CLOSING).encode())

@@ -6,16 +6,19 @@ A folder takes one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from calmroads.functions.projection import with_degree_box
 from calmroads.functions.shapes import with_box
-from calmroads.functions.sql import double
+from calmroads.functions.sql import derive, double, quoted
 from calmroads.operators.grid import z_order
 from calmroads.operators.keys import latest
+from calmroads.runtime import broadcast_if_few, materialize
 from calmroads.sources.tables import as_glob
 
 MAX_PATCHES = 16
@@ -41,6 +44,19 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return _hadoop_path(spark, path)[0].toUri().toASCIIString()
 
 
+def names_in(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
+    """The names of the entries of a folder, or with a ``suffix`` of those under which that path exists."""
+    pattern, file_system = _hadoop_path(spark, f"{as_glob(folder)}/*{suffix}")
+    paths = [status.getPath().toString() for status in file_system.globStatus(pattern) or []]
+    return sorted(path.removesuffix(suffix).rpartition("/")[2] for path in paths)
+
+
+def leave_mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file unless there is one."""
+    located, file_system = _hadoop_path(spark, path)
+    file_system.createNewFile(located)
+
+
 class VersionedFolder:
     """A folder whose numbered subfolders are the successive writes of one dataset."""
 
@@ -49,9 +65,11 @@ class VersionedFolder:
         self.path = path.rstrip("/")
 
     def _subfolders(self, suffix: str = "") -> list[str]:
-        pattern, file_system = _hadoop_path(self.spark, f"{as_glob(self.path)}/*{suffix}")
-        paths = [status.getPath().toString() for status in file_system.globStatus(pattern) or []]
-        return sorted(filter(_VERSION.fullmatch, (path.removesuffix(suffix).rpartition("/")[2] for path in paths)))
+        return list(filter(_VERSION.fullmatch, names_in(self.spark, self.path, suffix)))
+
+    def _next(self, kind: str) -> str:
+        number = max((int(name.partition("-")[0]) for name in self._subfolders()), default=0) + 1
+        return f"{self.path}/{number:08d}-{kind}"
 
     def current(self) -> list[str]:
         """The paths in force: the last complete full write and the patches after it. Empty if there is none."""
@@ -68,15 +86,22 @@ class VersionedFolder:
 
     def add(self, writer: DataFrameWriter, kind: str = "full") -> str:
         """Run ``writer`` into the next subfolder and return its path."""
-        number = max((int(name.partition("-")[0]) for name in self._subfolders()), default=0) + 1
-        path = f"{self.path}/{number:08d}-{kind}"
+        path = self._next(kind)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
         return path
 
+    @contextmanager
+    def adding(self) -> Iterator[str]:
+        """The path of the next subfolder, to be filled by other means. It counts if the block ends without error."""
+        path = self._next("full")
+        yield path
+        leave_mark(self.spark, f"{path}/_SUCCESS")
+
 
 def patched(rows: DataFrame, patch: DataFrame, key: Sequence[str], delete_where: str) -> DataFrame:
-    """``rows`` with the rows of ``patch`` put in their place, or removed where they meet ``delete_where``."""
-    untouched = rows.join(patch.select(*key), list(key), "left_anti").select(*rows.columns)
+    """``rows`` with those of a stored ``patch`` put in their place, or removed where they meet ``delete_where``."""
+    keys = broadcast_if_few(patch.select(*key), patch.count())
+    untouched = rows.join(keys, list(key), "left_anti").select(*rows.columns)
     return untouched.union(patch.where(f"NOT ({delete_where})").select(*rows.columns))
 
 
@@ -90,14 +115,23 @@ def cluster_by_area(layer: DataFrame) -> DataFrame:
 class StoredTable:
     """A Parquet table with a key.
 
-    With ``by_area``, rows get their bounding box as columns and are clustered by place, so that the statistics of
-    files and row groups serve as a spatial index.
+    A table with an ``srid`` is a layer. Its rows get their bounding box as columns, in their own unit and in degrees,
+    and are clustered by place, so that the statistics of files and row groups serve as a spatial index.
+    ``on_change`` is called after every write.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), by_area: bool = False) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        srid: int | None = None,
+        on_change: Callable[[], None] = lambda: None,
+    ) -> None:
         self.folder = VersionedFolder(spark, path)
         self.key = tuple(key)
-        self.by_area = by_area
+        self.srid = srid
+        self.on_change = on_change
         self._known_schemas: dict[str, StructType] = {}
 
     def exists(self) -> bool:
@@ -109,11 +143,10 @@ class StoredTable:
         return (reader.schema(schema) if schema else reader).parquet(*map(as_glob, paths))
 
     def _write(self, rows: DataFrame, kind: str) -> str:
-        writer = rows.write.format("parquet")
-        if self.by_area:
-            writer = writer.option("parquet.block.row.count.limit", _ROWS_PER_GROUP)
-        path = self.folder.add(writer, kind)
+        options = {"parquet.block.row.count.limit": _ROWS_PER_GROUP} if self.srid else {}
+        path = self.folder.add(rows.write.format("parquet").options(**options), kind)
         self._known_schemas[path] = rows.schema
+        self.on_change()
         return path
 
     def read(self) -> DataFrame:
@@ -125,6 +158,21 @@ class StoredTable:
         newest = latest(patch, self.key, "_patch_no") if len(patches) > 1 else patch
         return patched(self._scan(base), newest, self.key, "_deleted")
 
+    def as_sql(self) -> str:
+        """A statement for the same rows as ``read``, from which to make a view."""
+        paths = (as_glob(full_path(self.folder.spark, path)) for path in self.folder.require())
+        base, *patches = (f"SELECT * FROM {quoted('parquet', path)}" for path in paths)
+        if not patches:
+            return base
+        key = ", ".join(self.key)
+        return (
+            f"WITH patch AS ({' UNION ALL '.join(patches)}),"
+            f" ranked AS (SELECT *, max(_patch_no) OVER (PARTITION BY {key}) AS _last FROM patch)"
+            f" {base} AS base LEFT ANTI JOIN patch ON {' AND '.join(f'base.{k} = patch.{k}' for k in self.key)}"
+            " UNION ALL SELECT * EXCEPT (_deleted, _patch_no, _last) FROM ranked"
+            " WHERE _patch_no = _last AND NOT _deleted"
+        )
+
     def read_area(self, xmin: float, ymin: float, xmax: float, ymax: float) -> DataFrame:
         """The rows whose box meets the given one. The filter reaches the Parquet scan."""
         west, south, east, north = map(double, (xmin, ymin, xmax, ymax))
@@ -132,20 +180,25 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        return self._scan(self._write(cluster_by_area(with_box(rows)) if self.by_area else rows, "full"))
+        if self.srid:
+            rows = with_degree_box(cluster_by_area(with_box(rows)), self.srid)
+        return self._scan(self._write(rows, "full"))
 
     def upsert(self, rows: DataFrame, delete_where: str = "false") -> None:
         """Insert or replace rows by key, and delete the keys of those that meet ``delete_where``.
 
-        Only these rows are written. Patches are folded into a new full version when enough have piled up.
+        Only these rows are written, if there are any. Patches are folded into a full version once enough pile up.
         """
         in_force = self.folder.current()
         if not in_force:
             self.replace(rows.where(f"NOT ({delete_where})"))
             return
-        marks = (f"{delete_where} AS _deleted", f"{len(in_force)} AS _patch_no")
-        patch = (with_box(rows) if self.by_area else rows).selectExpr(*self._scan(in_force[0]).columns, *marks)
-        self._write(patch, "patch")
+        patch = materialize(derive(rows, _deleted=delete_where, _patch_no=str(len(in_force))))
+        if patch.isEmpty():
+            return
+        if self.srid:
+            patch = with_degree_box(with_box(patch), self.srid)
+        self._write(patch.select(*self._scan(in_force[0]).columns, "_deleted", "_patch_no"), "patch")
         if len(in_force) >= MAX_PATCHES:
             self.compact()
 

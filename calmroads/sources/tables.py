@@ -58,7 +58,10 @@ def as_glob(path: str) -> str:
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1000) -> DataFrame:
-    """One input table as a stream of its files, with the declared schema."""
+    """One input table as a stream of its files. Those that are there already must have the declared schema."""
+    pattern = f"{as_glob(data_dir)}/{table}.parquet"
+    if spark.read.schema(TABLES[table]).parquet(pattern).inputFiles():
+        check_schema(spark.read.parquet(pattern), table)
     reader = spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_batch)
     # A file stream accepts a single file, as opposed to a folder, only through a pattern.
     return reader.parquet(f"{as_glob(data_dir)}/{{{table}.parquet}}")

@@ -12,6 +12,7 @@ from calmroads.functions.projection import LONLAT, METRIC, reproject_points
 from calmroads.functions.shapes import vertex
 from calmroads.functions.sql import derive, summarise
 from calmroads.functions.tags import promote_tags, tag
+from calmroads.operators.lookup import PieceIndex
 from calmroads.operators.pieces import point_pieces, to_pieces
 from calmroads.operators.proximity import near_pieces
 from calmroads.plans.elements import as_versions
@@ -19,7 +20,7 @@ from calmroads.plans.layers import HAS_POSITION
 from calmroads.plans.triggers import ALL_BRANCHES, by_trigger_type, match_branches, with_buffer
 from calmroads.plans.workspace import Workspace
 from calmroads.rules import STANDARD, Rules
-from calmroads.runtime import materialize
+from calmroads.runtime import materialize_as_parquet
 from calmroads.sources.schemas import TAG_COLUMNS
 from calmroads.sources.storage import StoredTable
 from calmroads.streaming.runner import start, utc_period
@@ -73,7 +74,7 @@ def follow_trigger_alerts(
 ) -> StreamingQuery:
     """Record an alert whenever an edit puts a trigger beside one of the fixed metric ``roads``."""
     table = trigger_alerts_table(workspace)
-    pieces = materialize(by_trigger_type(to_pieces(roads, ["osm_id", "highway"]), rules))
+    index = PieceIndex(by_trigger_type(to_pieces(roads, ["osm_id", "highway"]), rules))
     placed_nodes = changes.where(f"element_type = 'node' AND change_kind != 'delete' AND {HAS_POSITION}")
     nodes = promote_tags(placed_nodes, TAG_COLUMNS["point"])
     matched = match_branches(nodes, [branch for branch in ALL_BRANCHES if branch.layer == "point"], rules)
@@ -82,8 +83,9 @@ def follow_trigger_alerts(
     alert = [*edit, "trigger_type", "edited_at"]
 
     def record(batch: DataFrame, _: int) -> None:
-        placed = materialize(reproject_points(batch, vertex("lon", "lat"), LONLAT, METRIC))
-        near = near_pieces(pieces, point_pieces(placed, [*alert, "radius_m"]), "radius_m", on=["trigger_type"])
+        placed = materialize_as_parquet(workspace.spark, reproject_points(batch, vertex("lon", "lat"), LONLAT, METRIC))
+        pieces, spots = index.around(placed, rules.reach_m), point_pieces(placed, [*alert, "radius_m"])
+        near = near_pieces(pieces, spots, "radius_m", on=["trigger_type"], salted=True)
         table.upsert(summarise(within_distance(near, "radius_m"), [*alert, "osm_id"], distance_m="min(distance_m)"))
 
     fresh = triggers.select(*alert, "radius_m", "lon", "lat").dropDuplicates(edit)

@@ -5,10 +5,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from calmroads.functions.sql import derive, summarise
 from calmroads.operators.keys import FEATURE_KEY
+from calmroads.operators.lookup import PieceIndex
 from calmroads.operators.pieces import to_pieces
-from calmroads.plans.viewer import distinct_clicks, identify
+from calmroads.plans.viewer import CLICK_REACH_M, click_positions, distinct_clicks, identify
 from calmroads.plans.workspace import Workspace
-from calmroads.runtime import materialize, materialize_as_parquet
+from calmroads.runtime import materialize_as_parquet
 from calmroads.sources.storage import StoredTable
 from calmroads.streaming.runner import start, utc_period
 
@@ -33,13 +34,13 @@ def follow_click_counts(
 ) -> StreamingQuery:
     """Match each new click with the fixed metric ``zones`` and count it in its own day, however late it is."""
     table = click_counts_table(workspace)
-    pieces = materialize(to_pieces(zones, [*FEATURE_KEY, "justification"]))
+    index = PieceIndex(to_pieces(zones, [*FEATURE_KEY, "justification"]))
 
     def count(batch: DataFrame, batch_no: int) -> None:
         # The session of a stateful stream has no adaptive execution, which the join needs to split a much-clicked cell.
         clicks = materialize_as_parquet(workspace.spark, batch)
         outcomes = derive(
-            identify(clicks, pieces),
+            identify(clicks, index.around(click_positions(clicks), CLICK_REACH_M)),
             day_start=utc_period("clicked_at", 86400),
             outcome="IF(usable, coalesce(justification, 'no_zone'), 'unusable')",
         )

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from calmroads.plans.refresh import rejections
-from calmroads.plans.roads import roads_from_ways
-from calmroads.plans.updates import update_roads
+from calmroads.plans.updates import follow_edits
 from calmroads.plans.workspace import Workspace
 from calmroads.rules import STANDARD, Rules
 from calmroads.sources.extracts import list_files, scan_extracts
@@ -18,21 +17,17 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 
 
 def import_files(workspace: Workspace, folder: str, files: dict[str, int], rules: Rules = STANDARD) -> None:
-    """Merge some files of a folder into the stored elements and update the roads that they bear on."""
+    """Merge some files of a folder into the stored elements and update the roads, layers and zones."""
     scan = scan_extracts(workspace.spark, folder, files)
     workspace.rejected_files.upsert(rejections(scan.report))
     workspace.elements.merge(scan.elements)
-    nodes, ways, _ = workspace.elements.read()
-    if workspace.roads.exists():
-        update_roads(workspace.roads, nodes, ways, scan.elements, rules)
-    else:
-        workspace.roads.replace(roads_from_ways(ways, nodes, rules))
+    follow_edits(workspace, workspace.elements.read(), scan.elements, rules)
 
 
 def follow_extracts(
     workspace: Workspace, folder: str, rules: Rules = STANDARD, files_per_batch: int = 1000, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the workspace's elements and eligible roads current. Rejected files are recorded and skipped.
+    """Keep the workspace's elements, roads and any layers and zones current. Rejected files are recorded and skipped.
 
     A batch carries only the names of at most ``files_per_batch`` new files. Their blocks are read in parallel like
     those of a batch import.

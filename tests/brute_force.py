@@ -118,3 +118,13 @@ class Union:
         chunks = np.array_split(points, len(points) // 200 + 1)
         clear = np.concatenate([np.abs(chunk[:, None] - self.border).min(axis=1) >= radius for chunk in chunks])
         return clear & self.covers(points)
+
+
+def polygons_of(chains):
+    """The rings of each area, shell first, from collected chains. Each chain must start where the last one ended."""
+    rings = {}
+    for chain in sorted(chains, key=lambda chain: (chain.is_hole, chain.seq)):
+        [line], ring = lines_of(chain.geom), rings.setdefault(chain.id, {}).setdefault(chain.ring, [])
+        assert ring[-1:] in ([], [line[0]])
+        ring[-1:] = line
+    return {area: [np.array(ring) for ring in own.values()] for area, own in rings.items()}

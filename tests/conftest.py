@@ -1,12 +1,15 @@
 """Shared fixtures: one Spark session, and the analysis of the sample tables."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 import hypothesis
 import pytest
 
 from calmroads.plans.workspace import Workspace
 from calmroads.plans.zones import Analysis
+from calmroads.queries import by_name
 from calmroads.runtime import build_session
 from calmroads.sources.tables import read_layers
 
@@ -42,6 +45,14 @@ def data_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def start_query(spark):
+    """Starts a job on a folder, once, and gives its future Arrow table. On small tables a few run side by side."""
+    pool = ThreadPoolExecutor(4)
+    yield cache(lambda name, folder: pool.submit(lambda: by_name()[name](spark, folder).toArrow()))
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def layers(spark, data_dir):
     return read_layers(spark, data_dir)

@@ -26,7 +26,7 @@ def test_slow_roads(layers, workspace):
     scored = models.fit_and_score(examples, workspace)
     assert held_out_auc(scored) >= 0.7
     assert workspace.table("quality").read().first().roc_auc == pytest.approx(held_out_auc(scored))
-    again = models.score(PipelineModel.load(workspace.path("model")), examples)
+    again = models.score(PipelineModel.load(workspace.table("model").folder.require()[0]), examples)
     assert_same_rows(again.toArrow(), scored.drop("subset").toArrow(), tolerance=0)
 
     untagged = layers.lines.withColumn("tags", F.expr("map_filter(tags, (k, v) -> NOT contains(k, 'maxspeed'))"))
@@ -45,4 +45,5 @@ def test_only_train_labels_are_learnt(spark, workspace):
     rows = [{"osm_id": 5, "label": True, "evidence": ["a"]}, {"osm_id": -10, "label": True, "evidence": ["a"]}]
     rows.append({"osm_id": 1, "evidence": ["a"]})
     examples = frame(spark, rows, "osm_id long, label boolean, evidence array<string>")
-    assert [row.score for row in models.fit_and_score(examples, workspace).collect()] == [0.5] * 3
+    for _ in range(2):
+        assert [row.score for row in models.fit_and_score(examples, workspace).collect()] == [0.5] * 3

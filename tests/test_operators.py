@@ -6,13 +6,14 @@ import pytest
 from calmroads.functions.shapes import BOX
 from calmroads.operators.boxes import OTHER, box_join, even_box_join
 from calmroads.operators.components import label_components
-from calmroads.operators.contours import region_polygons
+from calmroads.operators.contours import region_areas
 from calmroads.operators.keys import KeyViolation, assign_ids, differences, require_key
 from calmroads.operators.nearest import k_nearest_lines
 from calmroads.operators.pieces import to_measured_pieces, to_pieces
 from calmroads.operators.polygons import even_odd_area, lengths_in_polygons, points_in_polygons
 from calmroads.operators.proximity import clip_to_buffers, distance_join
 from calmroads.operators.region import area_by_square_km, close_gaps, dissolve
+from calmroads.operators.rings import order_rings
 from calmroads.operators.routes import nearest_sources
 from calmroads.operators.spans import condense_spans, covered_length, merge_spans
 from tests import brute_force as brute
@@ -150,7 +151,7 @@ def test_dissolving_a_pile_keeps_at_most_one_rim_per_square_and_degree(spark):
 def test_polygons_of_a_ring_with_an_island_in_its_hole(spark):
     frames = shapes(spark, "line", {1: [rectangle(0, 0, 5000, 5000)], 2: [rectangle(1500, 1500, 3500, 3500)]})
     region = close_gaps(to_pieces(frames, []).selectExpr("*", "100D AS radius_m"), 250)
-    polygons = [brute.lines_of(row.geom) for row in region_polygons(region).collect()]
+    polygons = brute.polygons_of(region_areas(region).chains.collect()).values()
     areas = sorted([brute.cross(ring[:-1], ring[1:]).sum() / 2 for ring in rings] for rings in polygons)
     # Outer corners are rounded by the radius and inner ones by the closing.
     corners = 4 - np.pi
@@ -158,6 +159,16 @@ def test_polygons_of_a_ring_with_an_island_in_its_hole(spark):
     assert np.array(areas) == pytest.approx(np.array(expected), rel=1e-3)
 
 
+def test_rings_are_ordered_over_several_levels(spark):
+    rings = np.split(np.random.default_rng(6).permutation(130), [1, 4, 30])
+    links = [(int(a), int(b), 1, int(a) % 7) for ring in rings for a, b in zip(ring, np.roll(ring, -1))]
+    ordered = order_rings(spark.createDataFrame(links, "node long, next long, length long, place long"), 60)
+    found = {row.node: row for row in ordered.collect()}
+    for ring in rings:
+        [name] = {found[node].ring for node in ring}
+        assert [found[node].seq for node in np.roll(ring, -list(ring).index(name))] == list(range(len(ring)))
+
+
 def test_components_over_several_levels(spark):
     random = np.random.default_rng(5)
     path = random.permutation(300).tolist()

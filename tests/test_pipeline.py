@@ -7,13 +7,14 @@ from calmroads.plans import refresh, updates
 from calmroads.plans.elements import as_versions, merged_state
 from calmroads.plans.history import SpeedHistory
 from calmroads.plans.layers import build_layers
-from calmroads.plans.workspace import Workspace
+from calmroads.plans.workspace import DATABASE, ROADS_LAYER, ZONES_LAYER, Workspace
 from calmroads.plans.zones import Analysis
 from calmroads.queries.updates import update_speed_zones
 from calmroads.rules import RESIDENTIAL, SOCIAL
 from calmroads.sources.catalog import open_layer
 from calmroads.sources.geojson import MULTI_LINE, read_geojson
 from calmroads.sources.tables import read_elements, read_table
+from calmroads.streaming.extracts import catch_up
 from tests.comparing import assert_same_rows
 from tests.maps import change, frame, node, relation, way
 from tests.osm_files import extract
@@ -54,8 +55,8 @@ def refreshed(spark, tmp_path_factory):
 
 
 def test_refresh_publishes_and_exports_both_layers(spark, refreshed):
-    refresh.publish(refreshed)
-    zones, roads = (open_layer(spark, refresh.DATABASE, name) for name in (refresh.ZONES_LAYER, refresh.ROADS_LAYER))
+    refreshed.publish()
+    zones, roads = (open_layer(spark, DATABASE, name) for name in (ZONES_LAYER, ROADS_LAYER))
     assert summary(zones.rows) == {1: (SOCIAL, 380), 2: (RESIDENTIAL, 500), 11: (SOCIAL, 500)}
     assert sorted((row.id, row.geom.srid) for row in zones.rows.collect()) == [(1, 3857), (2, 3857), (3, 3857)]
     assert (zones.srid, roads.srid, roads.rows.count()) == (3857, 25832, 3)
@@ -91,6 +92,37 @@ def test_update_redoes_only_the_surroundings_and_survives_a_stop(spark, refreshe
     assert sorted(row.osm_id for row in refreshed.roads.read().collect()) == [1, 3, 11]
     differences = updates.zone_differences(before, after).select("osm_id", "difference")
     assert dict(differences.collect()) == {1: "resized", 2: "lost", 3: "gained"}
+    assert summary(spark.table(f"{DATABASE}.{ZONES_LAYER}")) == summary(after)
+    assert sorted(row.osm_id for row in spark.table(f"{DATABASE}.{ROADS_LAYER}").collect()) == [1, 3, 11]
+
+
+def test_followed_files_leave_what_a_full_refresh_gives(spark, tmp_path):
+    arriving, followed, whole = tmp_path / "input", *(Workspace(spark, str(tmp_path / name)) for name in "ab")
+    arriving.mkdir()
+    (arriving / "first.osm.pbf").write_bytes(extract(NEAR))
+    refresh.full_refresh(followed, str(arriving), database="followed")
+    before = followed.zones.read()
+    edits = [
+        way(2, [4, 5], version=2, highway="residential", maxspeed="30"),
+        node(3, 1000, 3, version=2, building="house"),
+    ]
+    (arriving / "second.osm.pbf").write_bytes(extract(edits + FAR))
+    catch_up(followed, str(arriving))
+    refresh.full_refresh(whole, str(arriving), database="whole")
+
+    expected = summary(whole.zones.read())
+    assert summary(spark.table("followed.speed_zones")) == expected
+    differences = updates.zone_differences(before, followed.zones.read()).select("osm_id", "difference")
+    assert dict(differences.collect()) == {1: "relabelled", 2: "lost", 11: "gained"}
+    assert summary(refresh.analyse(followed)) == expected
+
+    # Without its views, this catalog is like that of another process.
+    for name in (ROADS_LAYER, ZONES_LAYER):
+        spark.sql(f"DROP VIEW followed.{name}")
+    reader = spark.newSession()
+    Workspace(reader, followed.folder).attach()
+    assert summary(reader.table("followed.speed_zones")) == expected
+    assert sorted(row.osm_id for row in reader.table("followed.relevant_roads").collect()) == [1, 11]
 
 
 def test_updated_sample_zones_equal_a_full_rebuild(spark, data_dir):

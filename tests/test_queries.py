@@ -1,33 +1,47 @@
-"""The ready-made jobs on the zones agree with each other."""
+"""Every ready-made job has its documented columns, and those on the zones agree with each other."""
 
 import json
 from collections import Counter
-from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Row
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from calmroads import cli
 from calmroads.functions.projection import LONLAT, METRIC, WEB_MERCATOR, convert
 from calmroads.plans.viewer import STYLES
 from calmroads.queries import by_name
+from calmroads.rules import STANDARD
+from tests import osm_files
 
-NAMES = (
-    "speed_zones",
-    "zone_runs",
-    "export_zones_geojson",
-    "export_zone_tiles",
-    "publish_layers",
-    "import_extracts",
-    "stream_extract_import",
-    "reproject_to_web_mercator",
-)
+COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("query_columns.txt").read_text().splitlines()[1:])
 
 
 @pytest.fixture(scope="module")
-def rows(spark, data_dir):
-    with ThreadPoolExecutor(4) as pool:
-        return dict(zip(NAMES, pool.map(lambda name: by_name()[name](spark, data_dir).collect(), NAMES)))
+def tables(start_query, data_dir):
+    return {name: start_query(name, data_dir) for name in by_name()}
+
+
+@pytest.fixture(scope="module")
+def rows(tables):
+    finished = {name: table.result() for name, table in tables.items() if not table.exception()}
+    return {name: [Row(**row) for row in table.to_pylist()] for name, table in finished.items()}
+
+
+@pytest.fixture(scope="module")
+def positions(rows):
+    """The longitudes and latitudes of every exported feature that has any, by layer and key."""
+    exported = {"relevant_roads": rows["export_roads_geojson"], "speed_zones": rows["export_zones_geojson"]}
+    return {
+        (layer, row.osm_id, row.sub): np.vstack(shape["coordinates"])
+        for layer, features in exported.items()
+        for row in features
+        if (shape := json.loads(row.feature)["geometry"])
+    }
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +49,15 @@ def zones(rows):
     return {(row.osm_id, row.sub): row for row in rows["speed_zones"]}
 
 
+@pytest.mark.parametrize("name", by_name())
+def test_columns_types_and_key(tables, name):
+    table = tables[name].result()
+    found = (f"{field.name} {field.dataType.simpleString()}" for field in from_arrow_schema(table.schema))
+    assert ", ".join(found) == COLUMNS[name].replace("*", "")
+    key = [column[1:].split()[0] for column in COLUMNS[name].split(", ") if column.startswith("*")]
+    assert table.num_rows == (table.group_by(key).aggregate([]).num_rows if key else 1)
+
+
 def test_zones_are_numbered_from_one(zones):
     assert sorted(zone.id for zone in zones.values()) == list(range(1, len(zones) + 1))
 
@@ -55,12 +78,76 @@ def test_exported_features_are_the_zones(rows, zones):
     assert not runs
 
 
-def test_every_zone_is_in_a_tile_of_each_zoom(rows, zones):
-    tiled = Counter()
-    for row in rows["export_zone_tiles"]:
-        tiled[row.zoom, row.colour] += row.n_features
-    once = Counter((zoom, STYLES[zone.justification][0]) for zone in zones.values() for zoom in range(12, 16))
-    assert set(tiled) == set(once) and tiled >= once
+def test_every_zone_is_once_in_each_tile_under_its_box(rows, zones, positions):
+    expected = Counter()
+    for key, zone in zones.items():
+        lon, lat = positions["speed_zones", *key].T
+        shares = (lon + 180) / 360, (1 - np.arcsinh(np.tan(np.radians(lat))) / np.pi) / 2
+        for zoom in range(12, 16):
+            spans = (range(int(share.min() * 2**zoom), int(share.max() * 2**zoom) + 1) for share in shares)
+            expected.update((zoom, *tile, STYLES[zone.justification][0]) for tile in product(*spans))
+    assert {row[:4]: row.n_features for row in rows["export_zone_tiles"]} == expected
+
+
+def test_windows_find_the_published_features_whose_box_they_meet(rows, positions, data_dir):
+    lows, highs = (np.array([pick(own, axis=0) for own in positions.values()]) for pick in (np.min, np.max))
+    features, expected = list(positions), set()
+    for view_id, *sides in pq.read_table(f"{data_dir}/map_views.parquet").to_pandas().itertuples(index=False):
+        low, high = np.reshape(sides, (2, 2))
+        inside = ((lows >= low) & (highs <= high)).all(axis=1)
+        meeting = np.flatnonzero(((lows <= high) & (highs >= low) & (low <= high)).all(axis=1))
+        expected.update((view_id, *features[at], inside[at]) for at in meeting)
+    assert {(*row[:4], row.contained) for row in rows["search_published_layers"]} == expected != set()
+
+
+def test_shapefile_records_are_the_zones(rows, zones, positions):
+    n_runs = Counter(row[:2] for row in rows["zone_runs"])
+    assert len(rows["export_zones_shapefile"]) == len(zones)
+    for record in rows["export_zones_shapefile"]:
+        zone, own = zones[record[1:3]], positions["speed_zones", *record[1:3]]
+        name = (zone.name or "").encode()[:254].decode(errors="ignore").rstrip(" ") or None
+        assert record[:7] == (*zone[:3], name, zone.highway, zone.justification, n_runs[record[1:3]])
+        assert record[7:11] == pytest.approx([*own.min(axis=0), *own.max(axis=0)], abs=1e-8)
+        assert record.length_m == pytest.approx(zone.length_m, abs=1e-2)
+
+
+def test_published_names_show_each_stage(rows):
+    def lengths(found):
+        return {row.osm_id: round(row.length_m, 3) for row in found if row.length_m is not None}
+
+    def shown(stage, layer):
+        return lengths(row for row in rows["keep_layers_published"] if row[:2] == (stage, layer))
+
+    before, updated, reanalysed = (shown(stage, "speed_zones") for stage in ("published", "updated", "reanalysed"))
+    assert updated == lengths(rows["update_speed_zones"]) and 0 < sum(reanalysed.values()) < sum(updated.values())
+    come_and_gone = {row.osm_id for row in rows["zone_changes"] if row.difference in ("gained", "lost")}
+    assert before.keys() ^ updated.keys() == come_and_gone
+    roads = lengths(rows["update_relevant_roads"])
+    assert shown("updated", "relevant_roads") == shown("reanalysed", "relevant_roads") == roads
+    assert shown("published", "relevant_roads") != roads
+
+
+def test_imported_roads_are_those_that_protobuf_reads_from_the_files(rows, data_dir):
+    readable = {row.file_name for row in rows["validate_extracts"] if row.status == "ok"}
+    newest = {}
+    for file in pq.read_table(f"{data_dir}/osm_extracts.parquet").sort_by("file_name").to_pylist():
+        for element in osm_files.read(file["file_bytes"]) if file["file_name"] in readable else []:
+            key = element["element_type"], element["id"]
+            newest[key] = max(newest.get(key, element), element, key=lambda version: version["version"])
+
+    expected = {}
+    for (kind, osm_id), way in newest.items():
+        tags = dict(way["tags"])
+        nodes = [newest["node", ref] for ref in way["refs"] if ("node", ref) in newest] if kind == "way" else []
+        speed = tags.get("maxspeed", "")
+        is_slow = speed in STANDARD.slow_codes or (speed.isascii() and speed.isdigit() and int(speed) <= 30)
+        is_area = nodes[:1] == nodes[-1:] and tags.get("area") == "yes"
+        if len(nodes) > 1 and tags.get("highway") in STANDARD.road_classes and not is_slow and not is_area:
+            x, y = convert(*np.array([(node["lon"], node["lat"]) for node in nodes]).T, LONLAT, METRIC)
+            measures = np.hypot(np.diff(x), np.diff(y)).sum(), x.min(), y.min(), x.max(), y.max()
+            described = tags["highway"], tags.get("name"), METRIC, len(nodes) - 1
+            expected[osm_id] = pytest.approx((*described, *measures), abs=1e-4)
+    assert {row.osm_id: row[2:] for row in rows["import_extracts"] if row.layer == "relevant_roads"} == expected != {}
 
 
 def test_published_zones_keep_their_geometry(rows, zones):

@@ -1,11 +1,8 @@
 """Every query that SQL can state gives the same rows as DuckDB, on the sample tables and on a tangled map."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pyarrow as pa
 import pytest
 
-from calmroads.queries import by_name
 from calmroads.queries.sql import statements
 from tests.comparing import assert_same_rows, duckdb_over
 from tests.tangled_map import TangledMap
@@ -21,16 +18,9 @@ def folders(data_dir, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folders):
-    """The results of the selected queries. On tables this small, a few of them can run side by side."""
-
-    def run(tables, name):
-        return by_name()[name](spark, folders[tables]).toArrow()
-
+def results(request, start_query, folders):
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    return {(case["tables"], case["name"]): start_query(case["name"], folders[case["tables"]]) for case in cases}
 
 
 @pytest.mark.parametrize("tables", ["sample", "tangled"])

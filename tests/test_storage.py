@@ -1,6 +1,7 @@
 """Stored tables, exports and input schemas."""
 
 import json
+import struct
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,14 +10,19 @@ import pytest
 from pyspark.errors import PySparkException
 
 from calmroads.functions.projection import LONLAT, METRIC, WEB_MERCATOR
+from calmroads.functions.shapes import DEGREE_BOX
 from calmroads.plans.refresh import ROAD_PROPERTIES, export_roads
 from calmroads.plans.viewer import label_points, search_windows
 from calmroads.runtime import shared_folder
 from calmroads.sources import storage
-from calmroads.sources.geojson import LINE, export_tiles, read_geojson, read_tile
+from calmroads.sources.geojson import LINE, export_tiles, open_tile, read_geojson, read_tiles
 from calmroads.sources.schemas import GEOM
-from calmroads.sources.tables import SchemaMismatch, check_schema
+from calmroads.sources.shapefiles import Field, export_shapefiles, read_shapefiles
+from calmroads.sources.tables import SchemaMismatch, check_schema, stream_table
 from tests.maps import Map, frame, geom, placed, shapes
+from tests.measuring import metrics
+
+_NAMED_LINES = f"osm_id long, name string, {GEOM}"
 
 
 def rows_of(table):
@@ -45,6 +51,7 @@ def test_patches_are_folded_in_when_they_pile_up(spark, workspace, monkeypatch):
     folders_in_force = []
     for n in range(4):
         table.upsert(spark.range(n, n + 1))
+        table.upsert(spark.range(0))
         folders_in_force.append(len(table.folder.current()))
     assert folders_in_force == [1, 2, 1, 2]
     assert rows_of(table) == [(0,), (1,), (2,), (3,)]
@@ -60,31 +67,40 @@ def test_failed_write_leaves_the_earlier_table(spark, workspace):
     assert rows_of(table) == [(0,)]
 
 
-def test_small_area_touches_few_row_groups(spark, workspace):
+def _row_groups(table):
+    for file in map(pq.read_metadata, Path(table.compact()).glob("*.parquet")):
+        for group in file.to_dict()["row_groups"]:
+            yield {column["path_in_schema"]: column["statistics"] for column in group["columns"]}
+
+
+def test_small_areas_touch_few_row_groups_even_if_far_apart(spark, workspace):
     position = "struct(id % 250 * 100D AS x, id DIV 250 * 100D AS y)"
     shape = f"struct('point' AS kind, {METRIC} AS srid, array(array({position})) AS parts) AS geom"
     workspace.roads.replace(spark.range(62_500).selectExpr("id AS osm_id", "0 AS sub", shape))
     found = workspace.roads.read_area(3000, 3000, 3900, 3900)
     assert found.count() == 100
     assert "GreaterThanOrEqual(xmax,3000.0)" in found._jdf.queryExecution().executedPlan().toString()
-
-    touched = []
-    for file in map(pq.read_metadata, Path(workspace.roads.compact()).glob("*.parquet")):
-        for group in file.to_dict()["row_groups"]:
-            statistics = {column["path_in_schema"]: column["statistics"] for column in group["columns"]}
-            ranges = (statistics["xmin"], statistics["ymin"])
-            touched.append(all(found["min"] <= 3900 and found["max"] >= 3000 for found in ranges))
+    touched = [
+        all(group[side]["min"] <= 3900 and group[side]["max"] >= 3000 for side in ("xmin", "ymin"))
+        for group in _row_groups(workspace.roads)
+    ]
     assert sum(touched) <= len(touched) / 10
 
+    corners = workspace.roads.read().where("osm_id IN (0, 62499)").selectExpr("osm_id AS view_id", *DEGREE_BOX)
+    found = search_windows(workspace.roads, spark.createDataFrame(corners.toArrow()), ["osm_id"])
+    assert sorted(map(tuple, found.collect())) == [(0, 0, True), (62_499, 62_499, True)]
+    assert 0 < sum(metrics(found, "Scan parquet", "numOutputRows")) <= 62_500 / 10
+
 
 def test_windows_of_any_size(spark, workspace):
     roads = [{"osm_id": 1, "geom": geom("line", [[(8, 50), (8.5, 50.5)]], LONLAT)}, {"osm_id": 2}]
-    workspace.roads.replace(frame(spark, roads, f"osm_id long, {GEOM}"))
+    table = storage.StoredTable(spark, workspace.path("degrees"), srid=LONLAT)
+    table.replace(frame(spark, roads, _NAMED_LINES))
     infinity, nan = float("inf"), float("nan")
     unsound = [(8, 51, 9, 50), (8, 50, nan, 51), (None, 50, 9, 51)]
     windows = [(-infinity, -90, infinity, 90), (8.5, 50.5, 8.5, 50.5), *unsound]
     views = [dict(zip(("view_id", "west", "south", "east", "north"), (n, *sides))) for n, sides in enumerate(windows)]
-    found = search_windows(workspace.roads, frame(spark, views * 2, "map_views"), ["osm_id"])
+    found = search_windows(table, frame(spark, views * 2, "map_views"), ["osm_id"])
     assert sorted(map(tuple, found.collect())) == [(0, 1, True), (1, 1, False)]
 
 
@@ -112,13 +128,52 @@ def test_geojson_round_trip(spark, workspace):
     positions = sum(placed([(0, 0), (10, 5), (10, 5)], LONLAT), [])
     assert sum(features[0]["geometry"]["coordinates"], []) == pytest.approx(positions, abs=1e-8)
 
-    for page_size in (1, 100):
-        pages = export_tiles(lines, workspace.path("tiles"), LINE, ROAD_PROPERTIES, [12], page_size).collect()
-        assert (len(pages) > 1) == (page_size == 1)
-        collection = json.loads(read_tile(spark, workspace.path("tiles"), *pages[0][:3]))
-        assert collection["type"] == "FeatureCollection"
-        assert sorted(collection["features"], key=lambda feature: feature["id"]) == features
-    assert json.loads(read_tile(spark, workspace.path("tiles"), 12, 0, 0))["features"] == []
+    export_tiles(lines, workspace.path("tiles"), LINE, ROAD_PROPERTIES, [11])
+    [file] = Path(export_tiles(lines, workspace.path("tiles"), LINE, ROAD_PROPERTIES, [12])).rglob("*.geojson")
+    collection = json.load(open_tile(spark, workspace.path("tiles"), 12, int(file.parent.name), int(file.stem)))
+    assert collection == {"type": "FeatureCollection", "features": features}
+    assert read_tiles(spark, workspace.path("tiles"), LINE, "name: string").count() == len(features)
+    assert json.load(open_tile(spark, workspace.path("tiles"), 12, 0, 0))["features"] == []
+
+
+def test_a_very_large_tile_is_one_collection_in_one_file(spark, workspace):
+    line = "array(struct(1e6D + id / 1e4D AS x, 7e6D AS y), struct(1e6D AS x, 7.00001e6D AS y))"
+    shape = f"struct('line' AS kind, {WEB_MERCATOR} AS srid, array({line}) AS parts) AS geom"
+    lines = spark.range(60_000).selectExpr("id AS osm_id", "0 AS sub", shape)
+    [file] = Path(export_tiles(lines, workspace.path("tiles"), LINE, ["osm_id"], [12])).rglob("*.geojson")
+    features = json.loads(file.read_text())["features"]
+    assert sorted(feature["properties"]["osm_id"] for feature in features) == list(range(60_000))
+
+
+def test_shapefiles_follow_the_format_and_count_only_when_complete(spark, workspace):
+    fields, path = [Field("osm_id", "bigint", 3), Field("name", "string", 5)], workspace.path("shapes")
+    shape = geom("line", [[(8, 50), (9, 51)], [(7, 52), (7.5, 52), (7, 53)]], LONLAT)
+    names = ["ääää", " a  ", "", None, "a\n"]
+    lines = frame(spark, [{"osm_id": -n, "name": name, "geom": shape} for n, name in enumerate(names)], _NAMED_LINES)
+    folder = Path(export_shapefiles(lines, LONLAT, path, fields, file_bytes=300))
+    with pytest.raises(PySparkException, match="does not fit"):
+        export_shapefiles(lines.selectExpr("osm_id * 50 AS osm_id", "name", "geom"), LONLAT, path, fields)
+    records = sorted(read_shapefiles(spark, path, fields).collect(), reverse=True)
+    assert [record.name for record in records] == ["ää", " a", None, None, "a\n"]
+    assert all(record[2:6] == (7, 50, 9, 53) and record.geom.asDict(True) == shape for record in records)
+
+    assert len(mains := list(folder.glob("*.shp"))) == 3
+    for main in mains:
+        shp, shx, dbf, prj, cpg = (main.with_suffix(f".{end}").read_bytes() for end in "shp shx dbf prj cpg".split())
+        for content in (shp, shx):
+            assert struct.unpack_from(">i20xi", content) == (9994, len(content) // 2)
+            assert struct.unpack_from("<2i4d", content, 28) == (1000, 3, 7, 50, 9, 53)
+        assert struct.unpack_from(">2i", shx, 100) == (50, 66) and struct.unpack_from(">2i", shp, 100) == (1, 66)
+        assert struct.unpack_from("<4i2d", shp, 144) == (2, 5, 0, 2, 8, 50)
+        n_rows, header_bytes, row_bytes = struct.unpack_from("<IHH", dbf, 4)
+        assert (len(shx), len(dbf), dbf[header_bytes - 1]) == (100 + 8 * n_rows, 98 + n_rows * row_bytes, 13)
+        assert prj.startswith(b"GEOGCS") and cpg == b"UTF-8"
+
+
+def test_a_stream_refuses_files_that_lack_a_column(spark, tmp_path):
+    frame(spark, [{"probe_id": 1}], "probe_id long").write.parquet(str(tmp_path / "map_probes.parquet"))
+    with pytest.raises(SchemaMismatch, match="clicked_at"):
+        stream_table(spark, str(tmp_path), "map_probes")
 
 
 def test_missing_and_mistyped_columns_are_named(spark):

@@ -1,20 +1,17 @@
 """The mask, the zones and the reports on them against brute force, on the sample tables."""
 
-import struct
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from calmroads.functions.projection import LONLAT, METRIC, convert
-from calmroads.functions.wkb import to_wkb
-from calmroads.operators.contours import region_polygons
-from calmroads.operators.crossings import self_crossings
-from calmroads.operators.pieces import to_pieces
+from calmroads.operators.contours import region_areas
+from calmroads.operators.crossings import crossing_edges
+from calmroads.operators.pieces import OTHER_ENDS, to_edges, to_pieces
 from calmroads.operators.region import area_by_square_km
 from calmroads.plans import districts, variants, viewer, zone_reports
 from calmroads.rules import GAP_FILL, NOISE, RESIDENTIAL, SOCIAL
-from calmroads.runtime import materialize
 from calmroads.sources.tables import read_table
 from tests import brute_force as brute
 
@@ -137,19 +134,23 @@ def test_mask_stages_of_points(analysis, envelope, clicks, click_points, clicks_
     assert (clicks_in_masks[0] <= in_mask).all() and (in_mask <= clicks_in_masks[1]).all()
 
 
-def test_mask_polygons_are_valid_and_cover_the_mask(analysis, click_points, clicks_in_masks):
-    polygons = materialize(region_polygons(analysis.mask))
-    assert self_crossings(polygons.selectExpr("0 AS whole_map", "geom"), ["whole_map"]).isEmpty()
+def test_mask_polygons_are_valid_and_cover_the_mask(analysis, envelope, click_points, clicks_in_masks):
+    areas = region_areas(analysis.mask)
+    edges = to_edges(areas.chains, [])
+    assert crossing_edges(edges, edges.toDF(*OTHER_ENDS), "true").isEmpty()
     points, times_covered = np.array(list(click_points.values())), 0
-    rows = polygons.withColumn("wkb", to_wkb()).collect()
-    for row in rows:
-        shell, *holes = rings = brute.lines_of(row.geom)
-        assert struct.unpack_from("<BII", row.wkb) == (1, 3, len(rings))
+    polygons = brute.polygons_of(areas.chains.collect())
+    for row in areas.measures.collect():
+        shell, *holes = rings = polygons.pop(row.id)
         assert all(ring[0] == ring[-1] and len(set(ring)) == len(ring) - 1 >= 3 for ring in rings)
-        turns = [brute.cross(ring[:-1] - ring[0], ring[1:] - ring[0]).sum() > 0 for ring in rings]
-        assert turns == [True] + [False] * len(holes)
+        sizes = [brute.cross(ring[:-1] - ring[0], ring[1:] - ring[0]).sum() / 2 for ring in rings]
+        assert [size > 0 for size in sizes] == [True] + [False] * row.n_holes
+        assert (row.area_m2, row.n_vertices) == (pytest.approx(sum(sizes), abs=1e-3), sum(map(len, rings)))
         assert brute.inside(np.array([hole[0] for hole in holes]), [shell]).all()
+        # Even the smallest areas are part of the mask, and no artefact of tracing.
+        assert row.area_m2 > 1000 or envelope[1].covers_disc(shell, 250).all()
         times_covered += brute.inside(points, rings)
+    assert not polygons
     assert (clicks_in_masks[0] <= times_covered).all() and (times_covered <= clicks_in_masks[1]).all()
 
 
@@ -164,7 +165,7 @@ def test_runs_follow_their_road(analysis, zones):
             assert brute.positions(line)[-1] == pytest.approx(run.to_m - run.from_m, abs=1e-6)
 
 
-def test_sign_positions(analysis, runs, runs_near):
+def test_sign_positions(analysis, zones, runs, runs_near):
     expected = {
         (*run, end)
         for run, line in runs.items()
@@ -174,6 +175,11 @@ def test_sign_positions(analysis, runs, runs_near):
     }
     signs = zone_reports.sign_positions(analysis.zones, 1).collect()
     assert sorted(tuple(row[:4]) for row in signs) == sorted(expected)
+    for sign in signs:
+        end, zone = 0 if sign.run_end == "start" else -1, zones[key(sign)]
+        at, at_m = runs[sign[:3]][[end]], zone.runs[sign.run_no][end]
+        assert [sign.lon, sign.lat] == pytest.approx(np.ravel(convert(at.real, at.imag, METRIC, LONLAT)), abs=1e-9)
+        assert sign.mid_road == (0.001 < at_m < zone.line_m - 0.001)
 
 
 def test_continuous_areas(analysis, runs, runs_near):
