@@ -30,7 +30,7 @@ class SpanSize:
     """
 
     sentences: int = 3
-    min_words: int = 16
+    min_words: int = 20
     enough_words: int = 24
 
     def __post_init__(self) -> None:

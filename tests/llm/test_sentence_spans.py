@@ -58,7 +58,7 @@ def test_long_repeats_in_the_sample_go_and_other_documents_stay(spark, data_dir,
         return found
 
     cut = {row.doc_id for row in queries.sentence_span_dedup(spark, data_dir).where("n_removed > 0").collect()}
-    assert cut <= with_repeat(16)
+    assert cut <= with_repeat(20)
     assert len(cut & with_repeat(50)) >= 0.9 * len(with_repeat(50))
 
 
