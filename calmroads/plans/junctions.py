@@ -159,9 +159,8 @@ def _under(pieces: DataFrame, spans: DataFrame, columns: Sequence[str]) -> DataF
 def _opposite_spans(partners: DataFrame, pieces: DataFrame, spans: DataFrame, layout: LayoutRules) -> DataFrame:
     """The spans of each carriageway that lie across from a span on its partner."""
     gap_m = layout.carriageway_gap_m
-    own, zoned = materialize_all(
-        pieces.join(partners, _KEY), _under(pieces, spans.join(partners, _KEY, "left_semi"), [*_AS_OTHER, "reason"])
-    )
+    zoned = _under(pieces, spans.join(partners, _KEY, "left_semi"), [*_AS_OTHER, "reason"])
+    own, zoned = materialize_all(pieces.join(partners, _KEY), zoned.select(*_OTHER_KEY, "reason", *ENDS))
     facing = span_facing(within_distance(near_pieces(own, zoned, gap_m, on=_OTHER_KEY, salted=True), gap_m))
     # On the outside of a bend the facing spans do not quite meet.
     return _step(merge_spans(facing, [*FEATURE_KEY, "reason"], bridge_m=gap_m), "opposite_m")

@@ -132,18 +132,16 @@ def test_imported_roads_are_those_that_protobuf_reads_from_the_files(rows, data_
     newest = {}
     for file in pq.read_table(f"{data_dir}/osm_extracts.parquet").sort_by("file_name").to_pylist():
         for element in osm_files.read(file["file_bytes"]) if file["file_name"] in readable else []:
-            key = element["element_type"], element["id"]
-            newest[key] = max(newest.get(key, element), element, key=lambda version: version["version"])
+            newest[element[:2]] = max(newest.get(element[:2], element), element, key=lambda version: version[2])
 
     expected = {}
-    for (kind, osm_id), way in newest.items():
-        tags = dict(way["tags"])
-        nodes = [newest["node", ref] for ref in way["refs"] if ("node", ref) in newest] if kind == "way" else []
-        speed = tags.get("maxspeed", "")
+    for _, osm_id, *_, refs, tag_text in (element for element in newest.values() if element[0] == "way"):
+        tags, refs = dict(pair.partition("=")[::2] for pair in tag_text.split("|")), json.loads(f"[{refs}]")
+        nodes, speed = [newest["node", ref][4:6] for ref in refs if ("node", ref) in newest], tags.get("maxspeed", "")
         is_slow = speed in STANDARD.slow_codes or (speed.isascii() and speed.isdigit() and int(speed) <= 30)
-        is_area = nodes[:1] == nodes[-1:] and tags.get("area") == "yes"
+        is_area = len(refs) >= 4 and refs[0] == refs[-1] and tags.get("area") == "yes"
         if len(nodes) > 1 and tags.get("highway") in STANDARD.road_classes and not is_slow and not is_area:
-            x, y = convert(*np.array([(node["lon"], node["lat"]) for node in nodes]).T, LONLAT, METRIC)
+            x, y = convert(*np.array(nodes).T, LONLAT, METRIC)
             measures = np.hypot(np.diff(x), np.diff(y)).sum(), x.min(), y.min(), x.max(), y.max()
             described = tags["highway"], tags.get("name"), METRIC, len(nodes) - 1
             expected[osm_id] = pytest.approx((*described, *measures), abs=1e-4)
