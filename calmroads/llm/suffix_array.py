@@ -128,6 +128,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100, bucket_bytes: i
     corpus, suffixes = identified(texts(docs)), Suffixes(min_bytes)
     splitters = _sample_splitters(corpus, suffixes, bucket_bytes)
     shared = docs.sparkSession.sparkContext.broadcast(splitters)
-    parcels = corpus.mapInArrow(partial(_deal_out, suffixes, shared), "bucket int, settled boolean, content binary")
+    # Which copies a task settles depends on the order of its texts, and a task that is run again must settle the same.
+    ordered = corpus.sortWithinPartitions("doc_id")
+    parcels = ordered.mapInArrow(partial(_deal_out, suffixes, shared), "bucket int, settled boolean, content binary")
     buckets = parcels.repartition(len(splitters) + 1, "bucket").sortWithinPartitions("bucket", "settled")
     return cut_ranges(corpus, buckets.mapInArrow(partial(_sort_buckets, suffixes), RANGES))
