@@ -93,10 +93,10 @@ class KernelMachine(NamedTuple):
 
 def train_machine(words: list[bytes], signs: np.ndarray, costs: np.ndarray, landmarks: list[bytes]) -> KernelMachine:
     """A support vector machine with squared hinge loss, by Newton's method in the Nyström space of the landmarks."""
-    reference = Landmarks(landmarks)
-    energies, directions = np.linalg.eigh(reference.kernel(landmarks, np.eye(len(landmarks))).astype(float))
+    basis = Landmarks(landmarks)
+    energies, directions = np.linalg.eigh(basis.kernel(landmarks, np.eye(len(landmarks))).astype(float))
     whitening = directions[:, energies > 1e-4] / np.sqrt(energies[energies > 1e-4])
-    points = np.column_stack([reference.kernel(words, whitening), np.ones(len(words))]) * signs[:, None]
+    points = np.column_stack([basis.kernel(words, whitening), np.ones(len(words))]) * signs[:, None]
 
     def loss(plane: np.ndarray) -> float:
         return plane @ plane + costs @ np.square(np.maximum(1 - points @ plane, 0))

@@ -199,10 +199,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     Null labels and labels of absent documents are ignored, and a document labelled both ways is toxic.
     """
     present = labels.select("doc_id", "toxic").join(docs.select("doc_id"), "doc_id", "left_semi")
-    verdicts = summarise(present, ["doc_id"], toxic="max(int(toxic))")
+    labelled = summarise(present, ["doc_id"], toxic="max(int(toxic))")
     samples = []
     for label in (1, 0):
-        chosen = verdicts.where(f"toxic = {label}").orderBy(F.xxhash64("doc_id")).limit(training.most_texts)
+        chosen = labelled.where(f"toxic = {label}").orderBy(F.xxhash64("doc_id")).limit(training.most_texts)
         rows = only(texts(docs), chosen)
         samples.append(training_sample(rows, training.most_texts, training.most_texts, training.most_bytes))
     toxic = np.repeat([True, False], [len(sample) for sample in samples])

@@ -9,6 +9,7 @@ from calmroads.llm.licenses import Scanner, scan_licenses
 from calmroads.llm.text import FOLD_ASCII
 from tests.llm.corpora import LONG_TEXT, by_id, documents
 
+# Notices made up for the test; they say nothing about this file.
 NOTICES = {
     "Released under the MIT License.": ["mit"],
     "submit licenses": [],
