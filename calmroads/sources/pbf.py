@@ -5,6 +5,8 @@ Anything that does not follow the format raises one of ``FORMAT_ERRORS``.
 
 import zlib
 from collections.abc import Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,8 @@ class UnsupportedFeature(ValueError):
 
 
 def _varint(data: bytes, at: int) -> tuple[int, int]:
+    if data[at] < 128:
+        return data[at], at + 1
     value = 0
     for shift in range(0, 70, 7):
         value |= (data[at] & 127) << shift
@@ -204,11 +208,14 @@ class _Block:
 
 
 def decode_block(data: bytes) -> Iterator[tuple[str, Columns]]:
-    """The element type and the columns of each group in a data block, in stored order."""
+    """The element type and the columns of each run of like elements in a data block, in stored order."""
     message = _unpack(data)
     block = _Block(message)
     readers = (("node", block.nodes), ("node", block.dense_nodes), ("way", block.ways), ("relation", block.relations))
-    for group in map(_message, message.get(2, ())):
-        for field, (element_type, read) in enumerate(readers, 1):
-            if field in group:
-                yield element_type, read([_message(element) for element in group[field]])
+    groups = map(_message, message.get(2, ()))
+    stored = ((field, element) for group in groups for field in (1, 2, 3, 4) for element in group.get(field, ()))
+    for field, run in groupby(stored, itemgetter(0)):
+        (element_type, read), elements = readers[field - 1], [_message(element) for _, element in run]
+        # Each group of dense nodes may leave out its tags, so those are not read together.
+        for together in batched(elements, 1 if read == block.dense_nodes else len(elements)):
+            yield element_type, read(list(together))
