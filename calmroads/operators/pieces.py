@@ -68,20 +68,24 @@ def to_pieces(layer: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _shorten(to_edges(layer, columns), columns, "xy")
 
 
-def to_measured_pieces(lines: DataFrame, key: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
-    """The measured pieces of metric lines.
+def to_measured_pieces(
+    lines: DataFrame, key: Sequence[str], columns: Sequence[str] = (), once: Sequence[str] = ()
+) -> DataFrame:
+    """The measured pieces of metric lines, with their ``columns``, and on a line's first piece also those in ``once``.
 
     ``line_m`` is the length of the whole line, and ``at_vertex`` tells whether the piece starts at one of its vertices.
     """
     step = norm("x2 - x1", "y2 - y1")
     along = f"PARTITION BY {', '.join(key)} ORDER BY part_no, edge_no ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    on_first_edge = (f"IF(part_no = 0 AND edge_no = 0, {name}, NULL) AS {name}" for name in once)
     edges = derive(
-        to_edges(lines, [*key, *columns, "part_no", "edge_no"]),
+        to_edges(lines, [*key, *columns, "part_no", "edge_no", *on_first_edge]),
         m1=f"coalesce(sum({step}) OVER ({along} 1 PRECEDING), 0D)",
         m2=f"sum({step}) OVER ({along} CURRENT ROW)",
         line_m=f"sum({step}) OVER ({along} UNBOUNDED FOLLOWING)",
     )
     carried = [*key, *columns, "line_m", "share = 0 AS at_vertex"]
+    carried += [f"IF(share = 0, {name}, NULL) AS {name}" for name in once]
     return _shorten(edges.where("m2 > m1 OR edge_no = 0"), carried, "xym")
 
 

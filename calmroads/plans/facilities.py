@@ -93,8 +93,8 @@ def duplicate_facilities(points: DataFrame, polygons: DataFrame, rules: Rules =
         packed = f"struct(osm_id AS id, sub, amenity, leisure, {tag('name')} AS name) AS {name}"
         return to_metric(without_copies(layer.where(is_facility(rules))).selectExpr(packed, "geom"))
 
-    spots = to_pieces(facilities(points, "point"), ["point"])
-    pairs = distance_join(spots, facilities(polygons, "polygon"), NOISE_M, ["point", "polygon"])
+    spots, grounds = materialize_all(to_pieces(facilities(points, "point"), ["point"]), facilities(polygons, "polygon"))
+    pairs = distance_join(spots, grounds, NOISE_M, ["point", "polygon"], salted=True)
     shared = ", ".join(f"IF(point.{key} = polygon.{key}, point.{key}, NULL)" for key in ("amenity", "leisure"))
     return pairs.selectExpr(
         *(f"{side}.{key} AS {side}_{key}" for side in ("point", "polygon") for key in ("id", "sub")),
@@ -162,7 +162,7 @@ def extra_trigger_impact(
     triggers = derive(trigger_objects(layers, rules), is_extra="false").unionByName(
         derive(trigger_objects(layers, extra_rules, FACILITIES), is_extra="true")
     )
-    pieces = materialize(road_pieces(relevant_roads(layers.lines, rules)))
+    pieces, triggers = materialize_all(road_pieces(relevant_roads(layers.lines, rules)), triggers)
     spans = _spans_by_kind(pieces, triggers, "is_extra", rules)
     return summarise(
         derive(spans, before_m=newly_covered(FEATURE_KEY, "NOT is_extra"), after_m=newly_covered(FEATURE_KEY)),

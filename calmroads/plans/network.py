@@ -88,7 +88,7 @@ class RoadNetwork:
     def __init__(self, layers: Layers, rules: Rules = STANDARD) -> None:
         self.rules = rules
         self.roads = network_roads(eligible_lines(layers.lines, rules))
-        spans = triggered_spans(materialize(road_pieces(self.roads)), trigger_objects(layers, rules), rules)
+        spans = triggered_spans(*materialize_all(road_pieces(self.roads), trigger_objects(layers, rules)), rules)
         triggered = merge_spans(condense_spans(spans, _LINE), FEATURE_KEY, columns=["line_m"])
         self.triggered, self.stops = materialize_all(triggered, junction_stops(self.roads))
 

@@ -8,10 +8,10 @@ from calmroads.functions.projection import to_metric
 from calmroads.functions.sql import derive, text
 from calmroads.model import Layers, stack
 from calmroads.operators.keys import FEATURE_KEY
-from calmroads.plans.roads import ROAD, classed_lines, relevant_roads, road_pieces
+from calmroads.plans.roads import ROAD, classed_lines, relevant_roads
 from calmroads.plans.triggers import TRIGGER_KEY, trigger_objects, with_buffer
 from calmroads.plans.workspace import Workspace
-from calmroads.plans.zones import Analysis
+from calmroads.plans.zones import Analysis, pieces_and_residential
 from calmroads.rules import STANDARD, Rules
 from calmroads.runtime import materialize_all, run_each
 
@@ -34,7 +34,8 @@ def distance_sweep(
     Roads and triggers are selected and projected once for all variants.
     """
     roads = relevant_roads(layers.lines, rules)
-    pieces, triggers = materialize_all(road_pieces(roads), trigger_objects(layers, rules).select(*TRIGGER_KEY, "geom"))
+    unbuffered = trigger_objects(layers, rules).select(*TRIGGER_KEY, "geom")
+    pieces, triggers = materialize_all(pieces_and_residential(roads), unbuffered)
 
     def analyse(name: str) -> DataFrame:
         varied = rules.with_distances(**variants[name])

@@ -4,12 +4,15 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from calmroads.functions.projection import METRIC
+from calmroads.functions.shapes import geometry
 from calmroads.functions.sql import derive, double, text
 from calmroads.model import Layers, stack
 from calmroads.operators.keys import FEATURE_KEY
-from calmroads.operators.pieces import to_multilines
+from calmroads.operators.pieces import to_measured_pieces, to_multilines
 from calmroads.operators.region import Region, clip_to_region, close_gaps
-from calmroads.plans.roads import ROAD, relevant_roads, road_pieces
+from calmroads.operators.spans import MIN_STRETCH_M
+from calmroads.plans.roads import ROAD, relevant_roads
 from calmroads.plans.segments import (
     IS_NOISE,
     IS_SOCIAL,
@@ -23,10 +26,12 @@ from calmroads.plans.segments import (
 )
 from calmroads.plans.triggers import trigger_objects
 from calmroads.rules import GAP_FILL, NOISE, RESIDENTIAL, SOCIAL, STANDARD, Rules
-from calmroads.runtime import materialize, run_together
+from calmroads.runtime import materialize, materialize_all
 
 IS_RESIDENTIAL = f"highway = {text(RESIDENTIAL)}"
 
+_CANDIDATE = (*ROAD, "line_m", "length_m", "runs", "geom")
+
 
 def raw_zones(segments: DataFrame, pieces: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """The zone seeds as capsules: segments expanded in every direction, and bare residential roads."""
@@ -34,33 +39,36 @@ def raw_zones(segments: DataFrame, pieces: DataFrame, rules: Rules = STANDARD) -
     return stack([expanded, derive(pieces.where(IS_RESIDENTIAL), radius_m="0D")])
 
 
-def clip_roads(pieces: DataFrame, mask: Region) -> DataFrame:
-    """The candidates: one multi-line per road that enters the mask. Residential roads lie wholly inside."""
-    clipped = clip_to_region(pieces.where(f"NOT {IS_RESIDENTIAL}"), FEATURE_KEY, mask)
-    return to_multilines(clipped.unionByName(pieces.where(IS_RESIDENTIAL)), [*ROAD, "line_m"])
+def pieces_and_residential(roads: DataFrame) -> DataFrame:
+    """The ``road_pieces``. The first of a residential road, which is never clipped, also has that road ``whole``."""
+    marked = derive(roads, whole=f"IF({IS_RESIDENTIAL}, geom.parts, NULL)")
+    return to_measured_pieces(marked, FEATURE_KEY, ["highway", "name"], once=["whole"])
 
 
-def open_tests(rules: Rules = STANDARD) -> dict[str, SegmentTest]:
-    """What decides about a main road, each asked only where the road's own segments have not settled it."""
-    no_social = f"NOT ({IS_RESIDENTIAL} OR own_social)"
-    no_segment = f"{no_social} AND NOT own_noise"
-    return {
-        "social": SegmentTest(no_social, IS_SOCIAL, rules.social_m),
-        "noise": SegmentTest(no_segment, IS_NOISE, rules.noise_m),
-        "touches": SegmentTest(no_segment, reach_m=rules.touch_m),
-        "named": SegmentTest(no_segment, same_name=True),
-    }
+def clip_main_roads(pieces: DataFrame, mask: Region) -> DataFrame:
+    """One multi-line per road that is not residential and enters the mask."""
+    return to_multilines(clip_to_region(pieces.where(f"NOT {IS_RESIDENTIAL}"), FEATURE_KEY, mask), [*ROAD, "line_m"])
 
 
 def judge_candidates(candidates: DataFrame, segments: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """Add to candidates ``with_own_segments`` a ``justification``, and ``kept_as``: null for an unrelated road."""
-    residential = f"CASE WHEN {IS_RESIDENTIAL} THEN {text(RESIDENTIAL)}"
-    return with_tests(candidates, segments, **open_tests(rules)).selectExpr(
-        *(name for name in candidates.columns if name not in ("own_social", "own_noise")),
-        f"{residential} WHEN own_social OR social THEN {text(SOCIAL)} WHEN own_noise OR noise THEN {text(NOISE)}"
+    """Give main roads ``with_own_segments`` a ``justification``, and ``kept_as``: null for an unrelated road.
+
+    Each test is asked only where the road's own segments have not settled it.
+    """
+    no_segment = "NOT (own_social OR own_noise)"
+    return with_tests(
+        candidates,
+        segments,
+        social=SegmentTest("NOT own_social", IS_SOCIAL, rules.social_m),
+        noise=SegmentTest(no_segment, IS_NOISE, rules.noise_m),
+        touches=SegmentTest(no_segment, reach_m=rules.touch_m),
+        named=SegmentTest(no_segment, same_name=True),
+    ).selectExpr(
+        *_CANDIDATE,
+        f"CASE WHEN own_social OR social THEN {text(SOCIAL)} WHEN own_noise OR noise THEN {text(NOISE)}"
         f" ELSE {text(GAP_FILL)} END AS justification",
-        f"{residential} WHEN own_social OR own_noise OR touches THEN 'touches_segment' WHEN named THEN 'same_name'"
-        " END AS kept_as",
+        "CASE WHEN own_social OR own_noise OR touches THEN 'touches_segment'"
+        " WHEN named THEN 'same_name' END AS kept_as",
     )
 
 
@@ -70,7 +78,10 @@ class Analysis:
     def __init__(
         self, roads: DataFrame, triggers: DataFrame, rules: Rules = STANDARD, pieces: DataFrame | None = None
     ) -> None:
-        """Analyse metric ``roads`` and ``triggers``. Pass the roads' ``pieces`` if they are checkpointed already."""
+        """Analyse metric ``roads`` and ``triggers``.
+
+        Runs that share their input can pass checkpointed triggers and the checkpointed ``pieces_and_residential``.
+        """
         self._given_pieces = pieces
         self.roads = roads
         self.triggers = triggers
@@ -81,17 +92,26 @@ class Analysis:
         """The analysis of the eligible roads and the triggers of three layers."""
         return cls(relevant_roads(layers.lines, rules), trigger_objects(layers, rules), rules)
 
+    @cached_property
+    def _inputs(self) -> list[DataFrame]:
+        if self._given_pieces is None:
+            return materialize_all(pieces_and_residential(self.roads), self.triggers)
+        return [self._given_pieces, self.triggers]
+
     @cached_property
     def pieces(self) -> DataFrame:
         """The roads as measured pieces."""
-        return materialize(road_pieces(self.roads)) if self._given_pieces is None else self._given_pieces
+        return self._inputs[0].drop("whole")
+
+    @property
+    def stored_triggers(self) -> DataFrame:
+        """The triggers, checkpointed."""
+        return self._inputs[1]
 
     @cached_property
     def spans(self) -> DataFrame:
         """The spans of the pieces in each trigger's buffer, not yet merged."""
-        spark = self.roads.sparkSession
-        pieces, triggers = run_together(spark, lambda: self.pieces, lambda: materialize(self.triggers))
-        return triggered_spans(pieces, triggers, self.rules)
+        return triggered_spans(self.pieces, self.stored_triggers, self.rules)
 
     @cached_property
     def segments(self) -> DataFrame:
@@ -114,15 +134,31 @@ class Analysis:
         return close_gaps(raw_zones(self.triggered, self.pieces, self.rules), self.rules.closing_m)
 
     @cached_property
-    def candidates(self) -> DataFrame:
-        """The roads clipped to the mask, ``with_own_segments``."""
+    def _residential(self) -> DataFrame:
+        without_repeats = "transform(whole, part -> filter(part, (v, i) -> i = 0 OR v != part[i - 1]))"
+        return self._inputs[0].where(f"whole IS NOT NULL AND line_m >= {double(MIN_STRETCH_M)}").selectExpr(
+            *ROAD,
+            "line_m",
+            "line_m AS length_m",
+            "array(struct(0D AS from_m, line_m AS to_m)) AS runs",
+            f"{geometry('line', METRIC, without_repeats)} AS geom",
+        )
+
+    @cached_property
+    def _main_candidates(self) -> DataFrame:
         on_main_roads = self.segments.where(f"NOT {IS_RESIDENTIAL}")
-        return materialize(with_own_segments(clip_roads(self.pieces, self.mask), on_main_roads))
+        return materialize(with_own_segments(clip_main_roads(self.pieces, self.mask), on_main_roads))
+
+    @cached_property
+    def candidates(self) -> DataFrame:
+        """The roads clipped to the mask. Residential roads lie wholly inside."""
+        return self._residential.unionByName(self._main_candidates.select(*_CANDIDATE))
 
     @cached_property
     def judged(self) -> DataFrame:
         """The candidates with their justification and the reason, if any, for keeping them."""
-        return materialize(judge_candidates(self.candidates, self.segments, self.rules))
+        residential = derive(self._residential, justification=text(RESIDENTIAL), kept_as=text(RESIDENTIAL))
+        return residential.unionByName(materialize(judge_candidates(self._main_candidates, self.segments, self.rules)))
 
     @cached_property
     def zones(self) -> DataFrame:

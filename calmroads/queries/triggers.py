@@ -25,20 +25,19 @@ def trigger_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 def road_trigger_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every eligible road with each trigger whose buffer it meets, and their distance."""
     analysis = Analysis.of(read_layers(spark, data_dir))
-    return segments.road_trigger_pairs(analysis.pieces, analysis.triggers)
+    return segments.road_trigger_pairs(analysis.pieces, analysis.stored_triggers)
 
 
 def road_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every eligible road clipped to each trigger's buffer, measured along the road."""
-    analysis = Analysis.of(read_layers(spark, data_dir))
-    spans = segments.triggered_spans(analysis.pieces, analysis.triggers)
+    spans = Analysis.of(read_layers(spark, data_dir)).spans
     return segments.measure_segments(spans).withColumnRenamed("name", "road_name")
 
 
 def triggered_road_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each eligible road lies directly in trigger buffers, counting overlaps once."""
     analysis = Analysis.of(read_layers(spark, data_dir))
-    return facilities.triggered_lengths(analysis.pieces, analysis.triggers)
+    return facilities.triggered_lengths(analysis.pieces, analysis.stored_triggers)
 
 
 def extra_trigger_impact(
