@@ -89,7 +89,7 @@ def _components(links: DataFrame, links_per_task: int, depth: int) -> DataFrame:
         return links.selectExpr("a AS node", "b AS component")
     cores = links.sparkSession.sparkContext.defaultParallelism
     tasks = max(math.ceil(n_links / links_per_task), 1 if depth else cores)
-    areas = links.repartitionByRange(tasks, "place", "a", "b")
+    areas = links.repartitionByRange(tasks, "place", "a", "b") if tasks > 1 else links.coalesce(1)
     # Ranks drawn afresh at each depth shrink the graph by a constant factor even where the cuts are unlucky.
     ranked = derive(areas, rank_a=f"xxhash64(a, {depth})", rank_b=f"xxhash64(b, {depth})")
     node_type = dict(links.dtypes)["a"]
