@@ -129,13 +129,16 @@ def _hub_links(spokes: DataFrame, members: DataFrame, likeness: Likeness) -> Dat
 def _families(unsettled: DataFrame, likeness: Likeness) -> DataFrame:
     """``doc_id``, ``size`` and ``family``, such that any two similar texts are of one family.
 
-    With shingles ordered from rare to common, two similar texts share one among the first ``1 - threshold`` of each
-    (Chaudhuri, Ganti and Kaushik, 2006). Texts that have only boilerplate in common do not.
+    Two similar texts must overlap by a number of shingles that follows from their sizes, so the rarest one that they
+    share has at least that many commoner ones in each (Xiao et al., 2008). Families are linked by such shingles, and
+    texts that have only boilerplate in common have none.
     """
     cells = unsettled.mapInArrow(partial(_list_cells, likeness), "doc_id bigint, size bigint, cell bigint")
-    shared = with_totals(cells, ["cell"], "n_texts > 1", n_texts="count(*)")
+    shared = with_totals(cells, ["cell"], "n_texts > 1", n_texts="count(*)", least_size="min(size)")
     ranked = derive(shared, from_common="row_number() OVER (PARTITION BY doc_id ORDER BY n_texts DESC, cell)")
-    rarest = ranked.where(f"from_common >= size * {double(likeness.threshold)} - 1e-6")
+    share = double(likeness.threshold)
+    overlap = f"(size + greatest(least_size, size * {share})) * {share} / (1 + {share})"
+    rarest = ranked.where(f"from_common >= {overlap} - 1e-6")
     rarest = materialize(rarest.select("doc_id", "size", "cell"))
     links = with_totals(rarest, ["cell"], b="min(doc_id)").where("doc_id != b").selectExpr("doc_id AS a", "b")
     families = connected_components(links.distinct()).selectExpr("node AS doc_id", "component AS family")
