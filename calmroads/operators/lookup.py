@@ -11,7 +11,7 @@ from calmroads.operators.grid import CELL, cell_of, spread, z_order
 from calmroads.operators.pieces import PIECE_M
 from calmroads.runtime import key_set, materialize_as_parquet
 
-_MOST_BOXES = 64
+_MOST_BOXES = 32
 _LEVELS = 12
 _CELL_M = 500.0
 

@@ -46,8 +46,11 @@ def rejections(report: DataFrame) -> DataFrame:
 def import_elements(workspace: Workspace, input_folder: str) -> Elements:
     """Decode the readable extracts of a folder into the element tables, and record the rejected files."""
     scan = scan_extracts(workspace.spark, input_folder)
-    workspace.rejected_files.replace(rejections(scan.report))
-    files = dict(scan.report.groupBy("status").count().collect())
+    _, files = run_together(
+        workspace.spark,
+        lambda: workspace.rejected_files.replace(rejections(scan.report)),
+        lambda: dict(scan.report.groupBy("status").count().collect()),
+    )
     log.info("files in %s by status: %s; reasons are in %s", input_folder, files, workspace.rejected_files.folder.path)
     if "ok" not in files:
         raise NoReadableExtract(f"no readable {EXTENSION} file in {input_folder}")
@@ -57,7 +60,7 @@ def import_elements(workspace: Workspace, input_folder: str) -> Elements:
 def import_extracts(workspace: Workspace, input_folder: str, rules: Rules = STANDARD) -> None:
     """Replace the elements, the three layers and the eligible roads from a folder of extracts."""
     layers = workspace.replace_layers(build_layers(import_elements(workspace, input_folder)))
-    workspace.roads.replace(relevant_roads(layers.lines, rules))
+    workspace.roads.replace(relevant_roads(layers.lines, rules, for_storing=True))
     log.info("stored layers and eligible roads in %s", workspace.folder)
 
 
@@ -102,7 +105,11 @@ def export(workspace: Workspace) -> None:
 
 def full_refresh(workspace: Workspace, input_folder: str, rules: Rules = STANDARD, database: str = DATABASE) -> None:
     """Everything from a folder of extracts to the two published and exported layers."""
-    import_extracts(workspace, input_folder, rules)
-    analysis = Analysis(workspace.roads.read(), trigger_objects(workspace.read_layers(), rules), rules)
-    store_zones(analysis.zones, workspace.zones)
+    layers = workspace.replace_layers(build_layers(import_elements(workspace, input_folder)))
+    roads = materialize(relevant_roads(layers.lines, rules, for_storing=True))
+    run_together(
+        workspace.spark,
+        lambda: workspace.roads.replace(roads),
+        lambda: store_zones(Analysis(roads, trigger_objects(layers, rules), rules).zones, workspace.zones),
+    )
     run_together(workspace.spark, lambda: workspace.publish(database), lambda: export(workspace))

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from calmroads.functions.projection import to_metric
+from calmroads.functions.projection import WEB_MERCATOR, to_metric, with_degree_box
+from calmroads.functions.shapes import BOX, with_box
 from calmroads.functions.sql import derive, one_of
 from calmroads.functions.tags import is_eligible, is_slow, tag
 from calmroads.operators.keys import FEATURE_KEY, without_copies
@@ -33,10 +34,16 @@ def eligible_lines(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     return without_copies(exclude_low_speed(filter_road_classes(lines, rules), rules))
 
 
-def relevant_roads(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """The eligible roads in metres: ``osm_id, sub, highway, name, geom``."""
+def relevant_roads(lines: DataFrame, rules: Rules = STANDARD, for_storing: bool = False) -> DataFrame:
+    """The eligible roads in metres: ``osm_id, sub, highway, name, geom``.
+
+    ``for_storing`` adds their box in degrees, which the stored lines give without converting every vertex back.
+    """
+    roads = exclude_low_speed(filter_road_classes(lines, rules), rules).select(*ROAD, "geom")
+    if for_storing:
+        roads = with_degree_box(with_box(roads), WEB_MERCATOR).drop(*BOX)
     # Copies go last, so that the roads are still partitioned by their key when they are cut into pieces.
-    return without_copies(to_metric(exclude_low_speed(filter_road_classes(lines, rules), rules).select(*ROAD, "geom")))
+    return without_copies(to_metric(roads))
 
 
 def eligible_ways(ways: DataFrame, rules: Rules = STANDARD) -> DataFrame:

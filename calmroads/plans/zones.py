@@ -41,7 +41,8 @@ def raw_zones(segments: DataFrame, pieces: DataFrame, rules: Rules = STANDARD) -
 
 def pieces_and_residential(roads: DataFrame) -> DataFrame:
     """The ``road_pieces``. The first of a residential road, which is never clipped, also has that road ``whole``."""
-    marked = derive(roads, whole=f"IF({IS_RESIDENTIAL}, geom.parts, NULL)")
+    without_repeats = "transform(geom.parts, part -> filter(part, (v, i) -> i = 0 OR v != part[i - 1]))"
+    marked = derive(roads, whole=f"IF({IS_RESIDENTIAL}, {without_repeats}, NULL)")
     return to_measured_pieces(marked, FEATURE_KEY, ["highway", "name"], once=["whole"])
 
 
@@ -135,13 +136,12 @@ class Analysis:
 
     @cached_property
     def _residential(self) -> DataFrame:
-        without_repeats = "transform(whole, part -> filter(part, (v, i) -> i = 0 OR v != part[i - 1]))"
         return self._inputs[0].where(f"whole IS NOT NULL AND line_m >= {double(MIN_STRETCH_M)}").selectExpr(
             *ROAD,
             "line_m",
             "line_m AS length_m",
             "array(struct(0D AS from_m, line_m AS to_m)) AS runs",
-            f"{geometry('line', METRIC, without_repeats)} AS geom",
+            f"{geometry('line', METRIC, 'whole')} AS geom",
         )
 
     @cached_property

@@ -27,7 +27,8 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relevant_roads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the roads of the four classes that are not slow yet, in metres and by area, and measure them."""
-    stored = Workspace.for_run(spark, "roads").roads.replace(roads.relevant_roads(_lines(spark, data_dir)))
+    eligible = roads.relevant_roads(_lines(spark, data_dir), for_storing=True)
+    stored = Workspace.for_run(spark, "roads").roads.replace(eligible)
     return stored.selectExpr(*ROAD, f"{vertex_count()} AS n_vertices", f"{length()} AS length_m", *BOX)
 
 
@@ -89,7 +90,7 @@ def search_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the eligible roads by area, and find in the stored layer the roads of every requested map window."""
     lines, views = read_tables(spark, data_dir, "layer_lines", "map_views")
     table = Workspace.for_run(spark, "search").roads
-    table.replace(roads.relevant_roads(lines))
+    table.replace(roads.relevant_roads(lines, for_storing=True))
     return viewer.search_windows(table, views, [*FEATURE_KEY, "highway"])
 
 

@@ -99,7 +99,7 @@ def keep_layers_published(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot, changes = read_elements(spark, data_dir), read_table(spark, data_dir, "osm_changes")
     workspace = Workspace.for_run(spark, "kept-published")
     layers = workspace.replace_layers(build_layers(snapshot.map(current)))
-    roads = relevant_roads(layers.lines)
+    roads = relevant_roads(layers.lines, for_storing=True)
     run_together(spark, lambda: workspace.roads.replace(roads), lambda: refresh.analyse(workspace))
     workspace.publish(DATABASE)
     stages = [materialize(_published_rows(spark, "published"))]

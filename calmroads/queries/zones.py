@@ -93,7 +93,7 @@ def candidate_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _publish(spark: SparkSession, data_dir: str) -> dict[str, PublishedLayer]:
     layers, workspace = read_layers(spark, data_dir), Workspace.for_run(spark, "published")
-    roads = workspace.roads.replace(relevant_roads(layers.lines))
+    roads = workspace.roads.replace(relevant_roads(layers.lines, for_storing=True))
     refresh.store_zones(Analysis(roads, trigger_objects(layers)).zones, workspace.zones)
     workspace.publish()
     return {name: open_layer(spark, DATABASE, name) for name in (ROADS_LAYER, ZONES_LAYER)}

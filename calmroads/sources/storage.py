@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from calmroads.functions.projection import with_degree_box
-from calmroads.functions.shapes import with_box
+from calmroads.functions.shapes import DEGREE_BOX, with_box
 from calmroads.functions.sql import derive, double, quoted
 from calmroads.operators.grid import z_order
 from calmroads.operators.keys import latest
@@ -179,9 +179,10 @@ class StoredTable:
         return self.read().where(f"xmax >= {west} AND ymax >= {south} AND xmin <= {east} AND ymin <= {north}")
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored."""
+        """Make ``rows`` the whole table and return them as stored. Rows of a layer may bring their box in degrees."""
         if self.srid:
-            rows = with_degree_box(cluster_by_area(with_box(rows)), self.srid)
+            rows = cluster_by_area(with_box(rows))
+            rows = rows if set(DEGREE_BOX) <= set(rows.columns) else with_degree_box(rows, self.srid)
         return self._scan(self._write(rows, "full"))
 
     def upsert(self, rows: DataFrame, delete_where: str = "false") -> None:

@@ -27,9 +27,12 @@ def tables(start_query, data_dir):
 
 
 @pytest.fixture(scope="module")
-def rows(tables):
-    finished = {name: table.result() for name, table in tables.items() if not table.exception()}
-    return {name: [Row(**row) for row in table.to_pylist()] for name, table in finished.items()}
+def rows(start_query, data_dir):
+    class RowsByQuery(dict):
+        def __missing__(self, name):
+            return self.setdefault(name, [Row(**row) for row in start_query(name, data_dir).result().to_pylist()])
+
+    return RowsByQuery()
 
 
 @pytest.fixture(scope="module")
