@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from calmroads.llm.arrays import equal_runs, logistic, offsets_of, owners, run_sums
 from calmroads.llm.corpus import texts, whole_text
 from calmroads.llm.quality_signals import BAD, GOOD, LABELLERS, N_FEATURES, features, traits, votes
-from calmroads.llm.sampling import training_sample
+from calmroads.llm.sampling import fit_on_executor, training_sample
 from calmroads.llm.text import row_slices, small_batches, split_words
 from calmroads.runtime import ship_with_tasks
 
@@ -91,10 +91,10 @@ def _examples(sample: pa.Array, labels: LabelModel) -> Iterator[tuple[np.ndarray
         yield labels.posterior(votes(seen)), np.bincount(text, minlength=len(counts)), feature, rates
 
 
-def _train_scorer(sample: pa.Array, labels: LabelModel, n_steps: int = 150) -> QualityModel:
-    """Logistic regression on the posterior labels, by gradient descent with Nesterov momentum."""
+def _train_scorer(sample: pa.Array, labels: LabelModel, n_steps: int = 150) -> tuple[np.ndarray, float]:
+    """The weights and bias of a logistic regression on the posterior labels, by Nesterov's gradient descent."""
     if not len(sample):
-        return QualityModel(labels, np.zeros(N_FEATURES, np.float32), 0.0)
+        return np.zeros(N_FEATURES, np.float32), 0.0
     targets, sizes, feature, rates = map(np.concatenate, zip(*_examples(sample, labels)))
     offsets = offsets_of(sizes)
     weights, velocity = np.zeros((2, N_FEATURES + 1), np.float32)
@@ -105,7 +105,7 @@ def _train_scorer(sample: pa.Array, labels: LabelModel, n_steps: int = 150) -> Q
         gradient = np.append(np.bincount(feature, np.repeat(errors, sizes) * rates, N_FEATURES), errors.sum())
         velocity = momentum * velocity - gradient.astype(np.float32)
         weights += velocity
-    return QualityModel(labels, weights[:-1], float(weights[-1]))
+    return weights[:-1], float(weights[-1])
 
 
 def fit_quality(docs: DataFrame, most_texts: int = 4000, most_bytes: int = 12 << 20) -> QualityModel:
@@ -117,7 +117,9 @@ def fit_quality(docs: DataFrame, most_texts: int = 4000, most_bytes: int = 12 <<
     tally = corpus.mapInArrow(_vote, "pattern bigint").groupBy("pattern").count().toArrow().sort_by("pattern")
     n_texts = tally["count"].to_numpy()
     labels = estimate_labellers(tally["pattern"].to_numpy()[:, None] // _PLACE_VALUES % 3, n_texts)
-    return _train_scorer(training_sample(corpus, n_texts.sum(), most_texts, most_bytes), labels)
+    sample = training_sample(corpus, n_texts.sum(), most_texts, most_bytes)
+    weights, bias = fit_on_executor(sample, lambda table: _train_scorer(table["text"].combine_chunks(), labels))
+    return QualityModel(labels, weights, bias)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:

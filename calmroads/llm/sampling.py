@@ -1,21 +1,46 @@
-"""Bounded training samples for the classifiers."""
+"""Bounded training samples for the classifiers, and fitting on them."""
+
+import pickle
+from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from calmroads.functions.sql import derive
-from calmroads.runtime import materialize
+from calmroads.runtime import materialize, ship_with_tasks
+
+ship_with_tasks(__name__)
+
+Fitted = TypeVar("Fitted")
 
 
-def training_sample(rows: DataFrame, n_rows: int, most_rows: int, most_bytes: int) -> pa.Array:
+def training_sample(rows: DataFrame, n_rows: int, most_rows: int, most_bytes: int) -> DataFrame:
     """A repeatable random sample of whole texts from ``n_rows`` rows, within both bounds whatever the table's size.
 
-    A text is drawn by its hash, so its copies count once. A text of over a quarter of ``most_bytes`` is not drawn.
+    A ``text`` is drawn by its hash, ``lot``, so its copies count once. One of over a quarter of ``most_bytes`` is not.
     """
     share = min(1.0, 1.25 * most_rows / max(n_rows, 1))
     lots = derive(rows.select("text"), lot="shiftrightunsigned(xxhash64(text), 1)", n_bytes="octet_length(text)")
-    drawn = lots.where(f"lot <= {share * 2.0**63:e} AND n_bytes <= {most_bytes // 4}").dropDuplicates(["lot"])
-    drawn = materialize(drawn)
+    drawn = lots.where(f"lot <= {share * 2.0**63:e} AND n_bytes <= {most_bytes // 4}")
+    drawn = materialize(drawn.dropDuplicates(["lot"]))
     sizes = drawn.select("lot", "n_bytes").orderBy("lot").limit(most_rows).toArrow()
     fitting = sizes["lot"].to_numpy()[sizes["n_bytes"].to_numpy().cumsum() <= most_bytes]
-    return drawn.where(f"lot <= {fitting.max(initial=-1)}L").toArrow().sort_by("lot")["text"].combine_chunks()
+    return drawn.where(f"lot <= {fitting.max(initial=-1)}L").select("lot", "text")
+
+
+def fit_on_executor(sample: DataFrame, fit: Callable[[pa.Table], Fitted]) -> Fitted:
+    """What ``fit`` returns for a bounded sample, which it gets sorted by all columns. That must be plain data.
+
+    Fitting takes many times the memory of the sample, which the process that plans the jobs should not have to spare.
+    """
+    schema = to_arrow_schema(sample.schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.concat_tables([schema.empty_table(), *(pa.table(batch).cast(schema) for batch in batches)])
+        fitted = fit(table.sort_by([(name, "ascending") for name in schema.names]))
+        yield pa.record_batch({"fitted": [pickle.dumps(fitted)]})
+
+    [(fitted,)] = sample.repartition(1).mapInArrow(run, "fitted binary").collect() or [(None,)]
+    return pickle.loads(fitted) if fitted else fit(schema.empty_table())

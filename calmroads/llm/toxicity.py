@@ -19,10 +19,11 @@ from calmroads.functions.sql import summarise
 from calmroads.llm.arrays import eight_bytes, equal_runs, logistic, offsets_of, owners, ranges, run_maxima
 from calmroads.llm.corpus import only, texts, whole_text
 from calmroads.llm.memo import Memo, per_worker
-from calmroads.llm.sampling import training_sample
+from calmroads.llm.sampling import fit_on_executor, training_sample
 from calmroads.llm.string_kernel import KernelMachine, Landmarks, train_machine
 from calmroads.llm.text import row_slices, split_at_blanks, split_lowered
-from calmroads.runtime import ship_with_tasks
+from calmroads.model import stack
+from calmroads.runtime import run_each, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -200,13 +201,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     """
     present = labels.select("doc_id", "toxic").join(docs.select("doc_id"), "doc_id", "left_semi")
     labelled = summarise(present, ["doc_id"], toxic="max(int(toxic))")
-    samples = []
-    for label in (1, 0):
+
+    def sample(label: int) -> DataFrame:
         chosen = labelled.where(f"toxic = {label}").orderBy(F.xxhash64("doc_id")).limit(training.most_texts)
         rows = only(texts(docs), chosen)
-        samples.append(training_sample(rows, training.most_texts, training.most_texts, training.most_bytes))
-    toxic = np.repeat([True, False], [len(sample) for sample in samples])
-    return train_on_documents(pa.concat_arrays(samples), toxic, training)
+        drawn = training_sample(rows, training.most_texts, training.most_texts, training.most_bytes)
+        return drawn.withColumn("toxic", F.lit(label == 1))
+
+    def fit(table: pa.Table) -> tuple:
+        machine, pooling = train_on_documents(table["text"].combine_chunks(), table["toxic"].to_numpy(), training)
+        return tuple(machine), pooling
+
+    machine, pooling = fit_on_executor(stack(run_each(docs.sparkSession, sample, (0, 1))), fit)
+    return ToxicityModel(KernelMachine(*machine), pooling)
 
 
 def _readings(token: str) -> list[bytes]:

@@ -30,11 +30,11 @@ def test_the_query_agrees_with_labels_that_it_never_sees(spark, data_dir, sample
 
 def test_a_training_sample_is_bounded_and_repeatable(spark):
     docs = documents(spark, [prose(seed % 400, 1) for seed in range(600)] + ["x" * 10**6])
-    assert len(training_sample(docs, 601, 1000, 10**6)) == 400
-    assert 25 <= len(training_sample(docs, 601, 50, 10**6)) <= 50
-    sample = training_sample(docs, 601, 1000, 2000)
-    assert 1800 < len("".join(sample.to_pylist())) <= 2000
-    assert sample == training_sample(docs.repartition(5), 601, 1000, 2000)
+    assert training_sample(docs, 601, 1000, 10**6).count() == 400
+    assert 25 <= training_sample(docs, 601, 50, 10**6).count() <= 50
+    sample = sorted(training_sample(docs, 601, 1000, 2000).collect())
+    assert 1800 < sum(len(row.text) for row in sample) <= 2000
+    assert sample == sorted(training_sample(docs.repartition(5), 601, 1000, 2000).collect())
 
 
 def test_odd_rows(odd, empty):
