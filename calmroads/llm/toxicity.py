@@ -42,13 +42,13 @@ _WORST_WORD_DECIDES = (5.0, 0.0, 0.0, 0.0)
 class Training:
     """The bounds of training. Of each class at most ``most_texts`` labelled texts of ``most_bytes`` in all are read.
 
-    Half the ``landmarks`` are witnesses and half the clean words that are hardest to tell from them. The machine sees
-    the ``negatives`` hardest clean words, and ``cost`` is the price of a margin violation.
+    Half the ``landmarks`` are witnesses and their disguises, and half the clean words that are hardest to tell from
+    them. The machine sees the ``negatives`` hardest clean words, and ``cost`` is the price of a margin violation.
     """
 
     most_texts: int = 3000
     most_bytes: int = 8 << 20
-    landmarks: int = 256
+    landmarks: int = 320
     negatives: int = 6000
     cost: float = 10.0
 
@@ -149,6 +149,12 @@ def _with_insertions(words: list[bytes], n_copies: int) -> list[bytes]:
     ]
 
 
+def _halves(words: list[bytes]) -> list[bytes]:
+    """Either half of each word. Half an insult is taken for harmless, even if no clean text happens to show it."""
+    halves = (half for word in words for half in (word[: (len(word) + 1) // 2], word[len(word) // 2 :]))
+    return [half for half in dict.fromkeys(halves) if half not in words]
+
+
 def train_on_sentences(sentences: pa.Array, toxic: np.ndarray, training: Training = Training()) -> KernelMachine:
     """Alternate between fitting the machine and choosing the witnesses and hardest negatives by its margins.
 
@@ -170,10 +176,12 @@ def train_on_sentences(sentences: pa.Array, toxic: np.ndarray, training: Trainin
             badness = Landmarks(landmarks).nearness(vocabulary)
         hardest = clean[np.argsort(-badness[clean], kind="stable")[: training.negatives]]
         negatives = [vocabulary[word] for word in hardest]
-        variants = _with_insertions(landmarks, 16)
-        weights = np.sqrt(np.concatenate([n_sentences, np.full(len(variants), 0.25), in_clean[hardest]]))
+        variants, halves = _with_insertions(landmarks, 16), _halves(landmarks)
+        counts = [n_sentences, np.full(len(variants), 0.25), in_clean[hardest], np.ones(len(halves))]
+        weights, negatives = np.sqrt(np.concatenate(counts)), negatives + halves
         signs = np.repeat([1.0, -1.0], [len(positives) + len(variants), len(negatives)])
-        landmarks += negatives[: training.landmarks // 2]
+        landmarks = (landmarks + variants[::2])[: training.landmarks // 2]
+        landmarks += (halves[: training.landmarks // 16] + negatives)[: training.landmarks // 2]
         machine = train_machine(positives + variants + negatives, signs, training.cost * weights, landmarks)
     return machine
 
