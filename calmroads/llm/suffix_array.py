@@ -8,15 +8,18 @@ forty is enough.
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from calmroads.llm.arrays import equal_runs
 from calmroads.llm.corpus import identified, texts
@@ -27,19 +30,31 @@ from calmroads.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MOST_SPLITTERS = 1 << 17
 _SAMPLES_PER_SPLITTER = 24
 _PILE_BYTES = 16 << 20
+_SETTLED_ADDRESSES = 65_521
 _RANGE = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("end", "<i4")])
-_PARCELS = pa.schema({"bucket": pa.int32(), "settled": pa.bool_(), "content": pa.binary()})
+_PARCELS = pa.schema({"address": pa.int32(), "settled": pa.bool_(), "content": pa.binary()})
 
 
-def _sample_splitters(corpus: DataFrame, suffixes: Suffixes, bucket_bytes: int) -> np.ndarray:
-    """Sorted keys that cut the windows into buckets of about equal size, from evenly spaced windows."""
-    total = corpus.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
-    cores = corpus.sparkSession.sparkContext.defaultParallelism
-    n_buckets = min(max(math.ceil(total / bucket_bytes), cores), MOST_SPLITTERS)
-    stride = total // (n_buckets * _SAMPLES_PER_SPLITTER) + 1
+@dataclass(frozen=True)
+class Sizing:
+    """How the work is divided. None of this affects the result.
+
+    A bucket stands for ``bucket_bytes`` of text and takes about twenty times that in memory. ``most_splitters`` bounds
+    the sample and the broadcast; a larger corpus has several buckets between two splitters. The buckets are shared out
+    over at most ``most_tasks`` tasks, or two for each core if that is more, since parcels compress well only while
+    they are few.
+    """
+
+    bucket_bytes: int = 4 << 20
+    most_splitters: int = 1 << 16
+    most_tasks: int = 256
+
+
+def _sample_splitters(corpus: DataFrame, suffixes: Suffixes, n_bytes: int, n_ranges: int) -> np.ndarray:
+    """Sorted keys that cut the windows into ranges of about equal size, from evenly spaced windows."""
+    stride = n_bytes // (n_ranges * _SAMPLES_PER_SPLITTER) + 1
     spaced = corpus.selectExpr(
         "CAST(text AS binary) AS bytes",
         f"1 + pmod(xxhash64(doc_id), {stride}L) AS first",
@@ -69,27 +84,38 @@ def _extents(records: np.ndarray) -> np.ndarray:
     return np.rec.fromarrays([records["doc_id"], at - records["before"], at + records["after"]], dtype=_RANGE)
 
 
-def _parcels(rows: np.ndarray, buckets: np.ndarray, to_bytes: Callable, settled: bool) -> pa.RecordBatch:
-    """One compressed parcel per bucket, which takes under half the shuffle space of a row per suffix."""
-    order, compressor = np.argsort(buckets, kind="stable"), zstandard.ZstdCompressor()
-    first, counts = equal_runs(buckets[order])
+def _parcels(rows: np.ndarray, addresses: np.ndarray, to_bytes: Callable, settled: bool) -> pa.RecordBatch:
+    """One compressed parcel per address, which takes under half the shuffle space of a row per suffix."""
+    order, compressor = np.argsort(addresses, kind="stable"), zstandard.ZstdCompressor(level=6)
+    first, counts = equal_runs(addresses[order])
     contents = [compressor.compress(to_bytes(rows.take(order[at : at + count]))) for at, count in zip(first, counts)]
-    return pa.record_batch([buckets[order[first]], [settled] * len(first), contents], schema=_PARCELS)
+    return pa.record_batch([addresses[order[first]], [settled] * len(first), contents], schema=_PARCELS)
 
 
-def _deal_out(suffixes: Suffixes, splitters: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Send suffixes to their buckets. Copies are settled here, so a hot passage leaves a pile only once."""
+def _deal_out(
+    suffixes: Suffixes, splitters: Broadcast, n_shares: int, per_task: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Send suffixes to the tasks of their buckets. Copies are settled here, so a hot passage leaves a pile once."""
     parts = (
         part
         for batch in small_batches(batches)
         for part in suffixes.of_texts(batch["doc_id"].to_numpy(), *utf8_bytes(batch["text"]))
     )
     for pile in _piles(parts):
-        records, buckets = suffixes.route(pile, splitters.value)
+        records = suffixes.route(pile, splitters.value, n_shares)
         is_copy = suffixes.later_copies(records)
-        copies = _extents(records.compress(is_copy))
-        yield _parcels(records.compress(~is_copy), buckets[~is_copy], suffixes.to_bytes, settled=False)
-        yield _parcels(copies, copies["doc_id"] % (len(splitters.value) + 1), np.ndarray.tobytes, settled=True)
+        copies, records = _extents(records.compress(is_copy)), records.compress(~is_copy)
+        yield _parcels(records, records["bucket"] // per_task, suffixes.to_bytes, settled=False)
+        yield _parcels(copies, copies["doc_id"] % _SETTLED_ADDRESSES, np.ndarray.tobytes, settled=True)
+
+
+def _repack(suffixes: Suffixes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Address the suffixes of a task by bucket, so that Spark can put them in order on disk."""
+    for batch in small_batches(batches, _PILE_BYTES // 3, "content"):
+        yield batch.filter(batch["settled"])
+        contents = batch["content"].filter(pc.invert(batch["settled"])).to_pylist()
+        for pile in _piles(suffixes.from_bytes(zstandard.decompress(content)) for content in contents):
+            yield _parcels(pile, pile["bucket"], suffixes.to_bytes, settled=False)
 
 
 def _bucket_repeats(suffixes: Suffixes, contents: Iterable[bytes]) -> Iterator[np.ndarray]:
@@ -112,24 +138,30 @@ def _sort_buckets(suffixes: Suffixes, batches: Iterator[pa.RecordBatch]) -> Iter
             yield pa.record_batch({name: np.ascontiguousarray(found[name]) for name in _RANGE.names})
 
 
-def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100, bucket_bytes: int = 4 << 20) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100, sizing: Sizing = Sizing()) -> DataFrame:
     """Remove every byte under a string of ``min_bytes`` UTF-8 bytes that also starts earlier in the corpus.
 
     Earlier means under a smaller id, or further up in the same text, where the two may overlap. Strings never cross
     documents and are judged on the input. Returns per document ``doc_id``, ``n_bytes``, ``n_removed``, the maximal
     ``removed`` ranges and the ``kept`` bytes, which are binary because a cut may fall inside a character.
 
-    A bucket stands for ``bucket_bytes`` of text and takes about twenty times that in memory. Beyond
-    ``MOST_SPLITTERS`` buckets, which bounds the sample and the broadcast, the buckets grow instead.
-
     Null and empty texts come back empty, and shorter ones than ``min_bytes`` whole. Rows without an id are left out,
     and rows that share an id count once. Other columns are ignored, and an empty table gives no rows.
     """
     corpus, suffixes = identified(texts(docs)), Suffixes(min_bytes)
-    splitters = _sample_splitters(corpus, suffixes, bucket_bytes)
-    shared = docs.sparkSession.sparkContext.broadcast(splitters)
+    context = docs.sparkSession.sparkContext
+    n_bytes = corpus.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
+    n_buckets = max(math.ceil(n_bytes / sizing.bucket_bytes), context.defaultParallelism)
+    n_shares = math.ceil(n_buckets / sizing.most_splitters)
+    splitters = _sample_splitters(corpus, suffixes, n_bytes, n_buckets // n_shares)
+    n_tasks = min(len(splitters) + 1, max(sizing.most_tasks, 2 * context.defaultParallelism))
+    per_task = math.ceil(2 * (len(splitters) + 1) * n_shares / n_tasks)
+
     # Which copies a task settles depends on the order of its texts, and a task that is run again must settle the same.
-    ordered = corpus.sortWithinPartitions("doc_id")
-    parcels = ordered.mapInArrow(partial(_deal_out, suffixes, shared), "bucket int, settled boolean, content binary")
-    buckets = parcels.repartition(len(splitters) + 1, "bucket").sortWithinPartitions("bucket", "settled")
+    deal_out = partial(_deal_out, suffixes, context.broadcast(splitters), n_shares, per_task)
+    parcels = corpus.sortWithinPartitions("doc_id").mapInArrow(deal_out, from_arrow_schema(_PARCELS))
+    parcels = parcels.repartitionById(n_tasks, "address")
+    if per_task > 2:
+        parcels = parcels.mapInArrow(partial(_repack, suffixes), parcels.schema)
+    buckets = parcels.sortWithinPartitions("address", "settled")
     return cut_ranges(corpus, buckets.mapInArrow(partial(_sort_buckets, suffixes), RANGES))

@@ -19,7 +19,7 @@ ship_with_tasks(__name__)
 ANCHOR_BYTES = 16
 _WINDOWS_AT_ONCE = 1 << 15
 _POSITION = np.uint64((1 << 20) - 1)
-_PLACE = {"doc_id": "<i8", "position": "<i4", "before": "<i2", "after": "<i2"}
+_PLACE = {"bucket": "<i8", "doc_id": "<i8", "position": "<i4", "before": "<i2", "after": "<i2"}
 
 
 def multikey_quicksort(rows: np.ndarray) -> np.ndarray:
@@ -95,7 +95,7 @@ class Suffixes:
             start = np.maximum(low + first, offsets[doc])
             end = np.minimum(low + first + n_windows - 1 + self.window, offsets[doc + 1])
             at, doc, start, end = (values[end - start >= self.window] for values in (at, doc, start, end))
-            records = np.empty(len(at), self.dtype)
+            records = np.zeros(len(at), self.dtype)
             records["doc_id"], records["position"], records["bytes"] = doc_ids[doc], at - offsets[doc], surroundings[at]
             yield self._narrow(records, at - start, end - at)
 
@@ -128,12 +128,13 @@ class Suffixes:
         anchor = self.anchors(np.frombuffer(window, np.uint8))[0]
         return window[anchor:] + window[:anchor]
 
-    def route(self, records: np.ndarray, splitters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Records and their buckets, such that equal windows meet.
+    def route(self, records: np.ndarray, splitters: np.ndarray, n_shares: int = 1) -> np.ndarray:
+        """Records with their ``bucket``, such that equal windows meet.
 
         The leading bytes settle nearly every suffix. One that ties with a splitter is compared across that boundary
         window by window, and goes to each side on which it has any. A common phrase is thus spread over many
-        buckets. Bucket ``2i`` lies below splitter ``i``, and ``2i + 1`` holds the windows equal to it.
+        buckets. Range ``2i`` lies below splitter ``i``, and ``2i + 1`` holds the windows equal to it. Each range is
+        ``n_shares`` buckets, among which a hash of the leading bytes chooses.
         """
         heads = splitters.astype(f"S{ANCHOR_BYTES}")
         leading = _as_strings(records["bytes"][:, self.anchor : self.anchor + ANCHOR_BYTES])
@@ -151,7 +152,11 @@ class Suffixes:
         first, count = equal_runs(copies)
         source, buckets = np.divmod(copies[first], n_buckets)
         parts = self._narrow(tied.take(source), offsets[first + count - 1], self.window - offsets[first])
-        return np.concatenate([records.compress(settled), parts]), np.concatenate([2 * below[settled], buckets])
+        routed = np.concatenate([records.compress(settled), parts])
+        one, two = routed["bytes"][:, self.anchor : self.anchor + ANCHOR_BYTES].view(np.uint64).T
+        share = (mix(mix(one) + two) % np.uint64(n_shares)).view(np.int64)
+        routed["bucket"] = np.concatenate([2 * below[settled], buckets]) * n_shares + share
+        return routed
 
     def later_copies(self, records: np.ndarray) -> np.ndarray:
         """Marks records that equal an earlier one byte for byte. They are repeats, and no comparison needs them."""
@@ -187,14 +192,18 @@ class Suffixes:
         shared_behind, rank_behind = common_prefixes(backwards[order]), np.argsort(order)
         behind = np.minimum(_with_either_neighbour(shared_behind)[rank_behind], records["before"])
 
-        by_age = np.lexsort((records["position"], records["doc_id"]))
+        doc_ids, positions = records["doc_id"].copy(), records["position"].copy()
+        by_age = np.lexsort((positions, doc_ids))
         ahead, behind = ahead[by_age], behind[by_age]
         before, after = np.zeros((2, len(records)), np.int16)
         for offset in range(self.n_offsets):
             having = by_age[(behind >= offset) & (ahead >= self.window - offset)]
             run_ahead = np.cumsum(shared_ahead < self.window - offset)[having]
             run_behind = np.cumsum(shared_behind < offset)[rank_behind[having]]
-            later = np.delete(having, np.unique(run_ahead << 32 | run_behind, return_index=True)[1])
+            _, first, kind = np.unique(run_ahead << 32 | run_behind, return_index=True, return_inverse=True)
+            # A suffix that was sent to both sides of a boundary may be here twice, and is no repeat of itself.
+            earliest = having[first][kind]
+            later = having[(doc_ids[having] != doc_ids[earliest]) | (positions[having] != positions[earliest])]
             before[later], after[later] = offset, np.maximum(after[later], self.window - offset)
         records["before"], records["after"] = before, after
         return records.compress(after > 0)

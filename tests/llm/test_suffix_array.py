@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from calmroads.llm import queries
-from calmroads.llm.suffix_array import remove_repeated_bytes
+from calmroads.llm.suffix_array import Sizing, remove_repeated_bytes
 from calmroads.llm.suffix_sorting import Suffixes, multikey_quicksort
 from calmroads.llm.text import utf8_bytes
 from tests.llm.corpora import LONG_TEXT, by_id, documents, prose
@@ -37,8 +37,11 @@ def test_multikey_quicksort_sorts(rows):
     assert sorted(order) == list(range(len(rows))) and [rows[index] for index in order] == sorted(rows)
 
 
-@pytest.mark.parametrize("window, bucket_bytes", [(100, 1 << 20), (100, 1500), (17, 3000), (33, 2000)])
-def test_equals_brute_force_on_patchwork_texts(spark, window, bucket_bytes):
+@pytest.mark.parametrize(
+    "window, sizing",
+    [(100, Sizing()), (100, Sizing(1500)), (17, Sizing(3000)), (33, Sizing(2000)), (100, Sizing(500, 40, 1))],
+)
+def test_equals_brute_force_on_patchwork_texts(spark, window, sizing):
     draw = random.Random(window)
     sources = [prose(1), "a" * 400, "\0" * 300, "ab" * 200, "é語😀" * 60, "".join(draw.choices("ab", k=600))]
 
@@ -47,7 +50,7 @@ def test_equals_brute_force_on_patchwork_texts(spark, window, bucket_bytes):
         return source[draw.randrange(len(source)) :][: draw.choice([3, window - 1, window, window + 1, 250])]
 
     texts = ["".join(patch() for _ in range(draw.randint(0, 6))) for _ in range(150)]
-    found = by_id(remove_repeated_bytes(documents(spark, texts), window, bucket_bytes))
+    found = by_id(remove_repeated_bytes(documents(spark, texts), window, sizing))
     assert [(row.kept, len(row.removed)) for row in found] == _brute_force(texts, window)
 
 
@@ -65,7 +68,7 @@ def test_a_phrase_in_every_text_is_spread_over_the_buckets():
     records = np.concatenate(list(suffixes.of_texts(np.arange(len(texts)), *utf8_bytes(pa.array(texts)))))
     windows = [text.encode()[at % (len(text) - 99) :][:100] for at, text in enumerate(texts[:800]) if len(text) >= 100]
     splitters = np.unique(np.array([suffixes.sort_key(window) for window in windows], "S100"))[::16]
-    buckets = suffixes.route(records, splitters)[1]
+    buckets = suffixes.route(records, splitters)["bucket"]
     assert np.bincount(buckets).max() < 0.08 * len(buckets)
 
 
