@@ -28,10 +28,10 @@ from calmroads.llm.latent_space import (
     MATRIX_ROWS,
     N_TERMS,
     PASSAGE_WORDS,
-    passage_frequencies,
     passages,
     project,
     randomised_svd,
+    term_statistics,
     terms_of,
     tf_idf,
 )
@@ -127,8 +127,15 @@ def _sample_passages(share: float, batches: Iterator[pa.RecordBatch]) -> Iterato
         yield pa.record_batch({"terms": as_lists(chosen.ravel(), np.arange(len(chosen) + 1) * PASSAGE_WORDS)})
 
 
+def _by_term(idf: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each term's weight, and its column in a latent space: 0 unless it is among the ``known``."""
+    column_of = np.zeros(N_TERMS, np.int32)
+    column_of[known] = np.arange(len(known))
+    return idf.astype(np.float32), column_of
+
+
 def _weigh_sample(vocabulary: Broadcast, scale: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    idf, column_of = vocabulary.value
+    idf, column_of = _by_term(*vocabulary.value)
     for batch in batches:
         terms, weights = tf_idf(batch["terms"].flatten().to_numpy().reshape(-1, PASSAGE_WORDS), idf)
         yield _matrix_rows(column_of[terms], weights * np.float32(scale))
@@ -161,7 +168,7 @@ def _confirm(
 def _search(
     vocabulary: Broadcast, space: Broadcast, retrieval: Retrieval, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    (idf, column_of), (basis, probes, item_ids, queries, answers) = vocabulary.value, space.value
+    (idf, column_of), (basis, probes, item_ids, queries, answers) = _by_term(*vocabulary.value), space.value
     lengths = np.array([len(query) for query in queries], np.float32) / PASSAGE_WORDS
     cutoffs = retrieval.min_cosine * np.sqrt(np.minimum(lengths, 1 / lengths))
     for batch in small_batches(batches):
@@ -184,16 +191,13 @@ class _Index:
 
     def __init__(self, corpus: DataFrame, retrieval: Retrieval) -> None:
         self.corpus, self.retrieval = corpus, retrieval
-        counts = passage_frequencies(corpus)
-        self.idf = (np.log((counts[0] + 1) / (counts + 1)) + 0.1).astype(np.float32)
-        self.idf[0] = 0
-        self.common_terms = np.argsort(-counts, kind="stable")[:_COMMON_TERMS].copy()
+        n_passages, self.idf, self.common_terms = term_statistics(corpus, _COMMON_TERMS)
         # Documents are sampled first, so that most need not be cut into words again.
-        share = retrieval.fit_passages / max(counts[0], retrieval.fit_passages)
+        share = retrieval.fit_passages / max(n_passages, retrieval.fit_passages)
         doc_share = min(1.0, 8 * share)
         sampled = corpus.where(f"shiftrightunsigned(xxhash64(doc_id), 1) <= {doc_share * 2.0**63:e}")
         self.sample = materialize(sampled.mapInArrow(partial(_sample_passages, share / doc_share), "terms array<int>"))
-        self.n_sampled = max(share * counts[0], 1)
+        self.n_sampled = max(share * n_passages, 1)
 
     def search(self, queries: _Queries) -> DataFrame:
         """The confirmed matches of a block of queries in the whole corpus."""
@@ -202,17 +206,16 @@ class _Index:
         terms, weights = tf_idf(np.array(padded), self.idf)
         # Other terms than the queries' and the common ones count only towards the length of a passage.
         known = np.union1d(np.append(terms, 0), self.common_terms)
-        column_of = np.zeros(N_TERMS, np.int32)
-        column_of[known] = np.arange(len(known))
-        vocabulary = spark.sparkContext.broadcast((self.idf, column_of))
+        columns = np.searchsorted(known, terms).astype(np.int32)
+        vocabulary = spark.sparkContext.broadcast((self.idf, known))
 
         # The sample weighs at most as much as the queries, which would otherwise vanish in the corpus's main themes.
         scale = math.sqrt(min(len(terms) / self.n_sampled, 0.01))
         sample = self.sample.mapInArrow(partial(_weigh_sample, vocabulary, scale), MATRIX_ROWS)
-        own_rows = spark.createDataFrame(pa.table(_matrix_rows(column_of[terms], weights)), MATRIX_ROWS)
+        own_rows = spark.createDataFrame(pa.table(_matrix_rows(columns, weights)), MATRIX_ROWS)
         basis = randomised_svd(materialize(sample.unionByName(own_rows)), len(known), self.retrieval.rank)
         # Dividing by the part of a query that the space retains puts the cosines of all queries on one scale.
-        latent = project(column_of[terms], weights, basis)
+        latent = project(columns, weights, basis)
         probes = latent / np.maximum(np.square(latent).sum(axis=1, keepdims=True), 1e-9)
         space = spark.sparkContext.broadcast((basis, probes, *queries))
         search = partial(_search, vocabulary, space, self.retrieval)

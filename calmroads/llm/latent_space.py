@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from calmroads.functions.sql import summarise
 from calmroads.llm.arrays import equal_runs, offsets_of, owners, ranges
+from calmroads.llm.sampling import fit_on_executor
 from calmroads.llm.text import Words, small_batches, split_lowered
 from calmroads.runtime import ship_with_tasks
 
@@ -54,7 +55,7 @@ def passages(words: Words) -> Passages:
 def tf_idf(terms: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row's terms in order and their weights, of unit length. A repeated term has all its weight in one place."""
     terms = np.sort(terms, axis=1)
-    weights = idf.take(terms)
+    weights = idf.take(terms).astype(np.float32, copy=False)
     repeats = np.zeros(terms.shape, bool)
     repeats[:, 1:] = terms[:, 1:] == terms[:, :-1]
     places = np.flatnonzero(repeats)
@@ -84,13 +85,18 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"term": terms, "n_passages": counts[terms]})
 
 
-def passage_frequencies(texts: DataFrame) -> np.ndarray:
-    """In how many passages of the whole corpus each term stands. Entry 0 is the number of passages."""
+def term_statistics(texts: DataFrame, n_common: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """The number of passages in the whole corpus, the IDF of every term among them, and the commonest terms."""
+
+    def condense(totals: pa.Table) -> tuple[int, np.ndarray, np.ndarray]:
+        counts = np.zeros(N_TERMS, np.int64)
+        counts[totals["term"].to_numpy()] = totals["n_passages"].to_numpy()
+        idf = (np.log((counts[0] + 1) / (counts + 1)) + 0.1).astype(np.float16)
+        idf[0] = 0
+        return int(counts[0]), idf, np.argsort(-counts, kind="stable")[:n_common].copy()
+
     partial_counts = texts.select("text").mapInArrow(_count_terms, "term bigint, n_passages bigint")
-    totals = summarise(partial_counts, ["term"], n_passages="sum(n_passages)").toArrow()
-    counts = np.zeros(N_TERMS, np.int64)
-    counts[totals["term"].to_numpy()] = totals["n_passages"].to_numpy()
-    return counts
+    return fit_on_executor(summarise(partial_counts, ["term"], n_passages="sum(n_passages)"), condense)
 
 
 def _gram_product(basis: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,19 +113,27 @@ def _gram_product(basis: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterat
     yield pa.record_batch({"product": [total.tobytes()]})
 
 
+def _next_basis(basis: Broadcast, rank: int | None, products: pa.Table) -> np.ndarray:
+    """An orthonormal basis of the summed products or, given a ``rank``, the leading directions within this one."""
+    shares = (np.frombuffer(product.as_buffer(), np.float32) for product in products["product"])
+    image = sum(shares).reshape(-1, len(basis.value)).T
+    if rank is None:
+        return np.linalg.qr(image).Q
+    energies, directions = np.linalg.eigh(basis.value.T @ image)
+    return basis.value @ directions[:, energies > 1e-6 * energies[-1]][:, ::-1][:, :rank]
+
+
 def randomised_svd(matrix: DataFrame, n_columns: int, rank: int, n_passes: int = 3) -> np.ndarray:
     """The leading right singular vectors, as columns, of a sparse matrix given as ``MATRIX_ROWS``.
 
-    Each pass multiplies a thin basis by the Gram matrix in a fixed number of tasks. Only thin matrices of
-    ``n_columns`` rows are broadcast and collected.
+    Each pass multiplies a thin basis by the Gram matrix in a fixed number of tasks. Only that basis, of ``n_columns``
+    rows, is broadcast and collected.
     """
     parts, context = matrix.repartition(_MATRIX_PARTS), matrix.sparkSession.sparkContext
-    image = np.random.default_rng(0).standard_normal((n_columns, min(rank + _OVERSAMPLING, n_columns)), np.float32)
-    for _ in range(n_passes):
-        basis = np.linalg.qr(image).Q
+    basis = np.random.default_rng(0).standard_normal((n_columns, min(rank + _OVERSAMPLING, n_columns)), np.float32)
+    for passes_left in reversed(range(max(n_passes, 2))):
         shared = context.broadcast(basis)
-        products = parts.mapInArrow(partial(_gram_product, shared), "product binary").collect()
-        image = sum(np.frombuffer(row.product, np.float32) for row in products).reshape(-1, n_columns).T
+        products = parts.mapInArrow(partial(_gram_product, shared), "product binary")
+        basis = fit_on_executor(products, partial(_next_basis, shared, None if passes_left else rank))
         shared.destroy()
-    energies, directions = np.linalg.eigh(basis.T @ image)
-    return basis @ directions[:, energies > 1e-6 * energies[-1]][:, ::-1][:, :rank]
+    return basis

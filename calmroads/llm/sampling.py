@@ -31,7 +31,7 @@ def training_sample(rows: DataFrame, n_rows: int, most_rows: int, most_bytes: in
 
 
 def fit_on_executor(sample: DataFrame, fit: Callable[[pa.Table], Fitted]) -> Fitted:
-    """What ``fit`` returns for a bounded sample, which it gets sorted by all columns. That must be plain data.
+    """What ``fit`` returns for a table of bounded size, which it gets sorted. That must be plain data.
 
     Fitting takes many times the memory of the sample, which the process that plans the jobs should not have to spare.
     """
