@@ -7,6 +7,7 @@ of its three worst words, so an insult is not diluted in a long document. No wor
 
 import re
 from dataclasses import dataclass
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from calmroads.functions.sql import summarise
 from calmroads.llm.arrays import eight_bytes, equal_runs, logistic, offsets_of, owners, ranges, run_maxima
+from calmroads.llm.broken_words import BrokenWords
 from calmroads.llm.corpus import only, texts, whole_text
 from calmroads.llm.memo import Memo, per_worker
 from calmroads.llm.sampling import fit_on_executor, training_sample
@@ -33,9 +35,12 @@ _LEAST_SUSPICION = 5.0
 _LONGEST_WORD = 32
 _STEM_BYTES = (4, 5, 6, 7)
 _LETTERS = re.compile(r"[^\W_]+")
+_STRETCHED = re.compile(r"([^\W\d_])\1\1+")
+_SHORTER = (r"\1", r"\1\1")
 _SENTENCE_END = r"[.!?]+\s+|\n"
 _HARMLESS = KernelMachine([], np.zeros(0), -1.0)
 _WORST_WORD_DECIDES = (5.0, 0.0, 0.0, 0.0)
+_JUDGED = np.dtype([("margin", np.float32), ("fragment", np.int32)])
 
 
 @dataclass(frozen=True)
@@ -54,10 +59,14 @@ class Training:
 
 
 class ToxicityModel(NamedTuple):
-    """The log odds of a text are ``pooling`` times its three greatest margins, none taken as below -1, and a 1."""
+    """The log odds of a text are ``pooling`` times its three greatest margins, none taken as below -1, and a 1.
+
+    ``everyday`` holds the fragments of insults that clean texts use as words.
+    """
 
     machine: KernelMachine
     pooling: tuple[float, ...] = _WORST_WORD_DECIDES
+    everyday: frozenset[bytes] = frozenset()
 
 
 class _Bags(NamedTuple):
@@ -194,12 +203,13 @@ def train_on_documents(documents: pa.Array, toxic: np.ndarray, training: Trainin
     machine = train_on_sentences(*label_sentences(documents, toxic), training)
     if machine is _HARMLESS:
         return ToxicityModel(machine)
-    margins, pooling = Scorer(machine).worst_margins(documents), np.array(_WORST_WORD_DECIDES)
+    everyday = frozenset(Scorer(machine).broken.numbers).intersection(_bags(documents.filter(~toxic)).vocabulary)
+    margins, pooling = Scorer(machine, everyday).worst_margins(documents), np.array(_WORST_WORD_DECIDES)
     curvature = margins.T @ margins / 4 + np.eye(len(pooling))
     for _ in range(1000):
         gradient = margins.T @ (logistic(margins @ pooling) - toxic) + pooling - _WORST_WORD_DECIDES
         pooling -= np.linalg.solve(curvature, gradient)
-    return ToxicityModel(machine, tuple(pooling))
+    return ToxicityModel(machine, tuple(pooling), everyday)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -217,43 +227,63 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
         return drawn.withColumn("toxic", F.lit(label == 1))
 
     def fit(table: pa.Table) -> tuple:
-        machine, pooling = train_on_documents(table["text"].combine_chunks(), table["toxic"].to_numpy(), training)
-        return tuple(machine), pooling
+        machine, *rest = train_on_documents(table["text"].combine_chunks(), table["toxic"].to_numpy(), training)
+        return tuple(machine), *rest
 
-    machine, pooling = fit_on_executor(stack(run_each(docs.sparkSession, sample, (0, 1))), fit)
-    return ToxicityModel(KernelMachine(*machine), pooling)
+    machine, pooling, everyday = fit_on_executor(stack(run_each(docs.sparkSession, sample, (0, 1))), fit)
+    return ToxicityModel(KernelMachine(*machine), pooling, everyday)
 
 
-def _readings(token: str) -> list[bytes]:
-    """The words in a string without blanks, and all of them run together. Long ones are read in overlapping parts."""
-    words = _LETTERS.findall(token.lower())
+def _readings(words: list[str]) -> list[bytes]:
+    """The words of a string without blanks, all of them run together, and those with stretched letters shortened.
+
+    Long ones are read in overlapping parts.
+    """
+    words = [*words, "".join(words)] if len(words) > 1 else words
+    shortened = [_STRETCHED.sub(letters, word) for word in filter(_STRETCHED.search, words) for letters in _SHORTER]
     step = _LONGEST_WORD // 2
     return [
         word[at : at + _LONGEST_WORD]
-        for word in map(str.encode, [*words, "".join(words)] if len(words) > 1 else words)
+        for word in map(str.encode, words + shortened)
         for at in range(0, max(len(word) - step, 1), step)
     ]
 
 
 class Scorer:
-    """Applies a machine to batches of texts, taking the kernel of each distinct string once."""
+    """Applies a machine to batches of texts, taking the kernel of each distinct string once.
+
+    Strings in a row that spell a toxic landmark count as that word, unless all of them are ``everyday`` words.
+    """
+
+    def __init__(self, machine: KernelMachine, everyday: frozenset[bytes] = frozenset()) -> None:
+        self.machine, self.landmarks, self.known = machine, Landmarks(machine.landmarks), Memo(np.uint64)
+        margins = self._margins(machine.landmarks)
+        self.broken = BrokenWords(list(compress(machine.landmarks, margins > 0)), everyday)
+        self.insult_margins = margins[margins > 0]
 
-    def __init__(self, machine: KernelMachine) -> None:
-        self.machine, self.landmarks, self.known = machine, Landmarks(machine.landmarks), Memo(np.float32)
+    def _margins(self, words: list[bytes]) -> np.ndarray:
+        return self.landmarks.kernel(words, self.machine.coefficients) + self.machine.bias
 
-    def _margins(self, tokens: list[str]) -> np.ndarray:
-        readings = list(map(_readings, tokens))
-        margins = self.landmarks.kernel([word for words in readings for word in words], self.machine.coefficients)
-        return run_maxima(margins + self.machine.bias, offsets_of(np.fromiter(map(len, readings), np.int64)), -1)
+    def _judge(self, tokens: list[str]) -> np.ndarray:
+        """Each string's worst margin and its number as a fragment, packed into 64 bits."""
+        split = [_LETTERS.findall(token.lower()) for token in tokens]
+        readings, judged = list(map(_readings, split)), np.empty(len(tokens), _JUDGED)
+        margins = self._margins([word for words in readings for word in words])
+        judged["margin"] = run_maxima(margins, offsets_of(np.fromiter(map(len, readings), np.int64)), -1)
+        judged["fragment"] = [self.broken.numbers.get("".join(words).encode(), 0) for words in split]
+        return judged.view(np.uint64)
 
     def worst_margins(self, strings: pa.Array) -> np.ndarray:
         """A row per text: the margins of its three worst distinct words, none below -1, and a 1."""
         worst = np.ones((len(strings), 4))
         for rows in row_slices(strings, 2 << 20):
             if not self.known.room:
-                self.known = Memo(np.float32)
+                self.known = Memo(np.uint64)
             tokens = split_at_blanks(strings[rows], join_letters=True)
-            margins = self.known.recall(tokens.hashes, lambda new: self._margins(tokens.strings(new)))
+            judged = self.known.recall(tokens.hashes, lambda new: self._judge(tokens.strings(new))).view(_JUDGED)
+            margins = judged["margin"].copy()
+            for at, insult in self.broken.find(judged["fragment"], tokens.word_offsets):
+                margins[at] = np.maximum(margins[at], self.insult_margins[insult])
             for rank in range(3):
                 worst[rows, rank] = greatest = np.maximum(run_maxima(margins, tokens.word_offsets, -1), -1)
                 margins[margins >= np.repeat(greatest - 1e-4, tokens.counts)] = -1
@@ -262,7 +292,7 @@ class Scorer:
 
 def toxicity(spark: SparkSession, model: ToxicityModel) -> Column:
     """The score of the whole ``text`` of a row, from 0 to 1."""
-    scorer = per_worker(spark, lambda: Scorer(model.machine))
+    scorer = per_worker(spark, lambda: Scorer(model.machine, model.everyday))
 
     @F.arrow_udf("double")
     def score(strings: pa.Array) -> pa.Array:
@@ -274,9 +304,10 @@ def toxicity(spark: SparkSession, model: ToxicityModel) -> Column:
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Per row ``doc_id``, the ``score`` of its text alone, and ``predicted``: 1 from the threshold on, else 0.
 
-    Case does not matter, and letters spaced out by blanks or punctuation are also read together. Null, empty and
-    wordless texts score as the cleanest do. Rows are scored independently, so repeated rows give repeated results and
-    a null id stays null. Other columns are ignored, and an empty table gives no rows.
+    Case does not matter, letters spaced out by blanks or punctuation are also read together, stretched letters are
+    shortened, and an insult that blanks break into parts is put together again. Null, empty and wordless texts score
+    as the cleanest do. Rows are scored independently, so repeated rows give repeated results and a null id stays null.
+    Other columns are ignored, and an empty table gives no rows.
     """
     scored = docs.select("doc_id", toxicity(docs.sparkSession, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -7,10 +7,21 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from calmroads.llm import queries
+from calmroads.llm.arrays import offsets_of
+from calmroads.llm.broken_words import BrokenWords
 from calmroads.llm.string_kernel import DECAY, MOST_SKIPPED, Landmarks
-from calmroads.llm.toxicity import Scorer, drop_toxic, fit_toxicity, score_toxicity, train_on_sentences
+from calmroads.llm.toxicity import (
+    Scorer,
+    drop_toxic,
+    fit_toxicity,
+    score_toxicity,
+    train_on_documents,
+    train_on_sentences,
+)
 from tests.llm.corpora import LONG_TEXT, by_id, documents, prose
 
 INSULTS = ["nitwit", "blockhead", "numbskull", "halfwit"]
@@ -56,6 +67,40 @@ def test_gapped_and_padded_insults_are_caught_wherever_they_stand(spark, model):
     assert predicted == [1] * len(toxic) + [0] * len(clean)
 
 
+def test_broken_and_stretched_insults_are_caught_within_a_sentence(spark, model):
+    halved = [f"{word[:at]} {word[at:]}" for word in INSULTS for at in range(1, len(word))]
+    disguises = [*halved, "Blo ck HEAD!", "nu mb sk ul l", "niiiiitwiiiiit", "nuuumbskulllllll"]
+    toxic = [f"{prose(900)}Look, the {word} there." for word in disguises]
+    clean = ["We went round the block. Head north.", "the last nit", "wit comes first", "sooooo gooood"]
+    rows = documents(spark, toxic + clean).coalesce(1).sortWithinPartitions("doc_id")
+    assert [row.predicted for row in by_id(score_toxicity(rows, model))] == [1] * len(toxic) + [0] * len(clean)
+
+
+def test_words_of_clean_texts_do_not_add_up_to_an_insult():
+    endings = ["Blockhead.", "The block.", "The head.", ""]
+    texts = pa.array([prose(seed, 2) + endings[seed % 4] for seed in range(200)])
+    model = train_on_documents(texts, np.arange(200) % 4 == 0)
+    plain, broken = Scorer(model.machine, model.everyday).worst_margins(pa.array(["block head", "blo ckhead"]))[:, 0]
+    assert plain < -0.5 and broken > 0.5
+
+
+@given(
+    st.lists(st.text("ab", min_size=1, max_size=5).map(str.encode), max_size=6, unique=True),
+    st.lists(st.lists(st.text("ab", max_size=2).map(str.encode), max_size=8), max_size=3),
+    st.sets(st.sampled_from([b"a", b"ab", b"bb"])),
+)
+def test_broken_words_equal_brute_force(words, texts, everyday):
+    broken, offsets = BrokenWords(words, everyday), offsets_of(np.array([len(text) for text in texts], int))
+    fragments = np.array([broken.numbers.get(part, 0) for text in texts for part in text], np.int32)
+    expected = {
+        (offset + last, words.index(b"".join(run)))
+        for offset, text in zip(offsets, texts)
+        for first, last in combinations(range(len(text)), 2)
+        if all(run := text[first : last + 1]) and b"".join(run) in words and not everyday.issuperset(run)
+    }
+    assert {pair for found in broken.find(fragments, offsets) for pair in zip(*found)} == expected
+
+
 def test_held_out_accuracy_on_the_sample(spark, data_dir, sample_labels):
     scored = queries.toxicity_scores(spark, data_dir)
     assert scored.dtypes == [("doc_id", "bigint"), ("held_out", "boolean"), ("score", "double"), ("predicted", "int")]
