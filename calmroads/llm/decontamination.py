@@ -6,12 +6,14 @@ compared with every query by cosine. A candidate counts once a longest common su
 which less is needed if the item's answer stands there too.
 
 A large benchmark is taken in blocks, each with a space of its own, so that memory and recall do not depend on its size.
+Several blocks share one pass over the corpus, in which each passage is cut and weighed once.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -64,7 +66,8 @@ class Retrieval:
     It is a match if the common subsequence holds ``min_overlap`` of the query's words, weighted by IDF, or
     ``min_overlap_with_answer`` where the answer is present. Items of under ``min_item_words`` words cannot be told from
     chance and match nothing. Each latent space has ``rank`` dimensions and is fitted on about ``block_queries`` queries
-    and a sample of about ``fit_passages`` passages; all passages are then searched in it.
+    and a sample of about ``fit_passages`` passages; all passages are then searched in it. One pass over the corpus
+    serves ``blocks_per_pass`` spaces, each of which takes up to 15 MB of a task's memory with these defaults.
     """
 
     rank: int = 128
@@ -74,6 +77,7 @@ class Retrieval:
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.45
     min_item_words: int = 6
+    blocks_per_pass: int = 8
 
 
 class _Queries(NamedTuple):
@@ -127,15 +131,17 @@ def _sample_passages(share: float, batches: Iterator[pa.RecordBatch]) -> Iterato
         yield pa.record_batch({"terms": as_lists(chosen.ravel(), np.arange(len(chosen) + 1) * PASSAGE_WORDS)})
 
 
-def _by_term(idf: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each term's weight, and its column in a latent space: 0 unless it is among the ``known``."""
+def _columns_by_term(known: np.ndarray) -> np.ndarray:
+    """Each term's column in a latent space: 0 unless it is among the ``known``."""
     column_of = np.zeros(N_TERMS, np.int32)
     column_of[known] = np.arange(len(known))
-    return idf.astype(np.float32), column_of
+    return column_of
 
 
-def _weigh_sample(vocabulary: Broadcast, scale: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    idf, column_of = _by_term(*vocabulary.value)
+def _weigh_sample(
+    shared_idf: Broadcast, known: np.ndarray, scale: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    idf, column_of = shared_idf.value.astype(np.float32), _columns_by_term(known)
     for batch in batches:
         terms, weights = tf_idf(batch["terms"].flatten().to_numpy().reshape(-1, PASSAGE_WORDS), idf)
         yield _matrix_rows(column_of[terms], weights * np.float32(scale))
@@ -166,22 +172,22 @@ def _confirm(
 
 
 def _search(
-    vocabulary: Broadcast, space: Broadcast, retrieval: Retrieval, batches: Iterator[pa.RecordBatch]
+    shared_idf: Broadcast, spaces: Sequence[Broadcast], retrieval: Retrieval, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    (idf, column_of), (basis, probes, item_ids, queries, answers) = _by_term(*vocabulary.value), space.value
-    lengths = np.array([len(query) for query in queries], np.float32) / PASSAGE_WORDS
-    cutoffs = retrieval.min_cosine * np.sqrt(np.minimum(lengths, 1 / lengths))
+    idf = shared_idf.value.astype(np.float32)
+    blocks = [(_columns_by_term(known), *rest) for known, *rest in (space.value for space in spaces)]
     for batch in small_batches(batches):
         words, doc_ids = split_lowered(batch["text"]), batch["doc_id"].to_numpy()
         windows, found = passages(words), []
         terms, weights = tf_idf(windows.terms, idf)
-        cosines = project(column_of.take(terms), weights, basis) @ probes.T
-        for window, query in zip(*np.divmod(np.flatnonzero(cosines >= cutoffs), len(queries))):
-            text, first_word = windows.text[window], windows.first_word[window]
-            hashes = words.hashes[words.word_offsets[text] : words.word_offsets[text + 1]]
-            if match := _confirm(queries[query], answers[query], hashes, first_word, idf, retrieval):
-                cosine = min(round(float(cosines[window, query]), 3), 1.0)
-                found.append((doc_ids[text], item_ids[query], match[0], cosine, match[1], first_word))
+        for column_of, basis, probes, cutoffs, item_ids, queries, answers in blocks:
+            cosines = project(column_of.take(terms), weights, basis) @ probes.T
+            for window, query in zip(*np.divmod(np.flatnonzero(cosines >= cutoffs), len(queries))):
+                text, first_word = windows.text[window], windows.first_word[window]
+                hashes = words.hashes[words.word_offsets[text] : words.word_offsets[text + 1]]
+                if match := _confirm(queries[query], answers[query], hashes, first_word, idf, retrieval):
+                    cosine = min(round(float(cosines[window, query]), 3), 1.0)
+                    found.append((doc_ids[text], item_ids[query], match[0], cosine, match[1], first_word))
         if found:
             yield pa.record_batch([list(column) for column in zip(*found)], schema=_MATCHES)
 
@@ -192,6 +198,7 @@ class _Index:
     def __init__(self, corpus: DataFrame, retrieval: Retrieval) -> None:
         self.corpus, self.retrieval = corpus, retrieval
         n_passages, self.idf, self.common_terms = term_statistics(corpus, _COMMON_TERMS)
+        self.shared_idf = corpus.sparkSession.sparkContext.broadcast(self.idf)
         # Documents are sampled first, so that most need not be cut into words again.
         share = retrieval.fit_passages / max(n_passages, retrieval.fit_passages)
         doc_share = min(1.0, 8 * share)
@@ -199,31 +206,40 @@ class _Index:
         self.sample = materialize(sampled.mapInArrow(partial(_sample_passages, share / doc_share), "terms array<int>"))
         self.n_sampled = max(share * n_passages, 1)
 
-    def search(self, queries: _Queries) -> DataFrame:
-        """The confirmed matches of a block of queries in the whole corpus."""
+    def fit_space(self, queries: _Queries) -> Broadcast:
+        """The latent space of a block of queries: its terms and basis, each query's probe and cutoff, and the block."""
         spark = self.corpus.sparkSession
         padded = [np.pad(terms_of(words), (0, QUERY_WORDS - len(words))) for words in queries.words]
         terms, weights = tf_idf(np.array(padded), self.idf)
         # Other terms than the queries' and the common ones count only towards the length of a passage.
         known = np.union1d(np.append(terms, 0), self.common_terms)
         columns = np.searchsorted(known, terms).astype(np.int32)
-        vocabulary = spark.sparkContext.broadcast((self.idf, known))
 
         # The sample weighs at most as much as the queries, which would otherwise vanish in the corpus's main themes.
         scale = math.sqrt(min(len(terms) / self.n_sampled, 0.01))
-        sample = self.sample.mapInArrow(partial(_weigh_sample, vocabulary, scale), MATRIX_ROWS)
+        sample = self.sample.mapInArrow(partial(_weigh_sample, self.shared_idf, known, scale), MATRIX_ROWS)
         own_rows = spark.createDataFrame(pa.table(_matrix_rows(columns, weights)), MATRIX_ROWS)
         basis = randomised_svd(materialize(sample.unionByName(own_rows)), len(known), self.retrieval.rank)
         # Dividing by the part of a query that the space retains puts the cosines of all queries on one scale.
         latent = project(columns, weights, basis)
         probes = latent / np.maximum(np.square(latent).sum(axis=1, keepdims=True), 1e-9)
-        space = spark.sparkContext.broadcast((basis, probes, *queries))
-        search = partial(_search, vocabulary, space, self.retrieval)
-        return materialize(self.corpus.mapInArrow(search, from_arrow_schema(_MATCHES)))
+        lengths = np.array([len(words) for words in queries.words], np.float32) / PASSAGE_WORDS
+        cutoffs = self.retrieval.min_cosine * np.sqrt(np.minimum(lengths, 1 / lengths))
+        return spark.sparkContext.broadcast((known, basis, probes, cutoffs, *queries))
+
+    def search(self, spaces: Sequence[Broadcast]) -> DataFrame:
+        """The confirmed matches of the queries of some spaces, from one pass over the whole corpus."""
+        search = partial(_search, self.shared_idf, spaces, self.retrieval)
+        found = materialize(self.corpus.mapInArrow(search, from_arrow_schema(_MATCHES)))
+        for space in spaces:
+            space.unpersist()
+        return found
 
 
 def _matches(corpus: DataFrame, benchmark: DataFrame, retrieval: Retrieval) -> DataFrame:
-    found = map(_Index(corpus, retrieval).search, _query_blocks(benchmark, retrieval))
+    index = _Index(corpus, retrieval)
+    spaces = map(index.fit_space, _query_blocks(benchmark, retrieval))
+    found = map(index.search, batched(spaces, retrieval.blocks_per_pass))
     return reduce(DataFrame.unionByName, found, corpus.sparkSession.createDataFrame(_MATCHES.empty_table()))
 
 

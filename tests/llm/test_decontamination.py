@@ -13,6 +13,7 @@ from calmroads.llm import queries
 from calmroads.llm.decontamination import Retrieval, common_subsequence, drop_contaminated, find_contamination
 from calmroads.llm.latent_space import MATRIX_ROWS, randomised_svd
 from tests.llm.corpora import LONG_TEXT, by_id, documents, prose, words
+from tests.measuring import checkpoints
 
 SHORT_LISTS = st.lists(st.integers(0, 3), max_size=7)
 
@@ -60,6 +61,16 @@ def test_paraphrases_are_recalled_and_shuffled_words_are_not_matches(spark, retr
     assert not any(row.contaminated for row in found[200:])
 
 
+def test_blocks_of_queries_share_their_passes_over_the_corpus(spark):
+    items = [words(1000 + number, 30) for number in range(24)]
+    docs = documents(spark, [_within(item, seed) for seed, item in enumerate(items)] + [prose(99)])
+    with checkpoints(spark) as tables:
+        retrieval = Retrieval(block_queries=8, blocks_per_pass=2)
+        found = by_id(find_contamination(docs, _benchmark(spark, *map(" ".join, items)), retrieval))
+    assert [row.item_id for row in found] == [*range(24), None]
+    assert sum("cosine" in table.columns for table in tables) == 2
+
+
 def test_the_answer_tips_a_loose_paraphrase(spark):
     # The question and its answer are made up for the test.
     question = [f"term{number}" for number in range(30)]
