@@ -57,10 +57,21 @@ def import_elements(workspace: Workspace, input_folder: str) -> Elements:
     return workspace.elements.replace(scan.elements)
 
 
+def _import_layers(workspace: Workspace, input_folder: str, rules: Rules) -> tuple[Layers, DataFrame]:
+    """Replace the elements and the three layers. Returns the layers and the eligible roads, computed beside them."""
+    built = build_layers(import_elements(workspace, input_folder))
+    layers, roads = run_together(
+        workspace.spark,
+        lambda: workspace.replace_layers(built),
+        lambda: materialize(relevant_roads(built.lines, rules, for_storing=True)),
+    )
+    return layers, roads
+
+
 def import_extracts(workspace: Workspace, input_folder: str, rules: Rules = STANDARD) -> None:
     """Replace the elements, the three layers and the eligible roads from a folder of extracts."""
-    layers = workspace.replace_layers(build_layers(import_elements(workspace, input_folder)))
-    workspace.roads.replace(relevant_roads(layers.lines, rules, for_storing=True))
+    _, roads = _import_layers(workspace, input_folder, rules)
+    workspace.roads.replace(roads)
     log.info("stored layers and eligible roads in %s", workspace.folder)
 
 
@@ -105,8 +116,7 @@ def export(workspace: Workspace) -> None:
 
 def full_refresh(workspace: Workspace, input_folder: str, rules: Rules = STANDARD, database: str = DATABASE) -> None:
     """Everything from a folder of extracts to the two published and exported layers."""
-    layers = workspace.replace_layers(build_layers(import_elements(workspace, input_folder)))
-    roads = materialize(relevant_roads(layers.lines, rules, for_storing=True))
+    layers, roads = _import_layers(workspace, input_folder, rules)
     run_together(
         workspace.spark,
         lambda: workspace.roads.replace(roads),
