@@ -66,10 +66,10 @@ def salt_crowded(left: DataFrame, right: DataFrame, key: Sequence[str]) -> tuple
     sides = left.selectExpr(*key, "true AS is_left").union(right.selectExpr(*key, "false"))
     counts = summarise(sides.dropna(), key, n_left="count_if(is_left)", n_right="count_if(NOT is_left)")
     needed = f"ceil(n_left * greatest(n_right / {PAIRS_PER_SALT}, 1 / {ROWS_PER_SALT}))"
-    crowded = counts.selectExpr(*key, f"least({needed}, n_left) AS n_salts").where("n_salts > 1")
+    crowded = materialize(counts.selectExpr(*key, f"least({needed}, n_left) AS n_salts").where("n_salts > 1"))
     if not (n_crowded := crowded.count()):
         return left, right, list(key)
-    shares = broadcast_if_few(materialize(crowded), n_crowded)
+    shares = broadcast_if_few(crowded, n_crowded)
 
     def salted(rows: DataFrame, salt: str) -> DataFrame:
         return derive(rows.join(shares, list(key), "left").fillna(1, ["n_salts"]), salt=salt).drop("n_salts")
