@@ -1,6 +1,5 @@
 """Reading from a large table only what lies under a few places."""
 
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,7 +8,7 @@ from calmroads.functions.shapes import BOX
 from calmroads.functions.sql import derive, double, summarise
 from calmroads.operators.grid import CELL, cell_of, spread, z_order
 from calmroads.operators.pieces import PIECE_M
-from calmroads.runtime import key_set, materialize_as_parquet
+from calmroads.runtime import key_set, materialize, materialize_as_parquet
 
 _MOST_BOXES = 32
 _LEVELS = 12
@@ -25,16 +24,14 @@ def under_boxes(boxes: DataFrame, cell: float, sides: Sequence[str]) -> str:
     levelled = derive(boxes.select(*BOX), level=f"explode(sequence(0, {_LEVELS}))")
     size = f"{double(cell)} * pow(4, level)"
     filed = derive(levelled, **{f"cell_{a}": f"IF(level < {_LEVELS}, {cell_of(f'{a}min', size)}, 0)" for a in "xy"})
-    united = summarise(filed, ["level", *CELL], **{side: f"{side[1:]}({side})" for side in BOX})
-    by_level = defaultdict(list)
-    for row in united.orderBy("level", ascending=False).take(_MOST_BOXES * (_LEVELS + 1) + 1):
-        by_level[row.level].append(row)
-    few = [rows for _, rows in sorted(by_level.items()) if len(rows) <= _MOST_BOXES]
+    united = materialize(summarise(filed, ["level", *CELL], **{side: f"{side[1:]}({side})" for side in BOX}))
+    counts = united.groupBy("level").count().collect()
+    finest = min((level for level, n_boxes in counts if n_boxes <= _MOST_BOXES), default=_LEVELS)
     west, south, east, north = sides
     conditions = (
         f"({east} >= {double(box.xmin)} AND {north} >= {double(box.ymin)}"
         f" AND {west} <= {double(box.xmax)} AND {south} <= {double(box.ymax)})"
-        for box in (few[0] if few else [])
+        for box in united.where(f"level = {finest}").collect()
     )
     return " OR ".join(conditions) or "false"
 

@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 
 from calmroads.functions.projection import LONLAT, METRIC, WEB_MERCATOR
 from calmroads.functions.shapes import DEGREE_BOX
+from calmroads.operators.lookup import PieceIndex
 from calmroads.plans.refresh import ROAD_PROPERTIES, export_roads
 from calmroads.plans.viewer import label_points, search_windows
 from calmroads.runtime import shared_folder
@@ -104,6 +105,30 @@ def test_windows_of_any_size(spark, workspace):
     assert sorted(map(tuple, found.collect())) == [(0, 1, True), (1, 1, False)]
 
 
+def test_a_grid_of_many_windows_finds_what_an_unfiltered_search_finds(spark, workspace):
+    corners = list(enumerate((9.005 + 0.04 * i, 48.005 + 0.04 * j) for i in range(19) for j in range(19)))
+    roads = [{"osm_id": n, "geom": geom("line", [[(x, y), (x + 0.001, y + 0.001)]], LONLAT)} for n, (x, y) in corners]
+    table = storage.StoredTable(spark, workspace.path("degrees"), srid=LONLAT)
+    stored = table.replace(frame(spark, roads, _NAMED_LINES)).select("osm_id", *DEGREE_BOX).collect()
+    views = [{"view_id": n, "west": x, "south": y, "east": x + 0.002, "north": y + 0.002} for n, (x, y) in corners]
+    expected = [
+        (view["view_id"], osm_id)
+        for view in views
+        for osm_id, west, south, east, north in stored
+        if west <= view["east"] and south <= view["north"] and east >= view["west"] and north >= view["south"]
+    ]
+    found = search_windows(table, frame(spark, views, "map_views"), ["osm_id"]).collect()
+    assert len(found) == 361
+    assert sorted(row[:2] for row in found) == expected
+
+
+def test_the_piece_index_serves_every_point_of_a_grid(spark):
+    points = spark.range(361).selectExpr("id", "1000D + id % 19 * 2000 AS x", "1000D + id DIV 19 * 2000 AS y")
+    index = PieceIndex(points.selectExpr("id AS osm_id", "x AS x1", "y AS y1", "x + 10 AS x2", "y AS y2"))
+    found = sorted(row.osm_id for row in index.around(points, 20).collect())
+    assert len(found) == 361 and found == list(range(361))
+
+
 def test_label_point_is_halfway_in_either_direction(spark):
     bent = [(0, 0), (0, 0), (300, 0), (300, 100)]
     lines = {1: [bent], 2: [bent[::-1]], 3: [[(0, 0), (50, 0), (100, 0)]], 4: [[(7, 7), (7, 7), (7, 7)]], 5: []}
