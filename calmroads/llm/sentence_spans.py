@@ -38,13 +38,21 @@ class SpanSize:
             raise ValueError("a span needs at least one sentence, and 1 <= min_words <= enough_words")
 
 
+def _blanks_at_stops(words: Words) -> np.ndarray:
+    """For each stop with white space in its gap between words, the first such byte after it, else the last before."""
+    data = words.data
+    stops = np.flatnonzero((data == ord(".")) | (data == ord("!")) | (data == ord("?")))
+    blanks = np.flatnonzero(data <= ord(" "))
+    gap_of = partial(np.searchsorted, words.starts)
+    gaps, following = gap_of(stops), np.searchsorted(blanks, stops)
+    nearest = np.where(gap_of(blanks[following]) == gaps, blanks[following], blanks[following - 1])
+    return nearest[gap_of(nearest) == gaps]
+
+
 def _sentences(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The word offsets that delimit the sentences, and each sentence's text number, start byte and end byte."""
-    data = words.data
-    stops = np.flatnonzero((data == ord(".")) | (data == ord("!")) | (data == ord("?"))) + 1
-    stops += np.isin(data[stops], list(b"\"')]"))
-    is_break = data == ord("\n")
-    is_break[stops[data[stops] <= ord(" ")]] = True
+    is_break = words.data == ord("\n")
+    is_break[_blanks_at_stops(words)] = True
     breaks = np.flatnonzero(is_break)
     n_before = np.searchsorted(words.starts, breaks)
     first, count = equal_runs(n_before)
@@ -97,9 +105,10 @@ def _hash_spans(size: SpanSize, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 def remove_repeated_sentences(docs: DataFrame, size: SpanSize = SpanSize()) -> DataFrame:
     """Remove the sentences under every span that also stands earlier: under a smaller id, or above in the same text.
 
-    A sentence ends at a line break, or at ``.``, ``!`` or ``?`` before white space. Sentences are compared by a 64-bit
-    hash of their words, so ASCII case, punctuation and spacing do not matter. Returns per document ``doc_id``,
-    ``n_bytes``, ``n_removed``, the ``removed`` byte ranges and the remaining ``text``, which is otherwise unchanged.
+    A sentence ends at a line break, or at ``.``, ``!`` or ``?`` in a gap between words that also holds white space.
+    Sentences are compared by a 64-bit hash of their words, so ASCII case, punctuation and spacing do not matter.
+    Returns per document ``doc_id``, ``n_bytes``, ``n_removed``, the ``removed`` byte ranges and the remaining ``text``,
+    which is otherwise unchanged.
 
     Null and empty texts come back empty, and texts shorter than a span whole. Rows without an id are left out, and
     rows that share an id count once. Other columns are ignored, and an empty table gives no rows.

@@ -47,6 +47,19 @@ def test_case_and_spacing_do_not_hide_a_repeat_and_the_rest_is_untouched(spark):
     ]
 
 
+@pytest.mark.parametrize("gap", [".&&& ", '?")* ', "!” ", " .&"])
+def test_symbols_around_a_stop_do_not_hide_the_end_of_a_sentence(spark, gap):
+    # The corrupted text is made up for the test.
+    passage, head, tail = prose(1, 4), prose(2, 1), prose(3, 1)
+    texts = [passage, head + passage.replace(". ", gap, 3) + tail]
+    assert [row.text for row in by_id(remove_repeated_sentences(documents(spark, texts)))] == [passage, head + tail]
+
+
+def test_a_stop_without_white_space_ends_no_sentence(spark):
+    texts = [prose(1, 1, 30), prose(1, 1, 30).rstrip() + "org is another sentence."]
+    assert [row.text for row in by_id(remove_repeated_sentences(documents(spark, texts)))] == texts
+
+
 def test_long_repeats_in_the_sample_go_and_other_documents_stay(spark, data_dir, sample_texts):
     def with_repeat(n_words):
         seen, found = set(), set()
