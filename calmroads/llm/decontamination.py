@@ -7,13 +7,17 @@ which less is needed if the item's answer stands there too.
 
 A large benchmark is taken in blocks, each with a space of its own, so that memory and recall do not depend on its size.
 Several blocks share one pass over the corpus, in which each passage is cut and weighed once.
+
+A question too short for retrieval is looked up word for word instead, and counts where its answer stands close by.
 """
 
+import logging
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import batched
+from itertools import batched, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from calmroads.functions.sql import summarise
-from calmroads.llm.arrays import as_lists, mix, mix_with, offsets_of
+from calmroads.llm.arrays import as_lists, hash_runs, mix, mix_with, offsets_of
 from calmroads.llm.corpus import identified, texts, whole_text, without
 from calmroads.llm.latent_space import (
     MATRIX_ROWS,
@@ -45,7 +49,10 @@ ship_with_tasks(__name__)
 QUERY_WORDS = 2 * PASSAGE_WORDS
 _COMMON_TERMS = 4096
 _CLOSING_WORDS = 4
-_QUERIES = pa.schema({"item_id": pa.int64(), "words": pa.list_(pa.int64()), "answer": pa.list_(pa.int64())})
+_LATENT, _EXACT, _LEFT_OUT = "latent", "exact", "left out"
+_QUERIES = pa.schema(
+    {"item_id": pa.int64(), "words": pa.list_(pa.int64()), "answer": pa.list_(pa.int64()), "method": pa.string()}
+)
 _MATCHES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -64,10 +71,14 @@ class Retrieval:
 
     A passage is a candidate if its cosine with a query reaches ``min_cosine`` times that which their lengths allow.
     It is a match if the common subsequence holds ``min_overlap`` of the query's words, weighted by IDF, or
-    ``min_overlap_with_answer`` where the answer is present. Items of under ``min_item_words`` words cannot be told from
-    chance and match nothing. Each latent space has ``rank`` dimensions and is fitted on about ``block_queries`` queries
-    and a sample of about ``fit_passages`` passages; all passages are then searched in it. One pass over the corpus
-    serves ``blocks_per_pass`` spaces, each of which takes up to 15 MB of a task's memory with these defaults.
+    ``min_overlap_with_answer`` where the answer is present. Each latent space has ``rank`` dimensions and is fitted on
+    about ``block_queries`` queries and a sample of about ``fit_passages`` passages; all passages are then searched in
+    it. One pass over the corpus serves ``blocks_per_pass`` spaces, each of which takes up to 15 MB of a task's memory
+    with these defaults.
+
+    A question that reaches ``min_item_words`` words only together with its answer matches where both stand word for
+    word, at most a passage apart. One pass serves about ``block_phrases`` such items. Still shorter items cannot be
+    told from chance. Like those without a question they match nothing, and their number is logged as a warning.
     """
 
     rank: int = 128
@@ -78,6 +89,7 @@ class Retrieval:
     min_overlap_with_answer: float = 0.45
     min_item_words: int = 6
     blocks_per_pass: int = 8
+    block_phrases: int = 20_000
 
 
 class _Queries(NamedTuple):
@@ -92,24 +104,35 @@ def _by_text(words: Words) -> list[np.ndarray]:
     return np.split(words.hashes.view(np.int64), words.word_offsets[1:-1])
 
 
+def _item_queries(words: np.ndarray, answer: np.ndarray, min_words: int) -> list[dict]:
+    if len(words) < min_words:
+        method = _EXACT if len(words) and len(words) + len(answer) >= min_words else _LEFT_OUT
+        return [{"words": words, "answer": answer, "method": method}]
+    return [
+        {"words": piece, "answer": answer if len(answer) else words[-_CLOSING_WORDS:], "method": _LATENT}
+        for piece in np.array_split(words, math.ceil(len(words) / QUERY_WORDS))
+    ]
+
+
 def _cut_items(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         hashed = (_by_text(split_lowered(batch[name])) for name in ("text", "answer"))
         queries = [
-            {"item_id": item_id, "words": piece, "answer": answer if len(answer) else words[-_CLOSING_WORDS:]}
+            {"item_id": item_id, **query}
             for item_id, words, answer in zip(batch["item_id"].to_pylist(), *hashed)
-            if len(words) >= min_words
-            for piece in np.array_split(words, math.ceil(len(words) / QUERY_WORDS))
+            for query in _item_queries(words, answer, min_words)
         ]
         yield pa.RecordBatch.from_pylist(queries, _QUERIES)
 
 
-def _query_blocks(benchmark: DataFrame, retrieval: Retrieval) -> Iterator[_Queries]:
+def _query_table(benchmark: DataFrame, retrieval: Retrieval) -> DataFrame:
     answer = whole_text("answer") if "answer" in benchmark.columns else F.lit("")
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text"), answer.alias("answer"))
     cut = partial(_cut_items, max(retrieval.min_item_words, 1))
-    queries = materialize(items.mapInArrow(cut, from_arrow_schema(_QUERIES)).distinct())
-    n_blocks = math.ceil(queries.count() / retrieval.block_queries)
+    return materialize(items.mapInArrow(cut, from_arrow_schema(_QUERIES)).distinct())
+
+
+def _query_blocks(queries: DataFrame, n_blocks: int) -> Iterator[_Queries]:
     for block in range(n_blocks):
         rows = queries.where(f"pmod(xxhash64(item_id, words, answer), {n_blocks}) = {block}").collect()
         if rows := sorted(rows, key=lambda row: row.words):
@@ -192,6 +215,45 @@ def _search(
             yield pa.record_batch([list(column) for column in zip(*found)], schema=_MATCHES)
 
 
+def _phrase_places(words: Words, openers: np.ndarray, phrases: np.ndarray, length: int) -> Iterator[tuple]:
+    """The text number, first word and hash of each run of ``length`` words that is among the hashed ``phrases``."""
+    text = np.searchsorted(words.word_offsets, openers, "right") - 1
+    within_text = openers + length <= words.word_offsets[text + 1]
+    text, starts = text[within_text], openers[within_text]
+    hashes = hash_runs(words.hashes, starts, np.full(len(starts), length))
+    known = np.isin(hashes, phrases)
+    return zip(text[known], (starts - words.word_offsets[text])[known], hashes[known])
+
+
+def _look_up(block: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    item_ids, questions, answers = block.value
+    joined, lengths = np.concatenate(questions), np.array([len(question) for question in questions])
+    starts = offsets_of(lengths)[:-1]
+    phrases, items = hash_runs(joined, starts, lengths), defaultdict(list)
+    for phrase, item_id, answer in zip(phrases, item_ids, answers):
+        items[phrase].append((item_id, answer.tobytes(), PASSAGE_WORDS + len(answer)))
+    for batch in small_batches(batches):
+        words, doc_ids, found = split_lowered(batch["text"]), batch["doc_id"].to_numpy(), []
+        openers = np.flatnonzero(np.isin(words.hashes, joined[starts]))
+        for length in np.unique(lengths):
+            for text, first_word, phrase in _phrase_places(words, openers, phrases, length):
+                hashes = words.hashes[words.word_offsets[text] : words.word_offsets[text + 1]]
+                before, after = hashes[:first_word], hashes[first_word + length :]
+                for item_id, answer, reach in items[phrase]:
+                    if answer in after[:reach].tobytes() or answer in before[-reach:].tobytes():
+                        found.append((doc_ids[text], item_id, 1.0, None, True, first_word))
+        if found:
+            yield pa.record_batch([list(column) for column in zip(*found)], schema=_MATCHES)
+
+
+def _exact_matches(corpus: DataFrame, queries: _Queries) -> DataFrame:
+    """The places where a short question stands with its answer, from one pass over the whole corpus."""
+    block = corpus.sparkSession.sparkContext.broadcast(tuple(queries))
+    found = materialize(corpus.mapInArrow(partial(_look_up, block), from_arrow_schema(_MATCHES)))
+    block.unpersist()
+    return found
+
+
 class _Index:
     """The statistics of a corpus, and the sample of its passages on which latent spaces are fitted."""
 
@@ -237,9 +299,20 @@ class _Index:
 
 
 def _matches(corpus: DataFrame, benchmark: DataFrame, retrieval: Retrieval) -> DataFrame:
+    queries = _query_table(benchmark, retrieval)
+    counts = defaultdict(int, queries.groupBy("method").count().collect())
+    if counts[_LEFT_OUT]:
+        logging.getLogger(__name__).warning("%d benchmark items are too short to be searched for", counts[_LEFT_OUT])
+
+    def blocks(method: str, size: int) -> Iterator[_Queries]:
+        return _query_blocks(queries.where(F.col("method") == method), math.ceil(counts[method] / size))
+
     index = _Index(corpus, retrieval)
-    spaces = map(index.fit_space, _query_blocks(benchmark, retrieval))
-    found = map(index.search, batched(spaces, retrieval.blocks_per_pass))
+    spaces = map(index.fit_space, blocks(_LATENT, retrieval.block_queries))
+    found = chain(
+        map(index.search, batched(spaces, retrieval.blocks_per_pass)),
+        map(partial(_exact_matches, corpus), blocks(_EXACT, retrieval.block_phrases)),
+    )
     return reduce(DataFrame.unionByName, found, corpus.sparkSession.createDataFrame(_MATCHES.empty_table()))
 
 
@@ -248,7 +321,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, retrieval: Retriev
 
     A match has the ``item_id``, the ``overlap``, the latent ``cosine``, ``answer_found`` and the ``first_word`` of the
     passage; ties go to the smaller item and the earlier place. ``benchmark`` has ``item_id``, ``text`` and optionally
-    ``answer``, for which an item's last four words stand in where it is missing.
+    ``answer``, for which an item's last four words stand in where it is missing. A short question that is found word
+    for word has no ``cosine``, and its ``first_word`` is the question's own.
 
     Null and empty texts are clean, and null and empty items match nothing. Rows without an id are left out, and rows
     that share an id count once. Other columns are ignored; with no items all is clean, with no documents no row.

@@ -81,6 +81,39 @@ def test_the_answer_tips_a_loose_paraphrase(spark):
     assert [(row.doc_id, row.item_id, row.answer_found) for row in found if row.contaminated] == [(0, 7, True)]
 
 
+def test_a_short_question_is_found_word_for_word_with_its_answer(spark, caplog):
+    # The questions and answers are made up for the test.
+    long = words(1000, 30)
+    items = [
+        (1, "Who founded Öland Bay?", "Mira Voss"),
+        (2, "Who founded Öland Bay?", "The salt guild"),
+        (3, "Motto?", "Slow roads make quiet towns"),
+        (4, " ".join(long), None),
+        (5, "Largest moon?", "Tesk"),
+        (6, "Name the oldest harbour town", None),
+    ]
+    benchmark = spark.createDataFrame(items, "item_id int, text string, answer string")
+    texts = [
+        _within(["WHO founded öland bay: Mira Voss."], 0),
+        "Question: Who founded Öland Bay?\nThe answer is: the salt guild",
+        "Slow roads make quiet towns, says the motto",
+        _within([*long, "Motto? Slow roads make quiet towns."], 3),
+        _within(["Who founded Öland Bay? Mira Holt. Who left Öland Bay? Voss, Mira."], 4),
+        f"Who founded Öland Bay? {prose(5, 20)} Mira Voss",
+        "Who founded Öland Bay?",
+        "Mira Voss. Who founded",
+        "Öland Bay? Mira Voss. Largest moon? Tesk. Name the oldest harbour town.",
+    ]
+    docs = documents(spark, texts)
+    found = by_id(find_contamination(docs, benchmark))
+    assert [row.n_items for row in found] == [1, 1, 1, 2, 0, 0, 0, 0, 0]
+    assert [(row.item_id, row.first_word) for row in found[:3]] == [(1, 20), (2, 1), (3, 7)]
+    assert {(row.overlap, row.cosine, row.answer_found) for row in found[:3]} == {(1.0, None, True)}
+    assert "2 benchmark items" in caplog.text
+    kept = drop_contaminated(docs, benchmark.where("item_id != 4"), Retrieval(block_phrases=1))
+    assert [row.doc_id for row in by_id(kept)] == [4, 5, 6, 7, 8]
+
+
 def test_the_query_finds_exactly_the_documents_that_hold_an_item(spark, data_dir, sample_texts):
     def phrases(text):
         split = re.findall(r"[^\W_]+", text.lower())
