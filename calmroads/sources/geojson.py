@@ -1,6 +1,7 @@
 """GeoJSON exports (RFC 7946): whole layers with one Feature per line, and one FeatureCollection per map tile."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from calmroads.functions.projection import to_lonlat
 from calmroads.functions.shapes import BOX, has_geometry, with_box
 from calmroads.functions.sql import derive, text
 from calmroads.functions.tiles import TILE, ZOOMS, spread_over_tiles
+from calmroads.operators.totals import group_totals, join_totals
 from calmroads.runtime import materialize
 from calmroads.sources.files import folder_uri, open_folder, replace_files
 from calmroads.sources.storage import VersionedFolder
@@ -24,7 +26,7 @@ SUB_OF_ID = "CAST(substring_index(id, '/', -1) AS int)"
 _OPENING, _CLOSING = '{"type":"FeatureCollection","features":[', "\n]}\n"
 _POLYGON_END = "]]}}\n"
 _TILE_FILE = "%d/%d/%d.geojson"
-_AREAS_PER_FILE = 256
+_VERTICES_PER_FILE = 1 << 16
 _POSITIONS = "transform(geom.parts, part -> transform(part, v -> array(rint(v.x * 1e9) / 1e9, rint(v.y * 1e9) / 1e9)))"
 
 
@@ -59,19 +61,40 @@ def read_geojson(spark: SparkSession, path: str, geometry_type: str, properties:
     return lines.selectExpr("value AS feature", _parsed("value", geometry_type, properties))
 
 
+def _with_file_names(areas: DataFrame) -> DataFrame:
+    """Deal areas out to files by their running ``n_vertices`` in order of ``id``. One that fills a file stands alone.
+
+    The sum runs within ranges of ids, whose totals are taken first to give each range its start.
+    """
+    ranged = materialize(derive(areas.repartitionByRange("id"), id_range="spark_partition_id()"))
+    totals = dict(ranged.groupBy("id_range").sum("n_vertices").collect())
+    starts = accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0)
+    start = f"from_json('{list(starts)}', 'array<bigint>')[id_range]"
+    n_before = f"{start} + sum(n_vertices) OVER (PARTITION BY id_range ORDER BY id) - n_vertices"
+    file_no = f"({n_before}) DIV {_VERTICES_PER_FILE} * 2 + int(n_vertices >= {_VERTICES_PER_FILE})"
+    return ranged.selectExpr(*areas.columns, f"format_string('part-%05d.json', {file_no}) AS file_name")
+
+
 def export_areas(chains: DataFrame, srid: int, path: str) -> str:
-    """Replace the export in ``path`` by one Polygon Feature per line, streamed from the chains of ``Areas``."""
+    """Replace the export in ``path`` by one Polygon Feature per line, streamed from the chains of ``Areas``.
+
+    The chains of one polygon are encoded by many tasks. The task of a file only orders and appends finished text.
+    """
     order = ["id", "is_hole", "ring", "seq"]
-    encoded = to_lonlat(chains, srid).selectExpr(
-        *order,
-        f"format_string('part-%05d.json', id DIV {_AREAS_PER_FILE}) AS file_name",
-        f"to_json(slice({_POSITIONS}[0], IF(seq = 0, 1, 2), size(geom.parts[0]))) AS positions",
+    place = "struct(is_hole, ring, seq)"
+    chains = materialize(chains)
+    areas = group_totals(
+        chains, ["id"], member=place, n_vertices="sum(size(geom.parts[0]) - int(seq > 0))", last_place=f"max({place})"
     )
+    filed = join_totals(chains, materialize(_with_file_names(areas)), ["id"], member=place)
+    positions = f"to_json(slice({_POSITIONS}[0], IF(seq = 0, 1, 2), size(geom.parts[0])))"
+    encoded = derive(to_lonlat(filed.repartitionByRange(*order), srid), positions=positions)
     opening = '{"type":"Feature","id":"%1$d","properties":{"id":%1$d},"geometry":{"type":"Polygon","coordinates":[['
     before = f"CASE WHEN seq > 0 THEN ',' WHEN is_hole THEN '],[' ELSE format_string({text(opening)}, id) END"
-    after = f"IF(id = lead(id) OVER (PARTITION BY file_name ORDER BY {', '.join(order)}), '', {text(_POLYGON_END)})"
+    after = f"IF({place} = last_place, {text(_POLYGON_END)}, '')"
     content = f"concat({before}, substring(positions, 2, length(positions) - 2), {after})"
-    return replace_files(derive(encoded.repartition("file_name"), content=content), path, order)
+    chunks = encoded.selectExpr("file_name", *order, f"{content} AS content")
+    return replace_files(chunks.repartition("file_name"), path, order)
 
 
 def export_tiles(

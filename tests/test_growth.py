@@ -1,12 +1,14 @@
 """Work stays in proportion in crowded places, for remote features, on connected regions and for small diffs."""
 
 import json
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from calmroads import runtime
 from calmroads.functions.projection import LONLAT, METRIC, convert
+from calmroads.functions.shapes import geometry
 from calmroads.operators.contours import region_areas
 from calmroads.operators.grid import salt_crowded
 from calmroads.operators.nearest import k_nearest_lines
@@ -110,6 +112,24 @@ def test_a_connected_region_is_exported_whole_from_rows_of_one_cell(spark, tmp_p
     assert measures.area_m2 == pytest.approx(60_300**2 - 100 * (5700**2 - (4 - np.pi) * 250**2), rel=2e-3)
 
 
+def test_large_areas_get_files_of_their_own_and_small_ones_share(spark, tmp_path):
+    n_chains = {1: 2, 2: 3, 3: 700, 4: 700, 5: 2, 6: 1}
+    areas = spark.createDataFrame(list(n_chains.items()), "id bigint, n int")
+    angle = "2 * pi() * (step % (100 * n)) / (100 * n)"
+    position = f"struct({ORIGIN[0]} + 3000 * id + 1000 * cos({angle}) AS x, {ORIGIN[1]} + 1000 * sin({angle}) AS y)"
+    line = f"transform(sequence(100 * seq, 100 * seq + 100), step -> {position})"
+    chains = areas.selectExpr("*", "explode(sequence(n - 1, 0)) AS seq").selectExpr(
+        "id", "false AS is_hole", "id AS ring", "seq", f"{geometry('line', METRIC, f'array({line})')} AS geom"
+    )
+    files = sorted(Path(export_areas(chains, METRIC, str(tmp_path))).glob("*.json"))
+    features = [list(map(json.loads, file.read_text().splitlines())) for file in files]
+    assert [[feature["properties"]["id"] for feature in own] for own in features] == [[1, 2], [3], [4], [5, 6]]
+    rings = [ring for own in features for feature in own for ring in feature["geometry"]["coordinates"]]
+    assert [len(ring) for ring in rings] == [100 * n + 1 for n in n_chains.values()]
+    assert all(ring[0] == ring[-1] for ring in rings)
+    assert not list(Path(export_areas(chains.limit(0), METRIC, str(tmp_path))).glob("*.json"))
+
+
 @pytest.fixture
 def large(spark, tmp_path):
     """A workspace in a session that takes every table for too large to broadcast unless it has been counted."""
