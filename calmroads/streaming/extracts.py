@@ -25,12 +25,17 @@ def import_files(workspace: Workspace, folder: str, files: dict[str, int], rules
 
 
 def follow_extracts(
-    workspace: Workspace, folder: str, rules: Rules = STANDARD, files_per_batch: int = 1000, interval: str | None = None
+    workspace: Workspace,
+    folder: str,
+    rules: Rules = STANDARD,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Keep the workspace's elements, roads and any layers and zones current. Rejected files are recorded and skipped.
 
-    A batch carries only the names of at most ``files_per_batch`` new files. Their blocks are read in parallel like
-    those of a batch import.
+    A batch carries only the names of the new files. Their blocks are read in parallel like those of a batch import.
+    Each batch scans the stored elements, so a backlog taken in batches of a fixed size would cost its square. A batch
+    therefore takes all files that are waiting, unless ``files_per_batch`` asks for fewer.
     """
 
     def take_in(batch: DataFrame, _: int) -> None:
@@ -41,7 +46,9 @@ def follow_extracts(
         import_files(workspace, folder, files, rules)
 
     reader = workspace.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    names = reader.option("maxFilesPerTrigger", files_per_batch).load(as_glob(folder)).select("_metadata.file_name")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    names = reader.load(as_glob(folder)).select("_metadata.file_name")
     return start(names, workspace, "extracts", take_in, interval)
 
 

@@ -110,3 +110,15 @@ def test_roads_follow_arriving_extracts(workspace, tmp_path):
     assert arrive({"später + 100%.osm.pbf": extract(later), "notes.txt": b"no map"}) == {1: 150, 2: 70}
     rejected = workspace.rejected_files.read().select("file_name", "status")
     assert sorted(map(tuple, rejected.collect())) == [("empty.osm.pbf", "damaged"), ("notes.txt", "ignored")]
+
+
+def test_a_backlog_of_extracts_is_merged_in_one_batch(workspace, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for number in range(1, 1002):
+        (inbox / f"{number}.osm.pbf").write_bytes(extract([node(number, number, 0)]))
+    (inbox / "road.osm.pbf").write_bytes(extract([way(1, [1, 1001], highway="primary")]))
+    catch_up(workspace, str(inbox))
+    assert dict(workspace.roads.read().selectExpr("osm_id", f"round({length()})").collect()) == {1: 1000}
+    assert workspace.elements.read().nodes.count() == 1001
+    assert [batch.name for batch in Path(workspace.path("checkpoints/extracts/commits")).glob("[0-9]*")] == ["0"]
