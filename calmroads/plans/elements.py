@@ -22,6 +22,8 @@ _DEFAULTS = {
     "is_deleted": "false",
 }
 
+IDS_PER_TASK = 1_000_000
+
 
 def current(table: DataFrame, **aggregates: str) -> DataFrame:
     """The highest version of each element of one table, once."""
@@ -54,18 +56,29 @@ def merged_state(stored: Elements, changes: DataFrame) -> Elements:
 
 
 def dangling_references(snapshot: Elements) -> DataFrame:
-    """Each entry of a current way or relation whose target is in no version of the snapshot."""
-    ways = current(snapshot.ways).selectExpr(
+    """Each entry of a current way or relation whose target is in no version of the snapshot.
+
+    Ids compress so well that shuffled bytes say little about the memory for sorting them, so tasks are sized by rows.
+    """
+    elements = snapshot.stacked()
+    [n_ids] = elements.selectExpr("coalesce(sum(1 + greatest(size(refs), size(members), 0)), 0)").first()
+    n_tasks = max(n_ids // IDS_PER_TASK + 1, elements.sparkSession.sparkContext.defaultParallelism)
+
+    def absent(entries: DataFrame, targets: DataFrame) -> DataFrame:
+        wanted, present = (side.repartition(n_tasks, *targets.columns) for side in (entries, targets))
+        return wanted.join(present.hint("merge"), targets.columns, "left_anti").selectExpr(
+            "owner_type", "id AS owner_id", "entry_no", "type AS ref_type", "ref AS ref_id", "n_entries"
+        )
+
+    ways = current(snapshot.ways.repartition(n_tasks, "id")).selectExpr(
         "'way' AS owner_type", "id", "size(refs) AS n_entries", "'node' AS type", "posexplode(refs) AS (entry_no, ref)"
     )
-    relations = current(snapshot.relations).selectExpr(
+    relations = current(snapshot.relations.repartition(n_tasks, "id")).selectExpr(
         "'relation' AS owner_type", "id", "size(members) AS n_entries", "posexplode(members) AS (entry_no, member)"
     )
-    entries = ways.unionByName(relations.select("*", "member.type", "member.ref").drop("member")).selectExpr(
-        "owner_type", "id AS owner_id", "entry_no", "type AS ref_type", "ref AS ref_id", "n_entries"
-    )
-    targets = snapshot.stacked().selectExpr("element_type AS ref_type", "id AS ref_id").distinct()
-    return entries.join(targets, ["ref_type", "ref_id"], "left_anti").select(*entries.columns)
+    members = relations.select("*", "member.type", "member.ref").drop("member")
+    of_ways = absent(ways, snapshot.nodes.selectExpr("id AS ref"))
+    return of_ways.unionByName(absent(members, elements.selectExpr("element_type AS type", "id AS ref")))
 
 
 class ElementStore:
