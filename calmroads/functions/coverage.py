@@ -23,6 +23,9 @@ LEVELS = 3
 SQUARES_PER_SIDE = 2**LEVELS
 # A straight rim lies at most this far from the curved one that it stands for.
 TOLERANCE_M = 1.25
+# Of the rims that cross a square in the same direction, to a degree, the outermost stands for all to within a third
+# of the tolerance. That bounds the size of a cell's row whatever the data.
+HEADINGS = 360
 # Squares overlap by this much, so that a rim exactly on a grid line is not lost between two of them.
 _OVERLAP_M = 0.001
 
@@ -99,13 +102,24 @@ def sift(pairs: Overlaps, capsules: np.ndarray, side: float) -> tuple[Overlaps,
     return pairs.pick(leader[solid]), pairs.pick(sticks_out & ~solid[square])
 
 
+def _outermost(cell_x: np.ndarray, cell_y: np.ndarray, squares: np.ndarray, lines: np.ndarray) -> pa.RecordBatch:
+    """Of the rims ``gap, nx, ny``, one for each square and heading, and one for all covered squares of a cell."""
+    gap, nx, ny = lines
+    heading = np.rint(np.arctan2(ny, nx) * (HEADINGS / math.tau)) % HEADINGS
+    keys = (heading, np.where((nx == 0) & (ny == 0), 0, squares), cell_y, cell_x)
+    order = np.lexsort((gap, *keys))
+    starts = np.flatnonzero(starts_group(*(key[order] for key in keys)))
+    kept, united = order[starts], np.bitwise_or.reduceat(squares[order], starts)
+    names = ["cell_x", "cell_y", "squares", "gap", "nx", "ny"]
+    return pa.record_batch([cell_x[kept], cell_y[kept], united, gap[kept], nx[kept], ny[kept]], names=names)
+
+
 def _rim_batch(pairs: Overlaps, level: int, gap: np.ndarray, nx: np.ndarray, ny: np.ndarray) -> pa.RecordBatch:
     width = SQUARES_PER_SIDE >> level
     block = sum((2**width - 1) << (SQUARES_PER_SIDE * line) for line in range(width))
     corner = width * (pairs.row % 2**level * SQUARES_PER_SIDE + pairs.column % 2**level)
     squares = (np.uint64(block) << corner.astype(np.uint64)).view(np.int64)
-    cell = {"cell_x": pairs.column >> level, "cell_y": pairs.row >> level}
-    return pa.record_batch({**cell, "squares": squares, "gap": gap, "nx": nx, "ny": ny})
+    return _outermost(pairs.column >> level, pairs.row >> level, squares, np.array([gap, nx, ny]))
 
 
 def rims_of_capsules(batch: pa.RecordBatch, cell_m: float) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from calmroads.functions.sql import derive, double, summarise
+from calmroads.operators.keys import may_match
 from calmroads.runtime import broadcast_if_few, materialize
 
 CELL = ("cell_x", "cell_y")
@@ -56,18 +57,35 @@ def join_cells(left: DataFrame, right: DataFrame, on: Sequence[str] = ()) -> Dat
     return left.join(right.hint("merge"), [*CELL, *on])
 
 
-def salt_crowded(left: DataFrame, right: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides and the columns to join them on, so that no task gets too many pairs of one ``key``.
+def _salts_needed(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each ``key`` that both sides have, with the ``n_salts`` that its pairs call for."""
+    sides = left.selectExpr(*key, "true AS is_left").union(right.selectExpr(*key, "false"))
+    counts = summarise(sides.dropna(), key, n_left="count_if(is_left)", n_right="count_if(NOT is_left)")
+    needed = f"ceil(n_left * greatest(n_right / {PAIRS_PER_SALT}, 1 / {ROWS_PER_SALT}))"
+    shared = counts.where("n_left > 0 AND n_right > 0")
+    return materialize(shared.selectExpr(*key, f"least({needed}, n_left) AS n_salts"))
+
+
+def salt_crowded(
+    left: DataFrame, right: DataFrame, key: Sequence[str], drop_copies: bool = False
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides and the columns for an inner or semi join, so that no task gets too many pairs of one ``key``.
 
     The pairs of a cell that is crowded on both sides take long before its bytes are enough for adaptive execution to
     split it. So both sides, which should be checkpointed, are counted first. Every key with too many pairs or left
-    rows has its left rows divided into shares by a ``salt``, and its right rows repeated for each share.
+    rows has its left rows divided into shares by a ``salt``, and its right rows repeated for each share. Most rows
+    without a partner are dropped before the shuffle. With ``drop_copies``, a crowded key's right rows are distinct.
     """
-    sides = left.selectExpr(*key, "true AS is_left").union(right.selectExpr(*key, "false"))
-    counts = summarise(sides.dropna(), key, n_left="count_if(is_left)", n_right="count_if(NOT is_left)")
-    needed = f"ceil(n_left * greatest(n_right / {PAIRS_PER_SALT}, 1 / {ROWS_PER_SALT}))"
-    crowded = materialize(counts.selectExpr(*key, f"least({needed}, n_left) AS n_salts").where("n_salts > 1"))
-    if not (n_crowded := crowded.count()):
+    shared = _salts_needed(left, right, key)
+    left, right = (may_match(side, shared.select(*key)) for side in (left, right))
+    crowded = shared.where("n_salts > 1")
+    if (n_crowded := crowded.count()) and drop_copies:
+        keys = broadcast_if_few(crowded.select(*key), n_crowded)
+        piles = materialize(right.join(keys, list(key), "left_semi").distinct())
+        right = right.join(keys, list(key), "left_anti").unionByName(piles)
+        crowded = _salts_needed(left.join(keys, list(key), "left_semi"), piles, key).where("n_salts > 1")
+        n_crowded = crowded.count()
+    if not n_crowded:
         return left, right, list(key)
     shares = broadcast_if_few(crowded, n_crowded)
 
@@ -86,7 +104,7 @@ def join_salted_cells(left: DataFrame, right: DataFrame, on: Sequence[str] = ())
 
 def semi_join_cells(left: DataFrame, right: DataFrame, on: Sequence[str], condition: str) -> DataFrame:
     """The left rows that meet ``condition`` with some right row of their cell. Each stops at its first match."""
-    left, right, key = salt_crowded(left, right, [*CELL, *on])
+    left, right, key = salt_crowded(left, right, [*CELL, *on], drop_copies=True)
     renamed = right.withColumnsRenamed({name: f"right_{name}" for name in key}).hint("merge")
     matches = " AND ".join([*(f"{name} = right_{name}" for name in key), condition])
     return left.join(renamed, F.expr(matches), "left_semi").drop("salt")

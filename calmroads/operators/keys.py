@@ -3,7 +3,10 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from calmroads.functions.sql import derive, summarise
 
@@ -11,6 +14,7 @@ FEATURE_KEY = ("osm_id", "sub")
 LAYER_FEATURE = ("layer", *FEATURE_KEY)
 
 _ID_BUCKETS = 4096
+_FILTER_WORDS = 1 << 19
 
 
 class KeyViolation(ValueError):
@@ -38,6 +42,23 @@ def first_by(rows: DataFrame, key: Sequence[str], precedence: str) -> DataFrame:
     return summarise(rows, key, winner=f"min_by(struct({values}), {precedence})").select(*key, "winner.*")
 
 
+def may_match(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that a semi join on the columns of ``keys`` would keep, and a few others.
+
+    This thins out one side of a join before its shuffle. The keys become a Bloom filter, a single array of bounded
+    size with three bits in one word for each key. With very many keys it only lets more of the other rows through.
+    """
+    n_words = min(keys.count() // 2 + 1, _FILTER_WORDS)
+    hashed = f"xxhash64({', '.join(f'CAST({name} AS {kind})' for name, kind in keys.dtypes)})"
+    word = f"CAST(pmod({hashed}, {n_words}) AS int)"
+    bits = " | ".join(f"shiftleft(1L, CAST(shiftright({hashed}, {shift}) & 63 AS int))" for shift in (40, 46, 52))
+    filled = summarise(derive(keys, _word=word), ["_word"], bits=f"bit_or({bits})").toArrow()
+    words = np.zeros(n_words, np.int64)
+    words[filled["_word"].to_numpy()] = filled["bits"].to_numpy()
+    in_order = keys.sparkSession.createDataFrame(pa.table({"words": [words]})).scalar()
+    return rows.where(F.get(in_order, F.expr(word)).bitwiseAND(F.expr(bits)).eqNullSafe(F.expr(bits)))
+
+
 def differences(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys whose rows differ, with the other columns of ``after`` as structs ``before`` and ``after``.
 

@@ -62,6 +62,22 @@ def near_pieces(
     return _join_near(pieces, cells, on, cell_m, salted).drop(*CELL, *_NEAR)
 
 
+def near_bundles(pieces: DataFrame, bundles: DataFrame, reach: float, cell_m: float) -> DataFrame:
+    """Like ``near_pieces``, for others that come as a single column of arrays of neighbouring pieces.
+
+    A piece is first held against the box of a whole array. Cells can therefore be much wider than the reach, so that
+    the others are repeated for few of them.
+    """
+    [bundle], r = bundles.columns, double(reach)
+    sides = (("array_min", "least", "-"), ("array_max", "greatest", "+"))
+    box = (f"{pick}({bundle}.{axis}1 || {bundle}.{axis}2) {sign} {r}" for pick, _, sign in sides for axis in "xy")
+    boxed = derive(bundles.where(f"size({bundle}) > 0"), **dict(zip(_NEAR, box)))
+    met = _join_near(pieces, spread(boxed, _midpoint_box(PIECE_M), cell_m), (), cell_m, salted=False)
+    pairs = met.selectExpr(*pieces.columns, f"inline({bundle}) AS ({', '.join(OTHER_ENDS)})")
+    own = (f"{pick}(a{axis}, b{axis}) {sign} {r}" for _, pick, sign in sides for axis in "xy")
+    return derive(pairs, **dict(zip(_NEAR, own))).where(_PIECE_IS_NEAR).drop(*_NEAR)
+
+
 def _cut_across(patches: DataFrame, axis: str, reach: float | str, cell_m: float, keep_beyond: str) -> DataFrame:
     """Repeat patches for each cell index along one axis, and drop the edges of large ones that are out of reach."""
     half_piece, size = double(PIECE_M / 2), double(cell_m)

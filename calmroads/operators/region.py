@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from calmroads.functions.coverage import (
+    HEADINGS,
     RIM_SCHEMA,
     SQUARES_PER_SIDE,
     TOLERANCE_M,
@@ -27,16 +28,16 @@ from calmroads.functions.coverage import (
 from calmroads.functions.planar import span_within, within_distance
 from calmroads.functions.sql import derive, double, summarise
 from calmroads.operators.grid import CELL, cell_of
+from calmroads.operators.keys import may_match
 from calmroads.operators.pieces import ENDS, MEASURED, point_pieces, split_pieces, trim
-from calmroads.operators.proximity import near_pieces
+from calmroads.operators.proximity import near_bundles, near_pieces
 from calmroads.operators.spans import subtract_spans
 from calmroads.runtime import materialize
 
 # Capsules of one tile are batched together, so that they hide each other early.
 _TILE_M = 4000.0
-# Of the rims that cross a square in the same direction, to a degree, the outermost stands for all to within a third
-# of the tolerance. That bounds the size of a cell's row whatever the data.
-_HEADINGS = 360
+# Lines meet the outline in blocks that are this many cells wide.
+_CELLS_PER_BLOCK = 8
 
 
 @dataclass(frozen=True)
@@ -63,10 +64,11 @@ def dissolve(capsules: DataFrame, least_radius_m: float) -> Region:
         lambda batches: (part for batch in batches for part in rims_of_capsules(batch, cell_m)),
         RIM_SCHEMA,
     )
+    # Each batch is reduced already, so one shuffle serves both aggregates.
     classed = derive(
-        rims,
+        rims.repartition(*CELL),
         square="IF(nx = 0 AND ny = 0, 0, squares)",
-        heading=f"pmod(CAST(rint(atan2(ny, nx) * {double(_HEADINGS / math.tau)}) AS int), {_HEADINGS})",
+        heading=f"pmod(CAST(rint(atan2(ny, nx) * {double(HEADINGS / math.tau)}) AS int), {HEADINGS})",
     )
     outermost = summarise(
         classed,
@@ -142,7 +144,11 @@ def clip_to_region(pieces: DataFrame, key: Sequence[str], region: Region) -> Dat
     if region.inset_m <= 0:
         raise ValueError("lines can only be clipped to a region that has been eroded")
     short = split_pieces(pieces, 1.8 * region.inset_m)
-    inside = in_union(short, region, "(x1 + x2) / 2", "(y1 + y2) / 2")
-    cuts = span_within(near_pieces(short, outline(region), region.inset_m, cell_m=2 * region.cell_m), region.inset_m)
+    midpoint = ("(x1 + x2) / 2", "(y1 + y2) / 2")
+    squares = (cell_of(value, region.cell_m / SQUARES_PER_SIDE) for value in midpoint)
+    entered = short.selectExpr(*(cell_of(square, SQUARES_PER_SIDE) for square in squares)).toDF(*CELL)
+    inside = in_union(short, replace(region, cells=may_match(region.cells, entered)), *midpoint)
+    near = near_bundles(short, region.cells.select("outline"), region.inset_m, _CELLS_PER_BLOCK * region.cell_m)
+    cuts = span_within(near, region.inset_m)
     rest = subtract_spans(inside, cuts, [*key, "m1", "m2"])
     return trim(rest, [name for name in pieces.columns if name not in MEASURED])

@@ -121,7 +121,7 @@ def _for_each_test(rows: DataFrame, tests: dict[str, SegmentTest], condition: st
 def passed_tests(lines: DataFrame, segments: DataFrame, tests: dict[str, SegmentTest]) -> DataFrame:
     """The key of a metric line with each ``test`` that it passes, at most once for each of its pieces or cells.
 
-    All tests share one semi join. Segments enter it without their trigger, so those that coincide count once.
+    All tests share one semi join. Segments enter it without their trigger, so a pile that coincides counts once.
     """
     by_distance = {name: test for name, test in tests.items() if test.reach_m is not None}
     by_box = {name: test for name, test in tests.items() if test.reach_m is None}
@@ -139,7 +139,7 @@ def passed_tests(lines: DataFrame, segments: DataFrame, tests: dict[str, Segment
         probes.append(spread(_for_each_test(boxed, by_box, "asked").select(*probe), BOX, _BOX_CELL_M))
         boxes = _for_each_test(segments.where("is_first"), by_box, "among").selectExpr(*target)
         targets.append(spread(boxes, other_box, _BOX_CELL_M))
-    passed = semi_join_cells(stack(probes), stack(targets).distinct(), ["test", "label"], condition)
+    passed = semi_join_cells(stack(probes), stack(targets), ["test", "label"], condition)
     return passed.select(*FEATURE_KEY, "test")
 
 
