@@ -121,7 +121,8 @@ def layer_changes(layers: Layers, after: Elements, edits: DataFrame) -> DataFram
 
     ways = materialize(_only(after.ways, osm_ids))
     _, lines, polygons = build_layers(Elements(_only(after.nodes, _node_ids(ways)), ways, relations))
-    rebuilt = Layers(build_points(_only(after.nodes, node_ids)), lines, polygons)
+    # Without the checkpoint the filter on tags would come first, and all nodes would be brought up to date for it.
+    rebuilt = Layers(build_points(materialize(_only(after.nodes, node_ids))), lines, polygons)
     stored = Layers(*(_only(layer, ids, "osm_id") for layer, ids in zip(layers, (node_ids, osm_ids, osm_ids))))
     return differences(stored.stacked(), rebuilt.stacked(), LAYER_FEATURE)
 

@@ -104,7 +104,9 @@ def keep_layers_published(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace.publish(DATABASE)
     stages = [materialize(_published_rows(spark, "published"))]
 
-    updates.follow_edits(workspace, merged_state(snapshot, changes), changes)
+    after = merged_state(snapshot, changes)
+    # The update searches the ways several times, so the diffs are merged into them once.
+    updates.follow_edits(workspace, after._replace(ways=materialize_as_parquet(spark, after.ways)), changes)
     stages.append(materialize(_published_rows(spark, "updated")))
 
     refresh.analyse(workspace, STANDARD.with_distances(**DISTANCE_VARIANTS["narrow"]))

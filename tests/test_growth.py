@@ -15,7 +15,7 @@ from calmroads.operators.nearest import k_nearest_lines
 from calmroads.operators.pieces import to_pieces
 from calmroads.operators.region import close_gaps
 from calmroads.plans import updates, zone_reports
-from calmroads.plans.elements import as_versions
+from calmroads.plans.elements import as_versions, merged_state
 from calmroads.plans.facilities import facility_clusters
 from calmroads.plans.history import SpeedHistory
 from calmroads.plans.triggers import trigger_objects
@@ -27,7 +27,7 @@ from calmroads.sources.storage import StoredTable
 from calmroads.sources.tables import stream_table
 from calmroads.streaming.changes import follow_trigger_alerts, trigger_alerts_table
 from calmroads.streaming.clicks import click_counts_table, follow_click_counts
-from tests.maps import NOON, ORIGIN, Map, change, frame, node, shapes, way
+from tests.maps import NOON, ORIGIN, Map, change, elements, frame, node, shapes, way
 from tests.measuring import checkpoints, metrics, most
 
 N_STORED = 40_000
@@ -159,6 +159,18 @@ def test_small_diffs_shuffle_no_stored_table(large):
     assert most(tables, "Exchange", "shuffleRecordsWritten") < 10
 
 
+def test_rebuilding_an_edited_point_shuffles_no_other_nodes(large):
+    spark = large.spark
+    snapshot = elements(spark, [node(1, 0, 0)])
+    nodes = snapshot.nodes.selectExpr(f"explode(sequence(0L, {N_STORED})) AS id", "* EXCEPT (id)")
+    changes = frame(spark, [change(node(7, 5, 5, 2, amenity="school"))], "osm_changes")
+    after = merged_state(snapshot._replace(nodes=runtime.materialize_as_parquet(spark, nodes)), changes)
+    with checkpoints(spark) as tables:
+        changed = runtime.materialize(updates.layer_changes(Map().layers(spark), after, changes))
+    assert [(row.layer, row.osm_id) for row in changed.collect()] == [("point", 7)]
+    assert most(tables, "Exchange", "shuffleRecordsWritten") < 10
+
+
 def test_small_batches_of_the_spatial_streams_shuffle_only_the_roads_around_them(large):
     spark, school = large.spark, node(1, 3040, 10, amenity="school")
     frame(spark, [change(school)], "osm_changes").write.parquet(large.path("osm_changes.parquet"))
