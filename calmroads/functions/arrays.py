@@ -1,5 +1,7 @@
 """Small NumPy helpers for ragged data in Arrow batches."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -21,6 +23,15 @@ def starts_group(*keys: np.ndarray) -> np.ndarray:
     return first
 
 
+def portions(sizes: np.ndarray, most: int) -> Iterator[slice]:
+    """Consecutive items whose sizes add up to at most ``most``; a larger item stands alone."""
+    ends, first = np.cumsum(sizes), 0
+    while first < len(ends):
+        end = max(first + 1, int(np.searchsorted(ends, ends[first] - sizes[first] + most, "right")))
+        yield slice(first, end)
+        first = end
+
+
 def offsets(counts: np.ndarray) -> pa.Array:
     """Arrow list offsets for lists of the given sizes."""
     return pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))

@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from calmroads.functions.arrays import starts_group, struct_lists, unfold
+from calmroads.functions.arrays import portions, starts_group, struct_lists, unfold
 from calmroads.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -28,6 +28,8 @@ TOLERANCE_M = 1.25
 HEADINGS = 360
 # Squares overlap by this much, so that a rim exactly on a grid line is not lost between two of them.
 _OVERLAP_M = 0.001
+# Working arrays have about this many items, however full a batch or crowded a place is.
+_AT_ONCE = 1 << 15
 
 RIM_SCHEMA = "cell_x bigint, cell_y bigint, squares bigint, gap double, nx double, ny double"
 TRACE_SCHEMA = "outline array<struct<x1:double,y1:double,x2:double,y2:double>>, area_m2 double"
@@ -148,19 +150,28 @@ def _free_stretches(square: np.ndarray, lines: np.ndarray, half: float) -> tuple
     square, lines = np.concatenate([square, np.repeat(present, 4)]), np.hstack([lines, sides])
     order = np.argsort(square, kind="stable")
     first, last = (np.searchsorted(square[order], square, side) for side in ("left", "right"))
-    line, place = unfold(last - first)
-    (gap, nx, ny), (bound_gap, bound_x, bound_y) = lines[:, line], lines[:, order[first[line] + place]]
-    slope, height = nx * bound_y - ny * bound_x, bound_gap - gap * (nx * bound_x + ny * bound_y)
-    parallel = np.abs(slope) <= 1e-12
-    limit = np.where(parallel, np.where(height < -1e-9, np.inf, -np.inf), -height / np.where(parallel, 1, slope))
-    starts = np.flatnonzero(place == 0)
-    begin = np.maximum.reduceat(np.where(parallel | (slope > 0), limit, -np.inf), starts)
-    end = np.minimum.reduceat(np.where(parallel | (slope > 0), np.inf, limit), starts)
+    begin, end = np.empty((2, len(square)))
+    for some in portions(last - first, _AT_ONCE):
+        line, place = unfold(last[some] - first[some])
+        line += some.start
+        (gap, nx, ny), (bound_gap, bound_x, bound_y) = lines[:, line], lines[:, order[first[line] + place]]
+        slope, height = nx * bound_y - ny * bound_x, bound_gap - gap * (nx * bound_x + ny * bound_y)
+        parallel = np.abs(slope) <= 1e-12
+        limit = np.where(parallel, np.where(height < -1e-9, np.inf, -np.inf), -height / np.where(parallel, 1, slope))
+        starts = np.flatnonzero(place == 0)
+        begin[some] = np.maximum.reduceat(np.where(parallel | (slope > 0), limit, -np.inf), starts)
+        end[some] = np.minimum.reduceat(np.where(parallel | (slope > 0), np.inf, limit), starts)
     return square, lines, begin, end
 
 
-def trace_cells(batch: pa.RecordBatch, cell_m: float) -> pa.RecordBatch:
-    """Add the ``outline`` pieces and the covered ``area_m2`` to rows ``cell_x, cell_y, rims``."""
+def trace_cells(batch: pa.RecordBatch, cell_m: float) -> Iterator[pa.RecordBatch]:
+    """Add the ``outline`` pieces and the covered ``area_m2`` to rows ``cell_x, cell_y, rims``, some at a time."""
+    # A rim may bring the four sides of its square along.
+    for some in portions(batch["rims"].value_lengths().to_numpy(), _AT_ONCE // 5):
+        yield _trace(batch[some], cell_m)
+
+
+def _trace(batch: pa.RecordBatch, cell_m: float) -> pa.RecordBatch:
     side, per_cell = cell_m / SQUARES_PER_SIDE, SQUARES_PER_SIDE**2
     cell, _ = unfold(batch["rims"].value_lengths().to_numpy())
     squares, *fields = (field.to_numpy() for field in batch["rims"].flatten().flatten())

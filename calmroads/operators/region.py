@@ -77,7 +77,7 @@ def dissolve(capsules: DataFrame, least_radius_m: float) -> Region:
     )
     merged = summarise(outermost, CELL, rims="collect_list(rim)")
     cells = merged.mapInArrow(
-        lambda batches: (trace_cells(batch, cell_m) for batch in batches),
+        lambda batches: (part for batch in batches for part in trace_cells(batch, cell_m)),
         f"{merged.schema.toDDL()}, {TRACE_SCHEMA}",
     )
     return Region(materialize(cells), cell_m)
