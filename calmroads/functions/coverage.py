@@ -45,8 +45,8 @@ class Overlaps(NamedTuple):
     row: np.ndarray
     capsule: np.ndarray
 
-    def pick(self, which: np.ndarray) -> "Overlaps":
-        """The pairs selected by an index or a mask."""
+    def pick(self, which: np.ndarray | slice) -> "Overlaps":
+        """The pairs selected by an index, a mask or a slice."""
         return Overlaps(*(values[which] for values in self))
 
     def quartered(self) -> "Overlaps":
@@ -124,6 +124,25 @@ def _rim_batch(pairs: Overlaps, level: int, gap: np.ndarray, nx: np.ndarray, ny:
     return _outermost(pairs.column >> level, pairs.row >> level, squares, np.array([gap, nx, ny]))
 
 
+def _by_squares(pairs: Overlaps, most: int) -> Iterator[Overlaps]:
+    """Pairs that are sorted by square, in portions of whole squares."""
+    bounds = np.append(np.flatnonzero(starts_group(pairs.column, pairs.row)), len(pairs.capsule))
+    return (pairs.pick(slice(bounds[some.start], bounds[some.stop])) for some in portions(np.diff(bounds), most))
+
+
+def _refine(pairs: Overlaps, capsules: np.ndarray, cell_m: float, level: int) -> Iterator[pa.RecordBatch]:
+    """The coverage of some squares of one level. Squares do not affect each other, so few are quartered at a time."""
+    side = cell_m / 2**level
+    solid, pairs = sift(pairs, capsules, side)
+    zeros = np.zeros(len(solid.capsule))
+    yield _rim_batch(solid, level, zeros - 1, zeros, zeros)
+    if level == LEVELS:
+        yield _rim_batch(pairs, level, *_tangents(pairs, capsules, side)[:3])
+        return
+    for some in _by_squares(pairs, _AT_ONCE // 4):
+        yield from _refine(some.quartered(), capsules, cell_m, level + 1)
+
+
 def rims_of_capsules(batch: pa.RecordBatch, cell_m: float) -> Iterator[pa.RecordBatch]:
     """The coverage of one batch of capsules ``x1, y1, x2, y2, radius``."""
     capsules = np.unique(np.array([column.to_numpy() for column in batch.columns]), axis=1)
@@ -132,11 +151,9 @@ def rims_of_capsules(batch: pa.RecordBatch, cell_m: float) -> Iterator[pa.Record
     wide, tall = high - low + 1
     capsule, place = unfold(wide * tall)
     pairs = Overlaps(low[0, capsule] + place % wide[capsule], low[1, capsule] + place // wide[capsule], capsule)
-    for level in range(LEVELS + 1):
-        solid, pairs = sift(pairs.quartered() if level else pairs, capsules, cell_m / 2**level)
-        zeros = np.zeros(len(solid.capsule))
-        yield _rim_batch(solid, level, zeros - 1, zeros, zeros)
-    yield _rim_batch(pairs, LEVELS, *_tangents(pairs, capsules, cell_m / SQUARES_PER_SIDE)[:3])
+    pairs = pairs.pick(np.argsort((pairs.column << 32) + pairs.row))
+    for some in _by_squares(pairs, _AT_ONCE):
+        yield from _refine(some, capsules, cell_m, 0)
 
 
 def _free_stretches(square: np.ndarray, lines: np.ndarray, half: float) -> tuple[np.ndarray, ...]:

@@ -30,3 +30,13 @@ def test_tracing_many_cells_or_a_crowded_one_takes_little_memory(n_cells, n_head
     assert traced["area_m2"].to_pylist() == pytest.approx(n_cells * [250**2 - 64 * hole_m2])
     assert len(traced["outline"].combine_chunks().flatten()) == len(angle)
     assert peak_mb < 30
+
+
+def test_covering_a_full_batch_of_capsules_takes_little_memory():
+    x, y = np.arange(10_000) * 5.0, np.full(10_000, 10.0)
+    along_a_road = pa.record_batch({"x1": x, "y1": y, "x2": x + 5, "y2": y, "radius_m": np.full(len(x), 400.0)})
+    rims, peak_mb = _with_peak_mb(coverage.rims_of_capsules, along_a_road)
+    across = [rim for rim in rims.to_pylist() if rim["cell_x"] == 100]
+    entered = {(rim["cell_y"], square) for rim in across for square in range(64) if rim["squares"] >> square & 1}
+    assert len(entered) == 8 * 27
+    assert peak_mb < 40
