@@ -6,8 +6,7 @@ what it needs in ``spark.calmroads.files.options`` as a URI query, such as ``reg
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 
@@ -51,11 +50,18 @@ def _write(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield from ()
 
 
+def write_encoded(
+    rows: DataFrame, encode: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], folder: str
+) -> None:
+    """Like ``write_files`` for the chunks that ``encode`` makes of a task's rows. Each is written as it is made."""
+    uri = folder_uri(rows.sparkSession, folder)
+    writing = rows.mapInArrow(lambda batches: _write(uri, encode(batches)), "file_name string")
+    writing.write.format("noop").mode("append").save()
+
+
 def write_files(chunks: DataFrame, folder: str) -> None:
     """Stream rows of ``file_name, content`` into files. The rows of one file must be neighbours, in order."""
-    rows = chunks.selectExpr("file_name", "CAST(content AS binary) AS content")
-    writing = rows.mapInArrow(partial(_write, folder_uri(chunks.sparkSession, folder)), "file_name string")
-    writing.write.format("noop").mode("append").save()
+    write_encoded(chunks.selectExpr("file_name", "CAST(content AS binary) AS content"), iter, folder)
 
 
 def replace_files(chunks: DataFrame, path: str, order: Sequence[str]) -> str:

@@ -1,33 +1,39 @@
 """Exporting multi-lines as PolyLine Shapefiles in longitude and latitude, and reading such files back.
 
 Spark deals the features out into Shapefiles of bounded size, each a compact area, and one task encodes each.
+Files are written and read in small portions, so no task holds a whole one in memory.
 """
 
 import struct
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import batched
+from itertools import chain, groupby
+from operator import attrgetter
+from tempfile import SpooledTemporaryFile
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from calmroads.functions.projection import LONLAT, to_lonlat
 from calmroads.functions.shapes import DEGREE_BOX, geometry, has_geometry
-from calmroads.functions.sql import derive, summarise
+from calmroads.functions.sql import derive
 from calmroads.operators.grid import z_order
 from calmroads.runtime import materialize, ship_with_tasks
-from calmroads.sources.files import write_files
+from calmroads.sources.files import folder_uri, open_folder, write_encoded
 from calmroads.sources.storage import VersionedFolder
 from calmroads.sources.tables import as_glob
 
 ship_with_tasks(__name__)
 
-# Far below the format's 2 GB, so that a task can hold a file and a planner can download it.
+# Far below the format's 2 GB, so that a planner can download a file.
 FILE_BYTES = 64 << 20
+_BYTES_AT_ONCE = 1 << 20
+_RECORDS_AT_ONCE = 4096
 
 # The constants of the ESRI Shapefile and dBASE III formats.
 _FILE_CODE, _VERSION, _POLYLINE, _HEADER_BYTES = 9994, 1000, 3, 100
@@ -48,6 +54,14 @@ class Field(NamedTuple):
     width: int
 
 
+class _Record(NamedTuple):
+    """An encoded feature, and the name without extension of the Shapefile that it goes to."""
+
+    stem: str
+    shape: bytes
+    row: bytes
+
+
 def _cell(field: Field, value: int | str | None) -> bytes:
     if value is None:
         return b" " * field.width
@@ -74,47 +88,53 @@ def _shapes(lines: pa.ListArray) -> Iterator[bytes]:
         yield head + starts.astype("<i4").tobytes() + own.tobytes()
 
 
-def _members(shapes: list[bytes], rows: list[bytes], fields: Sequence[Field]) -> dict[str, bytes]:
-    """The five files of one Shapefile, by extension. Lengths and offsets count 16-bit words."""
-    boxes = np.array([struct.unpack_from(_RECORD, shape)[1:5] for shape in shapes])
-    extent = struct.pack("<2i4d32x", _VERSION, _POLYLINE, *boxes[:, :2].min(axis=0), *boxes[:, 2:].max(axis=0))
-
-    def headed(body: bytes) -> bytes:
-        return struct.pack(">i20xi", _FILE_CODE, (_HEADER_BYTES + len(body)) // 2) + extent + body
+def _records(fields: Sequence[Field], file_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[_Record]:
+    n_bytes, n_files = 0, 0
+    for batch in batches:
+        for shape, values in zip(_shapes(batch["parts"]), batch.drop_columns("parts").to_pylist()):
+            row = b" " + b"".join(_cell(field, values[field.name]) for field in fields)
+            if n_bytes and n_bytes + len(shape) + len(row) > file_bytes:
+                n_bytes, n_files = 0, n_files + 1
+            n_bytes += len(shape) + len(row)
+            yield _Record(f"part-{values['task']:05d}-{n_files:03d}", shape, row)
 
-    lengths = np.array([len(shape) // 2 for shape in shapes])
-    offsets = _HEADER_BYTES // 2 + (lengths + 4).cumsum() - (lengths + 4)
-    columns = [struct.pack(_FIELD, name.encode(), b"C" if kind == "string" else b"N", n) for name, kind, n in fields]
-    # The date of the table is fixed, so that the same features always give the same bytes.
-    table_header = struct.pack(_TABLE_HEADER, 3, 100, 1, 1, len(rows), 32 * len(fields) + 33, len(rows[0]))
-    return {
-        "shp": headed(b"".join(struct.pack(">2i", n, len(shape) // 2) + shape for n, shape in enumerate(shapes, 1))),
-        "shx": headed(np.column_stack([offsets, lengths]).astype(">i4").tobytes()),
-        "dbf": b"".join([table_header, *columns, b"\r", *rows, b"\x1a"]),
-        "prj": _WGS84,
-        "cpg": b"UTF-8",
-    }
 
+def _members(records: Iterable[_Record], fields: Sequence[Field]) -> Iterator[tuple[str, bytes]]:
+    """The five files of one Shapefile in chunks, each with its extension. Lengths and offsets count 16-bit words.
 
-def _encode(fields: Sequence[Field], file_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    shapes, rows, n_bytes, n_files = [], [], 0, 0
+    The headers hold totals, so the records wait in temporary files until all have been seen.
+    """
+    spool = partial(SpooledTemporaryFile, _BYTES_AT_ONCE)
+    with spool() as shp, spool() as shx, spool() as dbf:
+        box = (np.inf, np.inf, -np.inf, -np.inf)
+        for number, (_, shape, row) in enumerate(records, 1):
+            own = struct.unpack_from(_RECORD, shape)[1:5]
+            box = (*map(min, box[:2], own[:2]), *map(max, box[2:], own[2:]))
+            shx.write(struct.pack(">2i", (_HEADER_BYTES + shp.tell()) // 2, len(shape) // 2))
+            shp.write(struct.pack(">2i", number, len(shape) // 2) + shape)
+            dbf.write(row)
+        dbf.write(b"\x1a")
+
+        def header(n_bytes: int) -> bytes:
+            extent = struct.pack("<2i4d32x", _VERSION, _POLYLINE, *box)
+            return struct.pack(">i20xi", _FILE_CODE, (_HEADER_BYTES + n_bytes) // 2) + extent
+
+        columns = (struct.pack(_FIELD, key.encode(), b"C" if kind == "string" else b"N", n) for key, kind, n in fields)
+        # The date of the table is fixed, so that the same features always give the same bytes.
+        table_header = struct.pack(_TABLE_HEADER, 3, 100, 1, 1, number, 32 * len(fields) + 33, len(row))
+        heads = (header(shp.tell()), header(shx.tell()), b"".join([table_header, *columns, b"\r"]))
+        for extension, head, body in zip(("shp", "shx", "dbf"), heads, (shp, shx, dbf)):
+            body.seek(0)
+            for chunk in chain([head], iter(partial(body.read, _BYTES_AT_ONCE), b"")):
+                yield extension, chunk
+    yield "prj", _WGS84
+    yield "cpg", b"UTF-8"
 
-    def shapefile() -> pa.RecordBatch:
-        members = _members(shapes, rows, fields)
-        names = [f"part-{task:05d}-{n_files:03d}.{extension}" for extension in members]
-        return pa.record_batch({"file_name": names, "content": list(members.values())})
 
-    for batch in batches:
-        for shape, values in zip(_shapes(batch["parts"]), batch.drop_columns("parts").to_pylist()):
-            task, row = values["task"], b" " + b"".join(_cell(field, values[field.name]) for field in fields)
-            if shapes and n_bytes + len(shape) + len(row) > file_bytes:
-                yield shapefile()
-                shapes, rows, n_bytes, n_files = [], [], 0, n_files + 1
-            shapes.append(shape)
-            rows.append(row)
-            n_bytes += len(shape) + len(row)
-    if shapes:
-        yield shapefile()
+def _encode(fields: Sequence[Field], file_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for stem, records in groupby(_records(fields, file_bytes, batches), attrgetter("stem")):
+        for extension, chunk in _members(records, fields):
+            yield pa.record_batch({"file_name": [f"{stem}.{extension}"], "content": [chunk]})
 
 
 def export_shapefiles(
@@ -129,38 +149,57 @@ def export_shapefiles(
     placed = derive(lines, place=z_order("parts[0][0].x", "parts[0][0].y", 0.001))
     # Checkpointed in order, so that every attempt at a task writes the same files.
     ordered = materialize(placed.repartitionByRange("place", *names).sortWithinPartitions("place", *names))
-    encode = partial(_encode, fields, file_bytes)
-    files = derive(ordered, task="spark_partition_id()").mapInArrow(encode, "file_name string, content binary")
     with VersionedFolder(layer.sparkSession, path).adding() as folder:
-        write_files(files, folder)
+        write_encoded(derive(ordered, task="spark_partition_id()"), partial(_encode, fields, file_bytes), folder)
     return folder
 
 
-def _features(fields: Sequence[Field], shp: bytes, shx: bytes, dbf: bytes) -> Iterator[dict]:
-    *_, table_start, row_bytes = struct.unpack_from(_TABLE_HEADER, dbf)
+def _features(fields: Sequence[Field], folder: fs.FileSystem, stem: str, first: int, count: int) -> Iterator[dict]:
+    """``count`` records of a Shapefile from number ``first`` on. Only their own bytes are read."""
+    with folder.open_input_file(f"{stem}.shx") as shx:
+        index = 2 * np.frombuffer(shx.read_at(8 * count, _HEADER_BYTES + 8 * first), ">i4").astype(np.int64)
+    offsets, lengths = index[::2] + 8, index[1::2]
+    with folder.open_input_file(f"{stem}.shp") as shp:
+        shapes = shp.read_at((offsets + lengths).max() - offsets.min(), offsets.min())
+    with folder.open_input_file(f"{stem}.dbf") as dbf:
+        *_, table_start, row_bytes = struct.unpack(_TABLE_HEADER, dbf.read_at(struct.calcsize(_TABLE_HEADER), 0))
+        rows = dbf.read_at(count * row_bytes, table_start + first * row_bytes)
     cells = struct.Struct("x" + "".join(f"{field.width}s" for field in fields))
-    for number, (offset, _) in enumerate(struct.iter_unpack(">2i", shx[_HEADER_BYTES:])):
-        _, *box, n_parts, n_points = struct.unpack_from(_RECORD, shp, 2 * offset + 8)
-        lists_at = 2 * offset + 8 + struct.calcsize(_RECORD)
-        starts = np.frombuffer(shp, "<i4", n_parts, lists_at)
-        points = np.frombuffer(shp, "<f8,<f8", n_points, lists_at + starts.nbytes)
-        row = zip(fields, cells.unpack_from(dbf, table_start + number * row_bytes))
+    for number, offset in enumerate((offsets - offsets.min()).tolist()):
+        _, *box, n_parts, n_points = struct.unpack_from(_RECORD, shapes, offset)
+        lists_at = offset + struct.calcsize(_RECORD)
+        starts = np.frombuffer(shapes, "<i4", n_parts, lists_at)
+        points = np.frombuffer(shapes, "<f8,<f8", n_points, lists_at + starts.nbytes)
+        row = zip(fields, cells.unpack_from(rows, number * row_bytes))
         parts = [part.tolist() for part in np.split(points, starts[1:])]
         yield {field.name: _value(field, cell) for field, cell in row} | dict(zip(DEGREE_BOX, box), parts=parts)
 
 
-def _decode(fields: Sequence[Field], schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for members in (row for batch in batches for row in batch.to_pylist()):
-        for features in batched(_features(fields, **members), 4096):
-            yield pa.RecordBatch.from_pylist(features, schema)
+def _decode(
+    fields: Sequence[Field], uri: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    folder = open_folder(uri)
+    for stretch in (row for batch in batches for row in batch.to_pylist()):
+        yield pa.RecordBatch.from_pylist(list(_features(fields, folder, **stretch)), schema)
 
 
 def read_shapefiles(spark: SparkSession, path: str, fields: Sequence[Field]) -> DataFrame:
-    """The last complete export in ``path``: the attributes, the stored box in degrees, and ``geom``."""
-    files = spark.read.format("binaryFile").load(as_glob(VersionedFolder(spark, path).require()[0]))
-    members = {name: f"any_value(IF(endswith(path, '.{name}'), content, NULL), true)" for name in ("shp", "shx", "dbf")}
-    shapefiles = summarise(derive(files, stem="left(path, length(path) - 4)"), ["stem"], **members).drop("stem")
+    """The last complete export in ``path``: the attributes, the stored box in degrees, and ``geom``.
+
+    The size of an index file tells the number of records, which are dealt out to the tasks in short stretches.
+    """
+    folder = VersionedFolder(spark, path).require()[0]
+    indexes = spark.read.format("binaryFile").option("pathGlobFilter", "*.shx").load(as_glob(folder))
+    stretches = derive(
+        indexes.selectExpr("_metadata.file_name", f"(length - {_HEADER_BYTES}) DIV 8 AS n_records"),
+        first=f"explode(sequence(0, n_records - 1, {_RECORDS_AT_ONCE}))",
+    ).selectExpr(
+        "left(file_name, length(file_name) - 4) AS stem",
+        "first",
+        f"least(n_records - first, {_RECORDS_AT_ONCE}) AS count",
+    )
     columns = [*(f"{field.name} {field.kind}" for field in fields), *(f"{side} double" for side in DEGREE_BOX)]
     schema = StructType.fromDDL(f"{', '.join(columns)}, parts array<array<struct<x: double, y: double>>>")
-    features = shapefiles.mapInArrow(partial(_decode, fields, to_arrow_schema(schema)), schema)
+    decode = partial(_decode, fields, folder_uri(spark, folder), to_arrow_schema(schema))
+    features = stretches.repartition(spark.sparkContext.defaultParallelism).mapInArrow(decode, schema)
     return derive(features, geom=geometry("line", LONLAT, "parts")).drop("parts")

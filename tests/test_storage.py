@@ -2,9 +2,11 @@
 
 import json
 import struct
+import tracemalloc
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
@@ -15,7 +17,7 @@ from calmroads.operators.lookup import PieceIndex
 from calmroads.plans.refresh import ROAD_PROPERTIES, export_roads
 from calmroads.plans.viewer import label_points, search_windows
 from calmroads.runtime import shared_folder
-from calmroads.sources import storage
+from calmroads.sources import shapefiles, storage
 from calmroads.sources.geojson import LINE, export_tiles, open_tile, read_geojson, read_tiles
 from calmroads.sources.schemas import GEOM
 from calmroads.sources.shapefiles import Field, export_shapefiles, read_shapefiles
@@ -195,6 +197,29 @@ def test_shapefiles_follow_the_format_and_count_only_when_complete(spark, worksp
         assert prj.startswith(b"GEOGCS") and cpg == b"UTF-8"
 
 
+def test_a_shapefile_is_encoded_without_holding_it_in_memory():
+    line = [[{"x": 8.0, "y": 50.0}, {"x": 9.0, "y": 51.0}] * 100]
+    batch = pa.RecordBatch.from_pylist(500 * [{"name": "A", "parts": line, "task": 0}])
+    tracemalloc.start()
+    try:
+        chunks = shapefiles._encode([Field("name", "string", 254)], shapefiles.FILE_BYTES, 12 * [batch])
+        n_bytes = sum(chunk["content"].nbytes for chunk in chunks)
+        assert tracemalloc.get_traced_memory()[1] < n_bytes / 2
+    finally:
+        tracemalloc.stop()
+
+
+def test_one_shapefile_is_read_in_stretches_and_never_shuffled(spark, workspace, monkeypatch):
+    fields, path = [Field("osm_id", "bigint", 5), Field("name", "string", 254)], workspace.path("shapes")
+    lines = [geom("line", [[(8, n / 100)] * (2 + n % 3)], LONLAT) for n in range(1000)]
+    rows = [{"osm_id": n, "name": str(n), "geom": line} for n, line in enumerate(lines)]
+    export_shapefiles(frame(spark, rows, _NAMED_LINES), LONLAT, path, fields)
+    monkeypatch.setattr(shapefiles, "_RECORDS_AT_ONCE", 300, raising=False)
+    records = read_shapefiles(spark, path, fields).select("osm_id", "name", "geom")
+    assert [record.asDict(True) for record in sorted(records.collect())] == rows
+    assert max(metrics(records, "Exchange", "dataSize")) < 1000
+
+
 def test_a_stream_refuses_files_that_lack_a_column(spark, tmp_path):
     frame(spark, [{"probe_id": 1}], "probe_id long").write.parquet(str(tmp_path / "map_probes.parquet"))
     with pytest.raises(SchemaMismatch, match="clicked_at"):
