@@ -15,6 +15,19 @@ group_totals = partial(totals.group_totals, member="doc_id")
 join_totals = partial(totals.join_totals, member="doc_id")
 with_totals = partial(totals.with_totals, member="doc_id")
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+TEXT_BATCH_BYTES = 4 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on hand rows to Python a few megabytes at a time, unless the session has a limit of its own.
+
+    Spark's usual batch of 10,000 rows is tens of megabytes of documents, and each running task holds several copies
+    of it outside the heap. No result depends on the size of a batch.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, TEXT_BATCH_BYTES)
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a data folder keeps a table."""

@@ -1,9 +1,11 @@
 """Remembering what was computed for a word, since most words of a corpus come again and again."""
 
+import gc
 from collections.abc import Callable
 from typing import TypeVar
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from calmroads.runtime import ship_with_tasks
@@ -12,6 +14,15 @@ ship_with_tasks(__name__)
 
 Helper = TypeVar("Helper")
 
+_FIRST_SLOTS = 1 << 12
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. Spark reuses Python workers, which would otherwise stay at their peak."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
 
 def per_worker(spark: SparkSession, build: Callable[[], Helper]) -> Callable[[], Helper]:
     """A function for tasks that calls ``build`` once in each Python worker and keeps the result for the stage."""
@@ -20,6 +31,7 @@ def per_worker(spark: SparkSession, build: Callable[[], Helper]) -> Callable[[],
 
     def get() -> Helper:
         if not shelf.value:
+            release_memory()
             shelf.value.append(build())
         return shelf.value[0]
 
@@ -27,11 +39,11 @@ def per_worker(spark: SparkSession, build: Callable[[], Helper]) -> Callable[[],
 
 
 class Memo:
-    """A table of fixed size from 64-bit hashes to numbers, probed for a whole batch at once."""
+    """A table from 64-bit hashes to numbers that grows up to ``n_slots``, probed for a whole batch at once."""
 
     def __init__(self, dtype: type, n_slots: int = 1 << 22) -> None:
-        self.slots = np.zeros(n_slots, [("key", np.uint64), ("value", dtype)])
-        self.room = n_slots // 2
+        self.slots = np.zeros(min(n_slots, _FIRST_SLOTS), [("key", np.uint64), ("value", dtype)])
+        self.most_slots, self.room = n_slots, n_slots // 2
 
     def _probe(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each key the slot that holds it or else the first free one, and that slot's content."""
@@ -47,6 +59,14 @@ class Memo:
 
     def _store(self, keys: np.ndarray, values: np.ndarray) -> None:
         self.room -= len(keys)
+        n_keys = self.most_slots // 2 - self.room
+        if (n_slots := min(1 << (3 * n_keys).bit_length(), self.most_slots)) > len(self.slots):
+            held = self.slots[self.slots["key"] != 0]
+            self.slots = np.zeros(n_slots, held.dtype)
+            self._insert(held["key"], held["value"])
+        self._insert(keys, values)
+
+    def _insert(self, keys: np.ndarray, values: np.ndarray) -> None:
         while len(keys):
             places = self._probe(keys)[0]
             self.slots["key"][places] = keys

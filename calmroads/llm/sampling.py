@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from calmroads.functions.sql import derive
+from calmroads.llm.memo import release_memory
 from calmroads.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -38,8 +39,12 @@ def fit_on_executor(sample: DataFrame, fit: Callable[[pa.Table], Fitted]) -> Fit
     schema = to_arrow_schema(sample.schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         table = pa.concat_tables([schema.empty_table(), *(pa.table(batch).cast(schema) for batch in batches)])
-        fitted = fit(table.sort_by([(name, "ascending") for name in schema.names]))
+        table = table.sort_by([(name, "ascending") for name in schema.names])
+        fitted = fit(table)
+        del table
+        release_memory()
         yield pa.record_batch({"fitted": [pickle.dumps(fitted)]})
 
     [(fitted,)] = sample.repartition(1).mapInArrow(run, "fitted binary").collect() or [(None,)]

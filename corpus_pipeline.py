@@ -2,12 +2,13 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder that also holds ``labels`` and
 ``benchmark``. All but the last return rows of ``docs`` with their columns unchanged, whatever those are. A null text
-counts as empty, and an empty table stays empty.
+counts as empty, and an empty table stays empty. Stages that hand texts to Python call ``use_small_batches`` themselves,
+since each may be run on its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from calmroads.llm.corpus import read_corpus_table
+from calmroads.llm.corpus import read_corpus_table, use_small_batches
 from calmroads.llm.decontamination import drop_contaminated
 from calmroads.llm.mixing import mix_documents
 from calmroads.llm.near_dedup import drop_near_duplicates
@@ -18,16 +19,19 @@ from calmroads.runtime import materialize_as_parquet
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train the toxicity classifier and drop what it rejects. Empty texts pass; without labels all do."""
+    use_small_batches(spark)
     return drop_toxic(docs, fit_toxicity(docs, training_labels(spark, sf_dir)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each class of near copies. Empty texts are one class, and rows without an id go."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item. Empty texts pass, and each id passes once."""
+    use_small_batches(spark)
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
@@ -38,6 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def store_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write the token ids of every row, repeats included, and return its place, length and checksum in the store."""
+    use_small_batches(spark)
     return stored_token_checksums(docs)
 
 
