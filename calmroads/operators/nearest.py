Prune far cells before the shuffle in nearest_roads

Symptom: nearest_roads shuffled 255 MB for 0.047 GB of input, and 16 times as much for 10 times the map.
Evidence: About 195 MB came from the search for remote facilities, which started each at the top of the cell pyramid and shuffled every child cell twice before dropping any: on one level 2,220,981 rows to keep 13,179.
Fix: A facility now takes a distance bound from the roads around it, starts at the level that fits the bound and hands it down, so far cells are dropped in the join and one shuffle by facility serves both windows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 881 -> 589 s, shuffle 3.70 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 403 -> 122 MB; at 6 GB of input CPU 3075 -> 1227 s, shuffle 26.28 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 2.93 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 453 -> 453 MB; with hot keys, at 1 GB of input CPU 720 -> 484 s, shuffle 3.70 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 403 -> 122 MB.

@@ -8,19 +8,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from calmroads.functions.planar import within_distance
-from calmroads.functions.shapes import BOX, has_geometry, with_box
+from calmroads.functions.shapes import BOX, grown_sides, has_geometry, with_box
 from calmroads.functions.sql import derive, double, norm, summarise
 from calmroads.model import stack
-from calmroads.operators.grid import CELL, cell_of, join_cells, join_salted_cells
+from calmroads.operators.grid import CELL, cell_of, join_cells, join_salted_cells, spread
 from calmroads.operators.keys import FEATURE_KEY
 from calmroads.operators.pieces import ENDS, OTHER_ENDS, PIECE_M, point_pieces, to_edges
 from calmroads.operators.proximity import CELL_M, distance_join, near_pieces
-from calmroads.runtime import materialize, materialize_all
+from calmroads.runtime import materialize, materialize_all, materialize_as_parquet
 
 _CLOSENESS = f"floor(distance_m * 1000 + 0.5D), {', '.join(FEATURE_KEY)}"
 _FIRST_REACH_M = 150.0
 # Each level of the pyramid has cells eight times as wide as the one below; the widest are 1,024 km.
 _LEVELS, _LEVEL_BITS = 5, 3
+# The levels that give a first bound. On the coarser ones most features would meet in the same cell.
+_NEARBY_LEVELS = 3
+# How far from a feature a piece can start that comes within its bound, with a metre to spare for ties.
+_SEARCH_M = f"bound + {double(PIECE_M + 1)}"
 
 
 def _line_columns(pieces: DataFrame) -> list[str]:
@@ -36,40 +40,72 @@ def nearest_line(points: DataFrame, key: Sequence[str], pieces: DataFrame, reach
     return summarise(per_line, key, best=best, n_within="count(*)").select(*key, "best.*", "n_within")
 
 
+def _cell_m(level: int | str) -> str:
+    """The width of the pyramid's cells on a level."""
+    return f"({double(CELL_M)} * shiftleft(1, {_LEVEL_BITS} * {level}))"
+
+
 def _pyramid(filed: DataFrame, k: int) -> DataFrame:
-    """The occupied cells of every ``level``, each with a point ``x, y`` on up to ``k`` of the lines in it."""
+    """The occupied cells of every ``level``, each with a point ``x, y`` on up to ``k`` of its lines, by ``rank``."""
     lines = summarise(filed, [*CELL, *FEATURE_KEY], at="min(struct(x1 AS x, y1 AS y))")
     levels = derive(lines, level=f"explode(sequence(0, {_LEVELS - 1}))").selectExpr(
         "level", *(f"shiftright({name}, {_LEVEL_BITS} * level) AS {name}" for name in CELL), *FEATURE_KEY, "at.*"
     )
     rank = f"row_number() OVER (PARTITION BY level, {', '.join(CELL)} ORDER BY {', '.join(FEATURE_KEY)})"
-    return materialize(derive(levels, rank=rank).where(f"rank <= {k}").drop("rank"))
+    return materialize(derive(levels, rank=rank).where(f"rank <= {k}"))
+
+
+def _tighten(points: DataFrame, key: Sequence[str], k: int) -> DataFrame:
+    """Lower each feature's ``bound`` to the distance within which it has points ``x, y`` of ``k`` different lines."""
+    own = f"PARTITION BY {', '.join(key)}"
+    # One shuffle by feature serves both windows.
+    measured = derive(points.repartition(*key), at_most=norm(*(f"greatest({a} - {a}min, {a}max - {a})" for a in "xy")))
+    once = derive(measured, is_best=f"row_number() OVER ({own}, {', '.join(FEATURE_KEY)} ORDER BY at_most) = 1")
+    whole = f"{own} ORDER BY at_most ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    kth = f"nth_value(IF(is_best, at_most, NULL), {k}) IGNORE NULLS OVER ({whole})"
+    return once.selectExpr("* EXCEPT (at_most, is_best, bound)", f"least(bound, {kth}) AS bound")
+
+
+def _starts(boxes: DataFrame, key: Sequence[str], pyramid: DataFrame, k: int) -> DataFrame:
+    """Each box with a first ``bound`` from the cells around its centre, and the ``level`` at which its search starts.
+
+    That is the finest level on which three by three parent cells cover all that lies within the bound. Without ``k``
+    lines around it, a box has an infinite bound and starts at the top.
+    """
+    unbounded = derive(boxes.select(*key, *BOX), bound="double('infinity')")
+    levels = derive(unbounded, level=f"explode(sequence(0, {_NEARBY_LEVELS - 1}))")
+    centre = [f"({a}min + {a}max) / 2 {sign} {double(CELL_M)}" for sign in "-+" for a in "xy"]
+    nearby = join_cells(spread(levels, centre, _cell_m("level")), pyramid, ["level"])
+    # Each box's own row, which has no level, receives the bound, so that boxes with nothing nearby are kept.
+    bounded = _tighten(stack([nearby, unbounded]), key, k).where("level IS NULL").select(*unbounded.columns)
+    radius = f"greatest(xmax - xmin, ymax - ymin) / 2 + {_SEARCH_M}"
+    fitting = " ".join(f"WHEN {radius} <= {_cell_m(level + 1)} THEN {level}" for level in range(_LEVELS - 1))
+    # A checkpoint would keep the join's vast size estimate, on which Spark builds Bloom filters for every level.
+    return materialize_as_parquet(boxes.sparkSession, derive(bounded, level=f"CASE {fitting} ELSE {_LEVELS - 1} END"))
 
 
 def promising_cells(boxes: DataFrame, key: Sequence[str], filed: DataFrame, k: int) -> DataFrame:
     """The ``key`` of each feature with each cell of the ``filed`` pieces that may hold one of its ``k`` nearest lines.
 
-    The search descends a pyramid of the occupied cells. At each level, points on ``k`` different lines bound the
-    distance of the k-th line from above, and cells that lie further away than that are left behind.
+    The search descends a pyramid of the occupied cells. Points on ``k`` different lines ``bound`` the distance of the
+    k-th line from above. The bound is handed down, so cells that lie beyond it are left behind before any shuffle.
     """
-    pyramid, own = _pyramid(filed, k), f"PARTITION BY {', '.join(key)}"
-    cells = derive(boxes.select(*key, *BOX), cell_x="0L", cell_y="0L")
+    pyramid = _pyramid(filed, k)
+    starts = _starts(boxes, key, pyramid, k)
+    cells = derive(starts.where(f"level = {_LEVELS - 1}"), cell_x="0L", cell_y="0L")
     for level in reversed(range(_LEVELS)):
-        parent = "0L" if level == _LEVELS - 1 else f"shiftright({{}}, {_LEVEL_BITS})"
+        parent = "0L"
+        if level < _LEVELS - 1:
+            parent = f"shiftright({{}}, {_LEVEL_BITS})"
+            cells = stack([cells, spread(starts.where(f"level = {level}"), grown_sides(_SEARCH_M), _cell_m(level + 1))])
         children = derive(pyramid.where(f"level = {level}"), child="struct(cell_x, cell_y)").selectExpr(
-            *(f"{parent.format(name)} AS {name}" for name in CELL), "child", *FEATURE_KEY, "x", "y"
+            *(f"{parent.format(name)} AS {name}" for name in CELL), "child", "rank", *FEATURE_KEY, "x", "y"
         )
-        size = double(CELL_M * 2 ** (_LEVEL_BITS * level))
+        size = _cell_m(level)
         gaps = (f"greatest(child.cell_{a} * {size} - {a}max, {a}min - (child.cell_{a} + 1) * {size}, 0D)" for a in "xy")
-        measured = derive(
-            join_cells(cells, children),
-            at_least=f"{norm(*gaps)} - {double(PIECE_M + 1)}",
-            at_most=norm(*(f"greatest({a} - {a}min, {a}max - {a})" for a in "xy")),
-        )
-        once = derive(measured, is_best=f"row_number() OVER ({own}, {', '.join(FEATURE_KEY)} ORDER BY at_most) = 1")
-        whole = f"{own} ORDER BY at_most ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-        bounded = derive(once, bound=f"nth_value(IF(is_best, at_most, NULL), {k}) IGNORE NULLS OVER ({whole})")
-        cells = bounded.where("bound IS NULL OR at_least <= bound").select(*key, *BOX, "child.*").distinct()
+        in_reach = f"{norm(*gaps)} <= {_SEARCH_M}"
+        bounded = _tighten(join_cells(cells, children).where(in_reach), key, k)
+        cells = bounded.where(f"rank = 1 AND {in_reach}").select(*key, *BOX, "bound", "child.*")
     return cells.drop(*BOX)
 
 
@@ -90,6 +126,6 @@ def k_nearest_lines(features: DataFrame, key: Sequence[str], pieces: DataFrame,
     remote = materialize(with_box(shaped.join(settled, list(key), "left_anti")))
     filed = derive(pieces, cell_x=cell_of("x1", CELL_M), cell_y=cell_of("y1", CELL_M))
     edges = to_edges(remote, key, ends=OTHER_ENDS).join(materialize(promising_cells(remote, key, filed, k)), list(key))
-    far = within_distance(join_salted_cells(edges, filed), "double('infinity')")
+    far = within_distance(join_salted_cells(edges, filed), "bound + 1")
     found = stack(pairs.select(*pair, "distance_m") for pairs in (near, far))
     return best(summarise(found, pair, distance_m="min(distance_m)"))
