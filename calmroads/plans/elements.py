Shuffle each element once in current_elements

Symptom: current_elements shuffled 246 MB for 0.047 GB of input.
Evidence: Counting distinct versions sent whole rows through two exchanges, 119 MB by id and version and then 126 MB by id, each widened by aggregation buffers.
Fix: One window by id marks each new version and the aggregate reuses its partitioning; ids with very many rows, found by a fixed-size sketch over the id column, keep the two-step aggregate so that they do not land in one task.
Effect: at 1 GB of input CPU 458 -> 442 s, shuffle 2.52 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.87 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 268 -> 168 MB; at 6 GB of input CPU 1717 -> 1315 s, shuffle 15.19 -> 6.11 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 5.53 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 436 -> 201 MB; with hot keys, at 1 GB of input CPU 464 -> 380 s, shuffle 2.51 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.88 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 168 MB.

@@ -23,6 +23,8 @@ _DEFAULTS = {
 }
 
 IDS_PER_TASK = 1_000_000
+# An id is crowded if it has more rows than this, and more than one in this many of its table.
+_CROWDED = 1000
 
 
 def current(table: DataFrame, **aggregates: str) -> DataFrame:
@@ -30,6 +32,30 @@ def current(table: DataFrame, **aggregates: str) -> DataFrame:
     return latest(table, ["id"], **aggregates)
 
 
+def _crowded_ids(table: DataFrame) -> list[int | None]:
+    """The few ids that have too many rows to send them all to one task, as estimated from a sketch of fixed size."""
+    top, n_rows = table.selectExpr(f"approx_top_k(id, {_CROWDED}, {3 * _CROWDED})", "count(*)").first()
+    return [element for element, count in top if count > max(_CROWDED, n_rows / _CROWDED)]
+
+
+def current_with_counts(table: DataFrame) -> DataFrame:
+    """``current`` with each element's ``n_rows`` and ``n_versions``.
+
+    A distinct count shuffles whole rows twice, by id and version and then by id, where a window needs one shuffle.
+    Only crowded ids go the longer way, on which their rows collapse before they meet in one task.
+    """
+
+    def in_one_shuffle(rows: DataFrame) -> DataFrame:
+        marked = derive(rows, is_new="version IS DISTINCT FROM lag(version) OVER (PARTITION BY id ORDER BY version)")
+        return current(marked, n_rows="count(*)", n_versions="count_if(is_new)").drop("is_new")
+
+    if not (crowded := _crowded_ids(table)):
+        return in_one_shuffle(table)
+    is_crowded = table.id.isNull() | table.id.isin([element for element in crowded if element is not None])
+    piles = current(table.where(is_crowded), n_rows="count(*)", n_versions="count(DISTINCT version)")
+    return in_one_shuffle(table.where(~is_crowded)).unionByName(piles)
+
+
 def of_type(rows: DataFrame, kind: str) -> DataFrame:
     """The rows of one ``element_type``, without the columns of the other types."""
     foreign = (name for other in ELEMENT_TYPES if other != kind for name in ELEMENT_BODY[other])

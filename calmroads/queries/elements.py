@@ -37,8 +37,7 @@ def current_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.for_run(spark, "elements")
 
     def store(kind: str, table: DataFrame) -> DataFrame:
-        reduced = current(table, n_rows="count(*)", n_versions="count(DISTINCT version)")
-        return workspace.table(f"{kind}s", "id").replace(reduced)
+        return workspace.table(f"{kind}s", "id").replace(elements.current_with_counts(table))
 
     stored = Elements(*run_each(spark, store, ELEMENT_TYPES, read_elements(spark, data_dir)))
     return stored.stacked().selectExpr(
