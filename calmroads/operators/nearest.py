Shrink the road side of the click join in identify_roads

Symptom: identify_roads shuffled 87 MB for 0.022 GB of input.
Evidence: One exchange made 47 MB of that: 899,684 rows of road pieces, repeated for every 125 m cell in reach and each carrying four box columns that follow from its ends.
Fix: The box is worked out after the shuffle, in every join of pieces with pieces, and the cells for clicks are five piece lengths wide, so most pieces travel once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 279 -> 279 s, shuffle 0.94 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 243 -> 159 MB; at 6 GB of input CPU 648 -> 575 s, shuffle 5.67 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.49 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 336 -> 369 MB; with hot keys, at 1 GB of input CPU 288 -> 265 s, shuffle 0.93 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 243 -> 159 MB.

@@ -18,6 +18,8 @@ from calmroads.operators.proximity import CELL_M, distance_join, near_pieces
 from calmroads.runtime import materialize, materialize_all, materialize_as_parquet
 
 _CLOSENESS = f"floor(distance_m * 1000 + 0.5D), {', '.join(FEATURE_KEY)}"
+# Pieces are repeated for every cell in their reach, so the cells are several pieces wide and most pieces travel once.
+_POINT_CELL_M = 5 * PIECE_M
 _FIRST_REACH_M = 150.0
 # Each level of the pyramid has cells eight times as wide as the one below; the widest are 1,024 km.
 _LEVELS, _LEVEL_BITS = 5, 3
@@ -34,7 +36,7 @@ def _line_columns(pieces: DataFrame) -> list[str]:
 def nearest_line(points: DataFrame, key: Sequence[str], pieces: DataFrame, reach_m: float) -> DataFrame:
     """For each point ``x, y`` with a line in reach: the nearest line's columns, ``distance_m`` and ``n_within``."""
     line = _line_columns(pieces)
-    pairs = near_pieces(point_pieces(points, key), pieces, reach_m, cell_m=max(CELL_M / 2, reach_m), longest_m=0)
+    pairs = near_pieces(point_pieces(points, key), pieces, reach_m, cell_m=max(_POINT_CELL_M, reach_m), longest_m=0)
     per_line = summarise(within_distance(pairs, reach_m), [*key, *line], distance_m="min(distance_m)")
     best = f"min_by(struct({', '.join(line)}, distance_m), struct({_CLOSENESS}))"
     return summarise(per_line, key, best=best, n_within="count(*)").select(*key, "best.*", "n_within")

@@ -107,10 +107,11 @@ def trim(pieces: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def grown_piece_box(margin: float | str) -> list[str]:
+def grown_piece_box(margin: float | str, ends: Sequence[str] = ENDS) -> list[str]:
     """The four sides of a piece's own box, moved outward by ``margin``."""
+    x1, y1, x2, y2 = ends
     sides = (("least", "-"), ("greatest", "+"))
-    return [f"{pick}({axis}1, {axis}2) {sign} {double(margin)}" for pick, sign in sides for axis in "xy"]
+    return [f"{pick}({a}, {b}) {sign} {double(margin)}" for pick, sign in sides for a, b in ((x1, x2), (y1, y2))]
 
 
 def piece_box(over: str = "") -> dict[str, str]:

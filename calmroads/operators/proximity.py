@@ -29,10 +29,13 @@ _PIECE_IS_NEAR = (
 _FEW_VERTICES = 24
 
 
-def _join_near(pieces: DataFrame, cells: DataFrame, on: Sequence[str], cell_m: float, salted: bool) -> DataFrame:
+def _join_near(
+    pieces: DataFrame, cells: DataFrame, on: Sequence[str], cell_m: float, salted: bool, **box: str
+) -> DataFrame:
+    """Pair pieces with the rows of their cell whose grown box they meet. A ``box`` is worked out after the shuffle."""
     filed = derive(pieces, cell_x=cell_of("(x1 + x2) / 2", cell_m), cell_y=cell_of("(y1 + y2) / 2", cell_m))
     join = join_salted_cells if salted else join_cells
-    return join(filed, cells, on).where(_PIECE_IS_NEAR)
+    return derive(join(filed, cells, on), **box).where(_PIECE_IS_NEAR)
 
 
 def _midpoint_box(longest_m: float) -> list[str]:
@@ -56,10 +59,10 @@ def near_pieces(
     targets = others.selectExpr(
         *(name for name in others.columns if name not in ENDS),
         *(f"{end} AS {name}" for end, name in zip(ENDS, OTHER_ENDS)),
-        *(f"{side} AS {name}" for side, name in zip(grown_piece_box(reach), _NEAR)),
     )
-    cells = spread(targets, _midpoint_box(longest_m), cell_m)
-    return _join_near(pieces, cells, on, cell_m, salted).drop(*CELL, *_NEAR)
+    box = dict(zip(_NEAR, grown_piece_box(reach, OTHER_ENDS)))
+    cells = spread(derive(targets, **box), _midpoint_box(longest_m), cell_m).drop(*_NEAR)
+    return _join_near(pieces, cells, on, cell_m, salted, **box).drop(*CELL, *_NEAR)
 
 
 def near_bundles(pieces: DataFrame, bundles: DataFrame, reach: float, cell_m: float) -> DataFrame:

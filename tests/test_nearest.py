@@ -1,13 +1,18 @@
 """Nearest-line searches are exact at every distance and on odd rows, and shuffle little."""
 
+import re
+
 import numpy as np
 import pytest
 
-from calmroads.operators.nearest import k_nearest_lines
+from calmroads.functions.projection import LONLAT
+from calmroads.operators.nearest import k_nearest_lines, nearest_line
 from calmroads.operators.pieces import to_pieces
+from calmroads.plans.roads import ROAD, relevant_roads
+from calmroads.plans.viewer import distinct_clicks, identify
 from calmroads.sources.schemas import GEOM
-from tests.maps import frame, geom, rectangle, shapes
-from tests.measuring import checkpoints, most
+from tests.maps import Map, frame, geom, placed, rectangle, shapes
+from tests.measuring import checkpoints, metrics, most
 
 LINE = ["osm_id", "sub"]
 
@@ -71,3 +76,41 @@ def test_the_search_for_remote_features_shuffles_only_the_cells_around_them(spar
     with checkpoints(spark) as tables:
         assert k_nearest_lines(spots, ["spot"], pieces, 3).count() == 3 * n * n
     assert most(tables, "Exchange", "shuffleRecordsWritten") < 20 * n * n
+
+
+def test_snapping_shuffles_most_pieces_once_and_none_with_its_box(spark):
+    rng = np.random.default_rng(0)
+    starts, spots = (rng.uniform(-2000, 2000, (count, 2)) @ (1, 1j) for count in (1000, 500))
+    ends = starts + _scattered(rng, 1000, 10, 99)
+    points = spark.createDataFrame([(n, at.real, at.imag) for n, at in enumerate(spots.tolist())], ["spot", "x", "y"])
+    found = nearest_line(points, ["spot"], _straight_pieces(spark, starts, ends), 20)
+    distances = [_distances(at, starts, ends) for at in spots]
+    expected = {n: (apart.argmin(), sum(apart <= 20)) for n, apart in enumerate(distances) if apart.min() <= 20}
+    assert {row.spot: (row.osm_id, row.n_within) for row in found.collect()} == expected
+    assert max(metrics(found, "Exchange", "shuffleRecordsWritten")) < 1.5 * len(starts)
+    joins = re.findall(r"SortMergeJoin.*", found._jdf.queryExecution().executedPlan().toString())
+    assert joins and not any("near_" in join for join in joins)
+
+
+def test_odd_clicks_are_all_answered_beside_odd_roads(spark):
+    town = Map()
+    for osm_id, y, name in [(4, 5, None), (4, 5, None), (6, -5, "B"), (None, 100, "C")]:
+        town.road(osm_id, (-150, y), (0, y), (0, y), (150, y), name=name)
+    town.add("line", 8, None, highway="primary")
+    places = [(1, 0), (1, 0), (2, -24), (3, -26), (4, 101), (None, 0)]
+    probes = [dict(zip(("probe_id", "lon", "lat"), (probe, *placed([(0, y)], LONLAT)[0]))) for probe, y in places]
+    probes += [{"probe_id": 5}, {"probe_id": 6, "lon": float("nan"), "lat": 53.0}]
+    clicks = distinct_clicks(frame(spark, probes, "map_probes"))
+    pieces = to_pieces(relevant_roads(town.layers(spark).lines), ROAD)
+    found = identify(clicks, pieces).select("probe_id", "usable", "osm_id", "name", "n_within").sort("probe_id")
+    assert list(map(tuple, found.collect())) == [
+        (None, True, None, None, 0),
+        (1, True, 4, None, 2),
+        (2, True, 6, "B", 1),
+        (3, True, None, None, 0),
+        (4, True, None, "C", 1),
+        (5, False, None, None, 0),
+        (6, False, None, None, 0),
+    ]
+    assert [row.n_within for row in identify(clicks, pieces.limit(0)).collect()] == 7 * [0]
+    assert identify(clicks.limit(0), pieces).isEmpty()
